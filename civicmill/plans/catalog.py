@@ -1,0 +1,87 @@
+"""Naming the warehouse's models in Spark's catalog, so that analysts can query them with SQL."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from civicmill.functions.text import literal
+from civicmill.models.enriched import enrich_steps
+from civicmill.models.staging import flatten_steps, stage_steps
+from civicmill.operators.steps import view_text
+from civicmill.sources import warehouse as tables
+from civicmill.sources.table import Table
+from civicmill.sources.warehouse import Warehouse
+
+CATALOG_LAYERS = ("bronze", "silver", "gold")
+
+_PUBLISHED_TABLES = (
+    tables.BRONZE,
+    tables.BOROUGH_LOOKUP,
+    tables.TYPE_LOOKUP,
+    tables.HISTORY,
+    tables.DIM_BOROUGH,
+    tables.DIM_TYPE,
+    tables.FACT,
+    tables.SUMMARY,
+)
+
+
+def publish_catalog(warehouse: Warehouse, as_of: datetime | None = None) -> list[str]:
+    """Point ``<layer>.<name>`` at the current version of every stored model, and return those names.
+
+    No row is copied. The three silver views store nothing and follow ``bronze.complaints_raw``; they
+    give ages as of ``as_of``, or as of each query without it.
+    """
+    spark = warehouse.spark
+    for layer in CATALOG_LAYERS:
+        location = literal(warehouse.folder.uri_of(f"catalog/{layer}"))
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {location}")
+    stored = {name.replace("/", "."): table for name in _PUBLISHED_TABLES if (table := warehouse.table(name)).exists}
+    for name, table in stored.items():
+        _point_at(spark, name, table)
+    bronze = "bronze.complaints_raw"
+    views = {
+        "silver.flatten_complaints": view_text(bronze, flatten_steps()),
+        "silver.stage_complaints": view_text(bronze, stage_steps(stored[bronze].schema.names)),
+        "silver.enrich_complaints": view_text("silver.stage_complaints", enrich_steps(as_of)),
+    }
+    for name, text in views.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {text}")
+    return [*stored, *views]
+
+
+def _point_at(spark: SparkSession, name: str, table: Table) -> None:
+    location, schema = literal(table.location), table.schema.toNullable()
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and isn't an external table; replacing it could destroy its data.")
+        if spark.catalog.getTable(name).description == schema.simpleString():
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(
+        f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup true) "
+        f"COMMENT {literal(schema.simpleString())} LOCATION {location}"
+    )
+
+
+def describe_relations(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """The kind, rows and columns of catalog relations, as a reader finds them by name."""
+
+    def describe(name: str) -> DataFrame:
+        layer, relation = name.split(".")
+        rows = spark.table(name)
+        kind = "view" if spark.catalog.getTable(name).tableType == "VIEW" else "table"
+        return rows.selectExpr(
+            f"{literal(layer)} AS layer",
+            f"{literal(relation)} AS relation",
+            f"{literal(kind)} AS kind",
+            "count(*) AS row_count",
+            f"{len(rows.columns)} AS column_count",
+        )
+
+    return reduce(DataFrame.union, map(describe, names))
