@@ -54,8 +54,9 @@ def trend_spikes(summary: DataFrame) -> DataFrame:
     days = Window.partitionBy("borough_name", "category").orderBy(F.unix_date("created_date"))
     baseline = days.rangeBetween(-BASELINE_DAYS, -1)
     volume = F.col("total_complaints")
-    total = F.sum(volume).over(baseline).cast("decimal(16, 0)")
-    spread = BASELINE_DAYS * F.sum(volume.cast("decimal(14, 0)") * volume).over(baseline) - total * total
+    total = F.zeroifnull(F.sum(volume).over(baseline)).cast("decimal(16, 0)")
+    squares = F.zeroifnull(F.sum(volume.cast("decimal(14, 0)") * volume).over(baseline))
+    spread = BASELINE_DAYS * squares - total * total
     excess = BASELINE_DAYS * volume - total
     is_spike = (volume >= SPIKE_MIN_COMPLAINTS) & (excess > 0) & (excess * excess > SPIKE_DEVIATIONS**2 * spread)
     return summary.select(

@@ -62,7 +62,8 @@ def _cluster(answers: DataFrame, clusters: int, seed: int) -> DataFrame:
     wordings = materialize(answers.groupBy("words").agg(F.sum("complaints").alias("weight")))
     if wordings.isEmpty():
         return answers.withColumn("cluster", F.lit(0))
-    model = KMeans(k=clusters, weightCol="weight", predictionCol="cluster", seed=seed).fit(vectors(wordings))
+    kmeans = KMeans(k=clusters, weightCol="weight", predictionCol="cluster", seed=seed, solver="row")
+    model = kmeans.fit(vectors(wordings))
     return model.transform(vectors(answers)).drop("counts", "features")
 
 

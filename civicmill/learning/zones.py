@@ -40,8 +40,8 @@ def _first_centres(points: DataFrame, zones: int, seed: int) -> list[Point]:
     )
     if zones == 1 or cells.isEmpty():
         return [(0.0, 0.0)]
-    model = KMeans(k=zones, weightCol="weight", seed=seed, maxIter=100, tol=_SETTLED_WITHIN_KM / 2).fit(cells)
-    return [(float(north), float(east)) for north, east in model.clusterCenters()]
+    kmeans = KMeans(k=zones, weightCol="weight", seed=seed, maxIter=100, tol=_SETTLED_WITHIN_KM / 2, solver="row")
+    return [(float(north), float(east)) for north, east in kmeans.fit(cells).clusterCenters()]
 
 
 def _zone_extents(points: DataFrame, centres: Sequence[Point]) -> list[Row]:

@@ -30,7 +30,8 @@ def latest_raw_states(bronze: DataFrame) -> DataFrame:
 
 def observe_once(bronze: DataFrame, as_of: datetime) -> DataFrame:
     """What a snapshot taken at ``as_of`` sees. States that came and went before it leave no trace."""
-    return latest_raw_states(bronze).withColumn("observed_at", F.expr(timestamp_literal(as_of)))
+    states = latest_raw_states(bronze).select(*STATE_COLUMNS, COMPLAINT_TRACKING.precedence)
+    return states.withColumn("valid_from", F.expr(timestamp_literal(as_of)))
 
 
 def states_per_load(bronze: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def states_per_load(bronze: DataFrame) -> DataFrame:
         version_order(bronze.columns),
         F.count("*").alias("records"),
     )
-    return flatten(records, STATE_COLUMNS, carry=["records"]).withColumnRenamed("extracted_at", "observed_at")
+    return flatten(records, STATE_COLUMNS, carry=["records"]).withColumnRenamed("extracted_at", "valid_from")
 
 
 def observe_every_load(bronze: DataFrame) -> DataFrame:

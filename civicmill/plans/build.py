@@ -10,7 +10,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from civicmill.models.enriched import enrich
-from civicmill.models.schemas import FACT_SCHEMA
 from civicmill.models.star import Lookups
 from civicmill.models.vocabulary import BOROUGHS
 from civicmill.operators.latest import keep_latest
@@ -18,7 +17,6 @@ from civicmill.plans.gold import build_dimensions, build_fact, build_summary
 from civicmill.plans.lookups import store_lookups, stored_lookups
 from civicmill.plans.silver import refresh_staging, snapshot_history, stored_staging
 from civicmill.quality.checks import Check, run_checks
-from civicmill.quality.declared import DeclaredSchema
 from civicmill.quality.loads import freshness
 from civicmill.quality.suites import LAYERS, layer_checks
 from civicmill.runtime.folders import Folder
@@ -89,7 +87,7 @@ class Build:
         lookups: replace the stored lookups before the dimensions are built; by default those stay.
         full_refresh: rebuild staging and the fact from nothing. History is never rebuilt.
         gated: whether a failed check of severity error stops the later stages.
-        boroughs: the borough names that the checks accept.
+        checks: each is run after the stage that builds its model.
     """
 
     warehouse: Warehouse
@@ -98,25 +96,14 @@ class Build:
     lookups: Lookups | None = None
     full_refresh: bool = False
     gated: bool = True
-    boroughs: Sequence[str] = BOROUGHS
-    fact_schema: DeclaredSchema = FACT_SCHEMA
+    checks: Sequence[Check] = tuple(layer_checks())
 
     def run(self, stages: Collection[str] = STAGES) -> list[StageResult]:
         """Build and check the given stages in order. Tables of skipped stages stay as last published."""
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}.")
-        results: list[StageResult] = []
         with self.warehouse.exclusive("build"):
-            self._report_freshness()
-            models = StoredModels(self.warehouse, self.as_of)
-            for stage in (stage for stage in STAGES if stage in stages):
-                if any(map(self._stops_the_run, results)):
-                    results.append(StageResult(stage, "skipped"))
-                else:
-                    self._build(stage, models)
-                    results.append(self._check(stage, models))
-                self._record(results[-1])
-        return results
+            return in_parallel(self.warehouse.spark, lambda: self._run_stages(stages), self._report_freshness)[0]
 
     def resume(self) -> list[StageResult]:
         """Continue a run with this clock at its first unfinished stage, knowing only what is stored."""
@@ -128,6 +115,18 @@ class Build:
                 finished = position if self._stops_the_run(entry) else position + 1
         return self.run(STAGES[finished:])
 
+    def _run_stages(self, stages: Collection[str]) -> list[StageResult]:
+        results: list[StageResult] = []
+        models = StoredModels(self.warehouse, self.as_of)
+        for stage in (stage for stage in STAGES if stage in stages):
+            if any(map(self._stops_the_run, results)):
+                results.append(StageResult(stage, "skipped"))
+            else:
+                self._build(stage, models)
+                results.append(self._check(stage, models))
+            self._record(results[-1])
+        return results
+
     def _stops_the_run(self, outcome: StageResult) -> bool:
         return outcome.result == "skipped" or (self.gated and outcome.result == "error")
 
@@ -146,7 +145,7 @@ class Build:
                 store_lookups(warehouse, self.lookups)
             build_dimensions(warehouse, models["stage_complaints"], stored_lookups(warehouse), as_of)
         elif stage == "fact":
-            build_fact(warehouse, models["enrich_complaints"], as_of, self.full_refresh, self.fact_schema)
+            build_fact(warehouse, models["enrich_complaints"], as_of, self.full_refresh)
         elif stage == "summary":
             build_summary(warehouse, as_of)
         elif stage == "history":
@@ -154,7 +153,7 @@ class Build:
 
     def _check(self, stage: str, models: StoredModels) -> StageResult:
         built = STAGE_MODELS[stage]
-        checks = [check for check in layer_checks(boroughs=self.boroughs) if check.model in built]
+        checks = [check for check in self.checks if check.model in built]
         counts = [models[model].count for model in built]
         failed, *sizes = in_parallel(self.warehouse.spark, lambda: _failed_severities(checks, models), *counts)
         result = "error" if "error" in failed else "warn" if failed else "pass"

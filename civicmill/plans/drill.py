@@ -3,29 +3,41 @@
 from __future__ import annotations
 
 from contextlib import suppress
-from dataclasses import asdict, replace
-
-from pyspark.sql import DataFrame
+from dataclasses import replace
 
 from civicmill.plans.build import STAGES, Build
-from civicmill.quality.declared import DeclaredSchema
+from civicmill.sources.table import Table
+from civicmill.sources.warehouse import PERIODS, Warehouse
 
 
 class DrillStop(Exception):
     """Stands in for a lost cluster."""
 
 
-class _StopsBeforePublishing(DeclaredSchema):
-    def audit(self, written: DataFrame) -> None:
+class _NeverPublished(Table):
+    def _publish(self, *_: object) -> None:
         raise DrillStop
 
 
+class FailingWarehouse(Warehouse):
+    """A view of a warehouse in which writes to one table stop with their files on disk, but unpublished."""
+
+    def __init__(self, warehouse: Warehouse, failing_table: str):
+        super().__init__(warehouse.spark, warehouse.folder.uri)
+        self.failing_table = failing_table
+
+    def table(self, name: str) -> Table:
+        if name == self.failing_table:
+            return _NeverPublished(self.folder / name, PERIODS.get(name))
+        return super().table(name)
+
+
 def stop_after(build: Build, stage: str) -> None:
     """Run the build only through ``stage``."""
     build.run(STAGES[: STAGES.index(stage) + 1])
 
 
-def stop_while_writing_fact(build: Build) -> None:
-    """Run the build until the fact's new files are on disk but not yet part of the table."""
+def stop_while_writing(build: Build, table: str) -> None:
+    """Run the build until the table's new files are on disk but not yet part of it."""
     with suppress(DrillStop):
-        replace(build, fact_schema=_StopsBeforePublishing(**asdict(build.fact_schema))).run()
+        replace(build, warehouse=FailingWarehouse(build.warehouse, table)).run()

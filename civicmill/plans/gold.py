@@ -31,7 +31,8 @@ def publish_checked(
     notes: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Replace the table, or some of its periods, and return it; or raise and leave it as it was."""
-    table.replace(schema.conform(rows), periods, schema.audit, notes)
+    with schema.enforced(rows) as conforming:
+        table.replace(conforming, periods, notes)
     return table.read()
 
 
@@ -71,7 +72,8 @@ def build_fact(
     if full_refresh or not table.exists:
         return publish_checked(table, rows, schema)
     delta = above_high_water_mark(rows, table.read(), "extracted_at")
-    table.merge(delta, ["complaint_id"], audit=schema.audit)
+    with schema.enforced(delta) as conforming:
+        table.merge(conforming, ["complaint_id"])
     return delta
 
 
@@ -96,15 +98,20 @@ def build_star(
         return build_fact(warehouse, enrich(staged, as_of), as_of, full_refresh, schema)
 
 
-def apply_lookup_edits(warehouse: Warehouse, files: DataFrame, as_of: datetime) -> DataFrame:
-    """Load edited lookups and rebuild the dimensions and the summary, which it returns.
+def apply_lookup_edits(warehouse: Warehouse, files: DataFrame, as_of: datetime) -> dict[str, str]:
+    """Load edited lookups and, once there is a fact, rebuild the dimensions and the summary with them.
 
-    Keys come from names alone, so the fact stays valid and is not written.
+    Keys come from names alone, so the fact stays valid and is not written. Returns what became of each file.
     """
     with warehouse.exclusive("build"):
-        load_lookup_files(warehouse, files)
-        build_dimensions(warehouse, stored_staging(warehouse), stored_lookups(warehouse), as_of)
-        return build_summary(warehouse, as_of)
+        outcomes = load_lookup_files(warehouse, files)
+        if warehouse.table(FACT).exists:
+            # Staging may be ahead of gold after a failed check, so the members stay those that were published.
+            boroughs, types = stored_dimensions(warehouse)
+            members = boroughs.selectExpr("borough_name AS borough").unionByName(types, allowMissingColumns=True)
+            build_dimensions(warehouse, members, stored_lookups(warehouse), as_of)
+            build_summary(warehouse, as_of)
+    return outcomes
 
 
 def describe_changes(merged: DataFrame, fact_before: DataFrame) -> DataFrame:

@@ -55,9 +55,8 @@ def refresh_staging(warehouse: Warehouse, bronze: DataFrame, full_refresh: bool
     if increment.starts_over:
         table.replace(latest_complaints(increment.rows), notes=increment.notes)
     elif not increment.is_empty:
-        with materialized(warehouse.spark, latest_complaints(increment.rows)) as arrivals:
-            # An arrival is from a later load than any stored row, so these two columns always decide.
-            merge_latest(table, arrivals, ["source_filename", "extracted_at"], increment.notes)
+        # An arrival is from a later load than any stored row, so these two columns always decide.
+        merge_latest(table, latest_complaints(increment.rows), ["source_filename", "extracted_at"], increment.notes)
     return drop_undated(table.read())
 
 
@@ -71,10 +70,14 @@ def merge_latest(table: Table, arrivals: DataFrame, order: Sequence[str], notes:
     A winner without a filing time is stored too, so that an older valid record can't bring the complaint back.
     """
 
-    def compete(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return keep_latest(stored.unionByName(arrived), keys, order)
+    def compete(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return keep_latest(stored.unionByName(arrived), ["complaint_id"], order)
 
-    table.merge(arrivals, ["complaint_id"], combine=compete, notes=notes)
+    if not table.exists:
+        table.replace(arrivals, notes=notes)
+        return
+    with materialized(table.spark, arrivals) as parsed:
+        table.merge(parsed, ["complaint_id"], compete, notes=notes)
 
 
 def snapshot_history(warehouse: Warehouse, bronze: DataFrame, as_of: datetime) -> DataFrame:
@@ -82,8 +85,7 @@ def snapshot_history(warehouse: Warehouse, bronze: DataFrame, as_of: datetime) -
     table = warehouse.table(HISTORY)
     increment = unseen_loads(bronze, table.notes)
     if not increment.is_empty:
-        with materialized(warehouse.spark, observe_once(increment.rows, as_of)) as observations:
-            extend_history(table, observations, increment.notes)
+        extend_history(table, observe_once(increment.rows, as_of), (as_of, as_of), increment.notes)
     return stored_history(warehouse)
 
 
@@ -96,18 +98,18 @@ def backfill_history(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     return stored_history(warehouse)
 
 
-def extend_history(table: Table, observations: DataFrame, notes: Notes) -> None:
-    """Close and add versions for observations, which are read more than once. No version is ever deleted."""
-    first, last = observations.selectExpr("min(observed_at)", "max(observed_at)").first()
-    known = table.notes.get("observed_through")
-    if known and first and first < datetime.fromisoformat(known):
-        raise ValueError(f"History runs through {known} and can't take observations made at {first.isoformat()}.")
-    notes = {**notes, "observed_through": last.isoformat() if last else known}
+def extend_history(table: Table, observations: DataFrame, span: tuple[datetime, datetime] | None, notes: Notes) -> None:
+    """Close and add versions for observations made within ``span``, if any were. No version is ever deleted."""
+    if span:
+        known = table.notes.get("observed_through")
+        if known and span[0] < datetime.fromisoformat(known):
+            raise ValueError(f"History runs through {known} and can't take observations from {span[0].isoformat()}.")
+        notes = {**notes, "observed_through": span[1].isoformat()}
     if not table.exists:
         table.replace(COMPLAINT_TRACKING.versions(observations), notes=notes)
         return
-    with materialized(table.spark, COMPLAINT_TRACKING.versions(observations, table.read())) as versions:
-        table.merge(versions, ["complaint_id", "valid_from"], notes=notes)
+    with materialized(table.spark, observations) as observed:
+        table.merge(observed, ["complaint_id"], COMPLAINT_TRACKING.extend, "valid_to IS NULL", notes)
 
 
 def stored_history(warehouse: Warehouse) -> DataFrame:

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicmill.operators.steps import named
+
 _FAMILIES = {
     **dict.fromkeys(("string", "varchar", "char"), "text"),
     **dict.fromkeys(("tinyint", "smallint", "int", "bigint", "float", "double", "decimal"), "number"),
@@ -56,21 +62,30 @@ class DeclaredSchema:
         return found
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` in the declared order and precision. Raises on any drift."""
-        if drift := self.drift(rows):
-            raise SchemaViolation(f"{self.table} doesn't match its declared columns: {drift}")
-        return rows.selectExpr(*(f"cast({name} AS {sql_type}) AS {name}" for name, sql_type in self.columns.items()))
+        """``rows`` in the declared order and precision, for writing. Raises on any drift.
 
-    def pick(self, rows: DataFrame) -> DataFrame:
-        """`conform`, after leaving out a model's working columns."""
-        return self.conform(rows.drop(*(name for name in rows.columns if name not in self.columns)))
+        A null in a required column fails the write that meets it, so that rule costs no pass of its own.
+        """
+        self._refuse(self.drift(rows))
+        values = self._casts()
+        for name in self.required:
+            values[name] = f"coalesce({values[name]}, raise_error('{self._null_message}{name}'))"
+        return rows.selectExpr(*named(values))
 
-    def audit(self, written: DataFrame) -> None:
-        """Raise if a required column holds a null. On Parquet, clean row groups are skipped by their statistics."""
-        broken = written.select(*self.required).where(" OR ".join(f"{n} IS NULL" for n in self.required) or "false")
-        if broken.count():
-            nulls = [name for name, value in broken.first().asDict().items() if value is None]
-            raise SchemaViolation(f"{self.table} has nulls in required columns: {nulls}")
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The declared columns of a model, leaving out its working columns. Raises on any other drift."""
+        self._refuse({name: fault for name, fault in self.drift(rows).items() if fault != "unexpected"})
+        return rows.selectExpr(*named(self._casts()))
+
+    @contextmanager
+    def enforced(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """`conform` for the write in a ``with`` block, reporting a null as a `SchemaViolation` too."""
+        try:
+            yield self.conform(rows)
+        except (PySparkException, Py4JJavaError) as failure:
+            if found := re.search(rf"\[USER_RAISED_EXCEPTION\] ({self._null_message}\w+)", str(failure)):
+                raise SchemaViolation(found[1]) from failure
+            raise
 
     def review(self, rows: DataFrame) -> DataFrame:
         """A ``verdict`` and the number of ``null_rows`` for every declared or actual column, from one pass."""
@@ -84,3 +99,14 @@ class DeclaredSchema:
 
         findings = ", ".join(map(finding, dict.fromkeys([*self.columns, *present])))
         return rows.agg(F.expr(f"array({findings})").alias("findings")).select(F.inline("findings"))
+
+    @property
+    def _null_message(self) -> str:
+        return f"{self.table} has a null in required column "
+
+    def _casts(self) -> dict[str, str]:
+        return {name: f"cast({name} AS {sql_type})" for name, sql_type in self.columns.items()}
+
+    def _refuse(self, drift: Mapping[str, str]) -> None:
+        if drift:
+            raise SchemaViolation(f"{self.table} doesn't match its declared columns: {drift}")

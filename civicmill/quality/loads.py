@@ -77,7 +77,7 @@ def change_counts(bronze: DataFrame) -> DataFrame:
     has_id = F.col("complaint_id").isNotNull()
     return (
         COMPLAINT_TRACKING.classify(states_per_load(bronze))
-        .groupBy(F.col("observed_at").alias("extracted_at"))
+        .groupBy(F.col("valid_from").alias("extracted_at"))
         .agg(
             *(
                 F.count_if(has_id & (F.col("effect") == effect)).alias(f"{effect}_ids")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civicmill.models.schemas import SUMMARY_SCHEMA
 from civicmill.plans.build import Build, build_journal
 from civicmill.plans.catalog import describe_relations, publish_catalog
-from civicmill.plans.drill import stop_after, stop_while_writing_fact
+from civicmill.plans.drill import stop_after, stop_while_writing
 from civicmill.plans.gold import apply_lookup_edits, build_star, build_summary, describe_changes
 from civicmill.plans.ingest import load_new_files
 from civicmill.queries.common import AS_OF, monthly_runs, warehouse_over
@@ -29,27 +30,27 @@ def _warehouse_with_star(inputs: Inputs) -> Warehouse:
     return warehouse
 
 
-def _monthly_builds(warehouse: Warehouse, inputs: Inputs, gated: bool) -> list[Build]:
+def _monthly_builds(warehouse: Warehouse, inputs: Inputs) -> list[Build]:
     lookups = inputs.lookups
-    return [Build(warehouse, bronze, clock, lookups, gated=gated) for bronze, clock in monthly_runs(inputs.bronze)]
+    return [Build(warehouse, bronze, clock, lookups) for bronze, clock in monthly_runs(inputs.bronze)]
 
 
 def transform_run(spark: SparkSession, folder: str) -> DataFrame:
     """Three monthly runs of the gated build, and how each of their stages ended."""
     warehouse = Warehouse.scratch(spark)
-    for build in _monthly_builds(warehouse, Inputs(spark, folder), gated=True):
+    for build in _monthly_builds(warehouse, Inputs(spark, folder)):
         build.run()
     return build_journal(warehouse)
 
 
 def transform_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """A recovery drill: the stored summary after three monthly builds, two of which were stopped and resumed."""
+    """A recovery drill: the stored summary after three unchecked monthly builds, two of which were stopped and resumed."""
     warehouse = Warehouse.scratch(spark)
-    first, second, third = _monthly_builds(warehouse, Inputs(spark, folder), gated=False)
+    first, second, third = (replace(build, checks=()) for build in _monthly_builds(warehouse, Inputs(spark, folder)))
     first.run()
     stop_after(second, "fact")
     second.resume()
-    stop_while_writing_fact(third)
+    stop_while_writing(third, FACT)
     third.resume()
     return warehouse.read(SUMMARY)
 
@@ -92,7 +93,8 @@ def lookup_edit_refresh(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     warehouse = _warehouse_with_star(inputs)
     build_summary(warehouse, AS_OF)
-    return apply_lookup_edits(warehouse, inputs.read("lookup_files"), AS_OF)
+    apply_lookup_edits(warehouse, inputs.read("lookup_files"), AS_OF)
+    return warehouse.read(SUMMARY)
 
 
 def publish_layers(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import time
 import uuid
@@ -21,7 +22,9 @@ class Folder:
         self.uri: str = self._fs.makeQualified(path).toString().rstrip("/")
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, self.uri_of(name))
+        child = copy.copy(self)
+        child.uri = self.uri_of(name)
+        return child
 
     def uri_of(self, name: str) -> str:
         return f"{self.uri}/{name}"

@@ -14,6 +14,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -29,8 +30,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def in_parallel(spark: SparkSession, first: Callable[[], Any], *others: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small jobs don't leave the cluster idle."""
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
+        return [first(), *(future.result() for future in futures)]

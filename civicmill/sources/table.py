@@ -10,8 +10,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial, reduce
 from os.path import commonprefix
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,7 @@ from pyspark.sql.types import StructType
 from civicmill.operators.merge import upsert
 from civicmill.runtime.folders import Folder
 
-Audit = Callable[[DataFrame], None]
-Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _PERIOD = "period"
 _WHOLE_TABLE = "all"
@@ -31,6 +31,13 @@ class ConcurrentWriteError(RuntimeError):
     """Another job published the table after this one had opened it."""
 
 
+class Period(NamedTuple):
+    """A stretch of the calendar, such as the month of a column. More data doesn't make more of them."""
+
+    start_of: Callable[[str], str]
+    column: str
+
+
 @dataclass(frozen=True)
 class Version:
     """The content of a pointer file. ``notes`` say how far the table's input has been consumed."""
@@ -46,15 +53,14 @@ class Table:
 
     Args:
         folder: where the table lives.
-        period: SQL for a date by which rows are split into folders, so that a change rewrites only
-            the periods it touches. Periods are bounded by the calendar, not by the amount of data.
+        period: how rows are split into folders, so that a change rewrites only the periods it touches.
     """
 
-    def __init__(self, folder: Folder, period: str | None = None):
+    def __init__(self, folder: Folder, period: Period | None = None):
         self.spark = folder.spark
         self.folder = folder
         self._pointers = folder / "versions"
-        self._period = f"coalesce(cast({period} AS string), 'undated')" if period else None
+        self._period = period
         published = self._pointers.names()
         self.version = Version(**self._pointers.read_json(published[-1])) if published else Version()
 
@@ -87,24 +93,17 @@ class Table:
         return self._scan(self.schema, {p: folders[p] for p in folders if periods is None or p in periods})
 
     def adopt(self, location: str, schema: StructType | None = None) -> None:
-        """Make existing Parquet data the table's content, in place. It is never copied, changed or removed."""
+        """Start the table as existing Parquet data, in place. It is never copied, changed or removed."""
+        if self.exists:
+            raise FileExistsError(f"{self.folder.uri} already holds a table.")
         uri = Folder(self.spark, location).uri
         self._publish(schema or self.spark.read.parquet(uri).schema, {_WHOLE_TABLE: [uri]}, {})
 
     def replace(
-        self,
-        rows: DataFrame,
-        periods: Collection[str] | None = None,
-        audit: Audit | None = None,
-        notes: Mapping[str, Any] | None = None,
+        self, rows: DataFrame, periods: Collection[str] | None = None, notes: Mapping[str, Any] | None = None
     ) -> None:
-        """Let ``rows`` take the place of the whole table, or of the given periods.
-
-        ``audit`` sees the rows as written, before any reader does, and vetoes them by raising.
-        """
+        """Let ``rows`` take the place of the whole table, or of the given periods."""
         written = self._write(rows)
-        if audit:
-            audit(self._scan(rows.schema, written))
         if periods is None:
             self._publish(rows.schema, written, notes or {})
         else:
@@ -122,20 +121,22 @@ class Table:
         self,
         delta: DataFrame,
         keys: Sequence[str],
-        combine: Combine = upsert,
-        audit: Audit | None = None,
+        combine: Combine | None = None,
+        changeable: str = "true",
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Rewrite the periods that hold an old or a new version of a key in ``delta``, and no others.
 
-        ``combine(stored, delta, keys)`` gives their new content. ``delta`` is read more than once.
+        ``combine(stored, delta)`` gives their new content; by default that is an upsert. Stored rows that
+        aren't ``changeable`` are no reason to rewrite their period. ``delta`` is read more than once.
         """
         if not self.exists:
-            self.replace(delta, audit=audit, notes=notes)
+            self.replace(delta, notes=notes)
             return
-        touched = self.periods_of(delta, self.read().join(delta, list(keys), "left_semi"))
+        touched = self.periods_of(delta, self.read().where(changeable).join(delta, list(keys), "left_semi"))
         if touched:
-            self.replace(combine(self.read(touched), delta, keys), touched, audit, notes)
+            combine = combine or partial(upsert, keys=keys)
+            self.replace(combine(self.read(touched), delta), touched, notes)
         else:
             self.annotate(notes or {}, delta.schema)
 
@@ -145,12 +146,9 @@ class Table:
         if (schema, notes) != (self.schema, self.notes):
             self._publish(schema, self.version.folders, notes)
 
-    def periods_of(self, rows: DataFrame, *more_rows: DataFrame) -> set[str]:
+    def periods_of(self, *parts: DataFrame) -> set[str]:
         """The periods in which the given rows fall."""
-        period = self._period or f"'{_WHOLE_TABLE}'"
-        periods = rows.selectExpr(period)
-        for other in more_rows:
-            periods = periods.union(other.selectExpr(period))
+        periods = reduce(DataFrame.union, (part.selectExpr(self._period_of(part)) for part in parts))
         return {row[0] for row in periods.distinct().collect()}
 
     def periods_changed_since(self, number: int) -> set[str]:
@@ -165,6 +163,12 @@ class Table:
         retired = set().union(*used[keep_versions:]) - set().union(*used[: max(keep_versions, 1)])
         return sorted(uri for uri in retired if uri.startswith(self.folder.uri_of("data/")))
 
+    def _period_of(self, rows: DataFrame) -> str:
+        if self._period is None:
+            return f"'{_WHOLE_TABLE}'"
+        moment = self._period.column if self._period.column in rows.columns else "NULL"
+        return f"coalesce(cast({self._period.start_of(moment)} AS string), 'undated')"
+
     def _read_version(self, number: int) -> Version:
         return Version(**self._pointers.read_json(_pointer_name(number)))
 
@@ -183,7 +187,7 @@ class Table:
             rows.write.parquet(self.folder.uri_of(path))
             return {_WHOLE_TABLE: [path]}
         # Rebalancing splits a large period over many tasks, yet keeps each task from writing to every period.
-        dated = rows.withColumn(_PERIOD, F.expr(self._period)).hint("rebalance", _PERIOD)
+        dated = rows.withColumn(_PERIOD, F.expr(self._period_of(rows))).hint("rebalance", _PERIOD)
         dated.write.partitionBy(_PERIOD).parquet(self.folder.uri_of(path))
         return {name.removeprefix(f"{_PERIOD}="): [f"{path}/{name}"] for name in (self.folder / path).names()}
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civicmill.functions.temporal import day_of, month_of
 from civicmill.runtime.folders import Folder
 from civicmill.runtime.scratch import scratch_location
-from civicmill.sources.table import Table
+from civicmill.sources.table import Period, Table
 
 BRONZE = "bronze/complaints_raw"
 PAGE_LOG = "bronze/page_log"
@@ -37,14 +37,14 @@ ADDRESS_SESSIONS = "live/address_sessions"
 
 # Tables that grow are split by time. Most changes concern recent complaints and leave old periods alone.
 PERIODS = {
-    BRONZE: day_of("extracted_at"),
-    LATEST_COMPLAINTS: month_of("created_at"),
-    STREAMED_COMPLAINTS: month_of("created_at"),
-    HISTORY: month_of("valid_from"),
-    FACT: month_of("created_at"),
-    SUMMARY: month_of("created_date"),
-    EMERGENCY_WINDOWS: month_of("window_start"),
-    ADDRESS_SESSIONS: month_of("first_at"),
+    BRONZE: Period(day_of, "extracted_at"),
+    LATEST_COMPLAINTS: Period(month_of, "created_at"),
+    STREAMED_COMPLAINTS: Period(month_of, "created_at"),
+    HISTORY: Period(month_of, "valid_from"),
+    FACT: Period(month_of, "created_at"),
+    SUMMARY: Period(month_of, "created_date"),
+    EMERGENCY_WINDOWS: Period(month_of, "window_start"),
+    ADDRESS_SESSIONS: Period(month_of, "first_at"),
 }
 
 LEASE_SECONDS = 300

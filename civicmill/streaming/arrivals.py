@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civicmill.plans.build import Build
+from civicmill.plans.build import Build, StageResult
 from civicmill.plans.ingest import LOAD_SIGNALS, ingest, signal_load
 from civicmill.runtime.folders import Folder
+from civicmill.runtime.scratch import materialized
 from civicmill.sources.files import filename_of, list_files
 from civicmill.sources.landing import SOURCE_LABEL, bronze_rows, file_outcomes, split_files
 from civicmill.sources.paged import DEFAULT_PAGING, PageSource, Paging
 from civicmill.sources.replay import ANY_FILE_AGE
 from civicmill.sources.warehouse import BRONZE, FILE_LOG, Warehouse
-from civicmill.streaming.batches import has_taken, start_stream
+from civicmill.streaming.batches import Stamp, has_taken, start_stream
 
 FILES_PER_BATCH = 100_000
 
@@ -41,9 +42,9 @@ def watch_landing(
         .selectExpr(f"{filename_of('path')} AS filename", "content")
     )
 
-    def load(split: DataFrame, stamp: dict[str, int]) -> None:
+    def load(batch: DataFrame, stamp: Stamp) -> None:
         loaded_at = clock()
-        with warehouse.exclusive("bronze"):
+        with warehouse.exclusive("bronze"), materialized(warehouse.spark, split_files(batch)) as split:
             bronze, file_log = warehouse.table(BRONZE), warehouse.table(FILE_LOG)
             if bronze.exists:
                 split = split.join(bronze.read().select("filename").distinct(), "filename", "left_anti")
@@ -52,7 +53,7 @@ def watch_landing(
             bronze.append(bronze_rows(split, loaded_at, source_label))
             signal_load(warehouse)
 
-    return start_stream(warehouse, "landing", files, load, prepare=split_files, interval=interval)
+    return start_stream(warehouse, "landing", files, load, interval=interval)
 
 
 def malformed_files(warehouse: Warehouse, landing: Folder) -> DataFrame:
@@ -65,14 +66,10 @@ def malformed_files(warehouse: Warehouse, landing: Folder) -> DataFrame:
     return last_outcomes.where("last = 'rejected'").select("filename").union(empty.select("filename")).distinct()
 
 
-def build_on_load(
-    warehouse: Warehouse, plan: Callable[[DataFrame], Build], interval: str | None = None
-) -> StreamingQuery:
-    """Run ``plan(bronze)`` after a load has finished: once for all the loads signalled since the last build."""
+def on_load(warehouse: Warehouse, action: Callable[[DataFrame], object], interval: str | None = None) -> StreamingQuery:
+    """Call ``action(bronze)`` after a load has finished: once for all the loads signalled since the last call."""
     signals = warehouse.spark.readStream.json(warehouse.folder.uri_of(LOAD_SIGNALS), "bronze_version bigint")
-    return start_stream(
-        warehouse, "build", signals, lambda _signals, _stamp: plan(warehouse.read(BRONZE)).run(), interval=interval
-    )
+    return start_stream(warehouse, "loads", signals, lambda *_: action(warehouse.read(BRONZE)), interval=interval)
 
 
 def source_to_dashboard(
@@ -82,7 +79,9 @@ def source_to_dashboard(
     loaded_at: datetime,
     plan: Callable[[DataFrame], Build],
     paging: Paging = DEFAULT_PAGING,
-) -> None:
-    """The whole chain: extract, land, load, and build if the load brought anything new."""
+) -> list[StageResult]:
+    """The whole chain: extract, land, load, and run ``plan(bronze)`` if the load brought anything new."""
+    results: list[StageResult] = []
     ingest(warehouse, source, landing, loaded_at, paging)
-    build_on_load(warehouse, plan).awaitTermination()
+    on_load(warehouse, lambda bronze: results.extend(plan(bronze).run())).awaitTermination()
+    return results

@@ -7,36 +7,28 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from civicmill.runtime.scratch import materialized
 from civicmill.sources.table import Table
 from civicmill.sources.warehouse import Warehouse
 
-BatchHandler = Callable[[DataFrame, dict[str, int]], None]
+Stamp = dict[str, int]
 
 
 def start_stream(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    handle: BatchHandler,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    handle: Callable[[DataFrame, Stamp], object],
     output_mode: str = "append",
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Call ``handle(rows, stamp)`` for every micro-batch, one at a time.
+    """Call ``handle(batch, stamp)`` for every micro-batch, one at a time.
 
-    ``rows`` is ``prepare(batch)``, written once so that the handler may read it repeatedly. After a stop,
-    Spark repeats the last batch. A handler whose update can't be repeated safely stores ``stamp`` in the
-    table's notes, in the same step as the rows, and asks `has_taken` first.
+    After a stop, Spark repeats the last batch. A handler whose update can't be repeated safely stores
+    ``stamp`` in the table's notes, in the same step as the rows, and asks `has_taken` first.
     """
-
-    def on_batch(batch: DataFrame, number: int) -> None:
-        with materialized(warehouse.spark, prepare(batch)) as rows:
-            handle(rows, {f"{name}_batch": number})
-
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(on_batch)
+        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, {f"{name}_batch": number}))
         .outputMode(output_mode)
         .option("checkpointLocation", warehouse.folder.uri_of(f"streams/{name}"))
         .trigger(**trigger)
@@ -44,6 +36,6 @@ def start_stream(
     )
 
 
-def has_taken(table: Table, stamp: dict[str, int]) -> bool:
+def has_taken(table: Table, stamp: Stamp) -> bool:
     """Whether the table already holds the effect of the batch with this stamp."""
     return stamp.items() <= table.notes.items()

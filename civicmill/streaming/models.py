@@ -20,33 +20,24 @@ from civicmill.plans.silver import extend_history, merge_latest
 from civicmill.quality.declared import DeclaredSchema
 from civicmill.sources.table import Table
 from civicmill.sources.warehouse import FACT, HISTORY, STREAMED_COMPLAINTS, SUMMARY, TYPE_LOOKUP, Warehouse
-from civicmill.streaming.batches import has_taken, start_stream
+from civicmill.streaming.batches import Stamp, has_taken, start_stream
 
 # A batch may hold any part of a load, so stored rows keep everything that can decide between two records.
 _TIE_BREAKERS = ("record_index", "raw_data")
 _VERSION_ORDER = ("source_filename", "extracted_at", *_TIE_BREAKERS, "source_relation")
 
 
-def _latest_in_batch(batch: DataFrame) -> DataFrame:
-    return latest_complaints(batch, carry=_TIE_BREAKERS)
-
-
-def _take_arrivals(warehouse: Warehouse, arrivals: DataFrame) -> Table:
+def _take_arrivals(warehouse: Warehouse, batch: DataFrame) -> Table:
     """Keeping the greatest record gives the same table in any order and under any repetition."""
     table = warehouse.table(STREAMED_COMPLAINTS)
-    merge_latest(table, arrivals, _VERSION_ORDER)
+    merge_latest(table, latest_complaints(batch, carry=_TIE_BREAKERS), _VERSION_ORDER)
     return table
 
 
 def follow_complaints(warehouse: Warehouse, bronze: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep `current_complaints` equal to staging over all rows seen so far. No row is too late."""
     return start_stream(
-        warehouse,
-        "complaints",
-        bronze,
-        lambda arrivals, _stamp: _take_arrivals(warehouse, arrivals),
-        prepare=_latest_in_batch,
-        interval=interval,
+        warehouse, "complaints", bronze, lambda batch, _stamp: _take_arrivals(warehouse, batch), interval=interval
     )
 
 
@@ -63,9 +54,9 @@ def follow_gold(
     arrived, changed or left are computed again, and percentiles stay exact.
     """
 
-    def refresh(arrivals: DataFrame, _stamp: dict[str, int]) -> None:
+    def refresh(batch: DataFrame, _stamp: Stamp) -> None:
         with warehouse.exclusive("build"):
-            latest = _take_arrivals(warehouse, arrivals)
+            latest = _take_arrivals(warehouse, batch)
             dimensions = build_dimensions(warehouse, drop_undated(latest.read()), stored_lookups(warehouse), as_of)
             fact = warehouse.table(FACT)
             _derive_changed_months(
@@ -83,7 +74,7 @@ def follow_gold(
                 settings=f"{as_of.isoformat()} with lookup version {warehouse.table(TYPE_LOOKUP).version.number}",
             )
 
-    return start_stream(warehouse, "gold", bronze, refresh, prepare=_latest_in_batch, interval=interval)
+    return start_stream(warehouse, "gold", bronze, refresh, interval=interval)
 
 
 def _derive_changed_months(
@@ -103,9 +94,10 @@ def _derive_changed_months(
 def follow_history(warehouse: Warehouse, bronze: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Extend the history as if a snapshot followed every load. Loads must arrive whole and in order."""
 
-    def extend(observations: DataFrame, stamp: dict[str, int]) -> None:
-        history = warehouse.table(HISTORY)
+    def extend(batch: DataFrame, stamp: Stamp) -> None:
+        history, observations = warehouse.table(HISTORY), observe_every_load(batch)
+        first, last = batch.selectExpr("min(extracted_at)", "max(extracted_at)").first()
         if not has_taken(history, stamp):
-            extend_history(history, observations, stamp)
+            extend_history(history, observations, first and (first, last), stamp)
 
-    return start_stream(warehouse, "history", bronze, extend, prepare=observe_every_load, interval=interval)
+    return start_stream(warehouse, "history", bronze, extend, interval=interval)

@@ -14,8 +14,9 @@ from civicmill.models.staging import clean_records
 from civicmill.operators.dimensions import or_unknown
 from civicmill.operators.joins import join_lookup
 from civicmill.operators.ordered import merge_sessions, session_fragments
+from civicmill.runtime.scratch import materialized
 from civicmill.sources.warehouse import ADDRESS_SESSIONS, EMERGENCY_WINDOWS, LOAD_MONITOR, Warehouse
-from civicmill.streaming.batches import has_taken, start_stream
+from civicmill.streaming.batches import Stamp, has_taken, start_stream
 
 ALERT_ABOVE_PERCENT = 2
 SESSION_GAP_SECONDS = 2 * 3600
@@ -73,14 +74,13 @@ def follow_emergencies(
     warehouse: Warehouse, bronze: DataFrame, type_lookup: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert the `emergency_windows` that each batch changes."""
-    return start_stream(
-        warehouse,
-        "emergencies",
-        emergency_windows(bronze, type_lookup),
-        lambda windows, _stamp: warehouse.table(EMERGENCY_WINDOWS).merge(windows, ["window_start", "borough_name"]),
-        output_mode="update",
-        interval=interval,
-    )
+
+    def publish(batch: DataFrame, _stamp: Stamp) -> None:
+        with materialized(warehouse.spark, batch) as changed:
+            warehouse.table(EMERGENCY_WINDOWS).merge(changed, ["window_start", "borough_name"])
+
+    windows = emergency_windows(bronze, type_lookup)
+    return start_stream(warehouse, "emergencies", windows, publish, output_mode="update", interval=interval)
 
 
 def follow_address_sessions(
@@ -98,20 +98,20 @@ def follow_address_sessions(
         .dropDuplicates()
     )
 
-    def join_spans(stored: DataFrame, arrived: DataFrame, _keys: object) -> DataFrame:
+    def join_spans(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         addresses = arrived.select("address").distinct()
         affected = stored.join(addresses, "address", "left_semi").unionByName(arrived)
         return stored.join(addresses, "address", "left_anti").union(merge_sessions(affected, "address", gap_seconds))
 
-    def extend(fragments: DataFrame, stamp: dict[str, int]) -> None:
-        sessions = warehouse.table(ADDRESS_SESSIONS)
-        if not has_taken(sessions, stamp):
-            sessions.merge(fragments, ["address"], combine=join_spans, notes=stamp)
-
-    def sessions_in_batch(batch: DataFrame) -> DataFrame:
-        return merge_sessions(session_fragments(batch, "address", "created_at", gap_seconds), "address", gap_seconds)
+    def extend(batch: DataFrame, stamp: Stamp) -> None:
+        spans = merge_sessions(session_fragments(batch, "address", "created_at", gap_seconds), "address", gap_seconds)
+        # A repeated batch is computed all the same, because only that saves the state of the deduplication.
+        with materialized(warehouse.spark, spans) as arrived:
+            sessions = warehouse.table(ADDRESS_SESSIONS)
+            if not has_taken(sessions, stamp):
+                sessions.merge(arrived, ["address"], join_spans, notes=stamp)
 
-    return start_stream(warehouse, "address_sessions", reports, extend, prepare=sessions_in_batch, interval=interval)
+    return start_stream(warehouse, "address_sessions", reports, extend, interval=interval)
 
 
 def address_sessions(warehouse: Warehouse) -> DataFrame:
