@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
+# One fixed moment, or SQL for a moment that differs by row or by query.
+Clock = datetime | str
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
@@ -16,6 +19,10 @@ def timestamp_literal(moment: datetime) -> str:
     return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
 
 
+def clock_of(as_of: Clock) -> str:
+    return timestamp_literal(as_of) if isinstance(as_of, datetime) else as_of
+
+
 def parse_timestamp(text: str) -> str:
     """Read an ISO date with an optional time; anything else is null.
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import string
+from collections.abc import Callable, Iterable
 
 # Characters after which a word starts: ASCII white space and punctuation, except apostrophe, backtick and '='.
-WORD_BREAK = r"[\s\p{Punct}&&[^\x27`=]]"
+WORD_BREAKS = frozenset(string.whitespace + string.punctuation) - frozenset("'`=")
 
 
 def literal(value: str | bool) -> str:
@@ -19,14 +20,19 @@ def is_one_of(value: str, choices: Iterable[str | bool]) -> str:
     return f"{value} IN ({', '.join(map(literal, choices))})"
 
 
-def blank_to_null(text: str) -> str:
-    """Trim spaces, but no other white space; what is then empty becomes null."""
-    return f"if(trim({text}) = '', NULL, trim({text}))"
+def blank_to_null(text: str, tidy: Callable[[str], str] = str) -> str:
+    """Trim spaces, but no other white space; what is then empty becomes null, and the rest goes through ``tidy``."""
+    return f"if(trim({text}) = '', NULL, {tidy(f'trim({text})')})"
 
 
-def placeholder_to_null(text: str, placeholders: Iterable[str]) -> str:
-    """Trim spaces; blank text and the given upper-case placeholders, in any case, become null."""
-    return f"if({is_one_of(f'upper(trim({text}))', ['', *placeholders])}, NULL, trim({text}))"
+def placeholder_to_null(text: str, placeholders: Iterable[str], tidy: Callable[[str], str] = str) -> str:
+    """Like `blank_to_null`, where the given upper-case placeholders, in any case, become null too."""
+    return f"if({is_one_of(f'upper(trim({text}))', ['', *placeholders])}, NULL, {tidy(f'trim({text})')})"
+
+
+def _character_class(characters: Iterable[str]) -> str:
+    """Java tests a plain list of characters several times faster than ranges or named classes."""
+    return "".join(rf"\x{ord(character):02x}" for character in sorted(characters))
 
 
 def title_case(text: str) -> str:
@@ -34,9 +40,11 @@ def title_case(text: str) -> str:
 
     Spark's ``initcap`` breaks only at spaces. It is much cheaper, so it takes the text it gets right.
     """
-    words = f"split(lower({text}), r'(?<={WORD_BREAK})')"
+    breaks = _character_class(WORD_BREAKS)
+    is_plain = f"{text} NOT RLIKE r'[{_character_class(WORD_BREAKS - {' '})}]' AND len({text}) = octet_length({text})"
+    words = f"regexp_extract_all(lower({text}), r'[^{breaks}]*+(?s:.)?', 0)"
     capitalised = f"transform({words}, word -> concat(upper(substr(word, 1, 1)), substr(word, 2)))"
-    return f"if({text} RLIKE '[^A-Za-z0-9 ]', array_join({capitalised}, ''), initcap({text}))"
+    return f"if({is_plain}, initcap({text}), array_join({capitalised}, ''))"
 
 
 def surrogate_key(*natural_key: str) -> str:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from civicmill.functions.temporal import day_of, days_crossed, hours_crossed, month_of, timestamp_literal, week_of
+from civicmill.functions.temporal import Clock, clock_of, day_of, days_crossed, hours_crossed, month_of, week_of
 from civicmill.functions.text import is_one_of, literal
-from civicmill.models.staging import LINEAGE_COLUMNS, PAYLOAD_KEYS
+from civicmill.models.staging import PAYLOAD_KEYS
 from civicmill.models.vocabulary import ACTIVE_STATUSES, AGE_BUCKETS, DONE_STATUSES
 from civicmill.operators.steps import Step, apply_steps, named
 
@@ -46,23 +46,26 @@ def age(moment: str, clock: str) -> dict[str, str]:
     return {"days_since_created": days, "complaint_age_bucket": f"CASE {buckets} END"}
 
 
-def completeness(**groups: list[str]) -> dict[str, str]:
-    """One flag per group of columns, true where all of them are set."""
-    return {flag: " AND ".join(f"{column} IS NOT NULL" for column in group) for flag, group in groups.items()}
+def completeness(flag: str, *columns: str) -> dict[str, str]:
+    """A flag that is true where all the columns are set."""
+    return {flag: " AND ".join(f"{column} IS NOT NULL" for column in columns)}
 
 
-def enrich_steps(as_of: datetime | None) -> list[Step]:
+def enrich_steps(staged_columns: Sequence[str], as_of: Clock) -> list[Step]:
     """The steps of `enrich`."""
-    derived = {
-        **calendar_parts("created_at", "created"),
-        **response_times("created_at", "closed_at"),
-        **status_flags("status", "closed_at"),
-        **age("created_at", timestamp_literal(as_of) if as_of else "localtimestamp()"),
-        **completeness(has_geolocation=["latitude", "longitude"], has_borough=["borough"]),
-    }
-    return [Step([*PAYLOAD_KEYS, *named(derived), *LINEAGE_COLUMNS])]
-
-
-def enrich(staged: DataFrame, as_of: datetime | None) -> DataFrame:
-    """Add the derived columns, with ages as of the given clock, or as of reading without one."""
-    return apply_steps(staged, enrich_steps(as_of))
+    by_inputs = [
+        ({"created_at"}, calendar_parts("created_at", "created")),
+        ({"created_at", "closed_at"}, response_times("created_at", "closed_at")),
+        ({"status", "closed_at"}, status_flags("status", "closed_at")),
+        ({"created_at"}, age("created_at", clock_of(as_of))),
+        ({"latitude", "longitude"}, completeness("has_geolocation", "latitude", "longitude")),
+        ({"borough"}, completeness("has_borough", "borough")),
+    ]
+    derived = [entry for inputs, group in by_inputs if inputs <= set(staged_columns) for entry in named(group)]
+    modelled = [column for column in staged_columns if column in PAYLOAD_KEYS]
+    return [Step([*modelled, *derived, *(column for column in staged_columns if column not in PAYLOAD_KEYS)])]
+
+
+def enrich(staged: DataFrame, as_of: Clock) -> DataFrame:
+    """Add every derived column whose inputs ``staged`` has, with ages as of the given clock."""
+    return apply_steps(staged, enrich_steps(staged.columns, as_of))

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.functions.temporal import timestamp_literal
-from civicmill.models.staging import flatten, flatten_steps, id_steps, latest_record_steps, version_order
-from civicmill.operators.latest import latest_with_totals
-from civicmill.operators.steps import apply_steps
+from civicmill.models.staging import version_order, with_parsed
+from civicmill.operators.latest import keep_latest, latest_with_totals
 from civicmill.operators.versions import VALIDITY_COLUMNS, Tracking
 
 TRACKED_COLUMNS = ("status", "closed_at", "resolution_description", "resolution_updated_at", "agency_code")
@@ -23,31 +22,36 @@ HISTORY_COLUMNS = (*STATE_COLUMNS, *VALIDITY_COLUMNS)
 COMPLAINT_TRACKING = Tracking("complaint_id", TRACKED_COLUMNS, precedence="source_filename")
 
 
+def _latest_states(bronze: DataFrame, *per: str) -> DataFrame:
+    records = with_parsed(bronze, STATE_COLUMNS).where("complaint_id IS NOT NULL")
+    latest = keep_latest(records, ["complaint_id", *per], version_order(bronze.columns))
+    return latest.selectExpr(*STATE_COLUMNS, "filename AS source_filename", *per)
+
+
 def latest_raw_states(bronze: DataFrame) -> DataFrame:
-    """The tracked fields and lineage of every id's latest record."""
-    return apply_steps(bronze, [*latest_record_steps(bronze.columns, trim=False), *flatten_steps(STATE_COLUMNS)])
+    """The tracked fields of every id's latest record."""
+    return _latest_states(bronze).drop("source_filename")
 
 
 def observe_once(bronze: DataFrame, as_of: datetime) -> DataFrame:
     """What a snapshot taken at ``as_of`` sees. States that came and went before it leave no trace."""
-    states = latest_raw_states(bronze).select(*STATE_COLUMNS, COMPLAINT_TRACKING.precedence)
-    return states.withColumn("valid_from", F.expr(timestamp_literal(as_of)))
+    return _latest_states(bronze).withColumn("valid_from", F.expr(timestamp_literal(as_of)))
+
+
+def observe_every_load(bronze: DataFrame) -> DataFrame:
+    """What snapshots see if one follows every load."""
+    return _latest_states(bronze, "extracted_at").withColumnRenamed("extracted_at", "valid_from")
 
 
-def states_per_load(bronze: DataFrame) -> DataFrame:
-    """Every id's latest state within each load, and its number of ``records`` there. Null ids form a group."""
-    records = latest_with_totals(
-        apply_steps(bronze, id_steps(trim=False)),
+def counted_observations(bronze: DataFrame) -> DataFrame:
+    """`observe_every_load` with the number of ``records`` behind each observation. Null ids form a group."""
+    latest = latest_with_totals(
+        with_parsed(bronze, STATE_COLUMNS),
         ["complaint_id", "extracted_at"],
-        version_order(bronze.columns),
+        [*version_order(bronze.columns), *TRACKED_COLUMNS],
         F.count("*").alias("records"),
     )
-    return flatten(records, STATE_COLUMNS, carry=["records"]).withColumnRenamed("extracted_at", "valid_from")
-
-
-def observe_every_load(bronze: DataFrame) -> DataFrame:
-    """What snapshots see if one follows every load."""
-    return states_per_load(bronze).where("complaint_id IS NOT NULL")
+    return latest.selectExpr(*STATE_COLUMNS, "filename AS source_filename", "extracted_at AS valid_from", "records")
 
 
 def replay_history(bronze: DataFrame) -> DataFrame:

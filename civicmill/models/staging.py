@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from civicmill.functions.numeric import parse_decimal, range_to_null
-from civicmill.functions.temporal import parse_timestamp
+from civicmill.functions.temporal import parse_timestamp, timestamp_literal
 from civicmill.functions.text import blank_to_null, placeholder_to_null, title_case
 from civicmill.models.vocabulary import BOROUGH_PLACEHOLDERS, LATITUDE_BOUNDS, LONGITUDE_BOUNDS
-from civicmill.operators.latest import latest_steps
+from civicmill.operators.latest import keep_latest, latest_steps
 from civicmill.operators.steps import Step, apply_steps, named
 from civicmill.operators.unpack import object_steps
 
@@ -44,7 +46,8 @@ _TIMESTAMPS = ("created_at", "closed_at", "resolution_updated_at")
 _COORDINATE_BOUNDS = {"latitude": LATITUDE_BOUNDS, "longitude": LONGITUDE_BOUNDS}
 _LABELS = ("complaint_type", "complaint_descriptor", "status", "submission_channel")
 
-_DROP_UNDATED = Step(STAGED_COLUMNS, where="created_at IS NOT NULL")
+# Up to this many parsed columns cost less to shuffle than to parse again afterwards.
+_FEW_COLUMNS = 10
 
 
 def version_order(bronze_columns: Collection[str]) -> list[str]:
@@ -62,9 +65,9 @@ def cleaned(column: str) -> str:
     if column == "complaint_id":
         return f"trim({column})"
     if column == "borough":
-        return title_case(placeholder_to_null(column, BOROUGH_PLACEHOLDERS))
+        return placeholder_to_null(column, BOROUGH_PLACEHOLDERS, title_case)
     if column in _LABELS:
-        return title_case(blank_to_null(column))
+        return blank_to_null(column, title_case)
     if column in _COORDINATE_BOUNDS:
         return range_to_null(column, *_COORDINATE_BOUNDS[column])
     return column if column in _TIMESTAMPS else blank_to_null(column)
@@ -77,57 +80,48 @@ def _typed(column: str) -> str:
     return parse_timestamp(value) if column in _TIMESTAMPS else value
 
 
-def flatten_steps(columns: Collection[str] = PAYLOAD_KEYS, carry: Sequence[str] = ()) -> list[Step]:
-    """Read the given modelled columns from the payload, followed by lineage and the columns to ``carry``."""
+def _parse_steps(columns: Collection[str]) -> list[Step]:
     # Read as text, a coordinate sent as a JSON number would pass through a double and lose digits.
     fields = {PAYLOAD_KEYS[c]: "variant" if c in _COORDINATE_BOUNDS else "string" for c in columns}
-    lineage = ["extracted_at", "filename AS source_filename", "source_relation"]
-    return [
-        *object_steps("raw_data", fields, "_record"),
-        Step([*named({column: _typed(column) for column in columns}), *lineage, *carry]),
-    ]
+    typed = named({column: _typed(column) for column in columns})
+    return [*object_steps("raw_data", fields, "_record"), Step(["* EXCEPT (_record)", *typed])]
 
 
-def _clean_step(columns: Iterable[str] = PAYLOAD_KEYS, carry: Sequence[str] = ()) -> Step:
-    return Step([*named({column: cleaned(column) for column in columns}), *LINEAGE_COLUMNS, *carry])
+def _with_lineage(columns: Iterable[str], carry: Sequence[str] = ()) -> Step:
+    return Step([*columns, "extracted_at", "filename AS source_filename", "source_relation", *carry])
 
 
-def id_steps(trim: bool) -> list[Step]:
-    """Add only ``complaint_id`` to bronze rows, which is far cheaper than flattening them."""
-    key = PAYLOAD_KEYS["complaint_id"]
-    value = f"trim(_record.{key})" if trim else f"_record.{key}"
-    return [
-        *object_steps("raw_data", {key: "string"}, "_record"),
-        Step(["* EXCEPT (_record)", f"{value} AS complaint_id"]),
-    ]
+def _clean_step(columns: Iterable[str], carry: Sequence[str] = ()) -> Step:
+    return _with_lineage(named({column: cleaned(column) for column in columns}), carry)
 
 
-def latest_record_steps(bronze_columns: Collection[str], trim: bool) -> list[Step]:
-    """Keep the latest bronze row of every complaint id."""
+def _latest_complaint_steps(
+    bronze_columns: Collection[str], columns: Iterable[str], per: Sequence[str] = (), carry: Sequence[str] = ()
+) -> list[Step]:
+    columns = list(dict.fromkeys(["complaint_id", "created_at", *columns]))
+    before_shuffle, after_shuffle = (columns, []) if len(columns) <= _FEW_COLUMNS else (columns[:1], columns[1:])
     return [
-        *id_steps(trim),
+        *_parse_steps(before_shuffle),
         Step(["*"], where="complaint_id IS NOT NULL"),
-        *latest_steps(["complaint_id"], version_order(bronze_columns)),
+        *latest_steps([cleaned("complaint_id"), *per], version_order(bronze_columns)),
+        *(_parse_steps(after_shuffle) if after_shuffle else []),
+        _clean_step(columns, [*per, *carry]),
     ]
 
 
-def _latest_complaint_steps(bronze_columns: Collection[str], carry: Sequence[str] = ()) -> list[Step]:
-    return [*latest_record_steps(bronze_columns, trim=True), *flatten_steps(carry=carry), _clean_step(carry=carry)]
+def flatten_steps(columns: Collection[str] = PAYLOAD_KEYS) -> list[Step]:
+    """The steps of `flatten`."""
+    return [*_parse_steps(columns), _with_lineage(columns)]
 
 
-def stage_steps(bronze_columns: Collection[str]) -> list[Step]:
+def stage_steps(bronze_columns: Collection[str], columns: Iterable[str] = PAYLOAD_KEYS) -> list[Step]:
     """The steps of `stage`."""
-    return [*_latest_complaint_steps(bronze_columns), _DROP_UNDATED]
+    return [*_latest_complaint_steps(bronze_columns, columns), Step(["*"], where="created_at IS NOT NULL")]
 
 
-def flatten(bronze: DataFrame, columns: Collection[str] = PAYLOAD_KEYS, carry: Sequence[str] = ()) -> DataFrame:
-    """One typed but uncleaned row per bronze row. Whatever can't be read is null; the schema never varies."""
-    return apply_steps(bronze, flatten_steps(columns, carry))
-
-
-def clean_records(bronze: DataFrame, columns: Collection[str] = PAYLOAD_KEYS) -> DataFrame:
-    """One clean row per bronze row, with nothing deduplicated or dropped. Works on streams too."""
-    return apply_steps(bronze, [*flatten_steps(columns), _clean_step(columns)])
+def with_parsed(bronze: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Add the given modelled columns to bronze rows, typed but uncleaned."""
+    return apply_steps(bronze, _parse_steps(columns))
 
 
 def payload_texts(bronze: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -136,19 +130,58 @@ def payload_texts(bronze: DataFrame, keys: Sequence[str]) -> DataFrame:
     return apply_steps(bronze, [*parse, Step(["* EXCEPT (_record)", *(f"_record.`{key}`" for key in keys)])])
 
 
-def latest_complaints(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def flatten(bronze: DataFrame, columns: Collection[str] = PAYLOAD_KEYS) -> DataFrame:
+    """One typed but uncleaned row per bronze row. Whatever can't be read is null; the schema never varies."""
+    return apply_steps(bronze, flatten_steps(columns))
+
+
+def clean_records(bronze: DataFrame, columns: Collection[str] = PAYLOAD_KEYS) -> DataFrame:
+    """One clean row per bronze row, with nothing deduplicated or dropped. Works on streams too."""
+    return apply_steps(bronze, [*_parse_steps(columns), _clean_step(columns)])
+
+
+def latest_complaints(
+    bronze: DataFrame, columns: Iterable[str] = PAYLOAD_KEYS, per: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
     """The clean latest record of every complaint id, also where it has no valid filing time.
 
-    Records compete on their id alone, and only the winners are parsed in full and cleaned.
+    Args:
+        columns: the modelled columns wanted besides the id and the filing time.
+        per: further columns of ``bronze``, for each value of which a record is kept.
+        carry: columns of ``bronze`` to pass on unchanged.
     """
-    return apply_steps(bronze, _latest_complaint_steps(bronze.columns, carry))
+    return apply_steps(bronze, _latest_complaint_steps(bronze.columns, columns, per, carry))
 
 
 def drop_undated(latest: DataFrame) -> DataFrame:
     """Leave out complaints whose latest record has no valid filing time. No older record stands in."""
-    return apply_steps(latest, [_DROP_UNDATED])
+    return latest.where("created_at IS NOT NULL").selectExpr(*STAGED_COLUMNS)
+
 
+def stage(bronze: DataFrame, columns: Iterable[str] = PAYLOAD_KEYS) -> DataFrame:
+    """One clean row per complaint: its latest record, provided that has an id and a filing time.
 
-def stage(bronze: DataFrame) -> DataFrame:
-    """One clean row per complaint: its latest record, provided that has an id and a filing time."""
-    return apply_steps(bronze, stage_steps(bronze.columns))
+    Spark can't prune the keys that a JSON parse reads, so name the ``columns`` when few are needed.
+    """
+    return apply_steps(bronze, stage_steps(bronze.columns, columns))
+
+
+def replay_merges(bronze: DataFrame, clocks: Sequence[datetime], columns: Iterable[str] = PAYLOAD_KEYS) -> DataFrame:
+    """The version of each complaint that incremental runs at ``clocks`` leave in the fact, from one scan of bronze.
+
+    A run sees the loads up to its clock, and the last run sees all. A record is merged by the first run
+    that sees it or never, so the fact holds the last valid record that was the latest in its own run.
+    ``merged_at`` is that run's clock. ``is_staged`` is false where staging has dropped the complaint since.
+    """
+    *earlier, last = map(timestamp_literal, clocks)
+    seen_by = [*(f"if(extracted_at <= {clock}, {clock}, NULL)" for clock in earlier), last]
+    first_seen_at = F.coalesce(*map(F.expr, seen_by))
+    runs = Window.partitionBy("complaint_id").orderBy("merged_at")
+    merged = (
+        latest_complaints(bronze.withColumn("merged_at", first_seen_at), columns, per=["merged_at"])
+        .withColumn("is_latest", F.col("source_filename") == F.max("source_filename").over(runs))
+        .where("is_latest")
+        .withColumn("is_staged", F.lead("merged_at").over(runs).isNull())
+        .where("created_at IS NOT NULL")
+    )
+    return keep_latest(merged.drop("is_latest"), ["complaint_id"], ["merged_at"])

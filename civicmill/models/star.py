@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.functions.numeric import rounded_ratio
-from civicmill.functions.temporal import timestamp_literal
+from civicmill.functions.temporal import Clock, clock_of, timestamp_literal
 from civicmill.functions.text import surrogate_key
 from civicmill.models.schemas import DIM_BOROUGH_SCHEMA, DIM_TYPE_SCHEMA, FACT_SCHEMA
 from civicmill.operators.dimensions import UNKNOWN, Dimension, or_unknown
@@ -54,14 +54,12 @@ def type_dimension(staged: DataFrame, lookup: DataFrame, as_of: datetime) -> Dat
 
 
 def fact_rows(
-    enriched: DataFrame, dimensions: Dimensions, as_of: datetime, schema: DeclaredSchema = FACT_SCHEMA
+    enriched: DataFrame, dimensions: Dimensions, as_of: Clock, schema: DeclaredSchema = FACT_SCHEMA
 ) -> DataFrame:
     """One fact row per enriched complaint. ``schema`` may declare any of the enriched columns."""
     keyed = COMPLAINT_TYPE.assign_keys(BOROUGH.assign_keys(enriched, dimensions.boroughs), dimensions.types)
     return schema.pick(
-        keyed.selectExpr(
-            "*", f"{surrogate_key('complaint_id')} AS complaint_sk", f"{timestamp_literal(as_of)} AS fct_loaded_at"
-        )
+        keyed.selectExpr("*", f"{surrogate_key('complaint_id')} AS complaint_sk", f"{clock_of(as_of)} AS fct_loaded_at")
     )
 
 
@@ -78,4 +76,6 @@ def star_join(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
 def describe_complaints(enriched: DataFrame, type_lookup: DataFrame) -> DataFrame:
     """What `star_join` gives for a freshly built star, in a single pass and without building one."""
     described = COMPLAINT_TYPE.describe(enriched, type_lookup)
+    if BOROUGH.source not in enriched.columns:
+        return described
     return described.withColumn(BOROUGH.member, or_unknown(BOROUGH.source))

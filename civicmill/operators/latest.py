@@ -29,7 +29,10 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def latest_with_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
-    """Per key, the ``order`` columns of its latest row and aggregates over all its rows, in one pass."""
+    """Per key, the ``order`` columns of its latest row and aggregates over all its rows, in one pass.
+
+    To bring further columns of that row along, put them at the end of ``order``.
+    """
     version = F.struct(*(column for column in order if column not in keys))
     return rows.groupBy(*keys).agg(F.max(version).alias("_latest"), *totals).select("*", "_latest.*").drop("_latest")
 

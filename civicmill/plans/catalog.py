@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.functions.text import literal
 from civicmill.models.enriched import enrich_steps
-from civicmill.models.staging import flatten_steps, stage_steps
+from civicmill.models.staging import STAGED_COLUMNS, flatten_steps, stage_steps
 from civicmill.operators.steps import view_text
 from civicmill.sources import warehouse as tables
 from civicmill.sources.table import Table
@@ -44,10 +44,11 @@ def publish_catalog(warehouse: Warehouse, as_of: datetime | None = None) -> list
     for name, table in stored.items():
         _point_at(spark, name, table)
     bronze = "bronze.complaints_raw"
+    enrichment = enrich_steps(STAGED_COLUMNS, as_of or "localtimestamp()")
     views = {
         "silver.flatten_complaints": view_text(bronze, flatten_steps()),
         "silver.stage_complaints": view_text(bronze, stage_steps(stored[bronze].schema.names)),
-        "silver.enrich_complaints": view_text("silver.stage_complaints", enrich_steps(as_of)),
+        "silver.enrich_complaints": view_text("silver.stage_complaints", enrichment),
     }
     for name, text in views.items():
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS {text}")

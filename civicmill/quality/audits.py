@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from civicmill.functions.temporal import parse_timestamp
 from civicmill.functions.text import is_one_of, literal
-from civicmill.models.staging import PAYLOAD_KEYS, id_steps, payload_texts, version_order
+from civicmill.models.staging import PAYLOAD_KEYS, cleaned, payload_texts, version_order, with_parsed
 from civicmill.models.star import BOROUGH, COMPLAINT_TYPE, Dimensions, Lookups
 from civicmill.models.summary import SUMMARY_GRAIN
 from civicmill.models.vocabulary import DOCUMENTED_STATUSES
 from civicmill.operators.joins import join_lookup
 from civicmill.operators.latest import flag_latest
-from civicmill.operators.steps import apply_steps
 from civicmill.quality.suites import CONSISTENCY_RULES
 
 
@@ -26,10 +25,10 @@ def repeated_id_report(bronze: DataFrame) -> DataFrame:
     Payloads are told apart by SHA-256, so their text is never shuffled.
     """
     records = (
-        apply_steps(bronze, id_steps(trim=True))
+        with_parsed(bronze, ["complaint_id"])
         .where("complaint_id IS NOT NULL")
         .selectExpr(
-            "complaint_id",
+            f"{cleaned('complaint_id')} AS complaint_id",
             "extracted_at",
             "stack(2, true, cast(filename AS binary), false, unhex(sha2(raw_data, 256))) AS (is_file, value)",
         )

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmill.functions.temporal import days_crossed, elapsed_hours, elapsed_micros, timestamp_literal, week_of
-from civicmill.models.history import COMPLAINT_TRACKING, states_per_load
-from civicmill.models.staging import flatten, id_steps, version_order
+from civicmill.models.history import COMPLAINT_TRACKING, counted_observations
+from civicmill.models.staging import cleaned, version_order, with_parsed
 from civicmill.operators.latest import latest_with_totals
 from civicmill.operators.ordered import previous_moment
 from civicmill.operators.percentiles import exact_percentiles
-from civicmill.operators.steps import apply_steps
 
 WARN_AFTER_HOURS = 24
 ERROR_AFTER_HOURS = 48
@@ -76,7 +75,7 @@ def change_counts(bronze: DataFrame) -> DataFrame:
     """Per load: how many ids were new, outdated, changed or merely repeated, and the rows without an id."""
     has_id = F.col("complaint_id").isNotNull()
     return (
-        COMPLAINT_TRACKING.classify(states_per_load(bronze))
+        COMPLAINT_TRACKING.classify(counted_observations(bronze))
         .groupBy(F.col("valid_from").alias("extracted_at"))
         .agg(
             *(
@@ -90,15 +89,15 @@ def change_counts(bronze: DataFrame) -> DataFrame:
 
 def arrival_delays(bronze: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per filing week: the days until its complaints first reached bronze, to know when its figures settle."""
-    records = apply_steps(bronze, id_steps(trim=True)).where("complaint_id IS NOT NULL")
-    first_load = F.min("extracted_at").alias("first_loaded_at")
-    latest = latest_with_totals(records, ["complaint_id"], version_order(bronze.columns), first_load)
-    delays = (
-        flatten(latest, ["created_at"], carry=["first_loaded_at"])
-        .where("created_at IS NOT NULL")
-        .selectExpr(
-            f"{week_of('created_at')} AS created_week", f"{days_crossed('created_at', 'first_loaded_at')} AS delay"
-        )
+    records = with_parsed(bronze, ["complaint_id", "created_at"]).where("complaint_id IS NOT NULL")
+    latest = latest_with_totals(
+        records.withColumn("complaint_id", F.expr(cleaned("complaint_id"))),
+        ["complaint_id"],
+        [*version_order(bronze.columns), "created_at"],
+        F.min("extracted_at").alias("first_loaded_at"),
+    )
+    delays = latest.where("created_at IS NOT NULL").selectExpr(
+        f"{week_of('created_at')} AS created_week", f"{days_crossed('created_at', 'first_loaded_at')} AS delay"
     )
     return exact_percentiles(
         delays,

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.functions.temporal import timestamp_literal
 from civicmill.models.enriched import enrich
-from civicmill.models.schemas import FACT_SCHEMA
 from civicmill.models.staging import stage
 from civicmill.models.star import describe_complaints
-from civicmill.models.summary import summarize_days
-from civicmill.plans.gold import build_star
-from civicmill.quality.declared import DeclaredSchema
+from civicmill.models.summary import summarize_bronze
 from civicmill.sources.inputs import Inputs
 from civicmill.sources.warehouse import BOROUGH_LOOKUP, BRONZE, TYPE_LOOKUP, Warehouse
 
 AS_OF = datetime(2026, 5, 1, 6)
 EARLIER_RUNS = (datetime(2026, 3, 1, 6), datetime(2026, 4, 1, 6))
 
+# The modelled columns that say whether and when a complaint ended, and where it was.
+OUTCOME = ("status", "closed_at")
+POSITION = ("latitude", "longitude")
+
 
 def loaded_by(bronze: DataFrame, moment: datetime) -> DataFrame:
     return bronze.where(f"extracted_at <= {timestamp_literal(moment)}")
@@ -33,20 +34,24 @@ def monthly_runs(bronze: DataFrame) -> Iterator[tuple[DataFrame, datetime]]:
     yield bronze, AS_OF
 
 
-def staged(spark: SparkSession, folder: str) -> DataFrame:
-    return stage(Inputs(spark, folder).bronze)
+def staged(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Every staged complaint with its id, its filing time and the given modelled columns."""
+    return stage(Inputs(spark, folder).bronze, columns)
 
 
-def enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich(staged(spark, folder), AS_OF)
+def enriched(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """`staged` with all that can be derived from those columns."""
+    return enrich(staged(spark, folder, *columns), AS_OF)
 
 
-def described(spark: SparkSession, folder: str) -> DataFrame:
-    return describe_complaints(enriched(spark, folder), Inputs(spark, folder).types)
+def described(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """`enriched` with the complaint's type, category and flags."""
+    return describe_complaints(enriched(spark, folder, "complaint_type", *columns), Inputs(spark, folder).types)
 
 
 def summary(spark: SparkSession, folder: str) -> DataFrame:
-    return summarize_days(described(spark, folder), AS_OF)
+    inputs = Inputs(spark, folder)
+    return summarize_bronze(inputs.bronze, inputs.types, AS_OF)
 
 
 def warehouse_over(inputs: Inputs) -> Warehouse:
@@ -56,11 +61,3 @@ def warehouse_over(inputs: Inputs) -> Warehouse:
         name = table.partition("/")[2]
         warehouse.table(table).adopt(inputs.location(name), inputs.read(name).schema)
     return warehouse
-
-
-def merged_warehouse(inputs: Inputs, schemas: Sequence[DeclaredSchema] = (FACT_SCHEMA,) * 3) -> Warehouse:
-    """A warehouse whose fact was merged in the three `monthly_runs`."""
-    warehouse, lookups = warehouse_over(inputs), inputs.lookups
-    for (bronze, clock), schema in zip(monthly_runs(inputs.bronze), schemas, strict=True):
-        build_star(warehouse, bronze, lookups, clock, schema=schema)
-    return warehouse

@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from civicmill.models.history import STATE_COLUMNS, latest_raw_states
+from civicmill.models.enriched import enrich
+from civicmill.models.history import latest_raw_states
 from civicmill.models.schemas import FACT_SCHEMA, SUMMARY_SCHEMA
-from civicmill.models.staging import flatten
+from civicmill.models.staging import flatten, stage
 from civicmill.plans.gold import build_borough_dimension, build_star, build_type_dimension, publish_checked
 from civicmill.plans.silver import backfill_history, snapshot_history, stored_history
-from civicmill.queries.common import AS_OF, enriched, merged_warehouse, monthly_runs, staged, summary
+from civicmill.quality.declared import DeclaredSchema
+from civicmill.queries.common import AS_OF, monthly_runs, staged, summary
 from civicmill.sources.inputs import Inputs
 from civicmill.sources.warehouse import FACT, SUMMARY, Warehouse
 
 
+def _merged_fact(inputs: Inputs, schemas: Sequence[DeclaredSchema]) -> DataFrame:
+    warehouse, lookups = Warehouse.scratch(inputs.spark), inputs.lookups
+    for (bronze, clock), schema in zip(monthly_runs(inputs.bronze), schemas, strict=True):
+        build_star(warehouse, bronze, lookups, clock, schema=schema)
+    return warehouse.read(FACT)
+
+
 def flatten_complaints(spark: SparkSession, folder: str) -> DataFrame:
     """Every bronze row in typed columns."""
     return flatten(Inputs(spark, folder).bronze)
@@ -21,23 +32,24 @@ def flatten_complaints(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_complaints(spark: SparkSession, folder: str) -> DataFrame:
     """The clean latest version of every complaint."""
-    return staged(spark, folder)
+    return stage(Inputs(spark, folder).bronze)
 
 
 def enrich_complaints(spark: SparkSession, folder: str) -> DataFrame:
     """Staged complaints with calendar fields, response times, flags and age."""
-    return enriched(spark, folder)
+    return enrich(stage(Inputs(spark, folder).bronze), AS_OF)
 
 
 def dim_borough(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the borough dimension."""
     lookup = Inputs(spark, folder).boroughs
-    return build_borough_dimension(Warehouse.scratch(spark), staged(spark, folder), lookup, AS_OF)
+    return build_borough_dimension(Warehouse.scratch(spark), staged(spark, folder, "borough"), lookup, AS_OF)
 
 
 def dim_complaint_type(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the complaint-type dimension."""
-    return build_type_dimension(Warehouse.scratch(spark), staged(spark, folder), Inputs(spark, folder).types, AS_OF)
+    lookup = Inputs(spark, folder).types
+    return build_type_dimension(Warehouse.scratch(spark), staged(spark, folder, "complaint_type"), lookup, AS_OF)
 
 
 def fact_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,17 +60,18 @@ def fact_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The stored fact after three monthly runs, each of which merged only what was loaded since the one before."""
-    return merged_warehouse(Inputs(spark, folder)).read(FACT)
+    return _merged_fact(Inputs(spark, folder), [FACT_SCHEMA] * 3)
 
 
 def fact_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     """The stored fact after three monthly runs in which its model gains a column and then loses one."""
-    models = (
-        FACT_SCHEMA.only("complaint_id", "status", "incident_zip", "extracted_at", "fct_loaded_at"),
-        FACT_SCHEMA.only("complaint_id", "status", "incident_zip", "extracted_at", "fct_loaded_at", "submission_channel"),
-        FACT_SCHEMA.only("complaint_id", "status", "extracted_at", "fct_loaded_at", "submission_channel"),
-    )
-    return merged_warehouse(Inputs(spark, folder), models).read(FACT)
+    first, last = ("complaint_id", "status"), ("extracted_at", "fct_loaded_at")
+    models = [
+        FACT_SCHEMA.only(*first, "incident_zip", *last),
+        FACT_SCHEMA.only(*first, "incident_zip", *last, "submission_channel"),
+        FACT_SCHEMA.only(*first, *last, "submission_channel"),
+    ]
+    return _merged_fact(Inputs(spark, folder), models)
 
 
 def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +81,7 @@ def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_raw_state(spark: SparkSession, folder: str) -> DataFrame:
     """The tracked fields of every complaint's latest record, uncleaned."""
-    return latest_raw_states(Inputs(spark, folder).bronze).select(*STATE_COLUMNS)
+    return latest_raw_states(Inputs(spark, folder).bronze)
 
 
 def history_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.analytics import addresses, dashboard, demand, lifecycle, service, spatial
 from civicmill.models.history import replay_history
-from civicmill.queries.common import AS_OF, described, enriched, staged, summary
-from civicmill.runtime.scratch import materialize
+from civicmill.queries.common import AS_OF, OUTCOME, POSITION, described, enriched, staged, summary
 from civicmill.sources.inputs import Inputs
 
 
 def complaints_per_capita(spark: SparkSession, folder: str) -> DataFrame:
     """Boroughs ranked by complaints per 100,000 residents."""
-    return demand.per_capita(described(spark, folder), Inputs(spark, folder).boroughs)
+    complaints = staged(spark, folder, "borough").withColumnRenamed("borough", "borough_name")
+    return demand.per_capita(complaints, Inputs(spark, folder).boroughs)
 
 
 def median_response_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Categories ranked by the median hours taken to resolve a complaint."""
-    return service.category_medians(described(spark, folder))
+    return service.category_medians(described(spark, folder, *OUTCOME))
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +38,7 @@ def daily_trend_spikes(spark: SparkSession, folder: str) -> DataFrame:
 
 def agency_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Agencies compared month by month."""
-    return service.scorecard(enriched(spark, folder))
+    return service.scorecard(enriched(spark, folder, "agency_code", *OUTCOME))
 
 
 def hour_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,38 +48,37 @@ def hour_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each submission channel's weekly share and the completeness of its location data."""
-    return demand.channel_shares(enriched(spark, folder))
+    return demand.channel_shares(enriched(spark, folder, "submission_channel", "borough", *POSITION))
 
 
 def top_types_by_board(spark: SparkSession, folder: str) -> DataFrame:
     """Each community board's five most frequent complaint types."""
-    return demand.top_types(staged(spark, folder))
+    return demand.top_types(staged(spark, folder, "community_board", "complaint_type"))
 
 
 def backlog_ageing(spark: SparkSession, folder: str) -> DataFrame:
     """How old each agency's open complaints are."""
-    return service.open_by_age(described(spark, folder))
+    return service.open_by_age(described(spark, folder, "agency_code", *OUTCOME))
 
 
 def backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Each borough's unresolved backlog, day by day."""
-    return service.backlog_by_day(enriched(spark, folder), AS_OF.date())
+    return service.backlog_by_day(enriched(spark, folder, "borough", *OUTCOME), AS_OF.date())
 
 
 def slow_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Complaints that took far longer than is usual for their type."""
-    columns = ("complaint_id", "complaint_type", "agency_code", "response_time_hours", "is_resolved")
-    return service.unusually_slow(materialize(enriched(spark, folder).select(*columns)))
+    return service.unusually_slow(enriched(spark, folder, "complaint_type", "agency_code", *OUTCOME))
 
 
 def resolution_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Per category, the share of complaints still unresolved after each number of days."""
-    return service.unresolved_over_time(described(spark, folder))
+    return service.unresolved_over_time(described(spark, folder, *OUTCOME))
 
 
 def resolution_templates(spark: SparkSession, folder: str) -> DataFrame:
     """The stock answers with which each agency closes its complaints."""
-    return service.stock_answers(enriched(spark, folder))
+    return service.stock_answers(enriched(spark, folder, "agency_code", "resolution_description", *OUTCOME))
 
 
 def status_at_week_start(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,27 +104,24 @@ def reopened_complaints(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses with repeated complaints, and how persistent and bursty they are."""
-    return addresses.persistent_addresses(staged(spark, folder))
+    return addresses.persistent_addresses(staged(spark, folder, "incident_address", "complaint_type"))
 
 
 def recurrence_after_closure(spark: SparkSession, folder: str) -> DataFrame:
     """Each resolved complaint with the next one of its type at its address."""
-    columns = ("complaint_id", "incident_address", "complaint_type", "created_at", "closed_at")
-    complaints = enriched(spark, folder).select(*columns, "is_resolved", "response_time_hours")
-    return addresses.recurrences(materialize(complaints))
+    return addresses.recurrences(enriched(spark, folder, "incident_address", "complaint_type", *OUTCOME))
 
 
 def grid_density(spark: SparkSession, folder: str) -> DataFrame:
     """Complaints per map cell, for a heat map."""
-    return spatial.heat_map(described(spark, folder))
+    return spatial.heat_map(described(spark, folder, *OUTCOME, *POSITION))
 
 
 def incident_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The incident that each complaint reports."""
-    columns = ("complaint_id", "complaint_type", "created_at", "latitude", "longitude")
-    return spatial.incidents(materialize(staged(spark, folder).select(*columns)))
+    return spatial.incidents(staged(spark, folder, "complaint_type", *POSITION))
 
 
 def hotspot_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's regions of touching busy cells."""
-    return spatial.hotspots(described(spark, folder))
+    return spatial.hotspots(described(spark, folder, *POSITION))
