@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.functions.temporal import timestamp_literal
 from civicmill.models.enriched import enrich
-from civicmill.models.staging import stage
+from civicmill.models.staging import PAYLOAD_KEYS, stage
 from civicmill.models.star import describe_complaints
 from civicmill.models.summary import summarize_bronze
+from civicmill.plans.gold import build_star
 from civicmill.sources.inputs import Inputs
 from civicmill.sources.warehouse import BOROUGH_LOOKUP, BRONZE, TYPE_LOOKUP, Warehouse
 
@@ -36,7 +37,7 @@ def monthly_runs(bronze: DataFrame) -> Iterator[tuple[DataFrame, datetime]]:
 
 def staged(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """Every staged complaint with its id, its filing time and the given modelled columns."""
-    return stage(Inputs(spark, folder).bronze, columns)
+    return stage(Inputs(spark, folder).bronze, columns or PAYLOAD_KEYS)
 
 
 def enriched(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -61,3 +62,11 @@ def warehouse_over(inputs: Inputs) -> Warehouse:
         name = table.partition("/")[2]
         warehouse.table(table).adopt(inputs.location(name), inputs.read(name).schema)
     return warehouse
+
+
+def merged_warehouse(inputs: Inputs) -> Warehouse:
+    """A warehouse whose fact was merged in the three `monthly_runs`."""
+    warehouse, lookups = warehouse_over(inputs), inputs.lookups
+    for bronze, clock in monthly_runs(inputs.bronze):
+        build_star(warehouse, bronze, lookups, clock)
+    return warehouse

@@ -12,7 +12,7 @@ from civicmill.learning.labels import BoroughLocator, CategorySuggester
 from civicmill.learning.themes import closing_themes
 from civicmill.learning.timing import LateResolution, ResponseHours
 from civicmill.learning.zones import crew_zones
-from civicmill.queries.common import described, enriched, staged
+from civicmill.queries.common import OUTCOME, described, enriched, staged
 from civicmill.sources.inputs import Inputs
 from civicmill.sources.warehouse import ADDRESS_SKETCHES, RESPONSE_SKETCHES, Warehouse
 
@@ -22,7 +22,7 @@ FORECAST_START = date(2026, 4, 1)
 def approx_response_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Store daily summaries of response times, and estimate monthly percentiles from them."""
     table = Warehouse.scratch(spark).table(RESPONSE_SKETCHES)
-    table.replace(sketches.response_sketches(described(spark, folder)))
+    table.replace(sketches.response_sketches(described(spark, folder, *OUTCOME)))
     return sketches.monthly_response_percentiles(table.read())
 
 
