@@ -36,15 +36,10 @@ def _character_class(characters: Iterable[str]) -> str:
 
 
 def title_case(text: str) -> str:
-    """Capitalise every word, where punctuation starts a word too: ``CAR/VAN`` gives ``Car/Van``.
-
-    Spark's ``initcap`` breaks only at spaces. It is much cheaper, so it takes the text it gets right.
-    """
+    """Capitalise every word. Unlike with ``initcap``, punctuation starts a word too: ``CAR/VAN`` gives ``Car/Van``."""
     breaks = _character_class(WORD_BREAKS)
-    is_plain = f"{text} NOT RLIKE r'[{_character_class(WORD_BREAKS - {' '})}]' AND len({text}) = octet_length({text})"
-    words = f"regexp_extract_all(lower({text}), r'[^{breaks}]*+(?s:.)?', 0)"
-    capitalised = f"transform({words}, word -> concat(upper(substr(word, 1, 1)), substr(word, 2)))"
-    return f"if({is_plain}, initcap({text}), array_join({capitalised}, ''))"
+    words = f"regexp_extract_all(lower({text}), r'[^{breaks}]+[{breaks}]*|[{breaks}]+', 0)"
+    return f"array_join(transform({words}, word -> concat(upper(substr(word, 1, 1)), substr(word, 2))), '')"
 
 
 def surrogate_key(*natural_key: str) -> str:

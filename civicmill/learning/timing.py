@@ -15,6 +15,9 @@ from civicmill.learning.training import Learner, clue_list
 LATE_AFTER_HOURS = 72
 SETTLED_AFTER_DAYS = 7
 
+# The staged columns that the models look at, besides the filing time.
+FILING_COLUMNS = ("complaint_type", "complaint_descriptor", "agency_code", "submission_channel", "borough")
+
 _FILING_CLUES = clue_list(
     type="complaint_type",
     descriptor="complaint_descriptor",

@@ -56,4 +56,4 @@ def counted_observations(bronze: DataFrame) -> DataFrame:
 
 def replay_history(bronze: DataFrame) -> DataFrame:
     """The history that a snapshot after every load would have built, from one scan of bronze."""
-    return COMPLAINT_TRACKING.versions(observe_every_load(bronze)).select(*HISTORY_COLUMNS)
+    return COMPLAINT_TRACKING.start(observe_every_load(bronze)).select(*HISTORY_COLUMNS)

@@ -58,9 +58,22 @@ def fact_rows(
 ) -> DataFrame:
     """One fact row per enriched complaint. ``schema`` may declare any of the enriched columns."""
     keyed = COMPLAINT_TYPE.assign_keys(BOROUGH.assign_keys(enriched, dimensions.boroughs), dimensions.types)
-    return schema.pick(
-        keyed.selectExpr("*", f"{surrogate_key('complaint_id')} AS complaint_sk", f"{clock_of(as_of)} AS fct_loaded_at")
-    )
+    return schema.pick(_stamped(keyed, as_of))
+
+
+def self_keyed_fact(enriched: DataFrame, as_of: Clock) -> DataFrame:
+    """`fact_rows` with dimensions built from these very complaints, in the columns that they supply.
+
+    Every value then has a member, whose key follows from its name, so no dimension is needed.
+    """
+    keys = {dimension.key: F.expr(dimension.key_of(dimension.source)) for dimension in (BOROUGH, COMPLAINT_TYPE)}
+    rows = _stamped(enriched.withColumns(keys), as_of)
+    return FACT_SCHEMA.only(*(name for name in FACT_SCHEMA.columns if name in rows.columns)).pick(rows)
+
+
+def _stamped(rows: DataFrame, as_of: Clock) -> DataFrame:
+    key = surrogate_key("complaint_id")
+    return rows.selectExpr("*", f"{key} AS complaint_sk", f"{clock_of(as_of)} AS fct_loaded_at")
 
 
 def star_join(fact: DataFrame, dimensions: Dimensions) -> DataFrame:

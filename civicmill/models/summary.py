@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 
 from civicmill.functions.numeric import percentage
 from civicmill.functions.temporal import timestamp_literal
-from civicmill.models.enriched import enrich
 from civicmill.models.schemas import SUMMARY_SCHEMA
-from civicmill.models.staging import stage
-from civicmill.models.star import describe_complaints
 from civicmill.operators.percentiles import exact_percentiles
 
 SUMMARY_GRAIN = ("created_date", "borough_name", "category")
 
+# The staged columns that the summary is computed from, besides the filing time.
+SUMMARY_INPUTS = ("status", "closed_at", "borough", "complaint_type")
+
 
 def summarize_days(described: DataFrame, as_of: datetime) -> DataFrame:
     """Volumes, resolution rate and exact response-time percentiles per day, borough and category.
@@ -43,9 +43,3 @@ def summarize_days(described: DataFrame, as_of: datetime) -> DataFrame:
             f"{timestamp_literal(as_of)} AS report_loaded_at",
         )
     )
-
-
-def summarize_bronze(bronze: DataFrame, type_lookup: DataFrame, as_of: datetime) -> DataFrame:
-    """The summary that a full rebuild gives, straight from bronze and without storing the models in between."""
-    complaints = enrich(stage(bronze, ["status", "closed_at", "borough", "complaint_type"]), as_of)
-    return summarize_days(describe_complaints(complaints, type_lookup), as_of)

@@ -38,11 +38,16 @@ class Dimension:
     unknown: Mapping[str, Any]
     defaults: Mapping[str, Any] = field(default_factory=dict)
 
+    @staticmethod
+    def key_of(name: str) -> str:
+        """SQL for the surrogate key of the member with this name; that of Unknown if it is null."""
+        return surrogate_key(f"coalesce({name}, {literal(UNKNOWN)})")
+
     def build(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
         """One described and keyed row per observed value, and always exactly one for Unknown."""
         unknown = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(UNKNOWN).alias(self.source))
         members = rows.select(self.source).dropna().union(unknown).distinct()
-        return self.describe(members, lookup).withColumn(self.key, F.expr(surrogate_key(self.member)))
+        return self.describe(members, lookup).withColumn(self.key, F.expr(self.key_of(self.member)))
 
     def describe(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
         """Give rows their member's name, attributes and ``is_missing_metadata`` straight from the lookup."""
@@ -64,5 +69,5 @@ class Dimension:
     def assign_keys(self, rows: DataFrame, dimension: DataFrame) -> DataFrame:
         """Add the foreign key. Null and unmatched values point at Unknown, so the key is never null."""
         keys = dimension.select(F.col(self.member).alias(self.source), self.key)
-        unknown_key = F.expr(surrogate_key(literal(UNKNOWN)))
+        unknown_key = F.expr(self.key_of("NULL"))
         return join_lookup(rows, keys, self.source).withColumn(self.key, F.coalesce(self.key, unknown_key))

@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicmill.runtime.sizes import estimated_bytes
+
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 SALTS = 32
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate: the file size for stored data, and far too high rather than too low otherwise."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

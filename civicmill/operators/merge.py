@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.functions.temporal import timestamp_literal
+from civicmill.operators.latest import keep_latest
 
 
 def above_high_water_mark(source: DataFrame, target: DataFrame, column: str) -> DataFrame:
@@ -19,15 +22,48 @@ def above_high_water_mark(source: DataFrame, target: DataFrame, column: str) ->
     return source if mark is None else source.where(f"{column} > {timestamp_literal(mark)}")
 
 
-def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace the target's rows that share a key with ``delta``, insert the others and delete nothing.
+class Merge(ABC):
+    """A way of folding a ``delta`` of arriving rows into stored ones."""
 
-    The two may differ in columns. A column that only ``delta`` has is null on untouched rows. One that
-    only the target has keeps its stored value on updated rows and is null on inserted ones.
+    def start(self, delta: DataFrame) -> DataFrame:
+        """The result if nothing is stored yet."""
+        return delta
+
+    @abstractmethod
+    def affected(self, stored: DataFrame, delta: DataFrame) -> DataFrame:
+        """The stored rows that may change."""
+
+    @abstractmethod
+    def combine(self, stored: DataFrame, delta: DataFrame) -> DataFrame:
+        """What takes the place of ``stored``, which is any part of the table that includes the affected rows."""
+
+
+@dataclass(frozen=True)
+class Upsert(Merge):
+    """Replace the stored rows that share a key with the delta, insert the others and delete nothing.
+
+    The two may differ in columns. A column that only the delta has is null on untouched rows. One that
+    only the stored rows have keeps its value on updated rows and is null on inserted ones.
     """
-    keys = list(keys)
-    retired = [column for column in target.columns if column not in delta.columns]
-    untouched = target.join(delta.select(keys), keys, "left_anti").select(target.columns)
-    if retired:
-        delta = delta.join(target.select(*keys, *retired), keys, "left")
-    return untouched.unionByName(delta, allowMissingColumns=True)
+
+    keys: list[str]
+
+    def affected(self, stored: DataFrame, delta: DataFrame) -> DataFrame:
+        return stored.join(delta, self.keys, "left_semi")
+
+    def combine(self, stored: DataFrame, delta: DataFrame) -> DataFrame:
+        retired = [column for column in stored.columns if column not in delta.columns]
+        untouched = stored.join(delta, self.keys, "left_anti").selectExpr(*stored.columns)
+        if retired:
+            delta = delta.join(stored.select(*self.keys, *retired), self.keys, "left")
+        return untouched.unionByName(delta, allowMissingColumns=True)
+
+
+@dataclass(frozen=True)
+class KeepGreatest(Upsert):
+    """An upsert in which the row that is greater in ``order`` stays, so repeats and arrival order don't matter."""
+
+    order: Sequence[str]
+
+    def combine(self, stored: DataFrame, delta: DataFrame) -> DataFrame:
+        return keep_latest(stored.unionByName(delta), self.keys, self.order)

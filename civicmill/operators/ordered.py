@@ -59,28 +59,3 @@ def next_event(moments: DataFrame, keys: Sequence[str], time: str, event: str, n
     hours_backwards = -F.expr(slot_of(time, 3600))
     scanned = _scan_earlier_rows(moments, keys, hours_backwards, F.col(time).desc(), F.min, happening)
     return scanned.withColumn(name, F.coalesce("_near", "_far")).drop("_near", "_far")
-
-
-def session_fragments(events: DataFrame, key: str, time: str, gap_seconds: int) -> DataFrame:
-    """Collapse events into one span per key and slot of ``gap_seconds``, for `merge_sessions`.
-
-    The events of one slot always share a session, so a hot key shrinks before it is shuffled.
-    """
-    return (
-        events.groupBy(key, F.expr(slot_of(time, gap_seconds)).alias("_slot"))
-        .agg(F.min(time).alias("first_at"), F.max(time).alias("last_at"), F.count("*").alias("events"))
-        .drop("_slot")
-    )
-
-
-def merge_sessions(spans: DataFrame, key: str, gap_seconds: int) -> DataFrame:
-    """Join a key's spans (``first_at``, ``last_at``, ``events``) that lie at most ``gap_seconds`` apart."""
-    in_order = Window.partitionBy(key).orderBy("first_at")
-    reach = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("_starts", F.col("first_at") > reach + F.expr(f"INTERVAL {gap_seconds} SECONDS"))
-        .withColumn("_session", F.count_if("_starts").over(in_order))
-        .groupBy(key, "_session")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("events").alias("events"))
-        .drop("_session")
-    )

@@ -23,13 +23,13 @@ class FailingWarehouse(Warehouse):
     """A view of a warehouse in which writes to one table stop with their files on disk, but unpublished."""
 
     def __init__(self, warehouse: Warehouse, failing_table: str):
-        super().__init__(warehouse.spark, warehouse.folder.uri)
+        super().__init__(warehouse.spark, warehouse.folder.uri, warehouse.split_from_bytes)
         self.failing_table = failing_table
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, always_split: bool = False) -> Table:
         if name == self.failing_table:
-            return _NeverPublished(self.folder / name, PERIODS.get(name))
-        return super().table(name)
+            return _NeverPublished(self.folder / name, PERIODS.get(name), self.split_from_bytes)
+        return super().table(name, always_split)
 
 
 def stop_after(build: Build, stage: str) -> None:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from datetime import datetime
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +13,12 @@ from civicmill.models.enriched import enrich
 from civicmill.models.schemas import DIM_BOROUGH_SCHEMA, DIM_TYPE_SCHEMA, FACT_SCHEMA, SUMMARY_SCHEMA
 from civicmill.models.star import Dimensions, Lookups, borough_dimension, fact_rows, star_join, type_dimension
 from civicmill.models.summary import summarize_days
-from civicmill.operators.merge import above_high_water_mark
+from civicmill.operators.merge import Upsert, above_high_water_mark
 from civicmill.plans.lookups import load_lookup_files, stored_lookups
-from civicmill.plans.silver import refresh_staging, stored_staging
+from civicmill.plans.silver import refresh_staging
 from civicmill.quality.declared import DeclaredSchema, SchemaViolation
 from civicmill.runtime.session import in_parallel
-from civicmill.sources.table import Table
+from civicmill.sources.table import Notes, Table
 from civicmill.sources.warehouse import DIM_BOROUGH, DIM_TYPE, FACT, SUMMARY, Warehouse
 
 
@@ -28,7 +27,7 @@ def publish_checked(
     rows: DataFrame,
     schema: DeclaredSchema,
     periods: Collection[str] | None = None,
-    notes: Mapping[str, Any] | None = None,
+    notes: Notes | None = None,
 ) -> DataFrame:
     """Replace the table, or some of its periods, and return it; or raise and leave it as it was."""
     with schema.enforced(rows) as conforming:
@@ -73,7 +72,7 @@ def build_fact(
         return publish_checked(table, rows, schema)
     delta = above_high_water_mark(rows, table.read(), "extracted_at")
     with schema.enforced(delta) as conforming:
-        table.merge(conforming, ["complaint_id"])
+        table.merge(conforming, Upsert(["complaint_id"]))
     return delta
 
 

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Any
 
 from pyspark.sql import DataFrame
 
 from civicmill.functions.temporal import timestamp_literal
 from civicmill.models.history import COMPLAINT_TRACKING, HISTORY_COLUMNS, observe_every_load, observe_once
 from civicmill.models.staging import drop_undated, latest_complaints
-from civicmill.operators.latest import keep_latest
-from civicmill.runtime.scratch import materialized
-from civicmill.sources.table import Table
+from civicmill.operators.merge import KeepGreatest
+from civicmill.sources.table import Notes, Table
 from civicmill.sources.warehouse import HISTORY, LATEST_COMPLAINTS, Warehouse
 
-Notes = Mapping[str, Any]
+# An arrival is from a later load than any stored row, so these two columns always decide between them.
+_LATER_RECORD_WINS = KeepGreatest(["complaint_id"], ["source_filename", "extracted_at"])
 
 
 @dataclass(frozen=True)
@@ -49,14 +47,16 @@ def unseen_loads(bronze: DataFrame, notes: Notes) -> Increment:
 
 
 def refresh_staging(warehouse: Warehouse, bronze: DataFrame, full_refresh: bool = False) -> DataFrame:
-    """The staged complaints of all of ``bronze``, parsing only the records that no earlier run has parsed."""
+    """The staged complaints of all of ``bronze``, parsing only the records that no earlier run has parsed.
+
+    A latest record without a filing time is stored too, so that an older valid one can't bring the complaint back.
+    """
     table = warehouse.table(LATEST_COMPLAINTS)
     increment = unseen_loads(bronze, {} if full_refresh else table.notes)
     if increment.starts_over:
         table.replace(latest_complaints(increment.rows), notes=increment.notes)
     elif not increment.is_empty:
-        # An arrival is from a later load than any stored row, so these two columns always decide.
-        merge_latest(table, latest_complaints(increment.rows), ["source_filename", "extracted_at"], increment.notes)
+        table.merge(latest_complaints(increment.rows), _LATER_RECORD_WINS, increment.notes)
     return drop_undated(table.read())
 
 
@@ -64,22 +64,6 @@ def stored_staging(warehouse: Warehouse) -> DataFrame:
     return drop_undated(warehouse.read(LATEST_COMPLAINTS))
 
 
-def merge_latest(table: Table, arrivals: DataFrame, order: Sequence[str], notes: Notes | None = None) -> None:
-    """Let each arriving complaint compete with its stored row.
-
-    A winner without a filing time is stored too, so that an older valid record can't bring the complaint back.
-    """
-
-    def compete(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return keep_latest(stored.unionByName(arrived), ["complaint_id"], order)
-
-    if not table.exists:
-        table.replace(arrivals, notes=notes)
-        return
-    with materialized(table.spark, arrivals) as parsed:
-        table.merge(parsed, ["complaint_id"], compete, notes=notes)
-
-
 def snapshot_history(warehouse: Warehouse, bronze: DataFrame, as_of: datetime) -> DataFrame:
     """Open a version at ``as_of`` for every new or changed complaint, and close the one it follows."""
     table = warehouse.table(HISTORY)
@@ -92,7 +76,7 @@ def snapshot_history(warehouse: Warehouse, bronze: DataFrame, as_of: datetime) -
 def backfill_history(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Replace the history by what a snapshot after every load would have built. Later snapshots continue it."""
     everything = unseen_loads(bronze, {})
-    versions = COMPLAINT_TRACKING.versions(observe_every_load(bronze))
+    versions = COMPLAINT_TRACKING.start(observe_every_load(bronze))
     notes = {**everything.notes, "observed_through": everything.notes["loaded_through"]}
     warehouse.table(HISTORY).replace(versions, notes=notes)
     return stored_history(warehouse)
@@ -105,11 +89,7 @@ def extend_history(table: Table, observations: DataFrame, span: tuple[datetime,
         if known and span[0] < datetime.fromisoformat(known):
             raise ValueError(f"History runs through {known} and can't take observations from {span[0].isoformat()}.")
         notes = {**notes, "observed_through": span[1].isoformat()}
-    if not table.exists:
-        table.replace(COMPLAINT_TRACKING.versions(observations), notes=notes)
-        return
-    with materialized(table.spark, observations) as observed:
-        table.merge(observed, ["complaint_id"], COMPLAINT_TRACKING.extend, "valid_to IS NULL", notes)
+    table.merge(observations, COMPLAINT_TRACKING, notes)
 
 
 def stored_history(warehouse: Warehouse) -> DataFrame:

@@ -18,7 +18,7 @@ def compact(warehouse: Warehouse) -> DataFrame:
     old table until the new one is complete.
     """
     with warehouse.exclusive("bronze"):
-        table = warehouse.table(BRONZE)
+        table = warehouse.table(BRONZE, always_split=True)
         before = table.read()
         record = ["filename", "raw_data"]
         table.replace(keep_latest(before, record, [c for c in version_order(before.columns) if c not in record]))

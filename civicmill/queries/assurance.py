@@ -2,54 +2,83 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civicmill.functions.temporal import timestamp_literal
 from civicmill.models.enriched import enrich
+from civicmill.models.runs import merged_fact, staged_versions
 from civicmill.models.schemas import FACT_SCHEMA
-from civicmill.models.staging import flatten, stage
-from civicmill.models.star import describe_complaints, fact_rows
-from civicmill.models.summary import summarize_days
-from civicmill.plans.build import check_warehouse
-from civicmill.plans.gold import build_dimensions, build_summary, publish_if_conforming, stored_dimensions
-from civicmill.plans.silver import refresh_staging, stored_staging
+from civicmill.models.staging import PAYLOAD_KEYS, flatten
+from civicmill.models.star import Dimensions, describe_complaints, fact_rows, self_keyed_fact, star_join
+from civicmill.models.summary import SUMMARY_INPUTS, summarize_days
+from civicmill.plans.gold import build_dimensions, publish_if_conforming
+from civicmill.plans.silver import refresh_staging
 from civicmill.plans.upkeep import quarantine_rejects
 from civicmill.quality import audits, loads
-from civicmill.quality.checks import run_checks
+from civicmill.quality.checks import Models, failing_values, run_checks
 from civicmill.quality.profile import key_drift
-from civicmill.quality.suites import LAYERS, enriched_checks, staging_checks
-from civicmill.queries.common import AS_OF, EARLIER_RUNS, enriched, loaded_by, merged_warehouse, staged, summary
+from civicmill.quality.suites import LAYERS, enriched_checks, layer_checks, staging_checks
+from civicmill.queries.common import AS_OF, OUTCOME, POSITION, RUN_CLOCKS, enriched, staged
+from civicmill.runtime.scratch import materialize
 from civicmill.sources.inputs import Inputs
 from civicmill.sources.warehouse import FACT, Warehouse
 
 
-def _check_merged_warehouse(inputs: Inputs, *layers: str) -> DataFrame:
-    warehouse = merged_warehouse(inputs)
-    build_summary(warehouse, AS_OF)
-    return check_warehouse(warehouse, AS_OF, layers)
+def _versions(inputs: Inputs, *columns: str) -> DataFrame:
+    """What the three monthly runs stage, stored because every audit reads it more than once."""
+    return materialize(staged_versions(inputs.bronze, RUN_CLOCKS, columns))
 
 
-def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Every data check of every layer, after three monthly runs."""
-    return _check_merged_warehouse(Inputs(spark, folder), *LAYERS)
+def _dimensions(inputs: Inputs, complaints: DataFrame) -> Dimensions:
+    return build_dimensions(Warehouse.scratch(inputs.spark), complaints, inputs.lookups, AS_OF)
+
+
+def _sources(inputs: Inputs) -> Models:
+    return {"complaints_raw": inputs.bronze, "borough_lookup": inputs.boroughs, "complaint_type_lookup": inputs.types}
+
+
+def _models_after_monthly_runs(inputs: Inputs) -> Models:
+    versions = _versions(inputs, *SUMMARY_INPUTS, *POSITION)
+    complaints, fact = versions.where("is_staged"), merged_fact(versions)
+    dimensions = _dimensions(inputs, complaints)
+    return {
+        **_sources(inputs),
+        "stage_complaints": complaints,
+        "enrich_complaints": enrich(complaints, AS_OF),
+        "dim_borough": dimensions.boroughs,
+        "dim_complaint_type": dimensions.types,
+        "fact": fact,
+        "daily_summary": summarize_days(star_join(fact, dimensions), AS_OF),
+    }
+
+
+def quality_report(spark: SparkSession, folder: str, layers: Iterable[str] = LAYERS) -> DataFrame:
+    """Every data check of the chosen layers after three monthly runs. `has_errors` tells whether to raise an alarm."""
+    return run_checks(layer_checks(layers), _models_after_monthly_runs(Inputs(spark, folder)))
+
+
+def check_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """The values behind every failing check of `quality_report`, and how many rows hold each."""
+    return failing_values(layer_checks(), _models_after_monthly_runs(Inputs(spark, folder)))
 
 
 def check_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The data checks on bronze, the lookups and staging."""
-    inputs = Inputs(spark, folder)
-    models = {name: inputs.read(name) for name in ("complaints_raw", "borough_lookup", "complaint_type_lookup")}
-    return run_checks(staging_checks(), {**models, "stage_complaints": staged(spark, folder)})
+    complaints = staged(spark, folder, "borough", "status")
+    return run_checks(staging_checks(), {**_sources(Inputs(spark, folder)), "stage_complaints": complaints})
 
 
 def check_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """The data checks on the enriched complaints."""
-    return run_checks(enriched_checks(), {"enrich_complaints": enriched(spark, folder)})
+    return run_checks(enriched_checks(), {"enrich_complaints": enriched(spark, folder, "borough", *OUTCOME, *POSITION)})
 
 
 def check_gold(spark: SparkSession, folder: str) -> DataFrame:
     """The data checks on the dimensions, the merged fact and the summary, after three monthly runs."""
-    return _check_merged_warehouse(Inputs(spark, folder), "gold")
+    return quality_report(spark, folder, ["gold"])
 
 
 def enforce_fact_contract(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,25 +105,27 @@ def repeated_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def unaccepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """Staged boroughs, statuses and types that no list or lookup knows."""
-    return audits.unlisted_values(staged(spark, folder), Inputs(spark, folder).lookups)
+    complaints = staged(spark, folder, "borough", "complaint_type", "status")
+    return audits.unlisted_values(complaints, Inputs(spark, folder).lookups)
 
 
 def invariant_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The complaints whose dates and status contradict each other."""
-    return audits.contradictions(enriched(spark, folder))
+    return audits.contradictions(enriched(spark, folder, *OUTCOME))
 
 
 def orphan_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the merged fact whose dimension member is gone."""
-    warehouse = merged_warehouse(Inputs(spark, folder))
-    return audits.orphans(warehouse.read(FACT), stored_dimensions(warehouse))
+    inputs = Inputs(spark, folder)
+    versions = _versions(inputs, "borough", "complaint_type")
+    return audits.orphans(merged_fact(versions), _dimensions(inputs, versions.where("is_staged")))
 
 
 def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """How far the merged fact has drifted from a full rebuild."""
-    warehouse = merged_warehouse(Inputs(spark, folder))
-    rebuilt = fact_rows(enrich(stored_staging(warehouse), AS_OF), stored_dimensions(warehouse), AS_OF)
-    return audits.fact_drift(warehouse.read(FACT), rebuilt)
+    versions = _versions(Inputs(spark, folder), *PAYLOAD_KEYS)
+    rebuilt = self_keyed_fact(enrich(versions.where("is_staged"), AS_OF), AS_OF)
+    return audits.fact_drift(merged_fact(versions), rebuilt)
 
 
 def staging_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +151,9 @@ def arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
 
 def summary_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard figures of the previous monthly run that late and updated records have changed since."""
-    inputs, published_at = Inputs(spark, folder), EARLIER_RUNS[-1]
-    complaints_then = enrich(stage(loaded_by(inputs.bronze, published_at)), published_at)
-    summary_then = summarize_days(describe_complaints(complaints_then, inputs.types), published_at)
-    return audits.restatements(summary_then, summary(spark, folder), published_at.date())
+    inputs, published_at = Inputs(spark, folder), RUN_CLOCKS[-2]
+    versions = materialize(staged_versions(inputs.bronze, [published_at, AS_OF], SUMMARY_INPUTS))
+    complaints = describe_complaints(enrich(versions, AS_OF), inputs.types)
+    then = summarize_days(complaints.where(f"run_at = {timestamp_literal(published_at)}"), published_at)
+    now = summarize_days(complaints.where("is_staged"), AS_OF)
+    return audits.restatements(then, now, published_at.date())

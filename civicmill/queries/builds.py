@@ -59,7 +59,7 @@ def api_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole chain on the recorded runs and give the stored summary; no rows if a check stopped the build."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
     plan = partial(Build, warehouse, as_of=AS_OF, lookups=inputs.lookups)
-    source = RecordedSource(inputs.read("api_responses"))
+    source = RecordedSource(inputs.attempts)
     source_to_dashboard(warehouse, source, warehouse.landing, EXTRACTION_LOADED_AT, plan)
     table = warehouse.table(SUMMARY)
     return table.read() if table.exists else SUMMARY_SCHEMA.empty(spark)
@@ -70,7 +70,7 @@ def landing_to_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     warehouse = _warehouse_with_star(inputs)
     fact_before = warehouse.read(FACT)
-    load_new_files(warehouse, restored_landing(warehouse, inputs.read("landed_files")), LANDING_LOADED_AT)
+    load_new_files(warehouse, restored_landing(warehouse, inputs.landed_files), LANDING_LOADED_AT)
     merged = build_star(warehouse, warehouse.read(BRONZE), inputs.lookups, LANDING_MERGED_AT)
     return describe_changes(merged, fact_before).select(
         "complaint_id",

@@ -9,35 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.functions.temporal import timestamp_literal
 from civicmill.models.enriched import enrich
-from civicmill.models.staging import PAYLOAD_KEYS, stage
+from civicmill.models.staging import stage
 from civicmill.models.star import describe_complaints
-from civicmill.models.summary import summarize_bronze
-from civicmill.plans.gold import build_star
+from civicmill.models.summary import SUMMARY_INPUTS, summarize_days
 from civicmill.sources.inputs import Inputs
 from civicmill.sources.warehouse import BOROUGH_LOOKUP, BRONZE, TYPE_LOOKUP, Warehouse
 
 AS_OF = datetime(2026, 5, 1, 6)
-EARLIER_RUNS = (datetime(2026, 3, 1, 6), datetime(2026, 4, 1, 6))
+RUN_CLOCKS = (datetime(2026, 3, 1, 6), datetime(2026, 4, 1, 6), AS_OF)
 
 # The modelled columns that say whether and when a complaint ended, and where it was.
 OUTCOME = ("status", "closed_at")
 POSITION = ("latitude", "longitude")
 
 
-def loaded_by(bronze: DataFrame, moment: datetime) -> DataFrame:
-    return bronze.where(f"extracted_at <= {timestamp_literal(moment)}")
-
-
 def monthly_runs(bronze: DataFrame) -> Iterator[tuple[DataFrame, datetime]]:
     """The bronze rows and the clock of three runs, a month apart. The last sees everything."""
-    for clock in EARLIER_RUNS:
-        yield loaded_by(bronze, clock), clock
+    for clock in RUN_CLOCKS[:-1]:
+        yield bronze.where(f"extracted_at <= {timestamp_literal(clock)}"), clock
     yield bronze, AS_OF
 
 
 def staged(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """Every staged complaint with its id, its filing time and the given modelled columns."""
-    return stage(Inputs(spark, folder).bronze, columns or PAYLOAD_KEYS)
+    return stage(Inputs(spark, folder).bronze, columns)
 
 
 def enriched(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -51,22 +46,13 @@ def described(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 
 def summary(spark: SparkSession, folder: str) -> DataFrame:
-    inputs = Inputs(spark, folder)
-    return summarize_bronze(inputs.bronze, inputs.types, AS_OF)
+    """The summary that a full rebuild gives, straight from bronze and without storing the models in between."""
+    return summarize_days(described(spark, folder, *SUMMARY_INPUTS), AS_OF)
 
 
 def warehouse_over(inputs: Inputs) -> Warehouse:
     """A fresh warehouse whose bronze table and lookups start as the inputs, without copying them."""
     warehouse = Warehouse.scratch(inputs.spark)
-    for table in (BRONZE, BOROUGH_LOOKUP, TYPE_LOOKUP):
-        name = table.partition("/")[2]
-        warehouse.table(table).adopt(inputs.location(name), inputs.read(name).schema)
-    return warehouse
-
-
-def merged_warehouse(inputs: Inputs) -> Warehouse:
-    """A warehouse whose fact was merged in the three `monthly_runs`."""
-    warehouse, lookups = warehouse_over(inputs), inputs.lookups
-    for bronze, clock in monthly_runs(inputs.bronze):
-        build_star(warehouse, bronze, lookups, clock)
+    for table, rows in {BRONZE: inputs.bronze, BOROUGH_LOOKUP: inputs.boroughs, TYPE_LOOKUP: inputs.types}.items():
+        warehouse.table(table).adopt(inputs.location(table.partition("/")[2]), rows.schema)
     return warehouse

@@ -10,9 +10,9 @@ from civicmill.analytics import sketches
 from civicmill.learning.forecast import forecast_volume
 from civicmill.learning.labels import BoroughLocator, CategorySuggester
 from civicmill.learning.themes import closing_themes
-from civicmill.learning.timing import LateResolution, ResponseHours
+from civicmill.learning.timing import FILING_COLUMNS, LateResolution, ResponseHours
 from civicmill.learning.zones import crew_zones
-from civicmill.queries.common import OUTCOME, described, enriched, staged
+from civicmill.queries.common import OUTCOME, POSITION, described, enriched, staged
 from civicmill.sources.inputs import Inputs
 from civicmill.sources.warehouse import ADDRESS_SKETCHES, RESPONSE_SKETCHES, Warehouse
 
@@ -29,7 +29,7 @@ def approx_response_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Store daily summaries of addresses, and estimate from them how many different ones complain."""
     table = Warehouse.scratch(spark).table(ADDRESS_SKETCHES)
-    table.replace(sketches.address_sketches(enriched(spark, folder)))
+    table.replace(sketches.address_sketches(enriched(spark, folder, "incident_address", "borough")))
     return sketches.distinct_addresses(table.read())
 
 
@@ -40,22 +40,25 @@ def approx_heavy_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_response_hours(spark: SparkSession, folder: str) -> DataFrame:
     """The expected response time of open and held-out complaints."""
-    return ResponseHours().train(Warehouse.scratch(spark), enriched(spark, folder))
+    return ResponseHours().train(Warehouse.scratch(spark), enriched(spark, folder, *FILING_COLUMNS, *OUTCOME))
 
 
 def predict_late_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """The risk that recent and held-out complaints take more than three days."""
-    return LateResolution().train(Warehouse.scratch(spark), enriched(spark, folder))
+    return LateResolution().train(Warehouse.scratch(spark), enriched(spark, folder, *FILING_COLUMNS, *OUTCOME))
 
 
 def suggest_category(spark: SparkSession, folder: str) -> DataFrame:
     """A category for complaints whose type the lookup lacks, and for held-out ones."""
-    return CategorySuggester(Inputs(spark, folder).types).train(Warehouse.scratch(spark), staged(spark, folder))
+    clues = ("complaint_descriptor", "agency_code", "resolution_description")
+    complaints = staged(spark, folder, "complaint_type", *clues)
+    return CategorySuggester(Inputs(spark, folder).types).train(Warehouse.scratch(spark), complaints)
 
 
 def infer_borough(spark: SparkSession, folder: str) -> DataFrame:
     """A borough for located complaints without a listed one, and for held-out ones."""
-    return BoroughLocator(Inputs(spark, folder).boroughs).train(Warehouse.scratch(spark), staged(spark, folder))
+    complaints = staged(spark, folder, "borough", "incident_zip", *POSITION)
+    return BoroughLocator(Inputs(spark, folder).boroughs).train(Warehouse.scratch(spark), complaints)
 
 
 def forecast_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,9 +68,9 @@ def forecast_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def service_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Twelve compact crew zones, and the zone of every located complaint."""
-    return crew_zones(staged(spark, folder))
+    return crew_zones(staged(spark, folder, *POSITION))
 
 
 def resolution_themes(spark: SparkSession, folder: str) -> DataFrame:
     """The themes of free-text resolutions, such as fixed, nothing found or passed on."""
-    return closing_themes(enriched(spark, folder))
+    return closing_themes(enriched(spark, folder, "agency_name", "resolution_description", *OUTCOME))

@@ -37,20 +37,20 @@ def restored_landing(warehouse: Warehouse, files: DataFrame) -> Folder:
 
 def fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
     """How every recorded page ended under the retry rules."""
-    return settle_pages(Inputs(spark, folder).read("api_responses")).drop("received_at", "body")
+    return settle_pages(Inputs(spark, folder).attempts).drop("received_at", "body")
 
 
 def extract_and_land(spark: SparkSession, folder: str) -> DataFrame:
     """Pull, profile and land every recorded run, and give each run's totals."""
     warehouse = Warehouse.scratch(spark)
-    source = RecordedSource(Inputs(spark, folder).read("api_responses"))
+    source = RecordedSource(Inputs(spark, folder).attempts)
     return run_totals(extract(warehouse, source, warehouse.landing))
 
 
 def ingest_api_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the recorded runs into an empty bronze table, and list its records with the page each came from."""
     warehouse = Warehouse.scratch(spark)
-    source = RecordedSource(Inputs(spark, folder).read("api_responses"))
+    source = RecordedSource(Inputs(spark, folder).attempts)
     ingest(warehouse, source, warehouse.landing, EXTRACTION_LOADED_AT)
     records = payload_texts(with_origin(warehouse.read(BRONZE)), IDENTIFYING_KEYS)
     return records.select("run_id", "page_offset", "record_index", "landed_day", *IDENTIFYING_KEYS)
@@ -60,7 +60,7 @@ def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed files that bronze doesn't hold yet, and report on every file."""
     inputs = Inputs(spark, folder)
     warehouse = warehouse_over(inputs)
-    return load_new_files(warehouse, restored_landing(warehouse, inputs.read("landed_files")), LANDING_LOADED_AT)
+    return load_new_files(warehouse, restored_landing(warehouse, inputs.landed_files), LANDING_LOADED_AT)
 
 
 def load_lookups(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +78,7 @@ def load_lookups(spark: SparkSession, folder: str) -> DataFrame:
 def list_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The landed files with sizes and checksums, and which of them still wait to be loaded."""
     inputs = Inputs(spark, folder)
-    return inventory(inputs.read("landed_files"), inputs.bronze)
+    return inventory(inputs.landed_files, inputs.bronze)
 
 
 def page_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +93,7 @@ def load_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def most_recent_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The 10,000 newest complaints in pages of 1,000."""
-    return newest_pages(staged(spark, folder))
+    return newest_pages(staged(spark, folder, "status"))
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:

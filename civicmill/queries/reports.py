@@ -1,4 +1,7 @@
-"""Reports on demand, service, complaint life cycles, addresses and places."""
+"""Reports on demand, service, complaint life cycles, addresses and places.
+
+A report that reads its complaints more than once gets them materialized, so that no record is parsed twice.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civicmill.analytics import addresses, dashboard, demand, lifecycle, service, spatial
 from civicmill.models.history import replay_history
 from civicmill.queries.common import AS_OF, OUTCOME, POSITION, described, enriched, staged, summary
+from civicmill.runtime.scratch import materialize
 from civicmill.sources.inputs import Inputs
 
 
@@ -68,7 +72,7 @@ def backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def slow_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Complaints that took far longer than is usual for their type."""
-    return service.unusually_slow(enriched(spark, folder, "complaint_type", "agency_code", *OUTCOME))
+    return service.unusually_slow(materialize(enriched(spark, folder, "complaint_type", "agency_code", *OUTCOME)))
 
 
 def resolution_curve(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,12 +108,12 @@ def reopened_complaints(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses with repeated complaints, and how persistent and bursty they are."""
-    return addresses.persistent_addresses(staged(spark, folder, "incident_address", "complaint_type"))
+    return addresses.persistent_addresses(materialize(staged(spark, folder, "incident_address", "complaint_type")))
 
 
 def recurrence_after_closure(spark: SparkSession, folder: str) -> DataFrame:
     """Each resolved complaint with the next one of its type at its address."""
-    return addresses.recurrences(enriched(spark, folder, "incident_address", "complaint_type", *OUTCOME))
+    return addresses.recurrences(materialize(enriched(spark, folder, "incident_address", "complaint_type", *OUTCOME)))
 
 
 def grid_density(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +123,7 @@ def grid_density(spark: SparkSession, folder: str) -> DataFrame:
 
 def incident_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The incident that each complaint reports."""
-    return spatial.incidents(staged(spark, folder, "complaint_type", *POSITION))
+    return spatial.incidents(materialize(staged(spark, folder, "complaint_type", *POSITION)))
 
 
 def hotspot_regions(spark: SparkSession, folder: str) -> DataFrame:

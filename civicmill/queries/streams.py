@@ -1,4 +1,4 @@
-"""The streaming jobs, fed their whole input in several deliveries and restarted after each."""
+"""The streaming jobs, each fed its whole input in several batches."""
 
 from __future__ import annotations
 
@@ -13,24 +13,24 @@ from civicmill.plans.silver import stored_history
 from civicmill.queries.common import AS_OF, warehouse_over
 from civicmill.queries.ingestion import IDENTIFYING_KEYS, LANDING_LOADED_AT, restored_landing
 from civicmill.sources.inputs import Inputs
-from civicmill.sources.replay import replay, split_by_load_time
+from civicmill.sources.replay import replay_files, replay_loads
 from civicmill.sources.warehouse import BRONZE, EMERGENCY_WINDOWS, LOAD_MONITOR, SUMMARY, Warehouse
 from civicmill.streaming import arrivals, models, monitors
 
-DELIVERIES = 3
+BATCHES = 3
 
 
 def _replayed(inputs: Inputs, follow: Callable[[Warehouse, DataFrame], StreamingQuery]) -> Warehouse:
     warehouse = warehouse_over(inputs)
-    replay(split_by_load_time(inputs.bronze, DELIVERIES), partial(follow, warehouse))
+    replay_files(inputs.spark, inputs.location("complaints_raw"), partial(follow, warehouse), BATCHES)
     return warehouse
 
 
 def stream_landing_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed files into an empty bronze table, and list its records."""
-    files, warehouse = Inputs(spark, folder).read("landed_files"), Warehouse.scratch(spark)
+    files, warehouse = Inputs(spark, folder).landed_files, Warehouse.scratch(spark)
     landing = restored_landing(warehouse, files)
-    files_per_batch = min(files.count() // DELIVERIES + 1, arrivals.FILES_PER_BATCH)
+    files_per_batch = min(files.count() // BATCHES + 1, arrivals.FILES_PER_BATCH)
     arrivals.watch_landing(warehouse, landing, lambda: LANDING_LOADED_AT, files_per_batch).awaitTermination()
     return payload_texts(warehouse.read(BRONZE), IDENTIFYING_KEYS).select("filename", "record_index", *IDENTIFYING_KEYS)
 
@@ -47,7 +47,9 @@ def stream_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_history(spark: SparkSession, folder: str) -> DataFrame:
     """The history, extended as loads arrive."""
-    return stored_history(_replayed(Inputs(spark, folder), models.follow_history))
+    warehouse = Warehouse.scratch(spark)
+    replay_loads(Inputs(spark, folder).bronze, partial(models.follow_history, warehouse), BATCHES)
+    return stored_history(warehouse)
 
 
 def stream_load_monitor(spark: SparkSession, folder: str) -> DataFrame:

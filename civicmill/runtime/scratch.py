@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicmill.runtime.folders import Folder
+from civicmill.runtime.folders import Folder, Temporary
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -31,13 +31,18 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/civicmill-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, location: str | None = None) -> DataFrame:
+def temporary_folder(spark: SparkSession, purpose: str) -> Temporary:
+    """An unused location in the shared folder that lasts for one ``with`` block."""
+    return Folder(spark, shared_folder(spark)).temporary(f"civicmill-{purpose}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` once and read them back.
 
     This cuts lineage, fixes values that a recomputation could change and tells Spark the true size.
     """
     spark = rows.sparkSession
-    location = location or scratch_location(spark, "rows")
+    location = scratch_location(spark, "rows")
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
@@ -45,6 +50,6 @@ def materialize(rows: DataFrame, location: str | None = None) -> DataFrame:
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for rows needed only inside a ``with`` block. They are read back in ``spark``."""
-    with Folder(spark, shared_folder(spark)).temporary("civicmill-rows") as folder:
+    with temporary_folder(spark, "rows") as folder:
         rows.write.parquet(folder.uri)
         yield spark.read.schema(rows.schema).parquet(folder.uri)

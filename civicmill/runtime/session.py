@@ -1,4 +1,4 @@
-"""Session settings and concurrent submission of independent Spark jobs."""
+"""Session settings and concurrent submission of independent Spark jobs. No result depends on a setting."""
 
 from __future__ import annotations
 
@@ -7,27 +7,49 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-# Results never depend on these settings; they only make jobs quicker.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+from civicmill.runtime.sizes import input_bytes
+
+# Settings that have to be made before Spark starts.
+STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.files.openCostInBytes": "1m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+RUNTIME_SETTINGS = {
+    # Split the hot keys of a join even if the step after it then needs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON shrinks tenfold in Parquet, so a megabyte of it is enough work for a task.
+    "spark.sql.files.openCostInBytes": "1m",
+}
+
+_INPUT_BYTES_PER_SHUFFLE_PARTITION = 32 * 1024**2
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName("civicmill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**STARTUP_SETTINGS, **RUNTIME_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Make those of the ``settings`` that the session's owner has left unset."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def tune_for(records: DataFrame) -> DataFrame:
+    """Fill in the runtime settings, with enough shuffle partitions for the stored JSON ``records``."""
+    spark = records.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, input_bytes(records) // _INPUT_BYTES_PER_SHUFFLE_PARTITION)
+    fill_in_settings(spark, {**RUNTIME_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)})
+    return records
 
 
 def in_parallel(spark: SparkSession, first: Callable[[], Any], *others: Callable[[], Any]) -> list[Any]:

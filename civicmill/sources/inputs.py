@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.models.star import Lookups
+from civicmill.runtime.session import tune_for
 
 BRONZE_SCHEMA = "raw_data string, filename string, extracted_at timestamp_ntz, source_relation string"
 ATTEMPT_SCHEMA = (
@@ -39,7 +40,15 @@ class Inputs:
 
     @property
     def bronze(self) -> DataFrame:
-        return self.read("complaints_raw")
+        return tune_for(self.read("complaints_raw"))
+
+    @property
+    def attempts(self) -> DataFrame:
+        return tune_for(self.read("api_responses"))
+
+    @property
+    def landed_files(self) -> DataFrame:
+        return tune_for(self.read("landed_files"))
 
     @property
     def boroughs(self) -> DataFrame:

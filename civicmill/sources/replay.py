@@ -1,28 +1,56 @@
-"""Replaying stored bronze as a series of deliveries, to backfill a streaming job or try one out."""
+"""Bronze as a stream, and replaying stored bronze to backfill a streaming job."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from civicmill.functions.temporal import timestamp_literal
-from civicmill.runtime.scratch import scratch_location
+from civicmill.runtime.scratch import temporary_folder
 from civicmill.sources.inputs import BRONZE_SCHEMA
 
+Job = Callable[[DataFrame], StreamingQuery]
+
 # By default a file stream ignores files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
+_STREAM_SCHEMA = f"{BRONZE_SCHEMA}, record_index int"
+
 
-def bronze_stream(spark: SparkSession, location: str) -> DataFrame:
+def bronze_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
     """The bronze rows of Parquet files as they arrive anywhere below ``location``, however old the files are."""
-    reader = spark.readStream.schema(f"{BRONZE_SCHEMA}, record_index int")
-    return reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).parquet(location)
+    reader = spark.readStream.schema(_STREAM_SCHEMA).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(location)
+
+
+def replay_files(spark: SparkSession, location: str, job: Job, batches: int) -> None:
+    """Feed stored bronze to a job that takes rows in any order.
+
+    The files are read where they lie. Only a table of too few files to make the batches is cut up first.
+    """
+    bronze = spark.read.schema(_STREAM_SCHEMA).parquet(location, recursiveFileLookup=True)
+    with temporary_folder(spark, "pieces") as pieces:
+        if len(bronze.inputFiles()) < batches:
+            rows_per_file = bronze.count() // (batches * spark.sparkContext.defaultParallelism) + 1
+            bronze.write.option("maxRecordsPerFile", rows_per_file).parquet(pieces.uri)
+            location, bronze = pieces.uri, spark.read.schema(_STREAM_SCHEMA).parquet(pieces.uri)
+        job(bronze_stream(spark, location, ceil(len(bronze.inputFiles()) / batches))).awaitTermination()
 
 
-def split_by_load_time(bronze: DataFrame, parts: int) -> list[DataFrame]:
+def replay_loads(bronze: DataFrame, job: Job, batches: int) -> None:
+    """Feed bronze to a job that needs whole loads in order. The job resumes from its saved progress for each batch."""
+    spark = bronze.sparkSession
+    with temporary_folder(spark, "inbox") as inbox:
+        for loads in _split_by_load_time(bronze, batches):
+            loads.write.mode("append").parquet(inbox.uri)
+            job(bronze_stream(spark, inbox.uri)).awaitTermination()
+
+
+def _split_by_load_time(bronze: DataFrame, parts: int) -> list[DataFrame]:
     """All of bronze in consecutive, equally long spans of load time. No load is split."""
     first, last = bronze.selectExpr("min(extracted_at)", "max(extracted_at)").first()
     if first == last:
@@ -30,12 +58,3 @@ def split_by_load_time(bronze: DataFrame, parts: int) -> list[DataFrame]:
     cuts = [timestamp_literal(first + (last - first) * part / parts) for part in range(1, parts)]
     loaded_before = ["false", *(f"extracted_at < {cut}" for cut in cuts), "true"]
     return [bronze.where(f"NOT ({start}) AND {end}") for start, end in pairwise(loaded_before)]
-
-
-def replay(deliveries: list[DataFrame], start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Drop each delivery into a fresh inbox and let the streaming job resume from its saved progress."""
-    spark = deliveries[0].sparkSession
-    inbox = scratch_location(spark, "inbox")
-    for delivery in deliveries:
-        delivery.write.mode("append").parquet(inbox)
-        start(bronze_stream(spark, inbox)).awaitTermination()

@@ -8,9 +8,8 @@ the table. Readers follow the newest pointer. A job that stops earlier has chang
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
-from functools import partial, reduce
 from os.path import commonprefix
 from typing import Any, NamedTuple
 
@@ -18,10 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from civicmill.operators.merge import upsert
+from civicmill.operators.merge import Merge
 from civicmill.runtime.folders import Folder
+from civicmill.runtime.scratch import materialized
+from civicmill.runtime.sizes import input_bytes
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Notes = Mapping[str, Any]
+Folders = dict[str, list[str]]
+
+# A smaller table is rewritten whole in less time than it takes to find the periods that a change touches.
+SPLIT_FROM_BYTES = 1024**3
 
 _PERIOD = "period"
 _WHOLE_TABLE = "all"
@@ -37,6 +42,11 @@ class Period(NamedTuple):
     start_of: Callable[[str], str]
     column: str
 
+    def name_in(self, rows: DataFrame) -> str:
+        """SQL for the name of each row's period."""
+        moment = self.column if self.column in rows.columns else "NULL"
+        return f"coalesce(cast({self.start_of(moment)} AS string), 'undated')"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -44,7 +54,7 @@ class Version:
 
     number: int = 0
     schema: dict[str, Any] = field(default_factory=lambda: StructType().jsonValue())
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: Folders = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -54,13 +64,15 @@ class Table:
     Args:
         folder: where the table lives.
         period: how rows are split into folders, so that a change rewrites only the periods it touches.
+        split_from_bytes: the size from which that is done.
     """
 
-    def __init__(self, folder: Folder, period: Period | None = None):
+    def __init__(self, folder: Folder, period: Period | None = None, split_from_bytes: int = SPLIT_FROM_BYTES):
         self.spark = folder.spark
         self.folder = folder
         self._pointers = folder / "versions"
         self._period = period
+        self._split_from_bytes = split_from_bytes
         published = self._pointers.names()
         self.version = Version(**self._pointers.read_json(published[-1])) if published else Version()
 
@@ -69,7 +81,11 @@ class Table:
         return self.version.number > 0
 
     @property
-    def notes(self) -> Mapping[str, Any]:
+    def is_split(self) -> bool:
+        return bool(self.version.folders) and _WHOLE_TABLE not in self.version.folders
+
+    @property
+    def notes(self) -> Notes:
         return self.version.notes
 
     @property
@@ -86,7 +102,7 @@ class Table:
         return f"{parent}/{{{','.join(uri.removeprefix(f'{parent}/') for uri in uris)}}}"
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The published rows, of all periods or of the given ones."""
+        """The published rows: all of them, or the given periods of a split table."""
         if not self.exists:
             raise FileNotFoundError(f"Nothing has been published at {self.folder.uri}.")
         folders = self.version.folders
@@ -99,17 +115,15 @@ class Table:
         uri = Folder(self.spark, location).uri
         self._publish(schema or self.spark.read.parquet(uri).schema, {_WHOLE_TABLE: [uri]}, {})
 
-    def replace(
-        self, rows: DataFrame, periods: Collection[str] | None = None, notes: Mapping[str, Any] | None = None
-    ) -> None:
-        """Let ``rows`` take the place of the whole table, or of the given periods."""
+    def replace(self, rows: DataFrame, periods: Collection[str] | None = None, notes: Notes | None = None) -> None:
+        """Let ``rows`` take the place of the whole table, or of the given periods of a split one."""
         written = self._write(rows)
         if periods is None:
             self._publish(rows.schema, written, notes or {})
         else:
             self._publish(self._widened(rows.schema), self._with_folders(written, periods), notes or {})
 
-    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored. Without rows, an existing table keeps its version."""
         written = self._write(rows)
         stored = self._scan(rows.schema, written)
@@ -117,44 +131,22 @@ class Table:
             self._publish(self._widened(rows.schema), self._with_folders(written), {**self.notes, **(notes or {})})
         return stored
 
-    def merge(
-        self,
-        delta: DataFrame,
-        keys: Sequence[str],
-        combine: Combine | None = None,
-        changeable: str = "true",
-        notes: Mapping[str, Any] | None = None,
-    ) -> None:
-        """Rewrite the periods that hold an old or a new version of a key in ``delta``, and no others.
-
-        ``combine(stored, delta)`` gives their new content; by default that is an upsert. Stored rows that
-        aren't ``changeable`` are no reason to rewrite their period. ``delta`` is read more than once.
-        """
+    def merge(self, delta: DataFrame, how: Merge, notes: Notes | None = None) -> None:
+        """Combine ``delta`` with the stored rows. A split table rewrites only the periods that it touches."""
         if not self.exists:
-            self.replace(delta, notes=notes)
-            return
-        touched = self.periods_of(delta, self.read().where(changeable).join(delta, list(keys), "left_semi"))
-        if touched:
-            combine = combine or partial(upsert, keys=keys)
-            self.replace(combine(self.read(touched), delta), touched, notes)
+            self.replace(how.start(delta), notes=notes)
+        elif not self.is_split:
+            self.replace(how.combine(self.read(), delta), notes=notes)
         else:
-            self.annotate(notes or {}, delta.schema)
-
-    def annotate(self, notes: Mapping[str, Any], columns: StructType | None = None) -> None:
-        """Record notes and new columns without touching a row; does nothing if all are known."""
-        schema, notes = self._widened(columns or StructType()), {**self.notes, **notes}
-        if (schema, notes) != (self.schema, self.notes):
-            self._publish(schema, self.version.folders, notes)
-
-    def periods_of(self, *parts: DataFrame) -> set[str]:
-        """The periods in which the given rows fall."""
-        periods = reduce(DataFrame.union, (part.selectExpr(self._period_of(part)) for part in parts))
-        return {row[0] for row in periods.distinct().collect()}
+            with materialized(self.spark, delta) as arrived:
+                touched = self._periods_of(arrived, how.affected(self.read(), arrived))
+                self.replace(how.combine(self.read(touched), arrived), touched, notes)
 
-    def periods_changed_since(self, number: int) -> set[str]:
-        """The periods that were added, rewritten or emptied after version ``number``."""
+    def periods_changed_since(self, number: int) -> set[str] | None:
+        """The periods added, rewritten or emptied after version ``number``; none if it changed as a whole."""
         then, now = self._read_version(number).folders, self.version.folders
-        return {period for period in then.keys() | now.keys() if then.get(period) != now.get(period)}
+        changed = {period for period in then.keys() | now.keys() if then.get(period) != now.get(period)}
+        return None if _WHOLE_TABLE in changed else changed
 
     def retired_folders(self, keep_versions: int) -> list[str]:
         """Own data folders that only older versions use, for the storage owner's retention rules to expire."""
@@ -163,35 +155,33 @@ class Table:
         retired = set().union(*used[keep_versions:]) - set().union(*used[: max(keep_versions, 1)])
         return sorted(uri for uri in retired if uri.startswith(self.folder.uri_of("data/")))
 
-    def _period_of(self, rows: DataFrame) -> str:
-        if self._period is None:
-            return f"'{_WHOLE_TABLE}'"
-        moment = self._period.column if self._period.column in rows.columns else "NULL"
-        return f"coalesce(cast({self._period.start_of(moment)} AS string), 'undated')"
+    def _periods_of(self, arrived: DataFrame, affected: DataFrame) -> set[str]:
+        new, old = (rows.selectExpr(self._period.name_in(rows)) for rows in (arrived, affected))
+        return {row[0] for row in new.union(old).distinct().collect()}
 
     def _read_version(self, number: int) -> Version:
         return Version(**self._pointers.read_json(_pointer_name(number)))
 
-    def _uris(self, folders: Mapping[str, list[str]]) -> list[str]:
+    def _uris(self, folders: Folders) -> list[str]:
         paths = (path for group in folders.values() for path in group)
         return [self.folder.uri_of(path) if path.startswith("data/") else path for path in paths]
 
-    def _scan(self, schema: StructType, folders: Mapping[str, list[str]]) -> DataFrame:
+    def _scan(self, schema: StructType, folders: Folders) -> DataFrame:
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         return self.spark.read.schema(schema).parquet(*self._uris(folders), recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame) -> Folders:
         path = f"data/{uuid.uuid4().hex}"
-        if self._period is None:
+        if self._period is None or not (self.is_split or input_bytes(rows) >= self._split_from_bytes):
             rows.write.parquet(self.folder.uri_of(path))
             return {_WHOLE_TABLE: [path]}
         # Rebalancing splits a large period over many tasks, yet keeps each task from writing to every period.
-        dated = rows.withColumn(_PERIOD, F.expr(self._period_of(rows))).hint("rebalance", _PERIOD)
+        dated = rows.withColumn(_PERIOD, F.expr(self._period.name_in(rows))).hint("rebalance", _PERIOD)
         dated.write.partitionBy(_PERIOD).parquet(self.folder.uri_of(path))
         return {name.removeprefix(f"{_PERIOD}="): [f"{path}/{name}"] for name in (self.folder / path).names()}
 
-    def _with_folders(self, added: Mapping[str, list[str]], dropped: Collection[str] = ()) -> dict[str, list[str]]:
+    def _with_folders(self, added: Folders, dropped: Collection[str] = ()) -> Folders:
         kept = {period: paths for period, paths in self.version.folders.items() if period not in dropped}
         return {period: kept.get(period, []) + added.get(period, []) for period in sorted({*kept, *added})}
 
@@ -199,7 +189,7 @@ class Table:
         schema = self.schema
         return StructType([*schema, *(column for column in columns if column.name not in schema.names)])
 
-    def _publish(self, schema: StructType, folders: dict[str, list[str]], notes: Mapping[str, Any]) -> None:
+    def _publish(self, schema: StructType, folders: Folders, notes: Notes) -> None:
         version = Version(self.version.number + 1, schema.jsonValue(), folders, dict(notes))
         if not self._pointers.create_json(_pointer_name(version.number), asdict(version)):
             raise ConcurrentWriteError(f"{self.folder.uri} was published by another job; nothing was changed.")

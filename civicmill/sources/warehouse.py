@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civicmill.functions.temporal import day_of, month_of
 from civicmill.runtime.folders import Folder
 from civicmill.runtime.scratch import scratch_location
-from civicmill.sources.table import Period, Table
+from civicmill.sources.table import SPLIT_FROM_BYTES, Period, Table
 
 BRONZE = "bronze/complaints_raw"
 PAGE_LOG = "bronze/page_log"
@@ -35,7 +35,7 @@ LOAD_MONITOR = "live/load_monitor"
 EMERGENCY_WINDOWS = "live/emergency_windows"
 ADDRESS_SESSIONS = "live/address_sessions"
 
-# Tables that grow are split by time. Most changes concern recent complaints and leave old periods alone.
+# Large tables are split by time. Most changes concern recent complaints and leave old periods alone.
 PERIODS = {
     BRONZE: Period(day_of, "extracted_at"),
     LATEST_COMPLAINTS: Period(month_of, "created_at"),
@@ -57,9 +57,10 @@ class WarehouseBusyError(RuntimeError):
 class Warehouse:
     """All stored state of one installation, under one folder that every executor can reach."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, split_from_bytes: int = SPLIT_FROM_BYTES):
         self.spark = spark
         self.folder = Folder(spark, location)
+        self.split_from_bytes = split_from_bytes
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -71,8 +72,8 @@ class Warehouse:
         """The landing area of an installation that doesn't keep one elsewhere."""
         return self.folder / "landing"
 
-    def table(self, name: str) -> Table:
-        return Table(self.folder / name, PERIODS.get(name))
+    def table(self, name: str, always_split: bool = False) -> Table:
+        return Table(self.folder / name, PERIODS.get(name), 0 if always_split else self.split_from_bytes)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

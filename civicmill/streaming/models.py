@@ -14,9 +14,10 @@ from civicmill.models.schemas import FACT_SCHEMA, SUMMARY_SCHEMA
 from civicmill.models.staging import drop_undated, latest_complaints
 from civicmill.models.star import fact_rows, star_join
 from civicmill.models.summary import summarize_days
+from civicmill.operators.merge import KeepGreatest
 from civicmill.plans.gold import build_dimensions, publish_checked
 from civicmill.plans.lookups import stored_lookups
-from civicmill.plans.silver import extend_history, merge_latest
+from civicmill.plans.silver import extend_history
 from civicmill.quality.declared import DeclaredSchema
 from civicmill.sources.table import Table
 from civicmill.sources.warehouse import FACT, HISTORY, STREAMED_COMPLAINTS, SUMMARY, TYPE_LOOKUP, Warehouse
@@ -30,7 +31,7 @@ _VERSION_ORDER = ("source_filename", "extracted_at", *_TIE_BREAKERS, "source_rel
 def _take_arrivals(warehouse: Warehouse, batch: DataFrame) -> Table:
     """Keeping the greatest record gives the same table in any order and under any repetition."""
     table = warehouse.table(STREAMED_COMPLAINTS)
-    merge_latest(table, latest_complaints(batch, carry=_TIE_BREAKERS), _VERSION_ORDER)
+    table.merge(latest_complaints(batch, carry=_TIE_BREAKERS), KeepGreatest(["complaint_id"], _VERSION_ORDER))
     return table
 
 
@@ -50,8 +51,8 @@ def follow_gold(
 ) -> StreamingQuery:
     """After every batch, make the dimensions, fact and summary equal a full rebuild with the stored lookups.
 
-    Staging, fact and summary are all split by filing month, so only the months in which a complaint
-    arrived, changed or left are computed again, and percentiles stay exact.
+    Once they are large, staging, fact and summary are all split by filing month. Only the months in which
+    a complaint arrived, changed or left are computed again, and percentiles stay exact.
     """
 
     def refresh(batch: DataFrame, _stamp: Stamp) -> None:
@@ -84,7 +85,7 @@ def _derive_changed_months(
 
     The target records which version it reflects, so a stop between two tables loses no month.
     """
-    is_comparable = target.notes.get("settings") == settings
+    is_comparable = target.is_split and target.notes.get("settings") == settings
     months = source.periods_changed_since(target.notes["source_version"]) if is_comparable else None
     if months is None or months:
         notes = {"settings": settings, "source_version": source.version.number}

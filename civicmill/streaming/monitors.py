@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from civicmill.models.staging import clean_records
 from civicmill.operators.dimensions import or_unknown
 from civicmill.operators.joins import join_lookup
-from civicmill.operators.ordered import merge_sessions, session_fragments
-from civicmill.runtime.scratch import materialized
+from civicmill.operators.merge import KeepGreatest
+from civicmill.operators.sessions import Sessions
 from civicmill.sources.warehouse import ADDRESS_SESSIONS, EMERGENCY_WINDOWS, LOAD_MONITOR, Warehouse
 from civicmill.streaming.batches import Stamp, has_taken, start_stream
 
@@ -59,9 +59,9 @@ def emergency_windows(
 ) -> DataFrame:
     """Distinct emergency complaints per borough and sliding window of filing time. Redeliveries count once."""
     records = clean_records(bronze, ["complaint_id", "created_at", "borough", "complaint_type"])
-    emergency_types = type_lookup.where("is_emergency").select("complaint_type")
     return (
-        join_lookup(records.dropna(subset=["complaint_id", "created_at"]), emergency_types, "complaint_type", "inner")
+        join_lookup(records, type_lookup.where("is_emergency"), "complaint_type", "left_semi")
+        .where("complaint_id IS NOT NULL AND created_at IS NOT NULL")
         .select(F.window("created_at", length, slide).alias("window"), "borough", "complaint_id")
         .select(F.col("window.start").alias("window_start"), or_unknown("borough", "borough_name"), "complaint_id")
         .dropDuplicates()
@@ -73,11 +73,10 @@ def emergency_windows(
 def follow_emergencies(
     warehouse: Warehouse, bronze: DataFrame, type_lookup: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Upsert the `emergency_windows` that each batch changes."""
+    """Upsert the `emergency_windows` that each batch changes. Counts only grow, so a repeated batch does no harm."""
 
-    def publish(batch: DataFrame, _stamp: Stamp) -> None:
-        with materialized(warehouse.spark, batch) as changed:
-            warehouse.table(EMERGENCY_WINDOWS).merge(changed, ["window_start", "borough_name"])
+    def publish(changed: DataFrame, _stamp: Stamp) -> None:
+        warehouse.table(EMERGENCY_WINDOWS).merge(changed, KeepGreatest(["window_start", "borough_name"], ["complaints"]))
 
     windows = emergency_windows(bronze, type_lookup)
     return start_stream(warehouse, "emergencies", windows, publish, output_mode="update", interval=interval)
@@ -97,19 +96,15 @@ def follow_address_sessions(
         .dropna()
         .dropDuplicates()
     )
-
-    def join_spans(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        addresses = arrived.select("address").distinct()
-        affected = stored.join(addresses, "address", "left_semi").unionByName(arrived)
-        return stored.join(addresses, "address", "left_anti").union(merge_sessions(affected, "address", gap_seconds))
+    sessions = Sessions("address", gap_seconds)
 
     def extend(batch: DataFrame, stamp: Stamp) -> None:
-        spans = merge_sessions(session_fragments(batch, "address", "created_at", gap_seconds), "address", gap_seconds)
-        # A repeated batch is computed all the same, because only that saves the state of the deduplication.
-        with materialized(warehouse.spark, spans) as arrived:
-            sessions = warehouse.table(ADDRESS_SESSIONS)
-            if not has_taken(sessions, stamp):
-                sessions.merge(arrived, ["address"], join_spans, notes=stamp)
+        table = warehouse.table(ADDRESS_SESSIONS)
+        if has_taken(table, stamp):
+            # A repeated batch is computed all the same, because only that saves the state of the deduplication.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.merge(sessions.spans(batch, "created_at"), sessions, stamp)
 
     return start_stream(warehouse, "address_sessions", reports, extend, interval=interval)
 
