@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from civicmill.functions.temporal import day_of
 from civicmill.functions.text import text_template
+from civicmill.models.enriched import lateness
 from civicmill.operators.dimensions import or_unknown
 from civicmill.operators.joins import join_lookup
 from civicmill.operators.percentiles import exact_percentiles
@@ -17,8 +18,9 @@ from civicmill.runtime.scratch import materialize
 
 def category_medians(described: DataFrame) -> DataFrame:
     """The median hours to resolve a complaint per category, slowest first."""
+    resolved = described.where("is_resolved")
     return exact_percentiles(
-        described.where("is_resolved"), ["category"], "response_time_hours", {"median_hours": 0.5}, {"complaints": "true"}
+        resolved, ["category"], "response_time_hours", {"median_hours": 0.5}, {"complaints": "true"}
     ).orderBy(F.desc_nulls_first("median_hours"))
 
 
@@ -51,6 +53,31 @@ def scorecard(enriched: DataFrame) -> DataFrame:
     )
 
 
+def lateness_by_borough(enriched: DataFrame) -> DataFrame:
+    """Each borough's late complaints against the number that its mix of types would give at the city's rates.
+
+    Plain rates would mostly show which boroughs have the slow kinds of complaint. A ``late_ratio``
+    above 1 means that the same kinds take longer there.
+    """
+    counts = materialize(
+        enriched.withColumn("is_late", F.expr(lateness()))
+        .where("is_late IS NOT NULL")
+        .groupBy(or_unknown("borough", "borough_name"), or_unknown("complaint_type"))
+        .agg(F.count("*").alias("complaints"), F.count_if("is_late").alias("late"))
+    )
+    rates = counts.groupBy("complaint_type").agg(F.expr("sum(late) / sum(complaints) AS city_rate"))
+    return (
+        counts.join(rates, "complaint_type")
+        .groupBy("borough_name")
+        .agg(
+            F.sum("complaints").alias("complaints"),
+            F.sum("late").alias("late_complaints"),
+            F.expr("sum(complaints * city_rate) AS expected_late"),
+        )
+        .withColumn("late_ratio", F.try_divide("late_complaints", "expected_late"))
+    )
+
+
 def unusually_slow(enriched: DataFrame, min_complaints: int = 20, spreads: float = 3) -> DataFrame:
     """Resolved complaints that took more than ``spreads`` interquartile ranges beyond their type's third quartile."""
     timed = enriched.where("is_resolved AND response_time_hours IS NOT NULL").select(

@@ -4,41 +4,68 @@ from __future__ import annotations
 
 import argparse
 import logging
+from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from civicmill.learning.labels import BoroughLocator, CategorySuggester
+from civicmill.learning.timing import LateResolution, ResponseHours
+from civicmill.learning.training import Learner
 from civicmill.models.vocabulary import BOROUGHS
-from civicmill.plans.build import STAGES, Build, StageResult, check_warehouse
+from civicmill.plans.build import STAGES, Build, StageResult
 from civicmill.plans.catalog import publish_catalog
 from civicmill.plans.gold import apply_lookup_edits
 from civicmill.plans.ingest import ingest, load_new_files
-from civicmill.plans.upkeep import compact
-from civicmill.quality.checks import has_errors
+from civicmill.plans.reports import REPORTS, report
+from civicmill.plans.silver import backfill_history
+from civicmill.plans.stored import StoredModels
+from civicmill.plans.upkeep import compact, quarantine_rejects
+from civicmill.quality.checks import failing_values, has_errors, run_checks
 from civicmill.quality.loads import freshness
 from civicmill.quality.suites import LAYERS, layer_checks
 from civicmill.runtime.folders import Folder
 from civicmill.runtime.scratch import materialized
-from civicmill.runtime.session import build_session
+from civicmill.runtime.session import build_session, tune_for
 from civicmill.sources.lookups import read_lookup_files
 from civicmill.sources.paged import DEFAULT_PAGING, Paging
 from civicmill.sources.warehouse import BRONZE, Warehouse
 from civicmill.sources.web import HttpSource
-from civicmill.streaming.arrivals import source_to_dashboard
+from civicmill.streaming.arrivals import source_to_dashboard, watch_landing
 
-Command = Callable[[Warehouse, argparse.Namespace], bool | None]
+# A command returns whether it found an error.
+Command = Callable[[Warehouse, Namespace], bool | None]
+
+LEARNERS: dict[str, Callable[[StoredModels], Learner]] = {
+    ResponseHours.name: lambda _: ResponseHours(),
+    LateResolution.name: lambda _: LateResolution(),
+    CategorySuggester.name: lambda stored: CategorySuggester(stored.complaint_type_lookup),
+    BoroughLocator.name: lambda stored: BoroughLocator(stored.borough_lookup),
+}
 
 _SHOWN_ROWS = 200
 
 
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
 
-def _show_files(report: DataFrame) -> None:
-    _show(report.groupBy("outcome").agg({"filename": "count", "rows_loaded": "sum"}))
+def _deliver(rows: DataFrame, options: Namespace) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        _show(rows)
+
+
+def _show_files(outcomes: DataFrame) -> None:
+    _show(outcomes.groupBy("outcome").agg(F.count("*").alias("files"), F.sum("rows_loaded").alias("rows_loaded")))
 
 
 def _show_stages(results: Sequence[StageResult]) -> bool:
@@ -47,33 +74,46 @@ def _show_stages(results: Sequence[StageResult]) -> bool:
     return any(outcome.result == "error" for outcome in results)
 
 
-def _landing(warehouse: Warehouse, options: argparse.Namespace) -> Folder:
+def _landing(warehouse: Warehouse, options: Namespace) -> Folder:
     return Folder(warehouse.spark, options.landing) if options.landing else warehouse.landing
 
 
-def _source(warehouse: Warehouse, options: argparse.Namespace) -> tuple[HttpSource, Paging]:
+def _source(warehouse: Warehouse, options: Namespace) -> tuple[HttpSource, Paging]:
     run_id = int(f"{options.as_of:%Y%m%d%H%M%S}")
     source = HttpSource(warehouse.spark, options.endpoint, run_id, options.connections)
     return source, Paging(options.page_size, options.max_records)
 
 
-def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _run(warehouse: Warehouse, options: Namespace) -> bool:
+    """The whole chain: ingest, then build if anything new was loaded."""
+    source, paging = _source(warehouse, options)
+    plan = partial(Build, warehouse, as_of=options.as_of, checks=layer_checks(boroughs=options.boroughs))
+    landing = _landing(warehouse, options)
+    return _show_stages(source_to_dashboard(warehouse, source, landing, options.as_of, plan, paging))
+
+
+def _ingest(warehouse: Warehouse, options: Namespace) -> None:
     """Pull pages from the source, land them and load them into bronze."""
     source, paging = _source(warehouse, options)
     _show_files(ingest(warehouse, source, _landing(warehouse, options), options.as_of, paging))
 
 
-def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _load(warehouse: Warehouse, options: Namespace) -> None:
     """Load the landed files that bronze doesn't hold yet."""
     _show_files(load_new_files(warehouse, _landing(warehouse, options), options.as_of))
 
 
-def _adopt(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _watch(warehouse: Warehouse, options: Namespace) -> None:
+    """Stream landed files into bronze."""
+    watch_landing(warehouse, _landing(warehouse, options), _now, interval=options.interval).awaitTermination()
+
+
+def _adopt(warehouse: Warehouse, options: Namespace) -> None:
     """Start bronze from existing Parquet data, without copying it."""
     warehouse.table(BRONZE).adopt(options.parquet)
 
 
-def _lookups(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+def _lookups(warehouse: Warehouse, options: Namespace) -> bool:
     """Load the CSV lookups, and apply them to the dimensions and the summary if those are built."""
     outcomes = apply_lookup_edits(warehouse, read_lookup_files(Folder(warehouse.spark, options.folder)), options.as_of)
     for name, outcome in outcomes.items():
@@ -81,7 +121,7 @@ def _lookups(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     return any(outcome.startswith("rejected") for outcome in outcomes.values())
 
 
-def _build(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+def _build(warehouse: Warehouse, options: Namespace) -> bool:
     """Build and check silver, gold and history."""
     build = Build(
         warehouse,
@@ -94,76 +134,118 @@ def _build(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     return _show_stages(build.resume() if options.resume else build.run(options.stages))
 
 
-def _run(warehouse: Warehouse, options: argparse.Namespace) -> bool:
-    """The whole chain: ingest, then build if anything new was loaded."""
-    source, paging = _source(warehouse, options)
-    plan = partial(Build, warehouse, as_of=options.as_of, checks=layer_checks(boroughs=options.boroughs))
-    landing = _landing(warehouse, options)
-    return _show_stages(source_to_dashboard(warehouse, source, landing, options.as_of, plan, paging))
+def _backfill(warehouse: Warehouse, _options: Namespace) -> None:
+    """Rebuild the history from bronze, as if a snapshot had followed every load."""
+    with warehouse.exclusive("build"):
+        print(f"{backfill_history(warehouse, warehouse.read(BRONZE)).count()} versions")
 
 
-def _check(warehouse: Warehouse, options: argparse.Namespace) -> bool:
-    """Run the data checks on the stored tables."""
-    checks = check_warehouse(warehouse, options.as_of, options.layers, options.boroughs)
-    with materialized(warehouse.spark, checks) as results:
+def _check(warehouse: Warehouse, options: Namespace) -> bool:
+    """Run the data checks on the stored tables, each whatever the others find."""
+    checks = layer_checks(options.layers, options.boroughs)
+    models = StoredModels(warehouse, options.as_of).needed_by(checks)
+    if options.values:
+        _show(failing_values(checks, models).orderBy(F.desc("value_rows")))
+    with materialized(warehouse.spark, run_checks(checks, models)) as results:
         _show(results.orderBy("model", "rule", "target"))
         return has_errors(results)
 
 
-def _freshness(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _freshness(warehouse: Warehouse, options: Namespace) -> None:
     """Tell whether bronze is stale."""
     _show(freshness(warehouse.read(BRONZE), options.as_of))
 
 
-def _compact(warehouse: Warehouse, _options: argparse.Namespace) -> None:
-    """Rewrite bronze by load day without twice-loaded records."""
-    _show(compact(warehouse).orderBy("load_day", ascending=False))
+def _report(warehouse: Warehouse, options: Namespace) -> None:
+    """Compute a report from the stored tables."""
+    _deliver(report(warehouse, options.name, options.as_of), options)
+
+
+def _train(warehouse: Warehouse, options: Namespace) -> None:
+    """Fit and store a model, and show its quality on held-out complaints."""
+    stored = StoredModels(warehouse, options.as_of)
+    learner = LEARNERS[options.model](stored)
+    learner.train(warehouse, stored.enrich_complaints)
+    _show(learner.stored_quality(warehouse))
+
 
+def _score(warehouse: Warehouse, options: Namespace) -> None:
+    """Apply a stored model to the current complaints."""
+    stored = StoredModels(warehouse, options.as_of)
+    _deliver(LEARNERS[options.model](stored).score(warehouse, stored.enrich_complaints), options)
 
-def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
+
+def _publish(warehouse: Warehouse, options: Namespace) -> None:
     """Name all models in the catalog as <layer>.<name>, and optionally query them."""
     print("\n".join(publish_catalog(warehouse)))
     if options.sql:
-        _show(warehouse.spark.sql(options.sql))
+        _deliver(warehouse.spark.sql(options.sql), options)
+
+
+def _compact(warehouse: Warehouse, _options: Namespace) -> None:
+    """Rewrite bronze by load day without twice-loaded records."""
+    _show(compact(warehouse).orderBy("load_day", ascending=False))
+
+
+def _quarantine(warehouse: Warehouse, _options: Namespace) -> None:
+    """Set aside the bronze rows that staging drops."""
+    _show(quarantine_rejects(warehouse, warehouse.read(BRONZE)).groupBy("reason").count())
+
+
+def _retired(warehouse: Warehouse, options: Namespace) -> None:
+    """List the data folders that only old versions of a table use. Nothing is removed."""
+    print("\n".join(warehouse.table(options.table).retired_folders(options.keep_versions)))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="civicmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(action: Command) -> argparse.ArgumentParser:
-        command = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
+    def add(action: Command, *option_groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name, about = action.__name__.lstrip("_"), action.__doc__
+        command = commands.add_parser(name, help=about, description=about, parents=[common, *option_groups])
         command.set_defaults(action=action)
-        command.add_argument("warehouse", help="the folder that holds all tables")
-        command.add_argument(
-            "--as-of",
-            type=datetime.fromisoformat,
-            default=datetime.now(UTC).replace(tzinfo=None),
-            help="the run's clock; now in UTC by default. Give the same one to retry a run",
-        )
         return command
 
-    ingesting, loading, building, running, checking = map(add, (_ingest, _load, _build, _run, _check))
-    for command in (ingesting, running):
-        command.add_argument("endpoint", help="the URL of the paged source")
-        command.add_argument("--page-size", type=int, default=DEFAULT_PAGING.page_size)
-        command.add_argument("--max-records", type=int, default=DEFAULT_PAGING.max_records)
-        command.add_argument("--connections", type=int, default=HttpSource.connections)
-    for command in (ingesting, loading, running):
-        command.add_argument("--landing", help="the landing folder; inside the warehouse by default")
-    for command in (building, running, checking):
-        command.add_argument("--boroughs", nargs="+", default=BOROUGHS, help="the borough names that checks accept")
+    common, source, landing, checks, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    common.add_argument("warehouse", help="the folder that holds all tables")
+    common.add_argument(
+        "--as-of", type=datetime.fromisoformat, default=_now(), help="the run's clock; give the same one to retry a run"
+    )
+    source.add_argument("endpoint", help="the URL of the paged source")
+    source.add_argument("--page-size", type=int, default=DEFAULT_PAGING.page_size)
+    source.add_argument("--max-records", type=int, default=DEFAULT_PAGING.max_records)
+    source.add_argument("--connections", type=int, default=HttpSource.connections)
+    landing.add_argument("--landing", help="the landing folder; inside the warehouse by default")
+    checks.add_argument("--boroughs", nargs="+", default=BOROUGHS, help="the borough names that checks accept")
+    output.add_argument("--output", help="a new folder for the whole result as Parquet; else its start is shown")
+
+    add(_run, source, landing, checks)
+    add(_ingest, source, landing)
+    add(_load, landing)
+    add(_watch, landing).add_argument("--interval", help="such as '1 minute'; else it ends once it has caught up")
+    add(_adopt).add_argument("parquet")
+    add(_lookups).add_argument("folder", help="holds borough_lookup.csv and complaint_type_lookup.csv")
+    building = add(_build, checks)
     which = building.add_mutually_exclusive_group()
     which.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     which.add_argument("--resume", action="store_true", help="continue the run with this clock where it stopped")
     building.add_argument("--full-refresh", action="store_true", help="rebuild staging and the fact from nothing")
     building.add_argument("--keep-going", action="store_true", help="report failed checks without stopping")
+    add(_backfill)
+    checking = add(_check, checks)
     checking.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
-    add(_adopt).add_argument("parquet")
-    add(_lookups).add_argument("folder", help="holds borough_lookup.csv and complaint_type_lookup.csv")
-    add(_publish).add_argument("--sql")
+    checking.add_argument("--values", action="store_true", help="also show the values behind the failures")
     add(_freshness)
+    add(_report, output).add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    add(_train).add_argument("model", choices=LEARNERS)
+    add(_score, output).add_argument("model", choices=LEARNERS)
+    add(_publish, output).add_argument("--sql")
     add(_compact)
+    add(_quarantine)
+    retiring = add(_retired)
+    retiring.add_argument("table", help="such as gold/fact")
+    retiring.add_argument("--keep-versions", type=int, default=3)
     return parser
 
 
@@ -171,5 +253,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("civicmill").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
-    return 1 if options.action(Warehouse(spark, options.warehouse), options) else 0
+    warehouse = Warehouse(SparkSession.getActiveSession() or build_session(), options.warehouse)
+    if (bronze := warehouse.table(BRONZE)).exists:
+        tune_for(bronze.read())
+    return 1 if options.action(warehouse, options) else 0

@@ -11,9 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmill.learning.training import Learner, clue_list
-
-LATE_AFTER_HOURS = 72
-SETTLED_AFTER_DAYS = 7
+from civicmill.models.enriched import lateness
 
 # The staged columns that the models look at, besides the filing time.
 FILING_COLUMNS = ("complaint_type", "complaint_descriptor", "agency_code", "submission_channel", "borough")
@@ -70,9 +68,7 @@ class LateResolution(Learner):
     name = "late_resolution"
 
     def examples(self, complaints: DataFrame) -> DataFrame:
-        is_late = f"(is_resolved AND response_time_hours <= {LATE_AFTER_HOURS}) IS NOT TRUE"
-        label = f"if(days_since_created > {SETTLED_AFTER_DAYS}, cast({is_late} AS int), NULL)"
-        return complaints.selectExpr("complaint_id", f"{label} AS label", f"{_FILING_CLUES} AS clues")
+        return complaints.selectExpr("complaint_id", f"cast({lateness()} AS int) AS label", f"{_FILING_CLUES} AS clues")
 
     def fit(self, training: DataFrame) -> PipelineModel:
         regression = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=30, tol=1e-4)

@@ -51,6 +51,12 @@ def completeness(flag: str, *columns: str) -> dict[str, str]:
     return {flag: " AND ".join(f"{column} IS NOT NULL" for column in columns)}
 
 
+def lateness(late_after_hours: int = 72, settled_after_days: int = 7) -> str:
+    """SQL for whether an enriched complaint wasn't resolved in time; null while news of it may still arrive."""
+    in_time = f"is_resolved AND response_time_hours <= {late_after_hours}"
+    return f"if(days_since_created > {settled_after_days}, ({in_time}) IS NOT TRUE, NULL)"
+
+
 def enrich_steps(staged_columns: Sequence[str], as_of: Clock) -> list[Step]:
     """The steps of `enrich`."""
     by_inputs = [

@@ -10,7 +10,7 @@ from civicmill.functions.numeric import parse_decimal, range_to_null
 from civicmill.functions.temporal import parse_timestamp
 from civicmill.functions.text import blank_to_null, placeholder_to_null, title_case
 from civicmill.models.vocabulary import BOROUGH_PLACEHOLDERS, LATITUDE_BOUNDS, LONGITUDE_BOUNDS
-from civicmill.operators.latest import keep_latest, latest_steps
+from civicmill.operators.latest import latest_steps
 from civicmill.operators.steps import Step, apply_steps, named
 from civicmill.operators.unpack import object_steps
 
@@ -78,10 +78,13 @@ def _typed(column: str) -> str:
     return parse_timestamp(value) if column in _TIMESTAMPS else value
 
 
-def _parse_steps(columns: Collection[str]) -> list[Step]:
+def _parse_steps(columns: Collection[str], sent_flags: str | None = None) -> list[Step]:
     # Read as text, a coordinate sent as a JSON number would pass through a double and lose digits.
     fields = {PAYLOAD_KEYS[c]: "variant" if c in _COORDINATE_BOUNDS else "string" for c in columns}
     typed = named({column: _typed(column) for column in columns})
+    if sent_flags:
+        flags = named({column: f"cast(_record.{PAYLOAD_KEYS[column]} AS string) IS NOT NULL" for column in columns})
+        typed.append(f"struct({', '.join(flags)}) AS {sent_flags}")
     return [*object_steps("raw_data", fields, "_record"), Step(["* EXCEPT (_record)", *typed])]
 
 
@@ -117,9 +120,12 @@ def stage_steps(bronze_columns: Collection[str], columns: Iterable[str] = PAYLOA
     return [*_latest_complaint_steps(bronze_columns, columns), Step(["*"], where="created_at IS NOT NULL")]
 
 
-def with_parsed(bronze: DataFrame, columns: Collection[str]) -> DataFrame:
-    """Add the given modelled columns to bronze rows, typed but uncleaned."""
-    return apply_steps(bronze, _parse_steps(columns))
+def with_parsed(bronze: DataFrame, columns: Collection[str], sent_flags: str | None = None) -> DataFrame:
+    """Add the given modelled columns to bronze rows, typed but uncleaned.
+
+    ``sent_flags`` names a further struct, which tells for each whether the record had a value at all.
+    """
+    return apply_steps(bronze, _parse_steps(columns, sent_flags))
 
 
 def payload_texts(bronze: DataFrame, keys: Sequence[str]) -> DataFrame:

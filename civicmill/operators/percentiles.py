@@ -3,22 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def _interpolated(value: str, fraction: float) -> str:
-    """Sum the two values around zero-based position ``fraction * (n - 1)``, each weighted by its nearness."""
-    position = f"(cast({fraction} AS decimal(7, 6)) * (_values - 1))"
-    lower = f"cast({position} AS bigint)"
-    upper_weight = f"cast({position} - {lower} AS decimal(7, 6))"
-
-    def weight_if_held(rank: str, weight: str) -> str:
-        return f"if({rank} >= _through - _rows AND {rank} < _through, {weight}, 0)"
-
-    weight = f"{weight_if_held(lower, f'1 - {upper_weight}')} + {weight_if_held(f'{lower} + 1', upper_weight)}"
-    return f"sum({value} * cast({weight} AS decimal(7, 6)))"
+    """The value at zero-based position ``fraction * (n - 1)``. Positions are scaled up to whole numbers."""
+    numerator, scale = Fraction(str(fraction)).as_integer_ratio()
+    position = f"((_values - 1) * {numerator})"
+    below = f"min(if(_through * {scale} > {position}, {value}, NULL))"
+    above = f"min(if((_through - 1) * {scale} >= {position}, {value}, NULL))"
+    return f"{below} + cast({above} - {below} AS decimal(24, 4)) * cast(max({position}) % {scale} AS int) / {scale}"
 
 
 def exact_percentiles(
@@ -29,7 +26,7 @@ def exact_percentiles(
     counts: Mapping[str, str] | None = None,
     result_type: str = "double",
 ) -> DataFrame:
-    """Per group, linearly interpolated percentiles of an integer or decimal column, in exact arithmetic.
+    """Per group, linearly interpolated percentiles of a column with up to four decimals, in exact arithmetic.
 
     Rows are first counted per group and value, before the shuffle. The percentiles are read from
     the running total of that histogram, so no task ever holds a group's rows, only its distinct
@@ -45,14 +42,11 @@ def exact_percentiles(
         F.count(value).alias("_rows"),
         *(F.count_if(F.expr(condition)).alias(name) for name, condition in counts.items()),
     )
-    ascending = Window.partitionBy(*keys).orderBy(value)
-    ranked = histogram.withColumns(
-        {
-            "_through": F.sum("_rows").over(ascending.rowsBetween(Window.unboundedPreceding, 0)),
-            "_values": F.sum("_rows").over(
-                ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            ),
-        }
+    ascending = f"PARTITION BY {', '.join(keys)} ORDER BY {value} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    ranked = histogram.selectExpr(
+        "*",
+        f"sum(_rows) OVER ({ascending} CURRENT ROW) AS _through",
+        f"sum(_rows) OVER ({ascending} UNBOUNDED FOLLOWING) AS _values",
     )
     return ranked.groupBy(*keys).agg(
         *(F.sum(name).alias(name) for name in counts),

@@ -9,19 +9,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from civicmill.models.enriched import enrich
 from civicmill.models.star import Lookups
-from civicmill.models.vocabulary import BOROUGHS
 from civicmill.operators.latest import keep_latest
 from civicmill.plans.gold import build_dimensions, build_fact, build_summary
-from civicmill.plans.lookups import store_lookups, stored_lookups
-from civicmill.plans.silver import refresh_staging, snapshot_history, stored_staging
+from civicmill.plans.lookups import store_lookups
+from civicmill.plans.silver import refresh_staging, snapshot_history
+from civicmill.plans.stored import StoredModels
 from civicmill.quality.checks import Check, run_checks
 from civicmill.quality.loads import freshness
-from civicmill.quality.suites import LAYERS, layer_checks
+from civicmill.quality.suites import layer_checks
 from civicmill.runtime.folders import Folder
 from civicmill.runtime.session import in_parallel
-from civicmill.sources import warehouse as tables
 from civicmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,36 +35,9 @@ STAGE_MODELS = {
 }
 STAGES = tuple(STAGE_MODELS)
 
-_MODEL_TABLES = {
-    "complaints_raw": tables.BRONZE,
-    "borough_lookup": tables.BOROUGH_LOOKUP,
-    "complaint_type_lookup": tables.TYPE_LOOKUP,
-    "dim_borough": tables.DIM_BOROUGH,
-    "dim_complaint_type": tables.DIM_TYPE,
-    "fact": tables.FACT,
-    "daily_summary": tables.SUMMARY,
-    "complaint_history": tables.HISTORY,
-}
 _JOURNAL = "builds"
 
 
-class StoredModels(dict[str, DataFrame]):
-    """The models of a warehouse by name, each opened when it is first needed."""
-
-    def __init__(self, warehouse: Warehouse, as_of: datetime):
-        super().__init__()
-        self.warehouse, self.as_of = warehouse, as_of
-
-    def __missing__(self, model: str) -> DataFrame:
-        if model == "stage_complaints":
-            self[model] = stored_staging(self.warehouse)
-        elif model == "enrich_complaints":
-            self[model] = enrich(self["stage_complaints"], self.as_of)
-        else:
-            self[model] = self.warehouse.read(_MODEL_TABLES[model])
-        return self[model]
-
-
 @dataclass(frozen=True)
 class StageResult:
     """How a stage ended: pass, warn, error or skipped."""
@@ -143,9 +114,9 @@ class Build:
         elif stage == "dimensions":
             if self.lookups:
                 store_lookups(warehouse, self.lookups)
-            build_dimensions(warehouse, models["stage_complaints"], stored_lookups(warehouse), as_of)
+            build_dimensions(warehouse, models.stage_complaints, models.lookups, as_of)
         elif stage == "fact":
-            build_fact(warehouse, models["enrich_complaints"], as_of, self.full_refresh)
+            build_fact(warehouse, models.enrich_complaints, as_of, self.full_refresh)
         elif stage == "summary":
             build_summary(warehouse, as_of)
         elif stage == "history":
@@ -154,7 +125,7 @@ class Build:
     def _check(self, stage: str, models: StoredModels) -> StageResult:
         built = STAGE_MODELS[stage]
         checks = [check for check in self.checks if check.model in built]
-        counts = [models[model].count for model in built]
+        counts = [getattr(models, model).count for model in built]
         failed, *sizes = in_parallel(self.warehouse.spark, lambda: _failed_severities(checks, models), *counts)
         result = "error" if "error" in failed else "warn" if failed else "pass"
         return StageResult(stage, result, sum(sizes), len(failed))
@@ -172,7 +143,7 @@ class Build:
 
 
 def _failed_severities(checks: Sequence[Check], models: StoredModels) -> list[str]:
-    failed = run_checks(checks, models).where("failures > 0").collect() if checks else []
+    failed = run_checks(checks, models.needed_by(checks)).where("failures > 0").collect() if checks else []
     for check in failed:
         log.warning("Check %s(%s) on %s: %d failures.", check.rule, check.target, check.model, check.failures)
     return [check.severity for check in failed]
@@ -187,10 +158,3 @@ def build_journal(warehouse: Warehouse) -> DataFrame:
     entries = warehouse.spark.read.json(warehouse.folder.uri_of(_JOURNAL), schema, recursiveFileLookup=True)
     outcomes = entries.selectExpr("cast(run_at AS timestamp_ntz) AS run_at", "outcome.*", "entry")
     return keep_latest(outcomes, ["run_at", "stage"], ["entry"]).drop("entry")
-
-
-def check_warehouse(
-    warehouse: Warehouse, as_of: datetime, layers: Collection[str] = LAYERS, boroughs: Sequence[str] = BOROUGHS
-) -> DataFrame:
-    """Run every check of the chosen layers on the stored tables, whatever the others find."""
-    return run_checks(layer_checks(layers, boroughs), StoredModels(warehouse, as_of))

@@ -5,13 +5,20 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from civicmill.quality.profile import PAGE_COUNTERS, profile_pages
 from civicmill.runtime.folders import Folder
 from civicmill.runtime.scratch import materialize, materialized
 from civicmill.sources.files import list_files, read_files
-from civicmill.sources.landing import SOURCE_LABEL, bronze_rows, file_outcomes, land_pages, name_pages, split_files
+from civicmill.sources.landing import (
+    SOURCE_LABEL,
+    bronze_rows,
+    file_outcomes,
+    land_pages,
+    name_pages,
+    page_records,
+    split_files,
+)
 from civicmill.sources.paged import DEFAULT_PAGING, PAGE_KEY, PageSource, Paging, pull_pages
 from civicmill.sources.warehouse import BRONZE, FILE_LOG, PAGE_LOG, Warehouse
 
@@ -36,9 +43,7 @@ def extract(warehouse: Warehouse, source: PageSource, landing: Folder, paging: P
 
 
 def _profiled(pages: DataFrame) -> DataFrame:
-    files = pages.where("filename IS NOT NULL").selectExpr(*PAGE_KEY, "body AS content")
-    records = split_files(files).selectExpr(*PAGE_KEY, "explode(records) AS raw_data")
-    profile = profile_pages(records, PAGE_KEY).select(*PAGE_KEY, *PAGE_COUNTERS)
+    profile = profile_pages(page_records(pages), PAGE_KEY).select(*PAGE_KEY, *PAGE_COUNTERS)
     return pages.drop("body").join(profile, PAGE_KEY, "left")
 
 
@@ -62,7 +67,7 @@ def load_new_files(
             outcomes = warehouse.table(FILE_LOG).append(file_outcomes(split, loaded_at))
         signal_load(warehouse)
     skipped = files.where("count IS NOT NULL").selectExpr("filename", "'skipped'", "0L", "count")
-    return outcomes.select("filename", "outcome", "rows_loaded", F.col("rows_loaded").alias("bronze_rows")).union(skipped)
+    return outcomes.selectExpr("filename", "outcome", "rows_loaded", "rows_loaded AS bronze_rows").union(skipped)
 
 
 def signal_load(warehouse: Warehouse) -> None:

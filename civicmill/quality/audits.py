@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.functions.temporal import parse_timestamp
-from civicmill.functions.text import is_one_of, literal
+from civicmill.functions.text import literal
 from civicmill.models.staging import PAYLOAD_KEYS, cleaned, payload_texts, version_order, with_parsed
 from civicmill.models.star import BOROUGH, COMPLAINT_TYPE, Dimensions, Lookups
 from civicmill.models.summary import SUMMARY_GRAIN
 from civicmill.models.vocabulary import DOCUMENTED_STATUSES
 from civicmill.operators.joins import join_lookup
 from civicmill.operators.latest import flag_latest
+from civicmill.operators.spelling import near_names
 from civicmill.quality.suites import CONSISTENCY_RULES
 
 
@@ -73,26 +74,39 @@ def rejected_records(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _listed_values(lookups: Lookups) -> DataFrame:
+    boroughs = lookups.boroughs.selectExpr("'borough' AS column_name", "borough_name AS name")
+    return boroughs.union(lookups.types.selectExpr("'complaint_type'", "complaint_type"))
+
+
 def unlisted_values(staged: DataFrame, lookups: Lookups) -> DataFrame:
     """Boroughs, complaint types and statuses that no lookup or list knows, for curators to add."""
-    values = staged.selectExpr(
-        "complaint_id",
-        "created_at",
-        f"""stack(3, 'borough', borough, 'complaint_type', complaint_type,
-                  'status', if({is_one_of("status", DOCUMENTED_STATUSES)}, NULL, status)) AS (column_name, bad_value)""",
-    )
-    listed = lookups.boroughs.selectExpr("'borough' AS column_name", "borough_name AS bad_value").union(
-        lookups.types.selectExpr("'complaint_type'", "complaint_type")
-    )
+    undocumented = F.when(~F.col("status").isin(*DOCUMENTED_STATUSES), F.col("status"))
     return (
-        values.where("bad_value IS NOT NULL")
+        staged.withColumn("status", undocumented)
+        .unpivot(["complaint_id", "created_at"], ["borough", "complaint_type", "status"], "column_name", "bad_value")
+        .where("bad_value IS NOT NULL")
         .groupBy("column_name", "bad_value")
         .agg(
             F.count("*").alias("complaints"),
             F.min("created_at").alias("first_created_at"),
             F.min("complaint_id").alias("example_id"),
         )
-        .join(listed, ["column_name", "bad_value"], "left_anti")
+        .join(_listed_values(lookups).toDF("column_name", "bad_value"), ["column_name", "bad_value"], "left_anti")
+    )
+
+
+def likely_misspellings(staged: DataFrame, lookups: Lookups, max_edits: int = 2) -> DataFrame:
+    """Unlisted boroughs and types that are a few keystrokes from a listed one, with the nearest as ``suggestion``.
+
+    One misspelt borough stops the build, and it needs a correction at the source rather than a new lookup row.
+    """
+    unlisted = unlisted_values(staged, lookups).selectExpr("column_name", "bad_value AS text", "complaints")
+    return (
+        near_names(unlisted, _listed_values(lookups), ["column_name"], max_edits)
+        .groupBy("column_name", "text", "complaints")
+        .agg(F.min(F.struct("edits", "name")).alias("nearest"))
+        .selectExpr("column_name", "text AS bad_value", "complaints", "nearest.name AS suggestion", "nearest.edits")
     )
 
 

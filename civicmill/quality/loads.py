@@ -17,6 +17,7 @@ from civicmill.operators.percentiles import exact_percentiles
 WARN_AFTER_HOURS = 24
 ERROR_AFTER_HOURS = 48
 LATE_AFTER_DAYS = 2
+SILENT_AFTER_DAYS = 30
 
 
 def freshness(
@@ -106,3 +107,21 @@ def arrival_delays(bronze: DataFrame, late_after_days: int = LATE_AFTER_DAYS) ->
         {"median_delay_days": 0.5, "p99_delay_days": 0.99, "max_delay_days": 1},
         counts={"complaints": "true", "late_complaints": f"delay > {late_after_days}"},
     ).withColumn("max_delay_days", F.col("max_delay_days").cast("bigint"))
+
+
+def silent_backlog(enriched: DataFrame, as_of: datetime, silent_after_days: int = SILENT_AFTER_DAYS) -> DataFrame:
+    """The filing days with open complaints that no recent load has mentioned: the days worth extracting again.
+
+    A run pulls only the newest records, so an old complaint may long be closed without bronze hearing of it.
+    """
+    silence = F.expr(days_crossed("extracted_at", timestamp_literal(as_of)))
+    return (
+        enriched.where("is_open")
+        .groupBy("created_date")
+        .agg(
+            F.count("*").alias("open_complaints"),
+            F.count_if(silence > silent_after_days).alias("silent_complaints"),
+            F.max(silence).alias("longest_silence_days"),
+        )
+        .where("silent_complaints > 0")
+    )

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.functions.payload import json_type
-from civicmill.models.staging import PAYLOAD_KEYS
+from civicmill.functions.text import literal
+from civicmill.models.staging import PAYLOAD_KEYS, cleaned, with_parsed
 from civicmill.operators.unpack import with_json_value
 from civicmill.runtime.scratch import materialize
 
@@ -35,11 +36,12 @@ def profile_pages(records: DataFrame, page: Sequence[str]) -> DataFrame:
     Ids are compared as sent: untrimmed, and a number differs from the string of its digits.
     """
     typed_id = f"struct({_is_text('unique_key')}, cast(_members['unique_key'] AS string))"
+    filled_values = "array_remove(cast(map_values(_members) AS array<string>), '')"
     facts = with_json_value(records, "raw_data", "map<string, variant>", "_members").selectExpr(
         *page,
         f"if({_is_missing('unique_key')}, NULL, {typed_id}) AS _id",
         *(f"cast({_is_missing(key)} AS int) AS missing_{key}" for key in ESSENTIAL_KEYS),
-        "size(_members) - size(array_remove(cast(map_values(_members) AS array<string>), '')) AS empty_strings",
+        f"zeroifnull(size(_members) - size({filled_values})) AS empty_strings",
     )
     sums = [F.sum(counter).alias(counter) for counter in _RECORD_COUNTERS]
     return (
@@ -89,3 +91,26 @@ def key_drift(bronze: DataFrame) -> DataFrame:
         "last_loaded_at",
         F.col("payload_key").isin(*PAYLOAD_KEYS.values()).alias("is_modelled"),
     )
+
+
+def cleaning_effects(bronze: DataFrame) -> DataFrame:
+    """Per modelled column, what became of the values of all bronze rows on their way into staging.
+
+    Parsing and cleaning turn bad values into nulls without a word, so a source that changes a format
+    would otherwise go unnoticed. Every row is ``absent``, ``unreadable`` as its type, ``discarded`` as
+    blank, a placeholder or out of bounds, ``rewritten`` by trimming or casing, or ``untouched``.
+    """
+    effects = ("absent", "unreadable", "discarded", "rewritten", "untouched")
+    by_column = ", ".join(
+        f"""CASE WHEN NOT _sent.{column} THEN 0
+                 WHEN {column} IS NULL THEN 1
+                 ELSE coalesce(3 + cast({cleaned(column)} = {column} AS int), 2) END"""
+        for column in PAYLOAD_KEYS
+    )
+    return (
+        with_parsed(bronze, PAYLOAD_KEYS, sent_flags="_sent")
+        .selectExpr(f"posexplode(array({by_column})) AS (position, effect)")
+        .groupBy("position")
+        .agg(*(F.count_if(F.col("effect") == number).alias(name) for number, name in enumerate(effects)))
+        .selectExpr(f"array({', '.join(map(literal, PAYLOAD_KEYS))})[position] AS column_name", *effects)
+    )

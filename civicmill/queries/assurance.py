@@ -19,7 +19,7 @@ from civicmill.plans.silver import refresh_staging
 from civicmill.plans.upkeep import quarantine_rejects
 from civicmill.quality import audits, loads
 from civicmill.quality.checks import Models, failing_values, run_checks
-from civicmill.quality.profile import key_drift
+from civicmill.quality.profile import cleaning_effects, key_drift
 from civicmill.quality.suites import LAYERS, enriched_checks, layer_checks, staging_checks
 from civicmill.queries.common import AS_OF, OUTCOME, POSITION, RUN_CLOCKS, enriched, staged
 from civicmill.runtime.scratch import materialize
@@ -109,6 +109,12 @@ def unaccepted_values(spark: SparkSession, folder: str) -> DataFrame:
     return audits.unlisted_values(complaints, Inputs(spark, folder).lookups)
 
 
+def spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Unlisted boroughs and types that look like misspellings, with the listed value probably meant."""
+    complaints = staged(spark, folder, "borough", "complaint_type", "status")
+    return audits.likely_misspellings(complaints, Inputs(spark, folder).lookups)
+
+
 def invariant_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The complaints whose dates and status contradict each other."""
     return audits.contradictions(enriched(spark, folder, *OUTCOME))
@@ -139,6 +145,16 @@ def payload_key_drift(spark: SparkSession, folder: str) -> DataFrame:
     return key_drift(Inputs(spark, folder).bronze)
 
 
+def cleaning_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """How many values of each column were absent, unreadable, discarded or rewritten on their way into staging."""
+    return cleaning_effects(Inputs(spark, folder).bronze)
+
+
+def days_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
+    """The filing days whose open complaints haven't been heard of for a month."""
+    return loads.silent_backlog(enriched(spark, folder, *OUTCOME), AS_OF)
+
+
 def load_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each load was new, changed, repeated or outdated."""
     return loads.change_counts(Inputs(spark, folder).bronze)

@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of `civicmill.queries.assurance`."""
 
+from civicmill.models.staging import PAYLOAD_KEYS
 from civicmill.queries.common_sql import (
     BOROUGH_NAMES,
     BRONZE,
@@ -118,6 +119,12 @@ def summary_results(relation: str) -> str:
     return str(checks)
 
 
+def _one_byte_each(text: str) -> str:
+    """DuckDB counts edits in bytes, so characters are first replaced by their place in the pair's alphabet."""
+    places = f"list_transform(string_split({text}, ''), lambda c: chr(list_position(alphabet, c)::INT))"
+    return f"array_to_string({places}, '')"
+
+
 def _report(*results: str) -> str:
     return f"SELECT *, if(failures > 0, severity, 'pass') AS result FROM ({' UNION ALL '.join(results)})"
 
@@ -180,8 +187,39 @@ WHERE CASE column_name WHEN 'borough' THEN bad_value NOT IN (SELECT borough_name
 GROUP BY ALL
 """
 
+SPELLING_SUGGESTIONS = f"""
+SELECT DISTINCT ON (column_name, bad_value) column_name, bad_value, complaints, suggestion,
+       levenshtein({_one_byte_each("bad_value")}, {_one_byte_each("suggestion")})::INT AS edits
+FROM (
+    SELECT *, list_distinct(string_split(bad_value || suggestion, '')) AS alphabet FROM ({UNACCEPTED_VALUES})
+    JOIN (SELECT 'borough' AS column_name, borough_name AS suggestion FROM borough_lookup
+          UNION ALL SELECT 'complaint_type', complaint_type FROM complaint_type_lookup) USING (column_name))
+WHERE edits <= 2 ORDER BY column_name, bad_value, edits, suggestion
+"""
+
+DAYS_TO_REFETCH = f"""{WITH_MODELS}
+SELECT created_date, count(*) AS open_complaints,
+       count(*) FILTER (extracted_at < TIMESTAMP '2026-04-01') AS silent_complaints,
+       DATE '2026-05-01' - min(extracted_at)::DATE AS longest_silence_days
+FROM enriched WHERE is_open GROUP BY created_date HAVING silent_complaints > 0
+"""
+
+# Each bronze row gets a number of its own, by which its parsed and its clean form are paired.
+_NUMBERED = "WITH numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS record_index FROM complaints_raw)"
+
+CLEANING_LOSSES = f"{_NUMBERED}, parsed AS {flat('numbered')}, cleaned AS {clean('numbered')}" + " UNION ALL ".join(
+    f"""
+    SELECT '{column}' AS column_name, count(*) - count({as_json("p.raw_data", "OBJECT")} ->> '{key}') AS absent,
+           count(*) - count(p.{column}) - absent AS unreadable, count(p.{column}) - count(c.{column}) AS discarded,
+           count(*) FILTER (p.{column} <> c.{column}) AS rewritten,
+           count(*) FILTER (p.{column} = c.{column}) AS untouched
+    FROM parsed p JOIN cleaned c USING (record_index)"""
+    for column, key in PAYLOAD_KEYS.items()
+)
+
 INVARIANT_VIOLATIONS = WITH_MODELS + " UNION ALL ".join(
-    f"SELECT complaint_id, '{rule}' AS rule, status, created_at, closed_at, source_filename FROM enriched WHERE {broken}"
+    f"""SELECT complaint_id, '{rule}' AS rule, status, created_at, closed_at, source_filename
+        FROM enriched WHERE {broken}"""
     for rule, broken in {
         "closed_after_created": "closed_at < created_at",
         "not_open_and_resolved": "is_open AND is_resolved",

@@ -11,6 +11,7 @@ from civicmill.models.staging import payload_texts
 from civicmill.plans.ingest import extract, ingest, load_new_files
 from civicmill.plans.lookups import load_lookup_files, stored_lookups
 from civicmill.plans.upkeep import compact
+from civicmill.quality.extraction import reliability, run_overlap
 from civicmill.quality.loads import freshness, load_totals
 from civicmill.quality.profile import profile_pages, run_totals
 from civicmill.queries.common import staged, warehouse_over
@@ -18,7 +19,7 @@ from civicmill.runtime.folders import Folder
 from civicmill.sources.files import write_files
 from civicmill.sources.inputs import Inputs
 from civicmill.sources.landing import inventory, with_origin
-from civicmill.sources.paged import RecordedSource, settle_pages
+from civicmill.sources.paged import RecordedSource, pull_pages, settle_pages
 from civicmill.sources.warehouse import BRONZE, Warehouse
 
 EXTRACTION_LOADED_AT = datetime(2026, 5, 1, 5)
@@ -40,6 +41,16 @@ def fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
     return settle_pages(Inputs(spark, folder).attempts).drop("received_at", "body")
 
 
+def source_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """How often pages fail at each offset, and how often retrying saves them."""
+    return reliability(fetch_pages(spark, folder))
+
+
+def extraction_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each recorded run's complaints earlier runs had brought already."""
+    return run_overlap(pull_pages(RecordedSource(Inputs(spark, folder).attempts)))
+
+
 def extract_and_land(spark: SparkSession, folder: str) -> DataFrame:
     """Pull, profile and land every recorded run, and give each run's totals."""
     warehouse = Warehouse.scratch(spark)

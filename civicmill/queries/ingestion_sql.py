@@ -45,6 +45,20 @@ landed AS {elements("(SELECT * EXCLUDE (records) FROM reached WHERE result = 'ok
 
 FETCH_PAGES = f"{WITH_PAGES} SELECT run_id, page_offset, attempts, result, records FROM fetched"
 
+SOURCE_RELIABILITY = f"""{WITH_PAGES}
+SELECT page_offset, count(*) AS pages, count(*) FILTER (attempts > 1 AND result IN ('ok', 'empty')) AS saved_by_retry,
+       count(*) FILTER (result = 'unreachable') AS unreachable, count(*) FILTER (result = 'http_error') AS http_error,
+       count(*) FILTER (result = 'invalid_json') AS invalid_json, avg((records IS NULL)::INT) AS failed_share
+FROM fetched GROUP BY page_offset
+"""
+
+EXTRACTION_OVERLAP = f"""{WITH_PAGES},
+ids AS (SELECT DISTINCT run_id, trim({as_json("raw_data", "OBJECT")} ->> 'unique_key', ' ') AS id FROM landed)
+SELECT run_id, count(*) AS complaints, count(*) FILTER (NOT known) AS new_complaints, avg(known::INT) AS overlap_share
+FROM (SELECT *, EXISTS (FROM ids e WHERE e.id = ids.id AND e.run_id < ids.run_id) AS known FROM ids)
+WHERE id IS NOT NULL GROUP BY run_id
+"""
+
 EXTRACT_AND_LAND = f"""{WITH_PAGES}
 SELECT run_id, ifnull(sum(reached.records), 0)::BIGINT AS total_records,
        count(*) FILTER (result = 'ok') AS files_saved, count(*) FILTER (result NOT IN ('ok', 'empty')) AS failed_pages,

@@ -45,6 +45,11 @@ def agency_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return service.scorecard(enriched(spark, folder, "agency_code", *OUTCOME))
 
 
+def borough_service_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each borough waits longer than its mix of complaint types explains."""
+    return service.lateness_by_borough(enriched(spark, folder, "borough", "complaint_type", *OUTCOME))
+
+
 def hour_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
     """When in the week each category's complaints come in."""
     return demand.weekly_rhythm(described(spark, folder))

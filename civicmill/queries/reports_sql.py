@@ -57,6 +57,14 @@ SELECT *, if(median_hours IS NULL, NULL, 1 + (
 FROM cards c
 """
 
+BOROUGH_SERVICE_GAP = f"""{WITH_MODELS},
+judged AS (
+    SELECT *, if(is_resolved AND response_time_hours <= 72, 0, 1) AS late FROM enriched WHERE days_since_created > 7)
+SELECT ifnull(borough, 'Unknown') AS borough_name, count(*) AS complaints, sum(late)::BIGINT AS late_complaints,
+       sum(rate) AS expected_late, late_complaints / nullif(expected_late, 0) AS late_ratio
+FROM (SELECT *, avg(late) OVER (PARTITION BY ifnull(complaint_type, 'Unknown')) AS rate FROM judged) GROUP BY 1
+"""
+
 HOUR_WEEKDAY_PROFILE = f"""{WITH_MODELS},
 slots AS (
     SELECT *, unnest(range(24))::INT AS created_hour FROM (

@@ -33,7 +33,8 @@ WITH reports AS (
     WHERE complaint_id IS NOT NULL AND incident_address IS NOT NULL AND created_at IS NOT NULL),
 starts AS (
     SELECT address, created_at FROM reports
-    QUALIFY ifnull(created_at - INTERVAL 2 HOUR > lag(created_at) OVER (PARTITION BY address ORDER BY created_at), true))
+    WINDOW in_order AS (PARTITION BY address ORDER BY created_at)
+    QUALIFY ifnull(created_at - INTERVAL 2 HOUR > lag(created_at) OVER in_order, true))
 SELECT r.address, s.created_at AS first_created_at, max(r.created_at) AS last_created_at, count(*) AS reports
 FROM reports r ASOF JOIN starts s ON r.address = s.address AND r.created_at >= s.created_at GROUP BY ALL
 """

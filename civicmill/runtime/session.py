@@ -26,6 +26,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
 }
 
+# Left alone, Spark shuffles any amount of data into 200 partitions, and starts a task per file to list files.
+_PARALLELISM_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 _INPUT_BYTES_PER_SHUFFLE_PARTITION = 32 * 1024**2
 
 
@@ -45,10 +47,10 @@ def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
 
 
 def tune_for(records: DataFrame) -> DataFrame:
-    """Fill in the runtime settings, with enough shuffle partitions for the stored JSON ``records``."""
+    """Fill in the runtime settings, with a parallelism that suits the stored JSON ``records``."""
     spark = records.sparkSession
     partitions = max(spark.sparkContext.defaultParallelism, input_bytes(records) // _INPUT_BYTES_PER_SHUFFLE_PARTITION)
-    fill_in_settings(spark, {**RUNTIME_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)})
+    fill_in_settings(spark, {**RUNTIME_SETTINGS, **dict.fromkeys(_PARALLELISM_SETTINGS, str(partitions))})
     return records
 
 

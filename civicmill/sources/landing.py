@@ -67,6 +67,12 @@ def split_files(files: DataFrame) -> DataFrame:
     return with_array_elements(files, "content", "records")
 
 
+def page_records(pages: DataFrame) -> DataFrame:
+    """The ``raw_data`` of every record in the ok pages, with its page."""
+    files = pages.where("result = 'ok'").selectExpr(*PAGE_KEY, "body AS content")
+    return split_files(files).selectExpr(*PAGE_KEY, "explode(records) AS raw_data")
+
+
 def bronze_rows(split: DataFrame, loaded_at: datetime, source_label: str = SOURCE_LABEL) -> DataFrame:
     """One bronze row for each record of `split_files`, repeats included, with its lineage."""
     return split.selectExpr("filename", "posexplode(records) AS (record_index, raw_data)").selectExpr(

@@ -43,14 +43,14 @@ def watch_landing(
     )
 
     def load(batch: DataFrame, stamp: Stamp) -> None:
-        loaded_at = clock()
-        with warehouse.exclusive("bronze"), materialized(warehouse.spark, split_files(batch)) as split:
-            bronze, file_log = warehouse.table(BRONZE), warehouse.table(FILE_LOG)
+        with warehouse.exclusive("bronze"):
+            bronze, file_log, loaded_at = warehouse.table(BRONZE), warehouse.table(FILE_LOG), clock()
             if bronze.exists:
-                split = split.join(bronze.read().select("filename").distinct(), "filename", "left_anti")
-            if not has_taken(file_log, stamp):
-                file_log.append(file_outcomes(split, loaded_at), stamp)
-            bronze.append(bronze_rows(split, loaded_at, source_label))
+                batch = batch.join(bronze.read().select("filename").distinct(), "filename", "left_anti")
+            with materialized(warehouse.spark, split_files(batch)) as split:
+                if not has_taken(file_log, stamp):
+                    file_log.append(file_outcomes(split, loaded_at), stamp)
+                bronze.append(bronze_rows(split, loaded_at, source_label))
             signal_load(warehouse)
 
     return start_stream(warehouse, "landing", files, load, interval=interval)

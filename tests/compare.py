@@ -11,11 +11,14 @@ import pyarrow as pa
 from civicmill.sources.inputs import INPUT_SCHEMAS
 
 
-def run_sql(sql: str, folder: str) -> pa.Table:
+def run_sql(sql: str, folder: str, **replacements: pa.Table) -> pa.Table:
+    """Run a statement over the folder's tables, of which some may be replaced."""
     with duckdb.connect() as database:
-        for name in INPUT_SCHEMAS:
+        for name in INPUT_SCHEMAS.keys() - replacements.keys():
             path = Path(folder, f"{name}.parquet")
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for name, table in replacements.items():
+            database.register(name, table)
         return database.sql(sql).to_arrow_table()
 
 

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from civicmill.runtime.session import build_session
+from civicmill.sources.inputs import Inputs
 from civicmill.sources.warehouse import Warehouse
+from tests.awkward import write_awkward_inputs
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -16,11 +18,14 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.default.parallelism": "3",
         # A zone with daylight saving shows up any result that depends on the session's time zone.
         "spark.sql.session.timeZone": "America/Chicago",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "1m",
         # Jobs this small never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
@@ -31,10 +36,25 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample(spark: SparkSession) -> Inputs:
+    """The sample tables."""
+    return Inputs(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")))
+
+
+@pytest.fixture(scope="session")
+def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Inputs:
+    """Small tables full of ties, repeats, nulls and broken text."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_inputs(folder)
+    return Inputs(spark, str(folder))
 
 
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "city warehouse"))
+
+
+@pytest.fixture
+def split_warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    """A warehouse that treats every table as a large one."""
+    return Warehouse(spark, str(tmp_path / "split warehouse"), split_from_bytes=0)

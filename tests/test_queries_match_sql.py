@@ -5,17 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
-from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from tests.awkward import write_awkward_inputs
+from civicmill.sources.inputs import Inputs
 from tests.compare import assert_same_table, run_sql
 
 
 def _cases() -> Iterator[tuple[str, tuple]]:
-    for area in ("builds", "assurance", "streams", "modelling", "ingestion", "reports"):
+    for area in ("builds", "streams", "modelling", "assurance", "ingestion", "reports"):
         statements = vars(import_module(f"civicmill.queries.{area}_sql"))
         for name, query in vars(import_module(f"civicmill.queries.{area}")).items():
             if name.islower() and name.upper() in statements:
@@ -26,23 +24,24 @@ CASES = dict(_cases())
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
-def folder(request: pytest.FixtureRequest, data_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
-    if request.param == "sample":
-        return str(data_dir / "sf0.01")
-    awkward = tmp_path_factory.mktemp("awkward")
-    write_awkward_inputs(awkward)
-    return str(awkward)
+def inputs(request: pytest.FixtureRequest) -> Inputs:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="module")
-def results(request: pytest.FixtureRequest, spark: SparkSession, folder: str) -> Iterator[dict[str, Future]]:
+def results(request: pytest.FixtureRequest, inputs: Inputs) -> Iterator[dict[str, Future]]:
     """The selected queries, run several at a time because each leaves most cores idle."""
+
+    def run(name: str):
+        return CASES[name][0](inputs.spark, inputs.folder).toArrow()
+
     selected = dict.fromkeys(i.callspec.params["name"] for i in request.session.items if i.module is request.module)
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), CASES[name][0]) for name in selected}
+    pool = ThreadPoolExecutor(max_workers=8)
+    yield {name: pool.submit(run, name) for name in selected}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_query_matches_sql(name: str, folder: str, results: dict[str, Future]):
-    assert_same_table(results[name].result(), run_sql(CASES[name][1], folder))
+def test_query_matches_sql(name: str, inputs: Inputs, results: dict[str, Future]):
+    expected = run_sql(CASES[name][1], inputs.folder)
+    assert_same_table(results[name].result(), expected)
