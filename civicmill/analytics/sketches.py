@@ -92,7 +92,9 @@ def flooding_addresses(bronze: DataFrame, one_in: int = 1_000) -> DataFrame:
         )
         .groupBy("batch")
         .agg(F.expr(f"approx_top_k_accumulate(pair, {entries}) AS sketch"), F.count("*").alias("records"))
-        .selectExpr(f"approx_top_k_combine(sketch, {entries}) AS sketch", "sum(records) AS total_records")
+        # A constant group gives no row without input, where a global aggregate would fail to combine nothing.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {entries}) AS sketch"), F.sum("records").alias("total_records"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))", "total_records")
         .where(f"count * {4 * one_in} >= total_records * 3")
         .selectExpr("from_json(item, 'array<string>') AS pair", "count", "total_records")

@@ -19,7 +19,7 @@ def range_to_null(value: str, low: str, high: str) -> str:
 def rounded_ratio(numerator: str, denominator: str, places: int = 0, per: int = 1) -> str:
     """``per * numerator / denominator`` rounded half away from zero; null if the denominator is zero.
 
-    Decimal division rounds by itself, and rounding that again can be off by one in the last place.
+    A decimal quotient is already rounded, and rounding it again can be off by one in the last place.
     Integer division cuts off after one more digit instead, which leaves a single rounding.
     """
     shift = 10 ** (places + 1)

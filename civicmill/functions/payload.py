@@ -1,10 +1,10 @@
 """Strict JSON parsing.
 
-Spark's JSON functions stop after the first complete value, so ``[1] junk`` and two documents
-glued together both look well-formed. The parsers here wrap the text in an array that ends in a
-marker. Only if the text is exactly one value does the marker come out as the second element.
+Spark's JSON functions stop after the first complete value, so ``[1] junk`` and two documents glued
+together both look well-formed. The parsers here put a marker at the very end of the text. Only if
+the text is exactly one value does the parse reach the marker, and find it where it is expected.
 
-Each parser comes as a pair: ``wrap_*`` does the costly parse, and ``unwrap_*`` reads its result
+Each parser comes as a pair: ``parse_*`` does the costly work, and ``whole_*`` reads its result
 more than once. Give the first a column of its own, so that it is evaluated once.
 """
 
@@ -13,50 +13,68 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 _MARKER = "_end_of_document_"
+_FAULT = "_fault_in_document_"
 _STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+    f"map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '{_FAULT}')"
 )
 
 
-def _wrap(text: str, marker: str, item_type: str) -> str:
-    document = f"""concat('{{"items":[', {text}, ',{marker}]}}')"""
-    return f"from_json({document}, 'items array<{item_type}>, corrupt string', {_STRICT})"
+def _parse(document: str, fields: Mapping[str, str]) -> str:
+    schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in {**fields, _FAULT: "string"}.items())
+    return f"from_json({document}, '{schema}', {_STRICT})"
 
 
-def _unwrap(wrapped: str, marker_found: str) -> str:
-    return f"if({wrapped}.corrupt IS NULL AND {marker_found}, get({wrapped}.items, 0), NULL)"
+def _with_last_member(text: str) -> str:
+    """Insert the marker before the closing brace. Cutting bytes is much quicker than the general pattern."""
+    ending = f"""',"{_MARKER}":""}}'"""
+    opened = f"cast(substr(cast({text} AS binary), 1, octet_length({text}) - 1) AS string)"
+    general = rf"regexp_replace({text}, r'\}}[ \t\r\n]*\z', {ending})"
+    return f"if(endswith({text}, '}}'), concat({opened}, {ending}), {general})"
 
 
-def wrap_object(text: str, fields: Mapping[str, str]) -> str:
+def parse_object(text: str, fields: Mapping[str, str]) -> str:
     """Parse the given top-level keys, by name and SQL type, skipping all others."""
-    members = ", ".join(f"`{name}`: {sql_type}" for name, sql_type in {**fields, _MARKER: "string"}.items())
-    return _wrap(text, f'{{"{_MARKER}":""}}', f"struct<{members}>")
+    return _parse(_with_last_member(text), {**fields, _MARKER: "string"})
 
 
-def unwrap_object(wrapped: str) -> str:
-    """The parsed struct, or null unless the text was one well-formed JSON object."""
-    return _unwrap(wrapped, f"get({wrapped}.items, 1).{_MARKER} IS NOT NULL")
+def whole_object(parsed: str) -> str:
+    """The struct of those keys, or null unless the text was one well-formed JSON object with members."""
+    return f"if({parsed}.{_FAULT} IS NULL AND {parsed}.{_MARKER} IS NOT NULL, {parsed}, NULL)"
 
 
-def wrap_array(text: str) -> str:
+def parse_array(text: str) -> str:
     """Parse an array into the texts of its elements."""
-    return _wrap(text, f'["{_MARKER}"]', "array<string>")
+    return _parse(f"""concat('{{"{_MARKER}":[', {text}, ',["{_MARKER}"]]}}')""", {_MARKER: "array<array<string>>"})
 
 
-def unwrap_array(wrapped: str) -> str:
+def whole_array(parsed: str) -> str:
     """The elements, or null unless the text was one well-formed JSON array."""
-    return _unwrap(wrapped, f"get(get({wrapped}.items, 1), 0) = '{_MARKER}'")
+    pair = f"{parsed}.{_MARKER}"
+    return f"if({parsed}.{_FAULT} IS NULL AND get(get({pair}, 1), 0) = '{_MARKER}', get({pair}, 0), NULL)"
 
 
-def wrap_variant(text: str) -> str:
+def parse_variant(text: str) -> str:
     """Parse any value, keeping JSON types and all digits of numbers."""
     return f"""try_parse_json(concat('[', {text}, ',"{_MARKER}"]'))"""
 
 
-def unwrap_variant(wrapped: str, sql_type: str) -> str:
+def whole_variant(parsed: str, sql_type: str) -> str:
     """The value as ``sql_type``, or null unless the text was one well-formed value of that shape."""
-    marker_found = f"try_variant_get({wrapped}, '$[1]', 'string') = '{_MARKER}'"
-    return f"if({marker_found}, try_variant_get({wrapped}, '$[0]', '{sql_type}'), NULL)"
+    marker_found = f"try_variant_get({parsed}, '$[1]', 'string') = '{_MARKER}'"
+    return f"if({marker_found}, try_variant_get({parsed}, '$[0]', '{sql_type}'), NULL)"
+
+
+def surely_holds_string(text: str, key: str) -> str:
+    """Whether it shows without parsing that the value of ``key``, wherever that occurs, is a string."""
+    return rf"""(contains({text}, '"{key}"') AND {text} NOT RLIKE r'"{key}"\s*:\s*[^"\s]')"""
+
+
+def outline(text: str) -> str:
+    """The text without the plain content of its members' strings, which most records then have in common.
+
+    It has the same keys and types as the text, and is well-formed only if the text is.
+    """
+    return rf"""regexp_replace({text}, r'"(?<=\w"):\s*"[^"\\\x00-\x1f]*', '":"')"""
 
 
 def json_type(variant_schema: str) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from civicmill.runtime.scratch import materialize
 from civicmill.runtime.session import in_parallel
+from civicmill.runtime.sizes import input_bytes
 from civicmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,6 +20,9 @@ log = logging.getLogger(__name__)
 # A quarter of the complaints, and the same quarter in every run, is never trained on.
 HELD_OUT = "md5(complaint_id) < '4'"
 
+_MIN_PARTITIONS = 4
+_BYTES_PER_PARTITION = 4 * 1024**2
+
 
 class Learner(ABC):
     """A supervised model: which rows it learns from, how, and how it is judged."""
@@ -52,7 +56,8 @@ class Learner(ABC):
         training = materialize(self.condense(examples.where(is_training)))
         if training.isEmpty():
             raise ValueError(f"There are no labelled complaints to train {self.name} on.")
-        model = self.fit(training)
+        # A fit makes dozens of passes, each with one task per partition, so partitions should be worth a task.
+        model = self.fit(training.coalesce(max(_MIN_PARTITIONS, input_bytes(training) // _BYTES_PER_PARTITION)))
         report = warehouse.table(f"models/{self.name}")
         fitted = f"fitted/{uuid.uuid4().hex}"
         results, _ = in_parallel(

@@ -11,7 +11,7 @@ from civicmill.functions.temporal import parse_timestamp
 from civicmill.functions.text import blank_to_null, placeholder_to_null, title_case
 from civicmill.models.vocabulary import BOROUGH_PLACEHOLDERS, LATITUDE_BOUNDS, LONGITUDE_BOUNDS
 from civicmill.operators.latest import latest_steps
-from civicmill.operators.steps import Step, apply_steps, named
+from civicmill.operators.steps import Step, apply_steps, computed_once, named
 from civicmill.operators.unpack import object_steps
 
 # Each modelled column and the key that the source sends it under.
@@ -71,21 +71,23 @@ def cleaned(column: str) -> str:
     return column if column in _TIMESTAMPS else blank_to_null(column)
 
 
-def _typed(column: str) -> str:
-    value = f"_record.{PAYLOAD_KEYS[column]}"
-    if column in _COORDINATE_BOUNDS:
-        return parse_decimal(f"cast({value} AS string)", 18, 12)
-    return parse_timestamp(value) if column in _TIMESTAMPS else value
+def _text_steps(columns: Collection[str]) -> list[Step]:
+    """Add the modelled columns as they were sent. Read as text, a JSON number would lose digits to a double."""
+    fields = {PAYLOAD_KEYS[c]: "variant" if c in _COORDINATE_BOUNDS else "string" for c in columns}
+    values = named({column: f"_record.{PAYLOAD_KEYS[column]}" for column in columns})
+    return [*object_steps("raw_data", fields, "_record"), Step(["* EXCEPT (_record)", *values])] if columns else []
 
 
-def _parse_steps(columns: Collection[str], sent_flags: str | None = None) -> list[Step]:
-    # Read as text, a coordinate sent as a JSON number would pass through a double and lose digits.
-    fields = {PAYLOAD_KEYS[c]: "variant" if c in _COORDINATE_BOUNDS else "string" for c in columns}
-    typed = named({column: _typed(column) for column in columns})
-    if sent_flags:
-        flags = named({column: f"cast(_record.{PAYLOAD_KEYS[column]} AS string) IS NOT NULL" for column in columns})
-        typed.append(f"struct({', '.join(flags)}) AS {sent_flags}")
-    return [*object_steps("raw_data", fields, "_record"), Step(["* EXCEPT (_record)", *typed])]
+def _typing_steps(columns: Collection[str]) -> list[Step]:
+    numbers = [column for column in columns if column in _COORDINATE_BOUNDS]
+    digits = {column: f"cast({column} AS string)" for column in numbers}
+    typed = {column: parse_decimal(column, 18, 12) for column in numbers}
+    typed |= {column: parse_timestamp(column) for column in columns if column in _TIMESTAMPS}
+    return [Step([f"* EXCEPT ({', '.join(changed)})", *named(changed)]) for changed in (digits, typed) if changed]
+
+
+def _parse_steps(columns: Collection[str]) -> list[Step]:
+    return [*_text_steps(columns), *_typing_steps(columns)]
 
 
 def _with_lineage(columns: Iterable[str], carry: Sequence[str] = ()) -> Step:
@@ -102,10 +104,11 @@ def _latest_complaint_steps(
     columns = list(dict.fromkeys(["complaint_id", "created_at", *columns]))
     before_shuffle, after_shuffle = (columns, []) if len(columns) <= _FEW_COLUMNS else (columns[:1], columns[1:])
     return [
-        *_parse_steps(before_shuffle),
+        *_text_steps(before_shuffle),
         Step(["*"], where="complaint_id IS NOT NULL"),
         *latest_steps([cleaned("complaint_id"), *per], version_order(bronze_columns)),
-        *(_parse_steps(after_shuffle) if after_shuffle else []),
+        *_text_steps(after_shuffle),
+        *_typing_steps(columns),
         _clean_step(columns, [*per, *carry]),
     ]
 
@@ -120,12 +123,14 @@ def stage_steps(bronze_columns: Collection[str], columns: Iterable[str] = PAYLOA
     return [*_latest_complaint_steps(bronze_columns, columns), Step(["*"], where="created_at IS NOT NULL")]
 
 
-def with_parsed(bronze: DataFrame, columns: Collection[str], sent_flags: str | None = None) -> DataFrame:
-    """Add the given modelled columns to bronze rows, typed but uncleaned.
+def with_sent(bronze: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Add the given modelled columns to bronze rows, as they were sent."""
+    return apply_steps(bronze, _text_steps(columns))
 
-    ``sent_flags`` names a further struct, which tells for each whether the record had a value at all.
-    """
-    return apply_steps(bronze, _parse_steps(columns, sent_flags))
+
+def with_types(sent: DataFrame) -> DataFrame:
+    """Give the columns of `with_sent` their types. That is best done after rows have been thinned out."""
+    return apply_steps(sent, _typing_steps(sent.columns))
 
 
 def payload_texts(bronze: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -141,7 +146,7 @@ def flatten(bronze: DataFrame, columns: Collection[str] = PAYLOAD_KEYS) -> DataF
 
 def clean_records(bronze: DataFrame, columns: Collection[str] = PAYLOAD_KEYS) -> DataFrame:
     """One clean row per bronze row, with nothing deduplicated or dropped. Works on streams too."""
-    return apply_steps(bronze, [*_parse_steps(columns), _clean_step(columns)])
+    return computed_once(apply_steps(bronze, [*_parse_steps(columns), _clean_step(columns)]))
 
 
 def latest_complaints(
@@ -167,4 +172,4 @@ def stage(bronze: DataFrame, columns: Iterable[str] = PAYLOAD_KEYS) -> DataFrame
 
     Spark can't prune the keys that a JSON parse reads, so name the ``columns`` when few are needed.
     """
-    return apply_steps(bronze, stage_steps(bronze.columns, columns))
+    return computed_once(apply_steps(bronze, stage_steps(bronze.columns, columns)))

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from civicmill.operators.steps import Step, apply_steps
 
 
-def _place(keys: Sequence[str], order: Sequence[str]) -> str:
-    newest_first = ", ".join(f"{column} DESC NULLS LAST" for column in order)
-    return f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {newest_first})"
+def _newest_first(keys: Sequence[str], order: Sequence[str]) -> str:
+    return f"(PARTITION BY {', '.join(keys)} ORDER BY {', '.join(f'{column} DESC NULLS LAST' for column in order)})"
 
 
 def latest_steps(keys: Sequence[str], order: Sequence[str]) -> list[Step]:
     """The steps of `keep_latest`."""
-    return [Step(["*", f"{_place(keys, order)} AS _place"]), Step(["* EXCEPT (_place)"], where="_place = 1")]
+    place = f"row_number() OVER {_newest_first(keys, order)}"
+    return [Step(["*", f"{place} AS _place"]), Step(["* EXCEPT (_place)"], where="_place = 1")]
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -43,10 +43,11 @@ def flag_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     Ranking whole keys would put a hot key in one task. Rows first compete with those read from the
     same input partition, which splits even identical copies, and only the winners meet again.
     """
-    heats = (
-        rows.withColumn("_heat", F.spark_partition_id())
-        .withColumn(name, F.expr(f"{_place([*keys, '_heat'], order)} = 1"))
-        .drop("_heat")
-    )
-    final = heats.where(name).withColumn(name, F.expr(f"{_place(keys, order)} = 1"))
-    return heats.where(~F.col(name)).unionByName(final)
+
+    def is_first(*group: str) -> Column:
+        # Unlike a row number, this leaves both branches below the same plan, so that they share one shuffle.
+        return F.expr(f"lag(false, 1, true) OVER {_newest_first(group, order)}")
+
+    heats = rows.withColumn("_heat", F.spark_partition_id()).withColumn(name, is_first(*keys, "_heat"))
+    final = heats.where(name).withColumn(name, is_first(*keys))
+    return heats.where(~F.col(name)).union(final).drop("_heat")

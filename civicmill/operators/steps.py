@@ -21,6 +21,19 @@ def named(definitions: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {name}" for name, expression in definitions.items()]
 
 
+def once(expression: str) -> str:
+    """A costly expression behind a one-row generator, which has it evaluated once.
+
+    Spark copies a plain projection into every filter that it pushes past it.
+    """
+    return f"explode(array({expression}))"
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """`once` for all columns."""
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def apply_steps(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
     for step in steps:
         rows = (rows.where(step.where) if step.where else rows).selectExpr(*step.columns)

@@ -8,42 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.functions import payload
-from civicmill.operators.steps import Step
+from civicmill.operators.steps import Step, apply_steps, once
 
 
-def _once(expression: str) -> str:
-    """Pin an expression behind a one-row generator.
-
-    Spark copies a plain projection into every filter that it pushes past it, which would repeat the parse.
-    """
-    return f"explode(array({expression}))"
+def _parsing_steps(parse: str, read: str, name: str) -> list[Step]:
+    return [Step(["*", f"{once(parse)} AS _parsed"]), Step(["* EXCEPT (_parsed)", f"{read} AS {name}"])]
 
 
 def object_steps(text: str, fields: Mapping[str, str], name: str) -> list[Step]:
     """Add the struct ``name`` with the declared keys of a JSON object; null if ``text`` is anything else."""
-    return [
-        Step(["*", f"{payload.wrap_object(text, fields)} AS _wrapped"]),
-        Step(["* EXCEPT (_wrapped)", f"{_once(payload.unwrap_object('_wrapped'))} AS {name}"]),
-    ]
+    return _parsing_steps(payload.parse_object(text, fields), payload.whole_object("_parsed"), name)
 
 
 def with_json_value(rows: DataFrame, text: str, sql_type: str, name: str) -> DataFrame:
     """Add ``text`` parsed as ``sql_type``, which may hold variants; null if it is malformed or doesn't fit."""
-    return (
-        rows.withColumn("_wrapped", F.expr(payload.wrap_variant(text)))
-        .withColumn(name, F.expr(_once(payload.unwrap_variant("_wrapped", sql_type))))
-        .drop("_wrapped")
-    )
+    value = once(payload.whole_variant("_parsed", sql_type))
+    return apply_steps(rows, _parsing_steps(payload.parse_variant(text), value, name))
 
 
 def with_array_length(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the number of elements; null unless ``text`` is one well-formed JSON array."""
-    length = f"cast(array_size({payload.unwrap_array('_wrapped')}) AS bigint)"
-    return (
-        rows.withColumn("_wrapped", F.expr(payload.wrap_array(text)))
-        .withColumn(name, F.expr(_once(length)))
-        .drop("_wrapped")
-    )
+    length = f"cast(array_size({payload.whole_array('_parsed')}) AS bigint)"
+    return apply_steps(rows, _parsing_steps(payload.parse_array(text), length, name))
 
 
 def with_array_elements(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -53,10 +39,10 @@ def with_array_elements(rows: DataFrame, text: str, name: str) -> DataFrame:
     that they refuse go through the second parser, which can.
     """
     exact = "transform(_exact, element -> to_json(element))"
-    fallback = f"transform({payload.unwrap_array('_wrapped')}, element -> coalesce(element, 'null'))"
+    fallback = f"transform({payload.whole_array('_refused')}, element -> coalesce(element, 'null'))"
     return (
         with_json_value(rows, text, "array<variant>", "_exact")
-        .withColumn("_wrapped", F.expr(payload.wrap_array(f"if(_exact IS NULL, {text}, NULL)")))
-        .withColumn(name, F.expr(_once(f"coalesce({exact}, {fallback})")))
-        .drop(text, "_exact", "_wrapped")
+        .withColumn("_refused", F.expr(payload.parse_array(f"if(_exact IS NULL, {text}, NULL)")))
+        .withColumn(name, F.expr(once(f"coalesce({exact}, {fallback})")))
+        .drop(text, "_exact", "_refused")
     )

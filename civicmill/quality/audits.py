@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from civicmill.functions.temporal import parse_timestamp
 from civicmill.functions.text import literal
-from civicmill.models.staging import PAYLOAD_KEYS, cleaned, payload_texts, version_order, with_parsed
+from civicmill.models.staging import cleaned, version_order, with_sent
 from civicmill.models.star import BOROUGH, COMPLAINT_TYPE, Dimensions, Lookups
 from civicmill.models.summary import SUMMARY_GRAIN
 from civicmill.models.vocabulary import DOCUMENTED_STATUSES
@@ -26,7 +26,7 @@ def repeated_id_report(bronze: DataFrame) -> DataFrame:
     Payloads are told apart by SHA-256, so their text is never shuffled.
     """
     records = (
-        with_parsed(bronze, ["complaint_id"])
+        with_sent(bronze, ["complaint_id"])
         .where("complaint_id IS NOT NULL")
         .selectExpr(
             f"{cleaned('complaint_id')} AS complaint_id",
@@ -52,9 +52,8 @@ def repeated_id_report(bronze: DataFrame) -> DataFrame:
 
 def rejected_records(bronze: DataFrame) -> DataFrame:
     """Every bronze row that staging drops, with its payload and the ``reason``."""
-    id_key, created_key = PAYLOAD_KEYS["complaint_id"], PAYLOAD_KEYS["created_at"]
-    records = payload_texts(bronze, [id_key, created_key]).selectExpr(
-        *bronze.columns, f"trim({id_key}) AS complaint_id", f"{created_key} AS created_text"
+    records = with_sent(bronze, ["complaint_id", "created_at"]).selectExpr(
+        *bronze.columns, f"{cleaned('complaint_id')} AS complaint_id", "created_at AS created_text"
     )
     reason = f"""CASE WHEN complaint_id IS NULL THEN 'missing_id'
                       WHEN NOT is_latest THEN 'superseded'
@@ -134,16 +133,14 @@ def orphans(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
 def fact_drift(merged: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Per filing month, how the incrementally merged fact differs from a full rebuild.
 
-    Ages freeze when a row is merged, so they are reported apart from real differences. The other
-    columns are compared by SHA-256, which keeps the join narrow.
+    Ages freeze when a row is merged, so they are reported apart from real differences.
     """
     ageing = ("complaint_age_bucket", "days_since_created")
-    values = F.struct(*(column for column in rebuilt.columns if column not in (*ageing, "fct_loaded_at")))
-    digest = F.unhex(F.sha2(F.to_json(values, {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256))
-    compared = ["complaint_id", "created_month", *ageing, digest.alias("digest")]
-    finding = """CASE WHEN new.digest IS NULL THEN 'only_incremental'
-                      WHEN old.digest IS NULL THEN 'only_full'
-                      WHEN old.digest != new.digest THEN 'values_differ'
+    content = F.struct(*(column for column in rebuilt.columns if column not in (*ageing, "fct_loaded_at")))
+    compared = ["complaint_id", "created_month", *ageing, content.alias("content")]
+    finding = """CASE WHEN new.content IS NULL THEN 'only_incremental'
+                      WHEN old.content IS NULL THEN 'only_full'
+                      WHEN old.content != new.content THEN 'values_differ'
                       WHEN old.complaint_age_bucket IS DISTINCT FROM new.complaint_age_bucket THEN 'bucket_stale'
                       WHEN old.days_since_created IS DISTINCT FROM new.days_since_created THEN 'age_stale'
                       ELSE 'equal' END"""

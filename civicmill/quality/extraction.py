@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmill.models.staging import cleaned, with_parsed
+from civicmill.models.staging import cleaned, with_sent
+from civicmill.runtime.scratch import materialize
 from civicmill.sources.landing import page_records
 
 FAILED_RESULTS = ("unreachable", "http_error", "invalid_json")
@@ -33,8 +34,8 @@ def run_overlap(pages: DataFrame) -> DataFrame:
     A run takes only the newest records. One that overlaps with no earlier run may have left a gap, and
     one that overlaps almost entirely asks for more than it needs.
     """
-    records = with_parsed(page_records(pages), ["complaint_id"]).where("complaint_id IS NOT NULL")
-    brought = records.selectExpr("run_id", f"{cleaned('complaint_id')} AS complaint_id").distinct()
+    records = with_sent(page_records(pages), ["complaint_id"]).where("complaint_id IS NOT NULL")
+    brought = materialize(records.selectExpr("run_id", f"{cleaned('complaint_id')} AS complaint_id").distinct())
     first_brought = brought.groupBy("complaint_id").agg(F.min("run_id").alias("run_id"))
     return (
         brought.selectExpr("run_id", "false AS is_first")

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmill.functions.payload import json_type
+from civicmill.functions.payload import json_type, outline, surely_holds_string
 from civicmill.functions.text import literal
-from civicmill.models.staging import PAYLOAD_KEYS, cleaned, with_parsed
+from civicmill.models.staging import PAYLOAD_KEYS, cleaned, payload_texts, with_sent, with_types
+from civicmill.operators.steps import named
 from civicmill.operators.unpack import with_json_value
 from civicmill.runtime.scratch import materialize
 
@@ -21,25 +22,31 @@ PAGE_COUNTERS = (*_RECORD_COUNTERS, "duplicate_keys")
 _EMPTY_VALUES = "('0', '0.0', '-0.0', 'false', '[]', '{}')"
 
 
-def _is_text(key: str) -> str:
-    return f"(schema_of_variant(_members['{key}']) = 'STRING')"
+def _is_string(key: str) -> str:
+    return f"(_members IS NULL OR schema_of_variant(_members['{key}']) = 'STRING')"
 
 
 def _is_missing(key: str) -> str:
-    value = f"cast(_members['{key}'] AS string)"
-    return f"({value} IS NULL OR {value} = '' OR ({value} IN {_EMPTY_VALUES} AND NOT {_is_text(key)}))"
+    return f"({key} IS NULL OR {key} = '' OR ({key} IN {_EMPTY_VALUES} AND NOT {_is_string(key)}))"
 
 
 def profile_pages(records: DataFrame, page: Sequence[str]) -> DataFrame:
     """Per page of ``raw_data``: records lacking an essential key, empty strings, and ids sent more than once.
 
-    Ids are compared as sent: untrimmed, and a number differs from the string of its digits.
+    Ids are compared as sent: untrimmed, and a number differs from the string of its digits. Only the few
+    records for which other keys or JSON types could matter are parsed in full.
     """
-    typed_id = f"struct({_is_text('unique_key')}, cast(_members['unique_key'] AS string))"
+    doubts = [
+        """contains(raw_data, '""')""",
+        f"NOT {surely_holds_string('raw_data', 'unique_key')}",
+        *(f"{key} IN {_EMPTY_VALUES}" for key in ESSENTIAL_KEYS),
+    ]
+    texts = payload_texts(records, ESSENTIAL_KEYS)
+    doubtful = texts.withColumn("_doubtful", F.when(F.expr(" OR ".join(doubts)), F.col("raw_data")))
     filled_values = "array_remove(cast(map_values(_members) AS array<string>), '')"
-    facts = with_json_value(records, "raw_data", "map<string, variant>", "_members").selectExpr(
+    facts = with_json_value(doubtful, "_doubtful", "map<string, variant>", "_members").selectExpr(
         *page,
-        f"if({_is_missing('unique_key')}, NULL, {typed_id}) AS _id",
+        f"if({_is_missing('unique_key')}, NULL, struct({_is_string('unique_key')}, unique_key)) AS _id",
         *(f"cast({_is_missing(key)} AS int) AS missing_{key}" for key in ESSENTIAL_KEYS),
         f"zeroifnull(size(_members) - size({filled_values})) AS empty_strings",
     )
@@ -67,18 +74,28 @@ def run_totals(page_log: DataFrame) -> DataFrame:
 
 
 def key_drift(bronze: DataFrame) -> DataFrame:
-    """Each top-level key and JSON type that the source has sent, how often, and from when until when."""
+    """Each top-level key and JSON type that the source has sent, how often, and from when until when.
+
+    Records are counted by their outline first, so that only the few distinct outlines are taken apart.
+    """
+    totals = [
+        F.sum("records").alias("records"),
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+    ]
+    outlines = bronze.selectExpr(
+        f"{outline('raw_data')} AS outline",
+        "1 AS records",
+        "extracted_at AS first_loaded_at",
+        "extracted_at AS last_loaded_at",
+    )
     entries = "transform(map_entries(_members), e -> struct(e.key AS payload_key, schema_of_variant(e.value) AS kind))"
     # Every object also gives one entry without a key, so that the same scan counts the objects.
     seen = (
-        with_json_value(bronze, "raw_data", "map<string, variant>", "_members")
-        .selectExpr("extracted_at", f"inline(array_append({entries}, NULL))")
+        with_json_value(outlines.groupBy("outline").agg(*totals), "outline", "map<string, variant>", "_members")
+        .selectExpr("*", f"inline(array_append({entries}, NULL))")
         .groupBy("payload_key", F.expr(json_type("kind")).alias("json_type"))
-        .agg(
-            F.count("*").alias("records"),
-            F.min("extracted_at").alias("first_loaded_at"),
-            F.max("extracted_at").alias("last_loaded_at"),
-        )
+        .agg(*totals)
     )
     seen = materialize(seen)
     objects = seen.where("payload_key IS NULL").agg(F.sum("records")).scalar()
@@ -101,15 +118,17 @@ def cleaning_effects(bronze: DataFrame) -> DataFrame:
     blank, a placeholder or out of bounds, ``rewritten`` by trimming or casing, or ``untouched``.
     """
     effects = ("absent", "unreadable", "discarded", "rewritten", "untouched")
-    by_column = ", ".join(
-        f"""CASE WHEN NOT _sent.{column} THEN 0
-                 WHEN {column} IS NULL THEN 1
-                 ELSE coalesce(3 + cast({cleaned(column)} = {column} AS int), 2) END"""
+    was_sent = {f"sent_{column}": f"cast({column} AS string) IS NOT NULL" for column in PAYLOAD_KEYS}
+    effect_numbers = {
+        column: f"""CASE WHEN NOT sent_{column} THEN 0
+                         WHEN {column} IS NULL THEN 1
+                         ELSE coalesce(3 + cast({cleaned(column)} = {column} AS int), 2) END"""
         for column in PAYLOAD_KEYS
-    )
+    }
     return (
-        with_parsed(bronze, PAYLOAD_KEYS, sent_flags="_sent")
-        .selectExpr(f"posexplode(array({by_column})) AS (position, effect)")
+        with_types(with_sent(bronze, PAYLOAD_KEYS).selectExpr(*PAYLOAD_KEYS, *named(was_sent)))
+        .selectExpr(*named(effect_numbers))
+        .selectExpr("posexplode(array(*)) AS (position, effect)")
         .groupBy("position")
         .agg(*(F.count_if(F.col("effect") == number).alias(name) for number, name in enumerate(effects)))
         .selectExpr(f"array({', '.join(map(literal, PAYLOAD_KEYS))})[position] AS column_name", *effects)

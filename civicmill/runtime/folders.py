@@ -32,6 +32,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(self.uri_of(name)))
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._path(self.uri))
+
     def names(self) -> list[str]:
         """The visible entries, sorted; none if the folder doesn't exist."""
         if not self.exists():

@@ -11,14 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.runtime.sizes import input_bytes
 
-# Settings that have to be made before Spark starts.
+# Settings for the sessions that this package starts.
 STARTUP_SETTINGS = {
+    # No record is too late for the streams, so their state keeps growing and belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Settings that are also filled in on a session that someone else has started.
 RUNTIME_SETTINGS = {
     # Split the hot keys of a join even if the step after it then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -26,9 +32,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
 }
 
-# Left alone, Spark shuffles any amount of data into 200 partitions, and starts a task per file to list files.
-_PARALLELISM_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 _INPUT_BYTES_PER_SHUFFLE_PARTITION = 32 * 1024**2
+_SPLITS_PER_CORE = 3
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -49,8 +54,16 @@ def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
 def tune_for(records: DataFrame) -> DataFrame:
     """Fill in the runtime settings, with a parallelism that suits the stored JSON ``records``."""
     spark = records.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, input_bytes(records) // _INPUT_BYTES_PER_SHUFFLE_PARTITION)
-    fill_in_settings(spark, {**RUNTIME_SETTINGS, **dict.fromkeys(_PARALLELISM_SETTINGS, str(partitions))})
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(cores, input_bytes(records) // _INPUT_BYTES_PER_SHUFFLE_PARTITION)
+    sized = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        # Left alone, Spark starts a task for every file of a micro-batch just to list it.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(partitions),
+        # An increment skips most splits of a scan, and the rest should still keep all cores busy.
+        "spark.sql.files.minPartitionNum": str(_SPLITS_PER_CORE * cores),
+    }
+    fill_in_settings(spark, RUNTIME_SETTINGS | sized)
     return records
 
 

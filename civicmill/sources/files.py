@@ -10,7 +10,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -95,11 +95,12 @@ def _read_contents(uri: str, batches: Batches) -> Batches:
 
 def _write_contents(uri: str, batches: Batches) -> Batches:
     store, root = _connect(uri)
+    create_once = cache(store.create_dir)
     for batch in batches:
         for filename, content in zip(batch["filename"], batch["content"], strict=True):
             target = f"{root}/{path_of(filename.as_py())}"
             draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
-            store.create_dir(posixpath.dirname(target))
+            create_once(posixpath.dirname(target))
             with store.open_output_stream(draft, compression=None) as stream:
                 stream.write(content.as_buffer())
             store.move(draft, target)

@@ -10,6 +10,8 @@ from civicmill.models.star import Lookups
 from civicmill.runtime.session import tune_for
 
 BRONZE_SCHEMA = "raw_data string, filename string, extracted_at timestamp_ntz, source_relation string"
+# Loads made here also store each record's place in its file.
+LOADED_BRONZE_SCHEMA = f"{BRONZE_SCHEMA}, record_index int"
 ATTEMPT_SCHEMA = (
     "run_id bigint, page_offset bigint, attempt int, received_at timestamp_ntz, "
     "outcome string, http_status int, body string"

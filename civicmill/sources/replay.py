@@ -11,19 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicmill.functions.temporal import timestamp_literal
 from civicmill.runtime.scratch import temporary_folder
-from civicmill.sources.inputs import BRONZE_SCHEMA
+from civicmill.sources.inputs import LOADED_BRONZE_SCHEMA
 
 Job = Callable[[DataFrame], StreamingQuery]
 
 # By default a file stream ignores files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
-_STREAM_SCHEMA = f"{BRONZE_SCHEMA}, record_index int"
-
 
 def bronze_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
     """The bronze rows of Parquet files as they arrive anywhere below ``location``, however old the files are."""
-    reader = spark.readStream.schema(_STREAM_SCHEMA).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+    reader = spark.readStream.schema(LOADED_BRONZE_SCHEMA).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(location)
 
 
@@ -32,12 +30,12 @@ def replay_files(spark: SparkSession, location: str, job: Job, batches: int) ->
 
     The files are read where they lie. Only a table of too few files to make the batches is cut up first.
     """
-    bronze = spark.read.schema(_STREAM_SCHEMA).parquet(location, recursiveFileLookup=True)
+    bronze = spark.read.schema(LOADED_BRONZE_SCHEMA).parquet(location, recursiveFileLookup=True)
     with temporary_folder(spark, "pieces") as pieces:
         if len(bronze.inputFiles()) < batches:
             rows_per_file = bronze.count() // (batches * spark.sparkContext.defaultParallelism) + 1
             bronze.write.option("maxRecordsPerFile", rows_per_file).parquet(pieces.uri)
-            location, bronze = pieces.uri, spark.read.schema(_STREAM_SCHEMA).parquet(pieces.uri)
+            location, bronze = pieces.uri, spark.read.schema(LOADED_BRONZE_SCHEMA).parquet(pieces.uri)
         job(bronze_stream(spark, location, ceil(len(bronze.inputFiles()) / batches))).awaitTermination()
 
 

@@ -108,12 +108,14 @@ class Table:
         folders = self.version.folders
         return self._scan(self.schema, {p: folders[p] for p in folders if periods is None or p in periods})
 
+    def create(self, columns: str) -> None:
+        """Start the table without rows."""
+        self._start(StructType.fromDDL(columns), {})
+
     def adopt(self, location: str, schema: StructType | None = None) -> None:
         """Start the table as existing Parquet data, in place. It is never copied, changed or removed."""
-        if self.exists:
-            raise FileExistsError(f"{self.folder.uri} already holds a table.")
         uri = Folder(self.spark, location).uri
-        self._publish(schema or self.spark.read.parquet(uri).schema, {_WHOLE_TABLE: [uri]}, {})
+        self._start(schema or self.spark.read.parquet(uri).schema, {_WHOLE_TABLE: [uri]})
 
     def replace(self, rows: DataFrame, periods: Collection[str] | None = None, notes: Notes | None = None) -> None:
         """Let ``rows`` take the place of the whole table, or of the given periods of a split one."""
@@ -155,6 +157,11 @@ class Table:
         retired = set().union(*used[keep_versions:]) - set().union(*used[: max(keep_versions, 1)])
         return sorted(uri for uri in retired if uri.startswith(self.folder.uri_of("data/")))
 
+    def _start(self, schema: StructType, folders: Folders) -> None:
+        if self.exists:
+            raise FileExistsError(f"{self.folder.uri} already holds a table.")
+        self._publish(schema, folders, {})
+
     def _periods_of(self, arrived: DataFrame, affected: DataFrame) -> set[str]:
         new, old = (rows.selectExpr(self._period.name_in(rows)) for rows in (arrived, affected))
         return {row[0] for row in new.union(old).distinct().collect()}

@@ -15,6 +15,7 @@ from civicmill.plans.ingest import LOAD_SIGNALS, ingest, signal_load
 from civicmill.runtime.folders import Folder
 from civicmill.runtime.scratch import materialized
 from civicmill.sources.files import filename_of, list_files
+from civicmill.sources.inputs import LOADED_BRONZE_SCHEMA
 from civicmill.sources.landing import SOURCE_LABEL, bronze_rows, file_outcomes, split_files
 from civicmill.sources.paged import DEFAULT_PAGING, PageSource, Paging
 from civicmill.sources.replay import ANY_FILE_AGE
@@ -24,6 +25,20 @@ from civicmill.streaming.batches import Stamp, has_taken, start_stream
 FILES_PER_BATCH = 100_000
 
 
+def _file_stream(landing: Folder, files_per_batch: int) -> DataFrame:
+    """The ``filename`` and ``content`` of arriving files. They are read as bytes, so that no file can fail the read."""
+    depth = urlsplit(landing.uri).path.count("/")
+    path = f"regexp_extract(_metadata.file_path, '^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)', 1)"
+    return (
+        landing.spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
+        .load(landing.uri)
+        .selectExpr(f"url_decode(replace({path}, '+', '%2B')) AS path", "content")
+        .selectExpr(f"{filename_of('path')} AS filename", "try_validate_utf8(cast(content AS string)) AS content")
+    )
+
+
 def watch_landing(
     warehouse: Warehouse,
     landing: Folder,
@@ -33,14 +48,9 @@ def watch_landing(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Load landed files into bronze as they arrive, each once. Malformed files go to the file log instead."""
-    depth = urlsplit(landing.uri).path.count("/")
-    path = f"regexp_extract(_metadata.file_path, '^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)', 1)"
-    files = (
-        warehouse.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        .text(landing.uri, wholetext=True, recursiveFileLookup=True)
-        .selectExpr(f"url_decode(replace({path}, '+', '%2B')) AS path", "try_validate_utf8(value) AS content")
-        .selectExpr(f"{filename_of('path')} AS filename", "content")
-    )
+    landing.create()
+    if not (table := warehouse.table(BRONZE)).exists:
+        table.create(LOADED_BRONZE_SCHEMA)
 
     def load(batch: DataFrame, stamp: Stamp) -> None:
         with warehouse.exclusive("bronze"):
@@ -53,7 +63,7 @@ def watch_landing(
                 bronze.append(bronze_rows(split, loaded_at, source_label))
             signal_load(warehouse)
 
-    return start_stream(warehouse, "landing", files, load, interval=interval)
+    return start_stream(warehouse, "landing", _file_stream(landing, files_per_batch), load, interval=interval)
 
 
 def malformed_files(warehouse: Warehouse, landing: Folder) -> DataFrame:
