@@ -78,4 +78,5 @@ def recurrences(enriched: DataFrame, within_hours: int = 720) -> DataFrame:
         .where(f"next.moment <= moment + INTERVAL {within_hours} HOURS")
         .selectExpr(*place, "moment AS closed_at", "next.complaint_id AS next_id", "next.moment AS next_created_at")
     )
-    return closures.join(following, [*place, "closed_at"], "left").select(*closures.columns, "next_id", "next_created_at")
+    linked = closures.join(following, [*place, "closed_at"], "left")
+    return linked.select(*closures.columns, "next_id", "next_created_at")

@@ -132,4 +132,5 @@ def incidents(
         "size AS incident_size",
         "first.created_at AS incident_started_at",
     )
-    return linked.union(complaints.where(f"NOT ({is_placed})").selectExpr("complaint_id", "complaint_id", "1L", "created_at"))
+    alone = complaints.where(f"NOT ({is_placed})").selectExpr("complaint_id", "complaint_id", "1L", "created_at")
+    return linked.union(alone)

@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from civicmill.learning.labels import BoroughLocator, CategorySuggester
 from civicmill.learning.timing import LateResolution, ResponseHours
@@ -32,9 +33,12 @@ from civicmill.runtime.scratch import materialized
 from civicmill.runtime.session import build_session, tune_for
 from civicmill.sources.lookups import read_lookup_files
 from civicmill.sources.paged import DEFAULT_PAGING, Paging
+from civicmill.sources.replay import bronze_stream
 from civicmill.sources.warehouse import BRONZE, Warehouse
 from civicmill.sources.web import HttpSource
 from civicmill.streaming.arrivals import source_to_dashboard, watch_landing
+from civicmill.streaming.models import follow_complaints, follow_gold, follow_history
+from civicmill.streaming.monitors import follow_address_sessions, follow_emergencies, follow_load_quality
 
 # A command returns whether it found an error.
 Command = Callable[[Warehouse, Namespace], bool | None]
@@ -46,6 +50,15 @@ LEARNERS: dict[str, Callable[[StoredModels], Learner]] = {
     BoroughLocator.name: lambda stored: BoroughLocator(stored.borough_lookup),
 }
 
+STREAMS: dict[str, Callable[[StoredModels], Callable[..., StreamingQuery]]] = {
+    "complaints": lambda _: follow_complaints,
+    "gold": lambda stored: partial(follow_gold, as_of=stored.as_of),
+    "history": lambda _: follow_history,
+    "load_quality": lambda stored: partial(follow_load_quality, borough_lookup=stored.borough_lookup),
+    "emergencies": lambda stored: partial(follow_emergencies, type_lookup=stored.complaint_type_lookup),
+    "address_sessions": lambda _: follow_address_sessions,
+}
+
 _SHOWN_ROWS = 200
 
 
@@ -108,6 +121,12 @@ def _watch(warehouse: Warehouse, options: Namespace) -> None:
     watch_landing(warehouse, _landing(warehouse, options), _now, interval=options.interval).awaitTermination()
 
 
+def _follow(warehouse: Warehouse, options: Namespace) -> None:
+    """Keep a table current from a folder in which bronze rows arrive as Parquet files."""
+    follow = STREAMS[options.job](StoredModels(warehouse, options.as_of))
+    follow(warehouse, bronze_stream(warehouse.spark, options.inbox), interval=options.interval).awaitTermination()
+
+
 def _adopt(warehouse: Warehouse, options: Namespace) -> None:
     """Start bronze from existing Parquet data, without copying it."""
     warehouse.table(BRONZE).adopt(options.parquet)
@@ -207,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         return command
 
-    common, source, landing, checks, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    common, source, landing, checks, stream, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     common.add_argument("warehouse", help="the folder that holds all tables")
     common.add_argument(
         "--as-of", type=datetime.fromisoformat, default=_now(), help="the run's clock; give the same one to retry a run"
@@ -218,12 +237,16 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--connections", type=int, default=HttpSource.connections)
     landing.add_argument("--landing", help="the landing folder; inside the warehouse by default")
     checks.add_argument("--boroughs", nargs="+", default=BOROUGHS, help="the borough names that checks accept")
+    stream.add_argument("--interval", help="keep running at this pace, such as '1 minute'; else end once caught up")
     output.add_argument("--output", help="a new folder for the whole result as Parquet; else its start is shown")
 
     add(_run, source, landing, checks)
     add(_ingest, source, landing)
     add(_load, landing)
-    add(_watch, landing).add_argument("--interval", help="such as '1 minute'; else it ends once it has caught up")
+    add(_watch, landing, stream)
+    following = add(_follow, stream)
+    following.add_argument("job", choices=STREAMS)
+    following.add_argument("inbox")
     add(_adopt).add_argument("parquet")
     add(_lookups).add_argument("folder", help="holds borough_lookup.csv and complaint_type_lookup.csv")
     building = add(_build, checks)

@@ -1,52 +1,88 @@
-"""Forecasting daily volumes."""
+"""Forecasting daily volumes. After the first count, a category has one row per calendar day."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmill.runtime.scratch import materialize
 
-# A week counts this much less towards the current level than the week after it.
-WEEKLY_DECAY = 0.7
+# A week counts this much less towards level and trend than the week after it.
+WEEKLY_DECAY = 0.9
 # Complaints credited to every weekday in advance, which evens out the profile of a rare category.
 WEEKDAY_PRIOR = 10
+# A surge counts as no more than this many standard deviations above the usual day.
+SURGE_DEVIATIONS = 2
+# A trend this many standard errors from flat is followed half way.
+TREND_DOUBT = 2
+# The earliest complaints, up to this share, may be misdated and don't mark the start of the records.
+STRAY_SHARE = 0.001
 
 
 def forecast_volume(described: DataFrame, start: date, days: int = 30) -> DataFrame:
     """Each category's complaints on the ``days`` from ``start`` on, learned from earlier days only.
 
-    The forecast is a level, smoothed exponentially over whole weeks, times the weekday's usual share of
-    a week. It stands beside what happened and beside the naive guess that the last week repeats itself.
+    The forecast is a weekday factor times a straight line, fitted with most weight on recent weeks. It
+    stands beside what happened and beside the naive guess that the last week repeats itself.
     """
-    counts = materialize(
-        described.groupBy("category", F.datediff("created_date", F.lit(start)).alias("day")).count()
-    ).withColumn("weekday", F.pmod("day", F.lit(7)))
-    past = counts.where("day < 0").withColumn("weeks_back", F.expr("(-day - 1) div 7"))
-    weeks_seen = past.agg((F.max("weeks_back") + 1).alias("weeks")).scalar()
-    weekdays = past.groupBy("category", "weekday").agg(
-        F.sum("count").alias("usual"),
-        F.sum(F.col("count") * F.pow(F.lit(WEEKLY_DECAY), "weeks_back")).alias("recent"),
-        F.sum(F.when(F.col("weeks_back") == 0, F.col("count"))).alias("naive_complaints"),
+    counts = materialize(described.groupBy("category", F.datediff("created_date", F.lit(start)).alias("day")).count())
+    fitted = _with_trend(_with_weekday_pattern(_with_quiet_days(counts, days)))
+    return fitted.where("day >= 0 AND usual > 0").select(
+        "category",
+        F.date_add(F.lit(start), "day").alias("forecast_date"),
+        F.col("count").alias("actual_complaints"),
+        "naive_complaints",
+        F.expr("greatest(trend, 0) * weekday_factor AS forecast_complaints"),
     )
-    whole_week = past.select("category").distinct().selectExpr("*", "explode(sequence(0, 6)) AS weekday")
+
+
+def _with_quiet_days(counts: DataFrame, days: int) -> DataFrame:
+    """Fill in zeros from the start of the records to the end of the forecast. ``known`` is null from day 0 on."""
+    first_day = counts.where("day < 0").selectExpr(f"least(int(percentile(day, {STRAY_SHARE}, count)), -7)").scalar()
+    calendar = (
+        counts.select("category")
+        .distinct()
+        .withColumn("first_day", first_day)
+        .selectExpr("category", f"explode(sequence(first_day, {days - 1})) AS day", "0L AS count")
+    )
+    return (
+        calendar.union(counts.where(F.col("day") < days))
+        .groupBy("category", "day")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("known", F.when(F.col("day") < 0, F.col("count")))
+    )
+
+
+def _with_weekday_pattern(series: DataFrame) -> DataFrame:
+    """Add the ``weekday_factor``, and each known day's ``level`` without that factor and without surges."""
+    category, weekday = Window.partitionBy("category"), Window.partitionBy("category", F.pmod("day", F.lit(7)))
+    if_even = F.col("usual") * F.count("known").over(weekday)
+    ceiling = F.avg("level").over(category) + SURGE_DEVIATIONS * F.stddev_pop("level").over(category)
+    return (
+        series.withColumn("usual", F.avg("known").over(category))
+        .withColumn("weekday_factor", (F.sum("known").over(weekday) + WEEKDAY_PRIOR) / (if_even + WEEKDAY_PRIOR))
+        .withColumn("naive_complaints", F.max(F.when(F.col("day") >= -7, F.col("known"))).over(weekday))
+        .withColumn("level", F.col("known") / F.col("weekday_factor"))
+        .withColumn("level", F.when(F.col("day") < 0, F.least("level", ceiling)))
+    )
+
+
+def _with_trend(series: DataFrame) -> DataFrame:
+    """Add the weighted least-squares ``trend`` of the level, flattened as far as its slope could be chance."""
     category = Window.partitionBy("category")
-    weekly_level = F.sum("recent").over(category) * (1 - WEEKLY_DECAY) / (1 - F.pow(F.lit(WEEKLY_DECAY), weeks_seen))
-    weekday_share = (F.col("usual") + WEEKDAY_PRIOR) / F.sum(F.col("usual") + WEEKDAY_PRIOR).over(category)
+    recency = F.when(F.col("day") < 0, F.pow(F.lit(WEEKLY_DECAY), -F.col("day") / 7))
+
+    def mean(value: str) -> Column:
+        return F.sum(F.col("weight") * F.expr(value)).over(category)
+
+    slope = F.col("slope")
+    slope_variance = mean("pow(rise - slope * run, 2)") * mean("weight") / mean("run * run")
+    trust = F.zeroifnull(F.try_divide(slope**2, slope**2 + TREND_DOUBT**2 * slope_variance))
     return (
-        whole_week.join(weekdays, ["category", "weekday"], "left")
-        .fillna(0)
-        .withColumn("forecast_complaints", weekly_level * weekday_share)
-        .where(F.col("weekday") < days)
-        .selectExpr("*", f"explode(sequence(weekday, {days - 1}, 7)) AS day")
-        .join(counts.drop("weekday"), ["category", "day"], "left")
-        .select(
-            "category",
-            F.date_add(F.lit(start), "day").alias("forecast_date"),
-            F.zeroifnull("count").alias("actual_complaints"),
-            "naive_complaints",
-            "forecast_complaints",
-        )
+        series.withColumn("weight", recency / F.sum(recency).over(category))
+        .withColumns({"run": F.col("day") - mean("day"), "rise": F.col("level") - mean("level")})
+        .withColumn("slope", mean("run * rise") / mean("run * run"))
+        .withColumn("trend", mean("level") + trust * slope * F.col("run"))
     )

@@ -40,11 +40,13 @@ class CategorySuggester(Learner):
 
     type_lookup: DataFrame
     name = "category"
+    inputs = ("complaint_type", "complaint_descriptor", "agency_code", "agency_name", "resolution_description")
 
     def examples(self, complaints: DataFrame) -> DataFrame:
         labels = self.type_lookup.selectExpr("complaint_type", "category AS label")
-        fields = clue_list(descriptor="complaint_descriptor", agency="agency_code")
-        words = words_of("concat_ws(' ', complaint_descriptor, if(agency_code IS NULL, resolution_description, NULL))")
+        fields = clue_list(descriptor="complaint_descriptor", agency="upper(agency_code)")
+        # A resolution names its agency, so its words would count that clue many times over. They only stand in for it.
+        words = words_of("if(agency_code IS NULL, concat_ws(' ', agency_name, resolution_description), '')")
         return join_lookup(complaints, labels, "complaint_type").selectExpr(
             "complaint_id", "complaint_type", "label", f"concat({fields}, {words}) AS clues"
         )
@@ -71,6 +73,7 @@ class BoroughLocator(Learner):
 
     borough_lookup: DataFrame
     name = "borough"
+    inputs = ("borough", "incident_zip", "latitude", "longitude")
 
     def examples(self, complaints: DataFrame) -> DataFrame:
         labels = self.borough_lookup.selectExpr("borough_name AS borough", "borough_name AS label")

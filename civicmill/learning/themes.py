@@ -44,12 +44,13 @@ def _answers(enriched: DataFrame) -> DataFrame:
         )
         .withColumn("all_words", F.expr(words_of("text")))
     )
-    return StopWordsRemover(inputCol="all_words", outputCol="words", locale="en_US").transform(answers).drop("all_words")
+    telling_words = StopWordsRemover(inputCol="all_words", outputCol="words", locale="en_US")
+    return telling_words.transform(answers).drop("all_words")
 
 
 def _common_words(answers: DataFrame, min_share: float, vocabulary: int) -> Column:
     """The most used words, leaving out those so rare that they tell about one case rather than its outcome."""
-    uses = answers.select(F.explode("words").alias("word"), "complaints").groupBy("word").agg(F.sum("complaints").alias("n"))
+    uses = answers.withColumn("word", F.explode("words")).groupBy("word").agg(F.sum("complaints").alias("n"))
     common = uses.where(F.col("n") >= min_share * answers.agg(F.sum("complaints")).scalar())
     return common.orderBy(F.desc("n"), "word").limit(vocabulary).agg(F.collect_list("word")).scalar()
 

@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from civicmill.learning.training import Learner, clue_list
 from civicmill.models.enriched import lateness
 
-# The staged columns that the models look at, besides the filing time.
-FILING_COLUMNS = ("complaint_type", "complaint_descriptor", "agency_code", "submission_channel", "borough")
-
+_FILING_COLUMNS = ("complaint_type", "complaint_descriptor", "agency_code", "submission_channel", "borough")
 _FILING_CLUES = clue_list(
     type="complaint_type",
     descriptor="complaint_descriptor",
@@ -37,6 +35,7 @@ class ResponseHours(Learner):
     """Expected hours until resolution. Durations are heavily skewed, so the model is linear in their logarithm."""
 
     name = "response_hours"
+    inputs = (*_FILING_COLUMNS, "status", "closed_at")
 
     def examples(self, complaints: DataFrame) -> DataFrame:
         label = "if(is_resolved, response_time_hours, NULL)"
@@ -66,6 +65,7 @@ class LateResolution(Learner):
     """The risk that a complaint isn't resolved within three days. Recent complaints have no label yet."""
 
     name = "late_resolution"
+    inputs = ResponseHours.inputs
 
     def examples(self, complaints: DataFrame) -> DataFrame:
         return complaints.selectExpr("complaint_id", f"cast({lateness()} AS int) AS label", f"{_FILING_CLUES} AS clues")

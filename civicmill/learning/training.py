@@ -25,9 +25,15 @@ _BYTES_PER_PARTITION = 4 * 1024**2
 
 
 class Learner(ABC):
-    """A supervised model: which rows it learns from, how, and how it is judged."""
+    """A supervised model: which rows it learns from, how, and how it is judged.
+
+    Attributes:
+        name: what the model is stored under.
+        inputs: the staged columns that it reads or derives from, besides the id and the filing time.
+    """
 
     name: str
+    inputs: tuple[str, ...]
 
     @abstractmethod
     def examples(self, complaints: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def _local_roots(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """The ``component`` of every ``node`` that has an edge, named by its least node.
 
-    ``edges`` has two bigint columns. Each pass contracts the graph within bounded chunks of edges, in
+    ``edges`` has two bigint columns. Each pass collapses the graph within bounded chunks of edges, in
     parallel. A node that several chunks saw ties their roots together, and those ties are the much
     smaller graph of the next pass. The result is exact for chains of any length. It takes fewest
     passes if neighbours have close numbers. Every pass is written to the shared folder.

@@ -1,4 +1,4 @@
-"""The reports on a built warehouse. They read the stored models, so none parses a record."""
+"""The reports on a built warehouse. Only those about bronze itself have to parse records."""
 
 from __future__ import annotations
 
@@ -7,13 +7,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from civicmill.analytics import addresses, dashboard, demand, lifecycle, service, spatial
+from civicmill.analytics import addresses, dashboard, demand, lifecycle, service, sketches, spatial
 from civicmill.learning.forecast import forecast_volume
 from civicmill.learning.themes import closing_themes
 from civicmill.learning.zones import crew_zones
 from civicmill.models.star import self_keyed_fact
 from civicmill.plans.stored import StoredModels
-from civicmill.quality import audits, loads
+from civicmill.quality import audits, loads, profile
 from civicmill.sources.warehouse import Warehouse
 
 REPORTS: dict[str, Callable[[StoredModels], DataFrame]] = {
@@ -45,6 +45,13 @@ REPORTS: dict[str, Callable[[StoredModels], DataFrame]] = {
     "incident_clusters": lambda stored: spatial.incidents(stored.stage_complaints),
     "service_zones": lambda stored: crew_zones(stored.fact),
     "load_report": lambda stored: loads.load_totals(stored.complaints_raw),
+    "load_change_counts": lambda stored: loads.change_counts(stored.complaints_raw),
+    "arrival_delay": lambda stored: loads.arrival_delays(stored.complaints_raw),
+    "days_to_refetch": lambda stored: loads.silent_backlog(stored.enrich_complaints, stored.as_of),
+    "payload_key_drift": lambda stored: profile.key_drift(stored.complaints_raw),
+    "cleaning_losses": lambda stored: profile.cleaning_effects(stored.complaints_raw),
+    "repeated_ids": lambda stored: audits.repeated_id_report(stored.complaints_raw),
+    "approx_heavy_addresses": lambda stored: sketches.flooding_addresses(stored.complaints_raw),
     "unaccepted_values": lambda stored: audits.unlisted_values(stored.stage_complaints, stored.lookups),
     "spelling_suggestions": lambda stored: audits.likely_misspellings(stored.stage_complaints, stored.lookups),
     "invariant_violations": lambda stored: audits.contradictions(stored.enrich_complaints),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -30,23 +29,23 @@ def _warehouse_with_star(inputs: Inputs) -> Warehouse:
     return warehouse
 
 
-def _monthly_builds(warehouse: Warehouse, inputs: Inputs) -> list[Build]:
+def _monthly_builds(warehouse: Warehouse, inputs: Inputs, gated: bool) -> list[Build]:
     lookups = inputs.lookups
-    return [Build(warehouse, bronze, clock, lookups) for bronze, clock in monthly_runs(inputs.bronze)]
+    return [Build(warehouse, bronze, clock, lookups, gated=gated) for bronze, clock in monthly_runs(inputs.bronze)]
 
 
 def transform_run(spark: SparkSession, folder: str) -> DataFrame:
     """Three monthly runs of the gated build, and how each of their stages ended."""
     warehouse = Warehouse.scratch(spark)
-    for build in _monthly_builds(warehouse, Inputs(spark, folder)):
+    for build in _monthly_builds(warehouse, Inputs(spark, folder), gated=True):
         build.run()
     return build_journal(warehouse)
 
 
 def transform_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """A recovery drill: the stored summary after three unchecked monthly builds, two of which were stopped and resumed."""
+    """A recovery drill: the summary after three ungated monthly builds, two of which were stopped and resumed."""
     warehouse = Warehouse.scratch(spark)
-    first, second, third = (replace(build, checks=()) for build in _monthly_builds(warehouse, Inputs(spark, folder)))
+    first, second, third = _monthly_builds(warehouse, Inputs(spark, folder), gated=False)
     first.run()
     stop_after(second, "fact")
     second.resume()

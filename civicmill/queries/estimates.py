@@ -10,7 +10,8 @@ from civicmill.analytics import sketches
 from civicmill.learning.forecast import forecast_volume
 from civicmill.learning.labels import BoroughLocator, CategorySuggester
 from civicmill.learning.themes import closing_themes
-from civicmill.learning.timing import FILING_COLUMNS, LateResolution, ResponseHours
+from civicmill.learning.timing import LateResolution, ResponseHours
+from civicmill.learning.training import Learner
 from civicmill.learning.zones import crew_zones
 from civicmill.queries.common import OUTCOME, POSITION, described, enriched, staged
 from civicmill.sources.inputs import Inputs
@@ -19,6 +20,10 @@ from civicmill.sources.warehouse import ADDRESS_SKETCHES, RESPONSE_SKETCHES, War
 FORECAST_START = date(2026, 4, 1)
 
 
+def _trained(learner: Learner, spark: SparkSession, folder: str) -> DataFrame:
+    return learner.train(Warehouse.scratch(spark), enriched(spark, folder, *learner.inputs))
+
+
 def approx_response_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Store daily summaries of response times, and estimate monthly percentiles from them."""
     table = Warehouse.scratch(spark).table(RESPONSE_SKETCHES)
@@ -40,25 +45,22 @@ def approx_heavy_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_response_hours(spark: SparkSession, folder: str) -> DataFrame:
     """The expected response time of open and held-out complaints."""
-    return ResponseHours().train(Warehouse.scratch(spark), enriched(spark, folder, *FILING_COLUMNS, *OUTCOME))
+    return _trained(ResponseHours(), spark, folder)
 
 
 def predict_late_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """The risk that recent and held-out complaints take more than three days."""
-    return LateResolution().train(Warehouse.scratch(spark), enriched(spark, folder, *FILING_COLUMNS, *OUTCOME))
+    return _trained(LateResolution(), spark, folder)
 
 
 def suggest_category(spark: SparkSession, folder: str) -> DataFrame:
     """A category for complaints whose type the lookup lacks, and for held-out ones."""
-    clues = ("complaint_descriptor", "agency_code", "resolution_description")
-    complaints = staged(spark, folder, "complaint_type", *clues)
-    return CategorySuggester(Inputs(spark, folder).types).train(Warehouse.scratch(spark), complaints)
+    return _trained(CategorySuggester(Inputs(spark, folder).types), spark, folder)
 
 
 def infer_borough(spark: SparkSession, folder: str) -> DataFrame:
     """A borough for located complaints without a listed one, and for held-out ones."""
-    complaints = staged(spark, folder, "borough", "incident_zip", *POSITION)
-    return BoroughLocator(Inputs(spark, folder).boroughs).train(Warehouse.scratch(spark), complaints)
+    return _trained(BoroughLocator(Inputs(spark, folder).boroughs), spark, folder)
 
 
 def forecast_daily_volume(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,9 +74,10 @@ def follow_emergencies(
     warehouse: Warehouse, bronze: DataFrame, type_lookup: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert the `emergency_windows` that each batch changes. Counts only grow, so a repeated batch does no harm."""
+    greater_count_wins = KeepGreatest(["window_start", "borough_name"], ["complaints"])
 
     def publish(changed: DataFrame, _stamp: Stamp) -> None:
-        warehouse.table(EMERGENCY_WINDOWS).merge(changed, KeepGreatest(["window_start", "borough_name"], ["complaints"]))
+        warehouse.table(EMERGENCY_WINDOWS).merge(changed, greater_count_wins)
 
     windows = emergency_windows(bronze, type_lookup)
     return start_stream(warehouse, "emergencies", windows, publish, output_mode="update", interval=interval)

@@ -29,6 +29,7 @@ LOADS = [
 ]
 TYPES = ["GAS/SMELL", "gas/smell ", "Owner's Dog", "pothole", "UNKNOWN", "café-bar", "a\tb", "", None]
 STATUSES = ["Closed", "CLOSED", " resolved", "Open", "in progress", "Unspecified", "", None]
+RESOLUTIONS = ["Fixed, job 12.", "FIXED,\tjob 7. ", "Sent on.", "\n"]
 MALFORMED = ["", "null", "[]", '"text"', "17", '{"unique_key": "1"', '{"unique_key": "1"} {}', "{'unique_key': '1'}"]
 FILE_NAMES = ["", "a", "a/b", "a//b.json", "../up.json", "_hidden.json", ".dot", "a b+c%3A*{x}.json", "é" * 150, "z.gz"]
 
@@ -51,7 +52,7 @@ def _record(draw: random.Random, is_tidy: bool) -> dict:
         "borough": draw.choice(["BRENNOCH", "marlowick", " n/a ", ""] + ([] if is_tidy else ["unknown", "All", 0, []])),
         "incident_address": draw.choice(["1 Busy Row", "1 BUSY ROW ", f"{number % 40} Örn Way", "2  Wide St", None]),
         "community_board": draw.choice(["01", "02", 3, None]),
-        "resolution_description": draw.choice(["Fixed, job 12.", "FIXED,\tjob 7. ", "Sent on.", "\n", f"é{created:%a}"]),
+        "resolution_description": draw.choice([*RESOLUTIONS, f"é{created:%a}"]),
         "open_data_channel_type": draw.choice(["WEB", "e-mail", "unknown", None]),
         "latitude": draw.choice(["40.700", "40.701", 40.702, "40.7039999999995", "40.706", "40.4", "41.01", "40,7"]),
         "longitude": draw.choice(["-74.000", "-74.0005", "-74.002", "-73.997", "-73.7", "1e9"]),
@@ -82,7 +83,8 @@ def _array(draw: random.Random, is_tidy: bool) -> str:
 
 def _landed_files(draw: random.Random, loaded_name: str) -> list[dict]:
     contents = {name: _array(draw, False) for name in [*FILE_NAMES, loaded_name, "source/2026-02-30/x.json"]}
-    for number, content in enumerate([*MALFORMED, "[{}] x", "[{}][{}]", "[{", *(_array(draw, False) for _ in range(9))]):
+    whole = [_array(draw, False) for _ in range(9)]
+    for number, content in enumerate([*MALFORMED, "[{}] x", "[{}][{}]", "[{", *whole]):
         contents[f"source/2026-05-08/batch{number}_2026-05-08_05:00:00.json"] = content
     return [{"filename": name, "modified_at": LOADS[4], "content": content} for name, content in contents.items()]
 

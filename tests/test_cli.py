@@ -6,8 +6,8 @@ import json
 from decimal import Decimal
 
 from civicmill.cli import main
-from tests.rows import mapping
-from tests.test_lookups import BOROUGH_HEADER, TYPE_HEADER
+from civicmill.plans.silver import stored_history
+from tests.rows import BOROUGH_HEADER, TYPE_HEADER, bronze, mapping, record
 
 
 def test_from_landed_files_to_a_report(spark, tmp_path, capsys):
@@ -36,3 +36,9 @@ def test_from_landed_files_to_a_report(spark, tmp_path, capsys):
     assert run("report", "complaints_per_capita", "--output", tmp_path / "report") == 0
     rates = mapping(spark.read.parquet(str(tmp_path / "report")), "borough_name", "complaints_per_100k")
     assert rates == {"Harbour": Decimal("1.50")}
+
+
+def test_following_an_inbox(spark, warehouse, tmp_path):
+    bronze(spark, record("1"), record("1", "2026-01-03", status="Closed")).write.parquet(str(tmp_path / "inbox"))
+    assert main(["follow", warehouse.folder.uri, "history", str(tmp_path / "inbox")]) == 0
+    assert mapping(stored_history(warehouse), "status", "day(valid_to)") == {"Open": 3, "Closed": None}

@@ -7,6 +7,7 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 
 from civicmill.functions.numeric import parse_decimal, rounded_ratio
+from civicmill.functions.payload import outline
 from civicmill.functions.temporal import days_crossed, elapsed_hours, hours_crossed, parse_timestamp
 from civicmill.functions.text import WORD_BREAKS, blank_to_null, literal, text_template, title_case
 from civicmill.models.staging import payload_texts
@@ -110,3 +111,37 @@ def test_array_elements_keep_their_values(spark):
     assert [found[text] for text in others] == [None] * len(others)
     lengths = {text: None if items is None else len(items) for text, items in found.items()}
     assert mapping(with_array_length(rows, "content", "length"), "text", "length") == lengths
+
+
+def damaged_payloads():
+    """Well-formed records with up to two characters dropped, added or changed, or with their end cut off."""
+    draw, payloads = random.Random(1), set()
+    while len(payloads) < 3_000:
+        record = {"n": [":", "a"], "k": draw.choice(["v", 'a":"b', "é\\", "}", ""]), ":": {"k": "x"}, "t": True}
+        text = json.dumps(record, indent=draw.choice([None, 1]), separators=draw.choice([None, (",", ":")])) + " "
+        for place in draw.sample(range(len(text)), draw.randrange(3)):
+            rest = draw.choice([text[place:], text[place + 1 :]] * 5 + [""])
+            text = text[:place] + draw.choice(["", *'{}[]":,\\\'\n x']) + rest
+        payloads.add(text.removesuffix(" "))
+    return payloads
+
+
+def members_of(text):
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return {}
+    return value if isinstance(value, dict) else {}
+
+
+def test_damaged_payloads_are_judged_as_a_strict_parser_judges_them(spark):
+    expected = {text: members_of(text).get("k") for text in damaged_payloads()}
+    assert mapping(payload_texts(frame(spark, "raw_data string", zip(expected)), ["k"]), "raw_data", "k") == expected
+
+
+def test_an_outline_keeps_keys_types_and_damage(spark):
+    def types_in(text):
+        return {key: type(value) for key, value in members_of(text).items()}
+
+    for text, shape in evaluate(spark, outline("text"), damaged_payloads()).items():
+        assert types_in(shape) == types_in(text), text

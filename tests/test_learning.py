@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from hashlib import md5
@@ -59,7 +58,8 @@ def judged(rows, label, labels):
 
 
 def test_response_hours_beat_the_median(sample, results):
-    rows, labels = results[estimates.predict_response_hours].result(), truth(sample, "if(is_resolved, response_time_hours, NULL)")
+    rows = results[estimates.predict_response_hours].result()
+    labels = truth(sample, "if(is_resolved, response_time_hours, NULL)")
     actual, predicted = np.log1p([row[1:] for row in judged(rows, "actual_hours", labels)]).T
     median = np.log1p(np.median([hours for key, hours in labels.items() if hours is not None and not is_held_out(key)]))
     assert all(0 <= row.predicted_hours < math.inf for row in rows)
@@ -98,7 +98,8 @@ def test_the_forecast_is_no_worse_than_repeating_last_week(sample, results):
 
 
 def test_zones_are_compact_and_centred(sample, results):
-    rows, positions = results[estimates.service_zones].result(), truth(sample, "[latitude, longitude]", "has_geolocation")
+    rows = results[estimates.service_zones].result()
+    positions = truth(sample, "[latitude, longitude]", "has_geolocation")
     assert sorted(row.complaint_id for row in rows) == sorted(positions)
     km = np.array([111.2, 84.3])
     points = np.array([positions[row.complaint_id] for row in rows], float) * km
@@ -128,7 +129,8 @@ def two_kinds(spark, swap_held_out):
         {"closed_date": "2026-01-01 12:00:00", "complaint_type": "Leak", "borough": "Brennoch"},
         {"closed_date": "2026-01-20 12:00:00", "complaint_type": "Loud Party", "borough": "Marlowick"},
     ]
-    records = [record("odd", complaint_type=None, borough=None, latitude=41, longitude=-73.7, created_date="2062-01-01")]
+    nothing_usual = {"complaint_type": None, "borough": None, "latitude": 41, "longitude": -73.7}
+    records = [record("odd", created_date="2062-01-01", **nothing_usual)]
     for number in range(60):
         kind = number % 2
         swapped = {name: labels[1 - kind][name] for name in swap_held_out if is_held_out(str(number))}
@@ -165,6 +167,15 @@ def test_the_forecast_learns_the_week_and_never_looks_ahead(spark):
     }
 
 
+def test_the_forecast_follows_a_steady_trend_despite_a_misdated_complaint(spark):
+    start = date(2026, 4, 6)
+    rising = [("Rising", start - timedelta(back)) for back in range(1, 85) for _ in range(100 - back)]
+    falling = [("Falling", start - timedelta(back)) for back in range(1, 85) for _ in range(back)]
+    rows = frame(spark, "category string, created_date date", [*rising, *falling, ("Falling", date(1970, 1, 1))])
+    last_day = forecast_volume(rows, start, days=25).where("forecast_date = '2026-04-30'")
+    assert mapping(last_day, "category", "forecast_complaints") == pytest.approx({"Rising": 124, "Falling": 0}, abs=3)
+
+
 @pytest.mark.parametrize("positions", [0, 1, 5])
 def test_few_distinct_positions_each_get_a_zone(spark, positions):
     rows = [(f"{place}-{copy}", 40.7 + place * 1e-6, -74.0) for place in range(positions) for copy in range(3)]

@@ -19,10 +19,7 @@ from civicmill.sources.inputs import INPUT_SCHEMAS
 from civicmill.sources.lookups import BOROUGH_FORMAT
 from civicmill.sources.warehouse import BOROUGH_LOOKUP, FACT, SUMMARY, TYPE_LOOKUP
 from tests.compare import assert_same_table, run_sql
-from tests.rows import at, bag, bronze, frame, lookups, mapping, record
-
-BOROUGH_HEADER = "borough_name,borough_code,county_name,population_2020,area_sq_mi\n"
-TYPE_HEADER = "complaint_type,category,is_quality_of_life,is_emergency\r\n"
+from tests.rows import BOROUGH_HEADER, TYPE_HEADER, at, bag, bronze, frame, lookups, mapping, record
 
 
 def files(spark, **contents):

@@ -87,9 +87,8 @@ def test_the_high_water_mark_is_strict(spark):
 
 def test_running_totals_carry_across_blocks(spark):
     rows = [(key, place, place % 7 or None) for key in "ab" for place in range(0, 100, 3)]
-    scanned = total_before(
-        frame(spark, "key string, place int, n int", rows), ["key"], F.expr("place div 10"), "place", F.col("n"), "total"
-    )
+    numbers = frame(spark, "key string, place int, n int", rows)
+    scanned = total_before(numbers, ["key"], F.expr("place div 10"), "place", F.col("n"), "total")
     assert mapping(scanned, "(key, place)", "total") == {
         (key, place): sum(n or 0 for k, p, n in rows if k == key and p < place) for key, place, _ in rows
     }
