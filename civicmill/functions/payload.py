@@ -53,6 +53,21 @@ def whole_array(parsed: str) -> str:
     return f"if({parsed}.{_FAULT} IS NULL AND get(get({pair}, 1), 0) = '{_MARKER}', get({pair}, 0), NULL)"
 
 
+def may_be_altered(text: str, elements: str) -> str:
+    """Whether `parse_array` may have changed a value.
+
+    It unquotes string elements, so that one starting with a brace, plain or escaped, even passes for an
+    object. And it reads fractions as doubles, which keep only 15 digits for sure.
+    """
+    doubts = [
+        f"exists({elements}, element -> startswith(element, '{{') IS NOT TRUE)",
+        f"""contains({text}, '"{{')""",
+        rf"""contains({text}, r'"\u007')""",
+        rf"{text} RLIKE r'[:,\[]\s*-?(?=\d)(?:[\d.]{{16}}|[\d.]+[eE])'",
+    ]
+    return f"{elements} IS NOT NULL AND ({' OR '.join(doubts)})"
+
+
 def parse_variant(text: str) -> str:
     """Parse any value, keeping JSON types and all digits of numbers."""
     return f"""try_parse_json(concat('[', {text}, ',"{_MARKER}"]'))"""

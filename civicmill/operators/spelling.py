@@ -18,7 +18,8 @@ def near_names(texts: DataFrame, names: DataFrame, keys: Sequence[str], max_edit
     start, end = (f"(_length * ({part}) div {parts})" for part in ("_part", "_part + 1"))
     every_part = F.explode(F.expr(f"sequence(0, {max_edits})"))
     name_parts = (
-        names.withColumns({"_length": F.length("name"), "_part": every_part})
+        names.withColumn("_length", F.length("name"))
+        .withColumn("_part", every_part)
         .withColumn("_piece", F.expr(f"substr(name, {start} + 1, {end} - {start})"))
     )
     text_parts = (

@@ -35,14 +35,15 @@ def with_array_length(rows: DataFrame, text: str, name: str) -> DataFrame:
 def with_array_elements(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Replace ``text`` by the JSON texts of its elements; null unless it is one well-formed JSON array.
 
-    Variants keep every value exactly but can't hold an object that repeats a key. Only the texts
-    that they refuse go through the second parser, which can.
+    The few texts that the quick parser might alter are parsed again as variants, which keep every value
+    exactly. Variants can't hold an object that repeats a key, so there the quick result stands.
     """
-    exact = "transform(_exact, element -> to_json(element))"
-    fallback = f"transform({payload.whole_array('_refused')}, element -> coalesce(element, 'null'))"
+    quick = apply_steps(rows, _parsing_steps(payload.parse_array(text), payload.whole_array("_parsed"), "_quick"))
+    doubtful = quick.withColumn(text, F.when(F.expr(payload.may_be_altered(text, "_quick")), F.col(text)))
+    elements = """coalesce(transform(_exact, element -> to_json(element)),
+                           transform(_quick, element -> coalesce(element, 'null')))"""
     return (
-        with_json_value(rows, text, "array<variant>", "_exact")
-        .withColumn("_refused", F.expr(payload.parse_array(f"if(_exact IS NULL, {text}, NULL)")))
-        .withColumn(name, F.expr(once(f"coalesce({exact}, {fallback})")))
-        .drop(text, "_exact", "_refused")
+        with_json_value(doubtful, text, "array<variant>", "_exact")
+        .withColumn(name, F.expr(once(elements)))
+        .drop(text, "_quick", "_exact")
     )

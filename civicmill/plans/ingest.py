@@ -33,10 +33,8 @@ def extract(warehouse: Warehouse, source: PageSource, landing: Folder, paging: P
     with warehouse.exclusive("extract"):
         log = warehouse.table(PAGE_LOG)
         finished_runs = log.read().select("run_id").distinct() if log.exists else None
-        with (
-            materialized(warehouse.spark, name_pages(pull_pages(source, paging, finished_runs))) as pages,
-            materialized(warehouse.spark, _profiled(pages)) as entries,
-        ):
+        pages = name_pages(pull_pages(source, paging, finished_runs))
+        with materialized(warehouse.spark, _profiled(pages)) as entries:
             land_pages(landing, pages)
             log.append(entries)
         return log.read()

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from civicmill.functions.payload import json_type, outline, surely_holds_string
 from civicmill.functions.text import literal
-from civicmill.models.staging import PAYLOAD_KEYS, cleaned, payload_texts, with_sent, with_types
-from civicmill.operators.steps import named
-from civicmill.operators.unpack import with_json_value
+from civicmill.models.staging import PAYLOAD_KEYS, cleaned, with_sent, with_types
+from civicmill.operators.steps import apply_steps, named
+from civicmill.operators.unpack import object_steps, with_json_value
 from civicmill.runtime.scratch import materialize
 
 ESSENTIAL_KEYS = ("unique_key", "created_date", "complaint_type", "borough")
@@ -23,32 +23,37 @@ _EMPTY_VALUES = "('0', '0.0', '-0.0', 'false', '[]', '{}')"
 
 
 def _is_string(key: str) -> str:
-    return f"(_members IS NULL OR schema_of_variant(_members['{key}']) = 'STRING')"
+    return f"(_typed IS NULL OR schema_of_variant(try_variant_get(_typed, '$.{key}')) = 'STRING')"
 
 
 def _is_missing(key: str) -> str:
     return f"({key} IS NULL OR {key} = '' OR ({key} IN {_EMPTY_VALUES} AND NOT {_is_string(key)}))"
 
 
+def _inspected(records: DataFrame, page: Sequence[str]) -> DataFrame:
+    """The essential keys as text. All ``_values`` and the ``_typed`` record are parsed only where they could matter."""
+    may_have_empty_strings = """_record IS NOT NULL AND contains(raw_data, '""')"""
+    doubts = [f"_record.{key} IN {_EMPTY_VALUES}" for key in ESSENTIAL_KEYS]
+    types_matter = " OR ".join([*doubts, f"NOT {surely_holds_string('raw_data', 'unique_key')}"])
+    parse = object_steps("raw_data", dict.fromkeys(ESSENTIAL_KEYS, "string"), "_record")
+    return apply_steps(records, parse).selectExpr(
+        *page,
+        *(f"_record.{key}" for key in ESSENTIAL_KEYS),
+        f"map_values(from_json(if({may_have_empty_strings}, raw_data, NULL), 'map<string, string>')) AS _values",
+        f"try_parse_json(if({types_matter}, raw_data, NULL)) AS _typed",
+    )
+
+
 def profile_pages(records: DataFrame, page: Sequence[str]) -> DataFrame:
     """Per page of ``raw_data``: records lacking an essential key, empty strings, and ids sent more than once.
 
-    Ids are compared as sent: untrimmed, and a number differs from the string of its digits. Only the few
-    records for which other keys or JSON types could matter are parsed in full.
+    Ids are compared as sent: untrimmed, and a number differs from the string of its digits.
     """
-    doubts = [
-        """contains(raw_data, '""')""",
-        f"NOT {surely_holds_string('raw_data', 'unique_key')}",
-        *(f"{key} IN {_EMPTY_VALUES}" for key in ESSENTIAL_KEYS),
-    ]
-    texts = payload_texts(records, ESSENTIAL_KEYS)
-    doubtful = texts.withColumn("_doubtful", F.when(F.expr(" OR ".join(doubts)), F.col("raw_data")))
-    filled_values = "array_remove(cast(map_values(_members) AS array<string>), '')"
-    facts = with_json_value(doubtful, "_doubtful", "map<string, variant>", "_members").selectExpr(
+    facts = _inspected(records, page).selectExpr(
         *page,
         f"if({_is_missing('unique_key')}, NULL, struct({_is_string('unique_key')}, unique_key)) AS _id",
         *(f"cast({_is_missing(key)} AS int) AS missing_{key}" for key in ESSENTIAL_KEYS),
-        f"zeroifnull(size(_members) - size({filled_values})) AS empty_strings",
+        "zeroifnull(size(_values) - size(array_remove(_values, ''))) AS empty_strings",
     )
     sums = [F.sum(counter).alias(counter) for counter in _RECORD_COUNTERS]
     return (

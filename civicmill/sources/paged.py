@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from civicmill.operators.latest import keep_latest
 from civicmill.operators.ordered import total_before
 from civicmill.operators.unpack import with_array_length
+from civicmill.runtime.scratch import materialize
 
 PAGE_KEY = ["run_id", "page_offset"]
 
@@ -88,19 +89,22 @@ def until_end_of_run(pages: DataFrame, paging: Paging = DEFAULT_PAGING) -> DataF
     progress = F.when(F.col("result") == "empty", paging.max_records).otherwise(F.col("records"))
     block = F.expr(f"page_offset div {paging.page_size * _PAGES_PER_BLOCK}")
     counted = total_before(pages, ["run_id"], block, "page_offset", progress, "progress")
-    return counted.where(F.col("progress") < paging.max_records).drop("progress")
+    # Stored, the pages past the end have a known size, and as a rule no body has to be shuffled to drop them.
+    past_the_end = materialize(counted.where(F.col("progress") >= paging.max_records).select(PAGE_KEY))
+    return pages.join(past_the_end, PAGE_KEY, "left_anti")
 
 
 def pull_pages(source: PageSource, paging: Paging = DEFAULT_PAGING, skip_runs: DataFrame | None = None) -> DataFrame:
     """The settled pages of every run that the source has to offer, failed ones included.
 
-    Pages are asked for in parallel waves, for as long as the source sees a point in another.
+    Pages are asked for in parallel waves, for as long as the source sees a point in another. Each
+    wave is written down at once, because a live source moves on and would not repeat its answers.
     """
     fetched = None
     while (pages := source.next_pages(fetched, paging)) is not None:
         if skip_runs is not None:
             pages = pages.join(skip_runs, "run_id", "left_anti")
         requests = pages.withColumns({"page_limit": F.lit(paging.page_size), "page_order": F.lit(paging.order)})
-        wave = settle_pages(source.ask(requests, paging), paging)
+        wave = materialize(settle_pages(source.ask(requests, paging), paging))
         fetched = wave if fetched is None else fetched.union(wave)
     return until_end_of_run(fetched, paging)

@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicmill.runtime.scratch import materialize
 from civicmill.sources.inputs import ATTEMPT_SCHEMA
 from civicmill.sources.paged import Paging
 
@@ -101,6 +100,5 @@ class HttpSource:
         )
 
     def ask(self, requests: DataFrame, paging: Paging) -> DataFrame:
-        """The answers are written down at once, because the source moves on and would not repeat them."""
         fetch = partial(_fetch, self.endpoint, self.transport, paging)
-        return materialize(requests.repartition(self.connections).mapInArrow(fetch, ATTEMPT_SCHEMA))
+        return requests.repartition(self.connections).mapInArrow(fetch, ATTEMPT_SCHEMA)

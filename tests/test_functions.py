@@ -102,7 +102,15 @@ def test_a_payload_must_be_exactly_one_object(spark):
 
 
 def test_array_elements_keep_their_values(spark):
-    arrays = ["[]", '[{"a": 40.123456789012345678}, null, "{}", [1], 7]', '[{"a": 1, "a": 2}]']
+    arrays = [
+        "[]",
+        r'[{"a": 1.50, "b": ["\u00e9\ud83d\ude00\n", {}], "c": 0.000012}]',
+        '[{"a": -73.93906534400449}, {"a": [40.123456789012345678]}]',
+        '[null, "text", [1], 7]',
+        '["{}"]',
+        r'["\u007b}"]',
+        '[{"a": 1, "a": 2}, null]',
+    ]
     others = ["", "{}", "[{}", "[{}] x", "[{}][{}]", "[{}],[{}]", "[1,]", "null"]
     rows = frame(spark, "text string, content string", [(text, text) for text in arrays + others])
     found = mapping(with_array_elements(rows, "content", "items"), "text", "items")
