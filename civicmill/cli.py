@@ -1,4 +1,7 @@
-"""The jobs as commands, for a scheduler or a shell. A command exits with 1 if a check of severity error fails."""
+"""The jobs as commands, for a scheduler or a shell.
+
+A command exits with 1 if the data is at fault, and with 2 if a table it needs is missing or busy.
+"""
 
 from __future__ import annotations
 
@@ -26,6 +29,7 @@ from civicmill.plans.silver import backfill_history
 from civicmill.plans.stored import StoredModels
 from civicmill.plans.upkeep import compact, quarantine_rejects
 from civicmill.quality.checks import failing_values, has_errors, run_checks
+from civicmill.quality.declared import SchemaViolation
 from civicmill.quality.loads import freshness
 from civicmill.quality.suites import LAYERS, layer_checks
 from civicmill.runtime.folders import Folder
@@ -34,12 +38,15 @@ from civicmill.runtime.session import build_session, tune_for
 from civicmill.sources.lookups import read_lookup_files
 from civicmill.sources.paged import DEFAULT_PAGING, Paging
 from civicmill.sources.replay import bronze_stream
-from civicmill.sources.warehouse import BRONZE, Warehouse
+from civicmill.sources.table import ConcurrentWriteError
+from civicmill.sources.warehouse import BRONZE, Warehouse, WarehouseBusyError
 from civicmill.sources.web import HttpSource
 from civicmill.streaming.arrivals import source_to_dashboard, watch_landing
 from civicmill.streaming.models import follow_complaints, follow_gold, follow_history
 from civicmill.streaming.monitors import follow_address_sessions, follow_emergencies, follow_load_quality
 
+log = logging.getLogger(__name__)
+
 # A command returns whether it found an error.
 Command = Callable[[Warehouse, Namespace], bool | None]
 
@@ -279,4 +286,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     warehouse = Warehouse(SparkSession.getActiveSession() or build_session(), options.warehouse)
     if (bronze := warehouse.table(BRONZE)).exists:
         tune_for(bronze.read())
-    return 1 if options.action(warehouse, options) else 0
+    try:
+        return 1 if options.action(warehouse, options) else 0
+    except (SchemaViolation, FileNotFoundError, FileExistsError, WarehouseBusyError, ConcurrentWriteError) as error:
+        log.error("%s", error)
+        return 1 if isinstance(error, SchemaViolation) else 2

@@ -15,6 +15,7 @@ from civicmill.plans.gold import apply_lookup_edits, build_star, build_summary,
 from civicmill.plans.ingest import load_new_files
 from civicmill.queries.common import AS_OF, monthly_runs, warehouse_over
 from civicmill.queries.ingestion import EXTRACTION_LOADED_AT, LANDING_LOADED_AT, restored_landing
+from civicmill.runtime.session import in_parallel
 from civicmill.sources.inputs import Inputs
 from civicmill.sources.paged import RecordedSource
 from civicmill.sources.warehouse import BRONZE, FACT, SUMMARY, Warehouse
@@ -67,9 +68,12 @@ def api_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 def landing_to_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The daily increment: load newly landed files into a built warehouse, and list the complaints merged."""
     inputs = Inputs(spark, folder)
-    warehouse = _warehouse_with_star(inputs)
-    fact_before = warehouse.read(FACT)
-    load_new_files(warehouse, restored_landing(warehouse, inputs.landed_files), LANDING_LOADED_AT)
+    warehouse = warehouse_over(inputs)
+    fact_before, _ = in_parallel(
+        spark,
+        lambda: build_star(warehouse, inputs.bronze, inputs.lookups, AS_OF),
+        lambda: load_new_files(warehouse, restored_landing(warehouse, inputs.landed_files), LANDING_LOADED_AT),
+    )
     merged = build_star(warehouse, warehouse.read(BRONZE), inputs.lookups, LANDING_MERGED_AT)
     return describe_changes(merged, fact_before).select(
         "complaint_id",

@@ -13,6 +13,9 @@ from civicmill.runtime.folders import Folder, Temporary
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A row may hold a whole page of records, and a reader may then unpack a whole row group at once.
+_ROW_GROUP_BYTES = 16 * 1024**2
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -41,15 +44,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts lineage, fixes values that a recomputation could change and tells Spark the true size.
     """
-    spark = rows.sparkSession
-    location = scratch_location(spark, "rows")
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _written(rows.sparkSession, rows, scratch_location(rows.sparkSession, "rows"))
 
 
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for rows needed only inside a ``with`` block. They are read back in ``spark``."""
     with temporary_folder(spark, "rows") as folder:
-        rows.write.parquet(folder.uri)
-        yield spark.read.schema(rows.schema).parquet(folder.uri)
+        yield _written(spark, rows, folder.uri)
+
+
+def _written(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)

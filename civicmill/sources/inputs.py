@@ -30,6 +30,8 @@ INPUT_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Inputs:
+    """Opening a table that grows also fits the session's unset settings to its size; see `tune_for`."""
+
     spark: SparkSession
     folder: str
 

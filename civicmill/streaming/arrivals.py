@@ -78,7 +78,9 @@ def malformed_files(warehouse: Warehouse, landing: Folder) -> DataFrame:
 
 def on_load(warehouse: Warehouse, action: Callable[[DataFrame], object], interval: str | None = None) -> StreamingQuery:
     """Call ``action(bronze)`` after a load has finished: once for all the loads signalled since the last call."""
-    signals = warehouse.spark.readStream.json(warehouse.folder.uri_of(LOAD_SIGNALS), "bronze_version bigint")
+    folder = warehouse.folder / LOAD_SIGNALS
+    folder.create()
+    signals = warehouse.spark.readStream.json(folder.uri, "bronze_version bigint")
     return start_stream(warehouse, "loads", signals, lambda *_: action(warehouse.read(BRONZE)), interval=interval)
 
 

@@ -22,6 +22,7 @@ def test_from_landed_files_to_a_report(spark, tmp_path, capsys):
     records = [{"unique_key": key, "created_date": "2026-01-30", "borough": "HARBOUR"} for key in "aabc"]
     (landing / "page.json").write_text(json.dumps(records))
 
+    assert run("report", "monthly_trend") == 2
     assert run("lookups", seeds) == 0
     assert run("load", "--landing", landing) == 0
     assert run("build") == 1

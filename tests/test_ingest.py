@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from io import BytesIO
 from pathlib import Path
+from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
 from civicmill.plans.ingest import LOAD_SIGNALS, extract, ingest, load_new_files
@@ -13,7 +15,7 @@ from civicmill.sources.files import list_files, read_files, write_files
 from civicmill.sources.landing import land_pages, name_pages
 from civicmill.sources.paged import Paging, pull_pages
 from civicmill.sources.warehouse import BRONZE, PAGE_LOG
-from civicmill.sources.web import HttpSource
+from civicmill.sources.web import HttpSource, http_get
 from tests.awkward import FILE_NAMES
 from tests.rows import at, bag, frame, mapping
 
@@ -57,6 +59,14 @@ def test_only_lost_connections_are_retried_and_failed_pages_are_made_up_for(spar
     }
 
 
+def test_an_error_status_is_an_answer_and_not_a_lost_connection(monkeypatch):
+    def refuse(request, timeout):
+        raise HTTPError(request.full_url, 429, "Too Many Requests", None, BytesIO(b"slow down"))
+
+    monkeypatch.setattr("civicmill.sources.web.urlopen", refuse)
+    assert http_get("https://city.invalid/requests.json", 1) == (429, "slow down")
+
+
 def test_a_run_ends_at_its_first_empty_page(spark):
     pages = pull_pages(source(spark, {2: [(200, "[]")]}), PAGING)
     assert mapping(pages, "page_offset", "result") == {0: "ok", 2: "empty"}
