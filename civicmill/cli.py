@@ -31,6 +31,7 @@ from civicmill.plans.upkeep import compact, quarantine_rejects
 from civicmill.quality.checks import failing_values, has_errors, run_checks
 from civicmill.quality.declared import SchemaViolation
 from civicmill.quality.loads import freshness
+from civicmill.quality.profile import run_totals
 from civicmill.quality.suites import LAYERS, layer_checks
 from civicmill.runtime.folders import Folder
 from civicmill.runtime.scratch import materialized
@@ -39,7 +40,7 @@ from civicmill.sources.lookups import read_lookup_files
 from civicmill.sources.paged import DEFAULT_PAGING, Paging
 from civicmill.sources.replay import bronze_stream
 from civicmill.sources.table import ConcurrentWriteError
-from civicmill.sources.warehouse import BRONZE, Warehouse, WarehouseBusyError
+from civicmill.sources.warehouse import BRONZE, PAGE_LOG, Warehouse, WarehouseBusyError
 from civicmill.sources.web import HttpSource
 from civicmill.streaming.arrivals import source_to_dashboard, watch_landing
 from civicmill.streaming.models import follow_complaints, follow_gold, follow_history
@@ -116,6 +117,7 @@ def _ingest(warehouse: Warehouse, options: Namespace) -> None:
     """Pull pages from the source, land them and load them into bronze."""
     source, paging = _source(warehouse, options)
     _show_files(ingest(warehouse, source, _landing(warehouse, options), options.as_of, paging))
+    _show(run_totals(warehouse.read(PAGE_LOG).where(F.col("run_id") == source.run_id)))
 
 
 def _load(warehouse: Warehouse, options: Namespace) -> None:

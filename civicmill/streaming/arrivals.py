@@ -55,9 +55,8 @@ def watch_landing(
     def load(batch: DataFrame, stamp: Stamp) -> None:
         with warehouse.exclusive("bronze"):
             bronze, file_log, loaded_at = warehouse.table(BRONZE), warehouse.table(FILE_LOG), clock()
-            if bronze.exists:
-                batch = batch.join(bronze.read().select("filename").distinct(), "filename", "left_anti")
-            with materialized(warehouse.spark, split_files(batch)) as split:
+            new_files = batch.join(bronze.read().select("filename").distinct(), "filename", "left_anti")
+            with materialized(warehouse.spark, split_files(new_files)) as split:
                 if not has_taken(file_log, stamp):
                     file_log.append(file_outcomes(split, loaded_at), stamp)
                 bronze.append(bronze_rows(split, loaded_at, source_label))

@@ -22,9 +22,9 @@ def run_sql(sql: str, folder: str, **replacements: pa.Table) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def _in_order(table: pa.Table) -> list[dict]:
-    exact_first = sorted(table.schema, key=lambda field: (pa.types.is_floating(field.type), field.name))
-    return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pylist()
+def _in_order(table: pa.Table) -> pa.Table:
+    exact_first = [f.name for f in sorted(table.schema, key=lambda f: (pa.types.is_floating(f.type), f.name))]
+    return table.select(exact_first).sort_by([(name, "ascending") for name in exact_first])
 
 
 def _agree(left: object, right: object) -> bool:
@@ -37,6 +37,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order."""
     assert {f.name: f.type for f in actual.schema} == {f.name: f.type for f in expected.schema}
     assert len(actual) == len(expected)
-    for found, wanted in zip(_in_order(actual), _in_order(expected), strict=True):
+    actual, expected = _in_order(actual), _in_order(expected)
+    if all(left.equals(right) for left, right in zip(actual.columns, expected.columns, strict=True)):
+        return
+    for found, wanted in zip(actual.to_pylist(), expected.to_pylist(), strict=True):
         differences = {name: (found[name], wanted[name]) for name in found if not _agree(found[name], wanted[name])}
         assert not differences, f"{differences} in {found}"
