@@ -82,7 +82,10 @@ def check_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enforce_fact_contract(spark: SparkSession, folder: str) -> DataFrame:
-    """Offer three candidate builds as the fact, publish the one that conforms, and judge all their columns."""
+    """Offer three candidate builds as the fact, publish the one that conforms, and judge all their columns.
+
+    Readers rely on the fact's names, types and required values, so a build that breaks them must not replace it.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
     complaints = enrich(refresh_staging(warehouse, inputs.bronze), AS_OF)
     dimensions = build_dimensions(warehouse, complaints, inputs.lookups, AS_OF)
@@ -99,12 +102,18 @@ def enforce_fact_contract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The complaint ids that repeat in bronze, and whether their copies differ."""
+    """The complaint ids that repeat in bronze, and whether their copies differ.
+
+    Repeats across files are the source's way of sending updates. Repeats within a file point to a paging fault.
+    """
     return audits.repeated_id_report(Inputs(spark, folder).bronze)
 
 
 def unaccepted_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged boroughs, statuses and types that no list or lookup knows."""
+    """Staged boroughs, statuses and types that no list or lookup knows.
+
+    This is the curators' to-do list, with the size of each gap and an example to look at.
+    """
     complaints = staged(spark, folder, "borough", "complaint_type", "status")
     return audits.unlisted_values(complaints, Inputs(spark, folder).lookups)
 
@@ -116,32 +125,47 @@ def spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invariant_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """The complaints whose dates and status contradict each other."""
+    """The complaints whose dates and status contradict each other.
+
+    The checks only count these; this names them, one row per broken rule, with the file to trace them to.
+    """
     return audits.contradictions(enriched(spark, folder, *OUTCOME))
 
 
 def orphan_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the merged fact whose dimension member is gone."""
+    """Rows of the merged fact whose dimension member is gone.
+
+    Such rows silently drop out of every report that joins the dimension.
+    """
     inputs = Inputs(spark, folder)
     versions = _versions(inputs, "borough", "complaint_type")
     return audits.orphans(merged_fact(versions), _dimensions(inputs, versions.where("is_staged")))
 
 
 def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """How far the merged fact has drifted from a full rebuild."""
+    """How far the merged fact has drifted from a full rebuild.
+
+    Merged rows keep their old age and are never deleted. The counts tell when a full refresh is due.
+    """
     versions = _versions(Inputs(spark, folder), *PAYLOAD_KEYS)
     rebuilt = self_keyed_fact(enrich(versions.where("is_staged"), AS_OF), AS_OF)
     return audits.fact_drift(merged_fact(versions), rebuilt)
 
 
 def staging_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine every bronze row that staging drops, and list them with their reasons."""
+    """Quarantine every bronze row that staging drops, and list them with their reasons.
+
+    Together with the staged rows they account for all of bronze.
+    """
     rejects = quarantine_rejects(Warehouse.scratch(spark), Inputs(spark, folder).bronze)
     return rejects.drop("source_relation", "raw_data")
 
 
 def payload_key_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The keys and value types that the source sends, and when they appeared or stopped."""
+    """The keys and value types that the source sends, and when they appeared or stopped.
+
+    Flattening ignores unknown keys and reads missing ones as null, so a changed source shows nowhere else.
+    """
     return key_drift(Inputs(spark, folder).bronze)
 
 
@@ -156,17 +180,26 @@ def days_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_change_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each load was new, changed, repeated or outdated."""
+    """How much of each load was new, changed, repeated or outdated.
+
+    A load that mostly repeats is extracted too often; one with outdated ids was loaded out of order.
+    """
     return loads.change_counts(Inputs(spark, folder).bronze)
 
 
 def arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
-    """How late each week's complaints first reached bronze."""
+    """How late each week's complaints first reached bronze.
+
+    This tells how long to wait before a week's figures can be taken as final.
+    """
     return loads.arrival_delays(Inputs(spark, folder).bronze)
 
 
 def summary_restatements(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard figures of the previous monthly run that late and updated records have changed since."""
+    """The dashboard figures of the previous monthly run that late and updated records have changed since.
+
+    It explains why a number that someone quoted last month no longer matches the dashboard.
+    """
     inputs, published_at = Inputs(spark, folder), RUN_CLOCKS[-2]
     versions = materialize(staged_versions(inputs.bronze, [published_at, AS_OF], SUMMARY_INPUTS))
     complaints = describe_complaints(enrich(versions, AS_OF), inputs.types)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,21 +12,26 @@ from civicmill.plans.catalog import describe_relations, publish_catalog
 from civicmill.plans.drill import stop_after, stop_while_writing
 from civicmill.plans.gold import apply_lookup_edits, build_star, build_summary, describe_changes
 from civicmill.plans.ingest import load_new_files
-from civicmill.queries.common import AS_OF, monthly_runs, warehouse_over
-from civicmill.queries.ingestion import EXTRACTION_LOADED_AT, LANDING_LOADED_AT, restored_landing
+from civicmill.plans.lookups import store_lookups
+from civicmill.queries.common import (
+    AS_OF,
+    EXTRACTION_LOADED_AT,
+    LANDING_LOADED_AT,
+    LANDING_MERGED_AT,
+    monthly_runs,
+    restored_landing,
+    warehouse_over,
+)
 from civicmill.runtime.session import in_parallel
 from civicmill.sources.inputs import Inputs
 from civicmill.sources.paged import RecordedSource
 from civicmill.sources.warehouse import BRONZE, FACT, SUMMARY, Warehouse
 from civicmill.streaming.arrivals import source_to_dashboard
 
-LANDING_MERGED_AT = datetime(2026, 5, 9, 6)
 
-
-def _warehouse_with_star(inputs: Inputs) -> Warehouse:
-    warehouse = warehouse_over(inputs)
+def _build_gold(warehouse: Warehouse, inputs: Inputs) -> None:
     build_star(warehouse, inputs.bronze, inputs.lookups, AS_OF)
-    return warehouse
+    build_summary(warehouse, AS_OF)
 
 
 def _monthly_builds(warehouse: Warehouse, inputs: Inputs, gated: bool) -> list[Build]:
@@ -36,7 +40,10 @@ def _monthly_builds(warehouse: Warehouse, inputs: Inputs, gated: bool) -> list[B
 
 
 def transform_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Three monthly runs of the gated build, and how each of their stages ended."""
+    """Three monthly runs of the gated build, and how each of their stages ended.
+
+    A failed check of severity error skips the later stages, so dashboards keep their last good figures.
+    """
     warehouse = Warehouse.scratch(spark)
     for build in _monthly_builds(warehouse, Inputs(spark, folder), gated=True):
         build.run()
@@ -44,7 +51,10 @@ def transform_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transform_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """A recovery drill: the summary after three ungated monthly builds, two of which were stopped and resumed."""
+    """A recovery drill: the summary after three ungated monthly builds, two of which were stopped and resumed.
+
+    One stop comes between two stages, the other when the fact's new files are written but not yet published.
+    """
     warehouse = Warehouse.scratch(spark)
     first, second, third = _monthly_builds(warehouse, Inputs(spark, folder), gated=False)
     first.run()
@@ -94,14 +104,19 @@ def landing_to_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_edit_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build gold, apply the edited lookups to it without touching the fact, and give the new summary."""
     inputs = Inputs(spark, folder)
-    warehouse = _warehouse_with_star(inputs)
-    build_summary(warehouse, AS_OF)
+    warehouse = warehouse_over(inputs)
+    _build_gold(warehouse, inputs)
     apply_lookup_edits(warehouse, inputs.read("lookup_files"), AS_OF)
     return warehouse.read(SUMMARY)
 
 
 def publish_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Build gold, publish all three layers in the session's catalog, and describe what a reader finds there."""
-    warehouse = _warehouse_with_star(Inputs(spark, folder))
-    build_summary(warehouse, AS_OF)
+    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
+    in_parallel(
+        spark,
+        partial(_build_gold, warehouse, inputs),
+        partial(warehouse.table(BRONZE).replace, inputs.bronze),
+        partial(store_lookups, warehouse, inputs.lookups),
+    )
     return describe_relations(spark, publish_catalog(warehouse, AS_OF))

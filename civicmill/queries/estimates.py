@@ -25,41 +25,62 @@ def _trained(learner: Learner, spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_response_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Store daily summaries of response times, and estimate monthly percentiles from them."""
+    """Store daily summaries of response times, and estimate monthly percentiles from them.
+
+    Exact daily percentiles can't be combined into monthly ones, but these summaries can.
+    """
     table = Warehouse.scratch(spark).table(RESPONSE_SKETCHES)
     table.replace(sketches.response_sketches(described(spark, folder, *OUTCOME)))
     return sketches.monthly_response_percentiles(table.read())
 
 
 def approx_distinct_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    """Store daily summaries of addresses, and estimate from them how many different ones complain."""
+    """Store daily summaries of addresses, and estimate from them how many different ones complain.
+
+    Daily counts can't be added up, because the same address complains on many days.
+    """
     table = Warehouse.scratch(spark).table(ADDRESS_SKETCHES)
     table.replace(sketches.address_sketches(enriched(spark, folder, "incident_address", "borough")))
     return sketches.distinct_addresses(table.read())
 
 
 def approx_heavy_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    """Address and type pairs that hold at least 0.1% of bronze."""
+    """Address and type pairs that hold at least 0.1% of bronze.
+
+    Such floods distort reports. They are found in fixed memory, however many addresses there are.
+    """
     return sketches.flooding_addresses(Inputs(spark, folder).bronze)
 
 
 def predict_response_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """The expected response time of open and held-out complaints."""
+    """The expected response time of open and held-out complaints.
+
+    It uses only what is known at filing, so a caller can be told what to expect.
+    """
     return _trained(ResponseHours(), spark, folder)
 
 
 def predict_late_resolution(spark: SparkSession, folder: str) -> DataFrame:
-    """The risk that recent and held-out complaints take more than three days."""
+    """The risk that recent and held-out complaints take more than three days.
+
+    It uses only what is known at filing, so risky complaints can be taken up early.
+    """
     return _trained(LateResolution(), spark, folder)
 
 
 def suggest_category(spark: SparkSession, folder: str) -> DataFrame:
-    """A category for complaints whose type the lookup lacks, and for held-out ones."""
+    """A category for complaints whose type the lookup lacks, and for held-out ones.
+
+    Such complaints all end up under Other until a curator adds their type.
+    """
     return _trained(CategorySuggester(Inputs(spark, folder).types), spark, folder)
 
 
 def infer_borough(spark: SparkSession, folder: str) -> DataFrame:
-    """A borough for located complaints without a listed one, and for held-out ones."""
+    """A borough for located complaints without a listed one, and for held-out ones.
+
+    It is learned from the complaints around them, and needs no map of the borders.
+    """
     return _trained(BoroughLocator(Inputs(spark, folder).boroughs), spark, folder)
 
 

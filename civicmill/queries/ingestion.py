@@ -14,30 +14,28 @@ from civicmill.plans.upkeep import compact
 from civicmill.quality.extraction import reliability, run_overlap
 from civicmill.quality.loads import freshness, load_totals
 from civicmill.quality.profile import profile_pages, run_totals
-from civicmill.queries.common import staged, warehouse_over
-from civicmill.runtime.folders import Folder
-from civicmill.sources.files import write_files
+from civicmill.queries.common import (
+    EXTRACTION_LOADED_AT,
+    IDENTIFYING_KEYS,
+    LANDING_LOADED_AT,
+    restored_landing,
+    staged,
+    warehouse_over,
+)
 from civicmill.sources.inputs import Inputs
 from civicmill.sources.landing import inventory, with_origin
 from civicmill.sources.paged import RecordedSource, pull_pages, settle_pages
 from civicmill.sources.warehouse import BRONZE, Warehouse
 
-EXTRACTION_LOADED_AT = datetime(2026, 5, 1, 5)
-LANDING_LOADED_AT = datetime(2026, 5, 9, 5)
 FRESHNESS_CHECKS = (datetime(2026, 1, 1, 6), datetime(2026, 5, 3, 6))
 
-# The payload keys that show which record a bronze row holds.
-IDENTIFYING_KEYS = ("unique_key", "created_date", "status")
-
-
-def restored_landing(warehouse: Warehouse, files: DataFrame) -> Folder:
-    """The warehouse's landing folder, after writing the archived files into it unchanged."""
-    write_files(warehouse.landing, files)
-    return warehouse.landing
-
 
 def fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """How every recorded page ended under the retry rules."""
+    """How every recorded page ended under the retry rules.
+
+    One row per run and offset. Only timeouts and lost connections are tried again; any answer, even
+    a bad one, settles a page.
+    """
     return settle_pages(Inputs(spark, folder).attempts).drop("received_at", "body")
 
 
@@ -52,7 +50,10 @@ def extraction_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_and_land(spark: SparkSession, folder: str) -> DataFrame:
-    """Pull, profile and land every recorded run, and give each run's totals."""
+    """Pull, profile and land every recorded run, and give each run's totals.
+
+    Pages are kept as files exactly as received, so bronze can be loaded again without asking the source.
+    """
     warehouse = Warehouse.scratch(spark)
     source = RecordedSource(Inputs(spark, folder).attempts)
     return run_totals(extract(warehouse, source, warehouse.landing))
@@ -68,14 +69,20 @@ def ingest_api_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the landed files that bronze doesn't hold yet, and report on every file."""
+    """Load the landed files that bronze doesn't hold yet, and report on every file.
+
+    A file loads whole or not at all, and a malformed one doesn't hold up the others.
+    """
     inputs = Inputs(spark, folder)
     warehouse = warehouse_over(inputs)
     return load_new_files(warehouse, restored_landing(warehouse, inputs.landed_files), LANDING_LOADED_AT)
 
 
 def load_lookups(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the edited CSV lookups over the stored ones, and list the rows of both afterwards."""
+    """Load the edited CSV lookups over the stored ones, and list the rows of both afterwards.
+
+    People edit these files by hand, so a file with any fault is turned down and its old table stays.
+    """
     inputs = Inputs(spark, folder)
     warehouse = warehouse_over(inputs)
     load_lookup_files(warehouse, inputs.read("lookup_files"))
@@ -93,7 +100,10 @@ def list_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing fields, empty strings and repeated ids in every delivered page."""
+    """Missing fields, empty strings and repeated ids in every delivered page.
+
+    This shows faults of the source before cleaning hides them, and names the page they came in.
+    """
     return profile_pages(Inputs(spark, folder).bronze, ["filename", "extracted_at"])
 
 
@@ -103,12 +113,18 @@ def load_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def most_recent_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The 10,000 newest complaints in pages of 1,000."""
+    """The 10,000 newest complaints in pages of 1,000.
+
+    This is the window that one extraction run sees. Complaints filed at the same moment are ordered by id.
+    """
     return newest_pages(staged(spark, folder, "status"))
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether bronze was stale at each morning's check."""
+    """Whether bronze was stale at each morning's check.
+
+    More than a day without a load warns and more than two are an error, but neither stops a build.
+    """
     return freshness(Inputs(spark, folder).bronze, *FRESHNESS_CHECKS)
 
 

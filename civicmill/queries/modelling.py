@@ -26,34 +26,52 @@ def _merged_fact(inputs: Inputs, schemas: Sequence[DeclaredSchema]) -> DataFrame
 
 
 def flatten_complaints(spark: SparkSession, folder: str) -> DataFrame:
-    """Every bronze row in typed columns."""
+    """Every bronze row in typed columns.
+
+    Nothing is cleaned or dropped, so this is where to look for what the source really sent.
+    """
     return flatten(Inputs(spark, folder).bronze)
 
 
 def stage_complaints(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean latest version of every complaint."""
+    """The clean latest version of every complaint.
+
+    The source delivers a complaint again and again. Every later model starts from this one row per id.
+    """
     return stage(Inputs(spark, folder).bronze)
 
 
 def enrich_complaints(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged complaints with calendar fields, response times, flags and age."""
+    """Staged complaints with calendar fields, response times, flags and age.
+
+    What counts as resolved, open or old is decided here once, so that all reports agree.
+    """
     return enrich(stage(Inputs(spark, folder).bronze), AS_OF)
 
 
 def dim_borough(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and store the borough dimension."""
+    """Build and store the borough dimension.
+
+    It holds the boroughs that occur, described from the lookup, and Unknown for complaints without one.
+    """
     lookup = Inputs(spark, folder).boroughs
     return build_borough_dimension(Warehouse.scratch(spark), staged(spark, folder, "borough"), lookup, AS_OF)
 
 
 def dim_complaint_type(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and store the complaint-type dimension."""
+    """Build and store the complaint-type dimension.
+
+    A type that the lookup lacks still gets a member, under Other, so that no complaint drops out of a report.
+    """
     lookup = Inputs(spark, folder).types
     return build_type_dimension(Warehouse.scratch(spark), staged(spark, folder, "complaint_type"), lookup, AS_OF)
 
 
 def fact_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and store both dimensions and then the fact, from all of bronze."""
+    """Build and store both dimensions and then the fact, from all of bronze.
+
+    One row per complaint. This is the first build, and the cure for a merged fact that has drifted.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
     return build_star(warehouse, inputs.bronze, inputs.lookups, AS_OF, full_refresh=True)
 
@@ -64,7 +82,10 @@ def fact_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored fact after three monthly runs in which its model gains a column and then loses one."""
+    """The stored fact after three monthly runs in which its model gains a column and then loses one.
+
+    Neither change needs a rebuild: old rows have nulls in the new column and keep their values in the lost one.
+    """
     first, last = ("complaint_id", "status"), ("extracted_at", "fct_loaded_at")
     models = [
         FACT_SCHEMA.only(*first, "incident_zip", *last),
@@ -75,17 +96,26 @@ def fact_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and store the dashboard table."""
+    """Build and store the dashboard table.
+
+    One row per filing day, borough and category, so that a dashboard never has to scan the fact.
+    """
     return publish_checked(Warehouse.scratch(spark).table(SUMMARY), summary(spark, folder), SUMMARY_SCHEMA)
 
 
 def latest_raw_state(spark: SparkSession, folder: str) -> DataFrame:
-    """The tracked fields of every complaint's latest record, uncleaned."""
+    """The tracked fields of every complaint's latest record, uncleaned.
+
+    This is what a history snapshot compares with. It bypasses cleaning, so a new cleaning rule can't fake a change.
+    """
     return latest_raw_states(Inputs(spark, folder).bronze)
 
 
 def history_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored history after three monthly snapshots."""
+    """The stored history after three monthly snapshots.
+
+    One row per version of a complaint's status, closure, resolution and agency, which the source itself overwrites.
+    """
     warehouse = Warehouse.scratch(spark)
     for bronze, clock in monthly_runs(Inputs(spark, folder).bronze):
         snapshot_history(warehouse, bronze, clock)
@@ -93,5 +123,8 @@ def history_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and store the history as if a snapshot had followed every load."""
+    """Build and store the history as if a snapshot had followed every load.
+
+    This gives a new warehouse a past. Later snapshots continue from it.
+    """
     return backfill_history(Warehouse.scratch(spark), Inputs(spark, folder).bronze)

@@ -15,13 +15,19 @@ from civicmill.sources.inputs import Inputs
 
 
 def complaints_per_capita(spark: SparkSession, folder: str) -> DataFrame:
-    """Boroughs ranked by complaints per 100,000 residents."""
+    """Boroughs ranked by complaints per 100,000 residents.
+
+    Boroughs differ too much in size for plain counts. Those without a known population are left out.
+    """
     complaints = staged(spark, folder, "borough").withColumnRenamed("borough", "borough_name")
     return demand.per_capita(complaints, Inputs(spark, folder).boroughs)
 
 
 def median_response_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    """Categories ranked by the median hours taken to resolve a complaint."""
+    """Categories ranked by the median hours taken to resolve a complaint.
+
+    A few very slow complaints would dominate a mean.
+    """
     return service.category_medians(described(spark, folder, *OUTCOME))
 
 
@@ -41,7 +47,10 @@ def daily_trend_spikes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def agency_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Agencies compared month by month."""
+    """Agencies compared month by month.
+
+    One row per filing month and agency, with its volume, resolved share, speed and rank.
+    """
     return service.scorecard(enriched(spark, folder, "agency_code", *OUTCOME))
 
 
@@ -51,7 +60,10 @@ def borough_service_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hour_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """When in the week each category's complaints come in."""
+    """When in the week each category's complaints come in.
+
+    All 168 hours are listed, quiet ones too, for planning shifts.
+    """
     return demand.weekly_rhythm(described(spark, folder))
 
 
@@ -61,17 +73,26 @@ def channel_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_types_by_board(spark: SparkSession, folder: str) -> DataFrame:
-    """Each community board's five most frequent complaint types."""
+    """Each community board's five most frequent complaint types.
+
+    A lift above 1 marks a local problem rather than one that the whole city has.
+    """
     return demand.top_types(staged(spark, folder, "community_board", "complaint_type"))
 
 
 def backlog_ageing(spark: SparkSession, folder: str) -> DataFrame:
-    """How old each agency's open complaints are."""
+    """How old each agency's open complaints are.
+
+    One row per agency and age bucket, naming the complaint that has waited longest.
+    """
     return service.open_by_age(described(spark, folder, "agency_code", *OUTCOME))
 
 
 def backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Each borough's unresolved backlog, day by day."""
+    """Each borough's unresolved backlog, day by day.
+
+    It shows where complaints come in faster than they are closed.
+    """
     return service.backlog_by_day(enriched(spark, folder, "borough", *OUTCOME), AS_OF.date())
 
 
@@ -81,7 +102,10 @@ def slow_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolution_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """Per category, the share of complaints still unresolved after each number of days."""
+    """Per category, the share of complaints still unresolved after each number of days.
+
+    Unlike a median of closed complaints, this allows for those that are still waiting.
+    """
     return service.unresolved_over_time(described(spark, folder, *OUTCOME))
 
 
@@ -91,33 +115,51 @@ def resolution_templates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def status_at_week_start(spark: SparkSession, folder: str) -> DataFrame:
-    """Each agency's caseload by status at the start of every week."""
+    """Each agency's caseload by status at the start of every week.
+
+    It is read from history, so it shows what was known then and not what is known now.
+    """
     bronze = Inputs(spark, folder).bronze
     return lifecycle.weekly_caseload(replay_history(bronze), bronze)
 
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Moves between statuses, and the time spent before each."""
+    """Moves between statuses, and the time spent before each.
+
+    It shows in which status complaints get stuck.
+    """
     return lifecycle.status_moves(replay_history(Inputs(spark, folder).bronze))
 
 
 def agency_reassignments(spark: SparkSession, folder: str) -> DataFrame:
-    """Handovers between agencies, and how often complaints bounce back."""
+    """Handovers between agencies, and how often complaints bounce back.
+
+    Frequent handovers mean that complaints are routed wrongly when they are filed.
+    """
     return lifecycle.handovers(replay_history(Inputs(spark, folder).bronze))
 
 
 def reopened_complaints(spark: SparkSession, folder: str) -> DataFrame:
-    """Complaints that were closed and later became active again."""
+    """Complaints that were closed and later became active again.
+
+    The current state hides these, so they flatter the resolution rate.
+    """
     return lifecycle.reopenings(replay_history(Inputs(spark, folder).bronze))
 
 
 def repeat_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    """Addresses with repeated complaints, and how persistent and bursty they are."""
+    """Addresses with repeated complaints, and how persistent and bursty they are.
+
+    A long streak suggests a lasting cause, and a high peak a single event that many reported.
+    """
     return addresses.persistent_addresses(materialize(staged(spark, folder, "incident_address", "complaint_type")))
 
 
 def recurrence_after_closure(spark: SparkSession, folder: str) -> DataFrame:
-    """Each resolved complaint with the next one of its type at its address."""
+    """Each resolved complaint with the next one of its type at its address.
+
+    A new complaint within thirty days of the closure suggests that the fix didn't last.
+    """
     return addresses.recurrences(materialize(enriched(spark, folder, "incident_address", "complaint_type", *OUTCOME)))
 
 
@@ -127,10 +169,16 @@ def grid_density(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incident_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """The incident that each complaint reports."""
+    """The incident that each complaint reports.
+
+    Many people report one burst pipe. Complaints of one type that are linked by place and time count as one incident.
+    """
     return spatial.incidents(materialize(staged(spark, folder, "complaint_type", *POSITION)))
 
 
 def hotspot_regions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each category's regions of touching busy cells."""
+    """Each category's regions of touching busy cells.
+
+    Busy means above the category's own median cell, so rare categories have hot spots too.
+    """
     return spatial.hotspots(described(spark, folder, *POSITION))

@@ -10,8 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicmill.models.staging import payload_texts
 from civicmill.plans.silver import stored_history
-from civicmill.queries.common import AS_OF, warehouse_over
-from civicmill.queries.ingestion import IDENTIFYING_KEYS, LANDING_LOADED_AT, restored_landing
+from civicmill.queries.common import AS_OF, IDENTIFYING_KEYS, LANDING_LOADED_AT, restored_landing, warehouse_over
 from civicmill.sources.inputs import Inputs
 from civicmill.sources.replay import replay_files, replay_loads
 from civicmill.sources.warehouse import BRONZE, EMERGENCY_WINDOWS, LOAD_MONITOR, SUMMARY, Warehouse
@@ -36,7 +35,10 @@ def stream_landing_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_current_complaints(spark: SparkSession, folder: str) -> DataFrame:
-    """The table of current complaints, kept up to date from the bronze stream."""
+    """The table of current complaints, kept up to date from the bronze stream.
+
+    It ends equal to staging over the whole table, in whatever order the rows arrive.
+    """
     return models.current_complaints(_replayed(Inputs(spark, folder), models.follow_complaints))
 
 
@@ -46,24 +48,36 @@ def stream_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The history, extended as loads arrive."""
+    """The history, extended as loads arrive.
+
+    Every load counts as a snapshot of its own, so the result doesn't depend on how loads are batched.
+    """
     warehouse = Warehouse.scratch(spark)
     replay_loads(Inputs(spark, folder).bronze, partial(models.follow_history, warehouse), BATCHES)
     return stored_history(warehouse)
 
 
 def stream_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    """The quality of arriving rows per load day, with alerts."""
+    """The quality of arriving rows per load day, with alerts.
+
+    It gives notice of bad data as it arrives, before a build is stopped by it.
+    """
     inputs = Inputs(spark, folder)
     return _replayed(inputs, partial(monitors.follow_load_quality, borough_lookup=inputs.boroughs)).read(LOAD_MONITOR)
 
 
 def stream_emergency_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Emergency complaints per borough in sliding six-hour windows."""
+    """Emergency complaints per borough in sliding six-hour windows.
+
+    A window starts every two hours of filing time, and a complaint that is delivered again counts once.
+    """
     inputs = Inputs(spark, folder)
     return _replayed(inputs, partial(monitors.follow_emergencies, type_lookup=inputs.types)).read(EMERGENCY_WINDOWS)
 
 
 def stream_address_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Bursts of complaints from one address."""
+    """Bursts of complaints from one address.
+
+    Reports at most two hours apart belong together, so that a crew is sent once for all of them.
+    """
     return monitors.address_sessions(_replayed(Inputs(spark, folder), monitors.follow_address_sessions))

@@ -35,6 +35,9 @@ RUNTIME_SETTINGS = {
 _INPUT_BYTES_PER_SHUFFLE_PARTITION = 32 * 1024**2
 _SPLITS_PER_CORE = 3
 
+# Values that were filled in are noted under this prefix, to tell them from those that the owner chose.
+_FILLED_IN = "civicmill.filledIn"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``settings``."""
@@ -44,18 +47,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**STARTUP_SETTINGS, **RUNTIME_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Make those of the ``settings`` that the session's owner has left unset."""
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 def tune_for(records: DataFrame) -> DataFrame:
-    """Fill in the runtime settings, with a parallelism that suits the stored JSON ``records``."""
-    spark = records.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    partitions = max(cores, input_bytes(records) // _INPUT_BYTES_PER_SHUFFLE_PARTITION)
+    """Fit the session to the largest stored JSON ``records`` opened so far. What its owner has set stays."""
+    conf, cores = records.sparkSession.conf, records.sparkSession.sparkContext.defaultParallelism
+    needed = input_bytes(records) // _INPUT_BYTES_PER_SHUFFLE_PARTITION
+    partitions = max(cores, needed, int(conf.get(f"{_FILLED_IN}.spark.sql.shuffle.partitions", "0")))
     sized = {
         "spark.sql.shuffle.partitions": str(partitions),
         # Left alone, Spark starts a task for every file of a micro-batch just to list it.
@@ -63,7 +59,10 @@ def tune_for(records: DataFrame) -> DataFrame:
         # An increment skips most splits of a scan, and the rest should still keep all cores busy.
         "spark.sql.files.minPartitionNum": str(_SPLITS_PER_CORE * cores),
     }
-    fill_in_settings(spark, RUNTIME_SETTINGS | sized)
+    for name, value in (RUNTIME_SETTINGS | sized).items():
+        if conf.get(name, None) in (None, conf.get(f"{_FILLED_IN}.{name}", None)):
+            conf.set(name, value)
+            conf.set(f"{_FILLED_IN}.{name}", value)
     return records
 
 

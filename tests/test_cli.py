@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from civicmill.cli import main
 from civicmill.plans.silver import stored_history
+from civicmill.queries.__main__ import main as run_query
 from tests.rows import BOROUGH_HEADER, TYPE_HEADER, bronze, mapping, record
 
 
@@ -43,3 +44,9 @@ def test_following_an_inbox(spark, warehouse, tmp_path):
     bronze(spark, record("1"), record("1", "2026-01-03", status="Closed")).write.parquet(str(tmp_path / "inbox"))
     assert main(["follow", warehouse.folder.uri, "history", str(tmp_path / "inbox")]) == 0
     assert mapping(stored_history(warehouse), "status", "day(valid_to)") == {"Open": 3, "Closed": None}
+
+
+def test_running_a_query_by_name(spark, sample, tmp_path):
+    run_query(["load_report", sample.folder, "--output", str(tmp_path / "loads")])
+    loads = mapping(spark.read.parquet(str(tmp_path / "loads")), "extracted_at", "rows_loaded")
+    assert sum(loads.values()) == sample.bronze.count()

@@ -11,6 +11,7 @@ from civicmill.operators.joins import join_lookup
 from civicmill.operators.merge import above_high_water_mark
 from civicmill.plans.silver import unseen_loads
 from civicmill.queries import assurance, ingestion, modelling, reports
+from civicmill.runtime.session import tune_for
 
 SINGLE_PASS = (
     modelling.flatten_complaints,
@@ -67,3 +68,16 @@ def test_only_a_lookup_of_known_small_size_is_broadcast(spark, sample, plan_of):
     assert "BroadcastHashJoin" in plan_of(join_lookup(rows, sample.types, "complaint_type"))
     salted = plan_of(join_lookup(rows, rows.distinct(), "complaint_type"))
     assert "Broadcast" not in salted and "_salt" in salted
+
+
+def test_parallelism_grows_with_the_input_unless_the_owner_has_chosen_it(spark):
+    session, name = spark.newSession(), "spark.sql.shuffle.partitions"
+
+    def partitions_after(rows):
+        tune_for(session.range(rows))
+        return int(session.conf.get(name))
+
+    session.conf.unset(name)
+    assert partitions_after(10) < partitions_after(10**12) == partitions_after(10)
+    session.conf.set(name, "7")
+    assert partitions_after(10**13) == 7
