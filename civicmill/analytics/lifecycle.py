@@ -5,10 +5,12 @@ A complaint has at most one version per load, so windows over one complaint stay
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from civicmill.functions.temporal import MICROS_PER_HOUR, elapsed_micros, week_of
+from civicmill.functions.temporal import MICROS_PER_HOUR, elapsed_hours, elapsed_micros, timestamp_literal, week_of
 from civicmill.models.staging import cleaned
 from civicmill.models.vocabulary import ACTIVE_STATUSES, DONE_STATUSES
 from civicmill.operators.dimensions import or_unknown
@@ -93,6 +95,29 @@ def handovers(history: DataFrame) -> DataFrame:
     )
 
 
+def holding_times(history: DataFrame, as_of: datetime) -> DataFrame:
+    """The hours for which each agency has held active complaints, and how many of them before passing one on.
+
+    Response times charge the whole wait to the last agency. ``passed_on_hours`` is the part that they hide.
+    """
+    versions = history.withColumn("agency_code", or_unknown(_clean("agency_code"), "agency_code"))
+    whole_timeline = _timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    until = f"coalesce(valid_to, greatest(valid_from, {timestamp_literal(as_of)}))"
+    return (
+        versions.withColumn("is_passed_on", F.col("agency_code") != F.last("agency_code").over(whole_timeline))
+        .where(_clean("status").isin(*ACTIVE_STATUSES))
+        .groupBy("complaint_id", "agency_code", "is_passed_on")
+        .agg(F.sum(F.expr(elapsed_hours("valid_from", until))).alias("hours"))
+        .groupBy("agency_code")
+        .agg(
+            F.count("*").alias("complaints"),
+            F.sum("hours").alias("held_hours"),
+            F.count_if("is_passed_on").alias("passed_on_complaints"),
+            F.expr("sum(if(is_passed_on, hours, 0)) AS passed_on_hours"),
+        )
+    )
+
+
 def reopenings(history: DataFrame) -> DataFrame:
     """Complaints that became active again after being done. Statuses that are neither are looked past."""
     status = F.col("status")

@@ -42,7 +42,7 @@ from civicmill.sources.replay import bronze_stream
 from civicmill.sources.table import ConcurrentWriteError
 from civicmill.sources.warehouse import BRONZE, PAGE_LOG, Warehouse, WarehouseBusyError
 from civicmill.sources.web import HttpSource
-from civicmill.streaming.arrivals import source_to_dashboard, watch_landing
+from civicmill.streaming.arrivals import malformed_files, source_to_dashboard, watch_landing
 from civicmill.streaming.models import follow_complaints, follow_gold, follow_history
 from civicmill.streaming.monitors import follow_address_sessions, follow_emergencies, follow_load_quality
 
@@ -126,8 +126,10 @@ def _load(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _watch(warehouse: Warehouse, options: Namespace) -> None:
-    """Stream landed files into bronze."""
-    watch_landing(warehouse, _landing(warehouse, options), _now, interval=options.interval).awaitTermination()
+    """Stream landed files into bronze, and list the malformed ones."""
+    landing = _landing(warehouse, options)
+    watch_landing(warehouse, landing, _now, interval=options.interval).awaitTermination()
+    _show(malformed_files(warehouse, landing))
 
 
 def _follow(warehouse: Warehouse, options: Namespace) -> None:

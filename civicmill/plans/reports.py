@@ -37,6 +37,7 @@ REPORTS: dict[str, Callable[[StoredModels], DataFrame]] = {
     "status_at_week_start": lambda stored: lifecycle.weekly_caseload(stored.complaint_history, stored.complaints_raw),
     "status_transitions": lambda stored: lifecycle.status_moves(stored.complaint_history),
     "agency_reassignments": lambda stored: lifecycle.handovers(stored.complaint_history),
+    "agency_holding_time": lambda stored: lifecycle.holding_times(stored.complaint_history, stored.as_of),
     "reopened_complaints": lambda stored: lifecycle.reopenings(stored.complaint_history),
     "repeat_addresses": lambda stored: addresses.persistent_addresses(stored.stage_complaints),
     "recurrence_after_closure": lambda stored: addresses.recurrences(stored.enrich_complaints),
@@ -51,10 +52,12 @@ REPORTS: dict[str, Callable[[StoredModels], DataFrame]] = {
     "payload_key_drift": lambda stored: profile.key_drift(stored.complaints_raw),
     "cleaning_losses": lambda stored: profile.cleaning_effects(stored.complaints_raw),
     "repeated_ids": lambda stored: audits.repeated_id_report(stored.complaints_raw),
+    "untracked_changes": lambda stored: audits.unsettled_columns(stored.complaints_raw),
     "approx_heavy_addresses": lambda stored: sketches.flooding_addresses(stored.complaints_raw),
     "unaccepted_values": lambda stored: audits.unlisted_values(stored.stage_complaints, stored.lookups),
     "spelling_suggestions": lambda stored: audits.likely_misspellings(stored.stage_complaints, stored.lookups),
     "invariant_violations": lambda stored: audits.contradictions(stored.enrich_complaints),
+    "zip_borough_conflicts": lambda stored: audits.stray_boroughs(stored.stage_complaints),
     "orphan_facts": lambda stored: audits.orphans(stored.fact, stored.dimensions),
     "fact_reconciliation": lambda stored: audits.fact_drift(
         stored.fact, self_keyed_fact(stored.enrich_complaints, stored.as_of)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from civicmill.functions.temporal import parse_timestamp
 from civicmill.functions.text import literal
-from civicmill.models.staging import cleaned, version_order, with_sent
+from civicmill.models.staging import clean_records, cleaned, version_order, with_sent
 from civicmill.models.star import BOROUGH, COMPLAINT_TYPE, Dimensions, Lookups
 from civicmill.models.summary import SUMMARY_GRAIN
 from civicmill.models.vocabulary import DOCUMENTED_STATUSES
@@ -19,6 +19,9 @@ from civicmill.operators.latest import flag_latest
 from civicmill.operators.spelling import near_names
 from civicmill.quality.suites import CONSISTENCY_RULES
 
+# What is settled when a complaint is filed. History doesn't track these columns, though reports group by them.
+FILING_COLUMNS = ("created_at", "complaint_type", "borough", "incident_address", "submission_channel")
+
 
 def repeated_id_report(bronze: DataFrame) -> DataFrame:
     """Ids that bronze holds more than once: in how many files, how often within one, and in how many forms.
@@ -50,6 +53,32 @@ def repeated_id_report(bronze: DataFrame) -> DataFrame:
     )
 
 
+def unsettled_columns(bronze: DataFrame) -> DataFrame:
+    """Per filing column: the redelivered complaints whose records disagree on it, or have it only sometimes.
+
+    Such changes move complaints between report groups without a trace. A high count is a reason to track the column.
+    """
+    findings = [
+        f"""struct({literal(column)} AS column_name, min({column}) != max({column}) AS disagrees,
+                   count({column}) NOT IN (0, count(*)) AS has_gaps)"""
+        for column in FILING_COLUMNS
+    ]
+    return (
+        clean_records(bronze, ["complaint_id", *FILING_COLUMNS])
+        .where("complaint_id IS NOT NULL")
+        .groupBy("complaint_id")
+        .agg(F.count("*").alias("records"), F.array(*map(F.expr, findings)).alias("findings"))
+        .where("records > 1")
+        .select(F.inline("findings"))
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("redelivered"),
+            F.count_if("disagrees").alias("disagreeing"),
+            F.count_if("has_gaps").alias("sometimes_missing"),
+        )
+    )
+
+
 def rejected_records(bronze: DataFrame) -> DataFrame:
     """Every bronze row that staging drops, with its payload and the ``reason``."""
     records = with_sent(bronze, ["complaint_id", "created_at"]).selectExpr(
@@ -118,6 +147,28 @@ def contradictions(enriched: DataFrame) -> DataFrame:
     ).where("rule IS NOT NULL")
 
 
+def stray_boroughs(staged: DataFrame) -> DataFrame:
+    """Boroughs given for a ZIP code although most of its complaints name another, the ``usual_borough``.
+
+    Each column passes its checks alone; only together do they show that one of them is wrong.
+    """
+    pairs = staged.where("incident_zip IS NOT NULL AND borough IS NOT NULL").groupBy("incident_zip", "borough").count()
+    zips = pairs.groupBy("incident_zip").agg(
+        F.max(F.struct("count", "borough")).alias("usual"), F.sum("count").alias("total")
+    )
+    return (
+        pairs.join(zips, "incident_zip")
+        .where("usual.count * 2 > total AND borough != usual.borough")
+        .selectExpr(
+            "incident_zip",
+            "borough",
+            "count AS complaints",
+            "usual.borough AS usual_borough",
+            "usual.count / total AS usual_share",
+        )
+    )
+
+
 def orphans(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Fact rows that point at a member which is gone. The fact never deletes, while dimensions are rebuilt."""
     parents = {BOROUGH.key: dimensions.boroughs, COMPLAINT_TYPE.key: dimensions.types}

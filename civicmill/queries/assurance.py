@@ -109,6 +109,11 @@ def repeated_ids(spark: SparkSession, folder: str) -> DataFrame:
     return audits.repeated_id_report(Inputs(spark, folder).bronze)
 
 
+def untracked_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the source changes what a complaint was filed as, which history doesn't record."""
+    return audits.unsettled_columns(Inputs(spark, folder).bronze)
+
+
 def unaccepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """Staged boroughs, statuses and types that no list or lookup knows.
 
@@ -132,6 +137,11 @@ def invariant_violations(spark: SparkSession, folder: str) -> DataFrame:
     return audits.contradictions(enriched(spark, folder, *OUTCOME))
 
 
+def zip_borough_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of ZIP code and borough that contradict most complaints from that ZIP code."""
+    return audits.stray_boroughs(staged(spark, folder, "incident_zip", "borough"))
+
+
 def orphan_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the merged fact whose dimension member is gone.
 

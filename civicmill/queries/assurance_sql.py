@@ -177,6 +177,24 @@ FROM (SELECT *, count(*) OVER (PARTITION BY complaint_id, source_filename) AS in
 WHERE complaint_id IS NOT NULL GROUP BY complaint_id HAVING records > 1
 """
 
+UNTRACKED_CHANGES = f"WITH records AS {clean(BRONZE)}" + " UNION ALL ".join(
+    f"""
+    SELECT '{column}' AS column_name, count(*) AS redelivered, count(*) FILTER (forms > 1) AS disagreeing,
+           count(*) FILTER (forms > 0 AND has_null) AS sometimes_missing
+    FROM (SELECT count(DISTINCT {column}) AS forms, bool_or({column} IS NULL) AS has_null FROM records
+          GROUP BY complaint_id HAVING count(complaint_id) > 1)
+    HAVING redelivered > 0"""
+    for column in ("created_at", "complaint_type", "borough", "incident_address", "submission_channel")
+)
+
+ZIP_BOROUGH_CONFLICTS = f"""{WITH_MODELS},
+pairs AS (
+    SELECT incident_zip, borough, count(*) AS n, n / sum(n) OVER (PARTITION BY incident_zip) AS share
+    FROM staged WHERE borough IS NOT NULL GROUP BY 1, 2)
+SELECT incident_zip, stray.borough, stray.n AS complaints, usual.borough AS usual_borough, usual.share AS usual_share
+FROM pairs stray JOIN pairs usual USING (incident_zip) WHERE usual.share > 0.5 AND stray.share < 0.5
+"""
+
 UNACCEPTED_VALUES = f"""{WITH_MODELS}
 SELECT column_name, bad_value, count(*) AS complaints, min(created_at) AS first_created_at,
        min(complaint_id) AS example_id
@@ -213,7 +231,7 @@ CLEANING_LOSSES = f"{_NUMBERED}, parsed AS {flat('numbered')}, cleaned AS {clean
            count(*) - count(p.{column}) - absent AS unreadable, count(p.{column}) - count(c.{column}) AS discarded,
            count(*) FILTER (p.{column} <> c.{column}) AS rewritten,
            count(*) FILTER (p.{column} = c.{column}) AS untouched
-    FROM parsed p JOIN cleaned c USING (record_index)"""
+    FROM parsed p JOIN cleaned c USING (record_index) HAVING count(*) > 0"""
     for column, key in PAYLOAD_KEYS.items()
 )
 

@@ -139,6 +139,11 @@ def agency_reassignments(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.handovers(replay_history(Inputs(spark, folder).bronze))
 
 
+def agency_holding_time(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each agency has held active complaints, including those that it passed on in the end."""
+    return lifecycle.holding_times(replay_history(Inputs(spark, folder).bronze), AS_OF)
+
+
 def reopened_complaints(spark: SparkSession, folder: str) -> DataFrame:
     """Complaints that were closed and later became active again.
 

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of `civicmill.queries.reports`."""
 
-from civicmill.queries.common_sql import ACTIVE, DONE, WITH_HISTORY, WITH_MODELS, percent, titled, trimmed
+from civicmill.queries.common_sql import ACTIVE, CLOCK, DONE, WITH_HISTORY, WITH_MODELS, percent, titled, trimmed
 
 COMPLAINTS_PER_CAPITA = f"""{WITH_MODELS}
 SELECT borough_name, population_2020, count(*) AS total_complaints,
@@ -190,6 +190,17 @@ FROM (SELECT *, list(agency) OVER (PARTITION BY complaint_id ORDER BY valid_from
 WHERE earlier[-1] <> agency GROUP BY 1, 2
 """
 
+AGENCY_HOLDING_TIME = f"""{_WITH_CLEAN_HISTORY},
+held AS (
+    SELECT complaint_id, ifnull(v.agency, 'Unknown') AS holder, holder <> ifnull(now.agency, 'Unknown') AS passed,
+           greatest(epoch_us(ifnull(v.valid_to, {CLOCK})) - epoch_us(v.valid_from), 0) / 3600e6 AS duration
+    FROM versions v JOIN versions now USING (complaint_id) WHERE now.valid_to IS NULL AND v.status IN ({ACTIVE}))
+SELECT holder AS agency_code, count(DISTINCT complaint_id) AS complaints, sum(duration) AS held_hours,
+       count(DISTINCT complaint_id) FILTER (passed) AS passed_on_complaints,
+       sum(duration * passed::INT) AS passed_on_hours
+FROM held GROUP BY holder
+"""
+
 REOPENED_COMPLAINTS = f"""{_WITH_CLEAN_HISTORY},
 reopenings AS (
     FROM versions WHERE status IN ({DONE}, {ACTIVE})

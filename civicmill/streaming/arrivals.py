@@ -70,9 +70,11 @@ def malformed_files(warehouse: Warehouse, landing: Folder) -> DataFrame:
 
     Spark's file stream passes over zero-length files in silence, so they are found by listing.
     """
-    last_outcomes = warehouse.read(FILE_LOG).groupBy("filename").agg(F.max_by("outcome", "extracted_at").alias("last"))
-    empty = list_files(landing).where("size_bytes = 0")
-    return last_outcomes.where("last = 'rejected'").select("filename").union(empty.select("filename")).distinct()
+    file_log, empty = warehouse.table(FILE_LOG), list_files(landing).where("size_bytes = 0").select("filename")
+    if not file_log.exists:
+        return empty
+    last_outcomes = file_log.read().groupBy("filename").agg(F.max_by("outcome", "extracted_at").alias("last"))
+    return last_outcomes.where("last = 'rejected'").select("filename").union(empty).distinct()
 
 
 def on_load(warehouse: Warehouse, action: Callable[[DataFrame], object], interval: str | None = None) -> StreamingQuery:

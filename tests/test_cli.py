@@ -26,6 +26,7 @@ def test_from_landed_files_to_a_report(spark, tmp_path, capsys):
     assert run("report", "monthly_trend") == 2
     assert run("lookups", seeds) == 0
     assert run("load", "--landing", landing) == 0
+    assert run("watch", "--landing", landing) == 0
     assert run("build") == 1
     assert run("check", "--layers", "staging", "--values") == 1
     assert "Harbour" in capsys.readouterr().out
