@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -23,6 +25,7 @@ _FILING_CLUES = clue_list(
     weekday="created_day_of_week",
     quarter_of_day="created_hour div 6",
 )
+_PRIOR_COMPLAINTS = 3
 _RANKING_STEPS = 10_000
 
 
@@ -31,6 +34,13 @@ def _hashed_clues() -> HashingTF:
     return HashingTF(inputCol="clues", outputCol="features", numFeatures=2**14, binary=True)
 
 
+def _fit_options(training: DataFrame) -> dict[str, Any]:
+    """Pull every clue's effect towards none with the weight of a few complaints, so that only rare clues feel it."""
+    complaints = training.agg(F.sum("weight")).first()[0]
+    penalty = {"regParam": _PRIOR_COMPLAINTS / complaints, "standardization": False}
+    return {"weightCol": "weight", "maxIter": 30, "tol": 1e-4, **penalty}
+
+
 class ResponseHours(Learner):
     """Expected hours until resolution. Durations are heavily skewed, so the model is linear in their logarithm."""
 
@@ -46,7 +56,7 @@ class ResponseHours(Learner):
         return training.groupBy("clues").agg(F.avg(F.log1p("label")).alias("label"), F.count("*").alias("weight"))
 
     def fit(self, training: DataFrame) -> PipelineModel:
-        regression = LinearRegression(weightCol="weight", regParam=0.02, maxIter=30, tol=1e-4, solver="l-bfgs")
+        regression = LinearRegression(solver="l-bfgs", **_fit_options(training))
         return Pipeline(stages=[_hashed_clues(), regression]).fit(training)
 
     def results(self, scored: DataFrame) -> DataFrame:
@@ -71,7 +81,7 @@ class LateResolution(Learner):
         return complaints.selectExpr("complaint_id", f"cast({lateness()} AS int) AS label", f"{_FILING_CLUES} AS clues")
 
     def fit(self, training: DataFrame) -> PipelineModel:
-        regression = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=30, tol=1e-4)
+        regression = LogisticRegression(**_fit_options(training))
         return Pipeline(stages=[_hashed_clues(), regression]).fit(training)
 
     def results(self, scored: DataFrame) -> DataFrame:

@@ -147,6 +147,18 @@ def test_damaged_payloads_are_judged_as_a_strict_parser_judges_them(spark):
     assert mapping(payload_texts(frame(spark, "raw_data string", zip(expected)), ["k"]), "raw_data", "k") == expected
 
 
+def test_damaged_arrays_are_judged_as_a_strict_parser_judges_them(spark):
+    def length_of(text):
+        try:
+            return len(json.loads(text))
+        except ValueError:
+            return None
+
+    expected = {text: length_of(text) for text in (f"[{payload}, 1]" for payload in damaged_payloads())}
+    arrays = frame(spark, "text string", zip(expected))
+    assert mapping(with_array_length(arrays, "text", "length"), "text", "length") == expected
+
+
 def test_an_outline_keeps_keys_types_and_damage(spark):
     def types_in(text):
         return {key: type(value) for key, value in members_of(text).items()}
