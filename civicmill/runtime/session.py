@@ -24,7 +24,7 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# Settings that are also filled in on a session that someone else has started.
+# Settings that `tune_for` fills in on any session that has left them unset.
 RUNTIME_SETTINGS = {
     # Split the hot keys of a join even if the step after it then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -44,7 +44,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("civicmill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**STARTUP_SETTINGS, **RUNTIME_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def tune_for(records: DataFrame) -> DataFrame:

@@ -40,3 +40,16 @@ def test_learned_reports_cope_with_awkward_rows(results, name):
 def test_a_fresh_build_has_no_drift(results):
     assert len(results["orphan_facts"].result()) == 0
     assert set(results["fact_reconciliation"].result()["finding"].to_pylist()) == {"equal"}
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("complaints_per_capita", "complaints_per_100k"),
+        ("median_response_by_category", "median_hours"),
+        ("monthly_trend", "month"),
+    ],
+)
+def test_rankings_and_trends_come_in_order(awkward, results, name, column):
+    in_order = run_sql(STATEMENTS[name.upper()], awkward.folder)[column]
+    assert results[name].result()[column].to_pylist() == in_order.to_pylist()
