@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicmill.operators.joins import join_skewed
 from civicmill.runtime.scratch import materialize
 
 EDGES_PER_CHUNK = 2_000_000
@@ -58,7 +59,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         edges = roots.where("root != component").selectExpr("component AS low", "root AS high").distinct()
     labels = passes.pop()
     for earlier in reversed(passes):
-        merged = earlier.join(labels.toDF("component", "merged_into"), "component", "left")
+        merged = join_skewed(earlier, labels.toDF("component", "merged_into"), "component", ["node"])
         labels = merged.selectExpr("node", "coalesce(merged_into, component) AS component")
     return labels
 

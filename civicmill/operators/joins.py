@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.runtime.sizes import estimated_bytes
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
-SALTS = 32
+
+# One bit of a bigint for each, so that the salts in use can be gathered by a plain aggregate.
+SALTS = 64
+
+
+def _salted(rows: DataFrame, spread: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(SALTS)).cast("int"))
+
+
+def _salts_in_use() -> Column:
+    return F.expr("bit_or(shiftleft(1L, _salt)) AS _salts")
+
+
+def _once_per_salt(groups: DataFrame) -> DataFrame:
+    replicas = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return replicas.where("bit_get(_salts, _salt) = 1").drop("_salts")
 
 
 def join_lookup(
@@ -17,14 +34,43 @@ def join_lookup(
     key: str,
     how: str = "left",
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    spread: Sequence[str] | None = None,
 ) -> DataFrame:
     """Left, inner, semi or anti join on ``key`` that stays even when one key holds most of ``rows``.
 
-    The lookup is broadcast only if its size is known to be within the limit. Otherwise it is
-    replicated and each key's rows are spread over the replicas.
+    The lookup is broadcast only if its size is known to be within the limit. Otherwise it is replicated,
+    and each key's rows are dealt over the replicas by the columns in ``spread``, or by all columns.
     """
     if estimated_bytes(lookup) <= broadcast_limit:
         return rows.join(F.broadcast(lookup), key, how)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    replicas = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return spread.join(replicas, [key, "_salt"], how).drop("_salt")
+    replicas = _once_per_salt(lookup.withColumn("_salts", F.lit(-1).cast("long")))
+    return _salted(rows, spread or rows.columns).join(replicas, [key, "_salt"], how).drop("_salt")
+
+
+def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, spread: Sequence[str], how: str = "left") -> DataFrame:
+    """Like `join_lookup`, for a lookup that grows with ``rows`` and can be neither broadcast nor replicated whole.
+
+    A lookup row is copied only for the salts that its key's rows have, so rare keys stay single. ``rows`` is
+    read twice.
+    """
+    salted = _salted(rows, spread)
+    replicas = _once_per_salt(salted.groupBy(key).agg(_salts_in_use()).join(lookup, key))
+    return salted.join(replicas, [key, "_salt"], how).drop("_salt")
+
+
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread: Sequence[str],
+    totals: Sequence[Column],
+    having: str = "true",
+    store: Callable[[DataFrame], DataFrame] = lambda groups: groups,
+) -> DataFrame:
+    """The rows of those groups whose ``totals`` meet ``having``, each with the totals. Keys must not be null.
+
+    A window would do this with a whole group in one task. Here the totals are aggregated before any shuffle, and
+    handed back as in `join_skewed`. ``store`` may write them down in between. ``rows`` is read twice.
+    """
+    salted = _salted(rows, spread)
+    groups = store(salted.groupBy(*keys).agg(*totals, _salts_in_use()).where(having))
+    return salted.join(_once_per_salt(groups), [*keys, "_salt"]).drop("_salt")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -47,6 +48,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def using_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings for the length of a ``with`` block. What the session's owner has set stays."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def tune_for(records: DataFrame) -> DataFrame:
     """Fit the session to the largest stored JSON ``records`` opened so far. What its owner has set stays."""
     conf, cores = records.sparkSession.conf, records.sparkSession.sparkContext.defaultParallelism
