@@ -2,40 +2,16 @@
 
 from __future__ import annotations
 
-import argparse
-import inspect
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from civicmill.queries import assurance, builds, estimates, ingestion, modelling, reports, streams
-from civicmill.runtime.session import build_session
+from civicmill.runtime.runner import queries_in, run_by_name
 
-QUERIES = {
-    name: query
-    for module in (ingestion, modelling, builds, assurance, reports, streams, estimates)
-    for name, query in vars(module).items()
-    if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = queries_in(ingestion, modelling, builds, assurance, reports, streams, estimates)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    listing = "\n".join(f"  {name:<29}{inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items())
-    parser = argparse.ArgumentParser(
-        prog="python -m civicmill.queries",
-        description=__doc__,
-        epilog=f"queries:\n{listing}",
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    parser.add_argument("query", choices=QUERIES, metavar="query")
-    parser.add_argument("folder", help="holds the input tables, each as <name>.parquet")
-    parser.add_argument("--output", help="a new folder for the whole result as Parquet; else its start is shown")
-    options = parser.parse_args(arguments)
-    result = QUERIES[options.query](SparkSession.getActiveSession() or build_session(), options.folder)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    run_by_name("python -m civicmill.queries", __doc__, QUERIES, arguments)
 
 
 if __name__ == "__main__":
