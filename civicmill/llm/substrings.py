@@ -72,6 +72,11 @@ def _split_stretches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield _stretch_rows(batch, text, start, np.ones_like(start), symbol[stretch], fingerprints)
 
 
+def _beside(texts: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join narrow findings, which grow with the corpus, to their texts. Hashing the former spares sorting the latter."""
+    return texts.join(findings.hint("shuffle_hash"), _DOCUMENT, how)
+
+
 def _with_first_holder(stretches: DataFrame, having: str, store: Store) -> DataFrame:
     """Add the least and the greatest id among the documents that hold the same stretch."""
     holders = [F.min("doc_id").alias("first_holder"), F.max("doc_id").alias("last_holder")]
@@ -94,7 +99,7 @@ def _repeated_stretches(texts: DataFrame, width: int, store: Store) -> DataFrame
         .groupBy(*_DOCUMENT)
         .agg(F.collect_set(F.struct("start", "windows", "symbol")).alias("doubtful"))
     )
-    windows = store(texts.join(doubtful, _DOCUMENT).mapInArrow(partial(_split_stretches, width), _STRETCH))
+    windows = store(_beside(texts, doubtful).mapInArrow(partial(_split_stretches, width), _STRETCH))
     verified = _with_first_holder(windows, "first_holder < last_holder", store)
     return held.unionByName(verified, allowMissingColumns=True).where("doc_id > first_holder")
 
@@ -151,7 +156,7 @@ def remove_repeats(
     with stored_steps(documents.sparkSession) as store:
         spans = materialize(_merged_spans(_repeated_stretches(texts, window_words, store), window_words))
 
-    marked = keyed.join(spans, _DOCUMENT, "left").withColumn("spans", F.coalesce("spans", F.array()))
+    marked = _beside(keyed, spans, "left").withColumn("spans", F.coalesce("spans", F.array()))
     cut = marked.select("*", F.inline(F.array(F.arrow_udf(_cut, "kept binary, n_words long")(text, "spans"))))
     return unfold(
         cut,
