@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicmill.runtime.scratch import Store
 from civicmill.runtime.sizes import estimated_bytes
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
@@ -64,7 +65,7 @@ def with_group_totals(
     spread: Sequence[str],
     totals: Sequence[Column],
     having: str = "true",
-    store: Callable[[DataFrame], DataFrame] = lambda groups: groups,
+    store: Store = lambda groups: groups,
 ) -> DataFrame:
     """The rows of those groups whose ``totals`` meet ``having``, each with the totals. Keys must not be null.
 

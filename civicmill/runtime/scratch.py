@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.runtime.folders import Folder, Temporary
 
+Store = Callable[[DataFrame], DataFrame]
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # A row may hold a whole page of records, and a reader may then unpack a whole row group at once.
@@ -25,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
         return location.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="civicmill-"))
+    own = tempfile.TemporaryDirectory(prefix="civicmill-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 
@@ -54,6 +59,13 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(spark, rows, folder.uri)
 
 
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like `materialize` for a job's steps. All that it writes is removed when the block ends."""
+    with ExitStack() as steps:
+        yield lambda rows: steps.enter_context(materialized(spark, rows))
+
+
 def _written(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
     rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(location)
     return spark.read.schema(rows.schema).parquet(location)

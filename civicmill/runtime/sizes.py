@@ -19,3 +19,8 @@ def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that ``rows`` is computed from."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(_bytes_of(sources.apply(position)) for position in range(sources.size()))
+
+
+def input_file_count(rows: DataFrame) -> int:
+    """How many files ``rows`` is read from. Their names stay in the JVM."""
+    return len(rows._jdf.inputFiles())

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicmill.functions.temporal import timestamp_literal
 from civicmill.runtime.scratch import temporary_folder
+from civicmill.runtime.sizes import input_file_count
 from civicmill.sources.inputs import LOADED_BRONZE_SCHEMA
 
 Job = Callable[[DataFrame], StreamingQuery]
@@ -32,11 +33,11 @@ def replay_files(spark: SparkSession, location: str, job: Job, batches: int) ->
     """
     bronze = spark.read.schema(LOADED_BRONZE_SCHEMA).parquet(location, recursiveFileLookup=True)
     with temporary_folder(spark, "pieces") as pieces:
-        if len(bronze.inputFiles()) < batches:
+        if input_file_count(bronze) < batches:
             rows_per_file = bronze.count() // (batches * spark.sparkContext.defaultParallelism) + 1
             bronze.write.option("maxRecordsPerFile", rows_per_file).parquet(pieces.uri)
             location, bronze = pieces.uri, spark.read.schema(LOADED_BRONZE_SCHEMA).parquet(pieces.uri)
-        job(bronze_stream(spark, location, ceil(len(bronze.inputFiles()) / batches))).awaitTermination()
+        job(bronze_stream(spark, location, ceil(input_file_count(bronze) / batches))).awaitTermination()
 
 
 def replay_loads(bronze: DataFrame, job: Job, batches: int) -> None:
