@@ -19,7 +19,7 @@ from civicmill.llm.words import combine
 LEVELS = 8
 
 # Symbols of this many words rarely recur by chance. Longer ones are no better as anchors, and fit fewer windows.
-TELLING_LENGTH = 7
+TELLING_LENGTH = 10
 _NAME_BITS = 64 - TELLING_LENGTH.bit_length()
 
 
