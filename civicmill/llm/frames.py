@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.operators.joins import BROADCAST_LIMIT_BYTES
-from civicmill.runtime.scratch import materialized
+from civicmill.runtime.scratch import Store, intermediates
 from civicmill.runtime.session import using_defaults
 from civicmill.runtime.sizes import estimated_bytes
 
-Store = Callable[[DataFrame], DataFrame]
-
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -24,8 +22,8 @@ def stored_steps(spark: SparkSession) -> Iterator[Store]:
 
     A lost executor then costs only the step in progress, and a finished step's shuffle files are freed at once.
     """
-    with using_defaults(spark, _SHUFFLE_CLEANUP), ExitStack() as steps:
-        yield lambda rows: steps.enter_context(materialized(spark, rows))
+    with using_defaults(spark, _SHUFFLE_CLEANUP), intermediates(spark) as store:
+        yield store
 
 
 def carry(rows: DataFrame, **working: Column) -> DataFrame:

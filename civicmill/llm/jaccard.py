@@ -19,12 +19,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmill.llm.frames import Store, broadcast_if_small, carry, join_null_safe, stored_steps, unfold
+from civicmill.llm.frames import broadcast_if_small, carry, join_null_safe, stored_steps, unfold
 from civicmill.llm.parity import BAND_BITS, Bands, shingle_sets, spanning_links
 from civicmill.llm.words import chunked_udf, offsets_of, struct_of
 from civicmill.operators.components import connected_components
 from civicmill.operators.joins import join_skewed, with_group_totals
-from civicmill.runtime.scratch import materialize
+from civicmill.runtime.scratch import Store, materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80

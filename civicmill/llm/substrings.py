@@ -19,11 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmill.llm.frames import Store, carry, stored_steps, unfold
+from civicmill.llm.frames import carry, stored_steps, unfold
 from civicmill.llm.recompression import window_anchors
 from civicmill.llm.words import Words, chunks, spread, struct_of, window_fingerprints
 from civicmill.operators.joins import with_group_totals
-from civicmill.runtime.scratch import materialize
+from civicmill.runtime.scratch import Store, materialize
 
 WINDOW_WORDS = 50
 
