@@ -9,26 +9,24 @@ from pyspark.sql import functions as F
 
 from civicmill.runtime.scratch import materialize
 
-# A week counts this much less towards level and trend than the week after it.
-WEEKLY_DECAY = 0.9
+# A week counts this much less towards level and trend than the week after it. Each category takes the memory that
+# suits it: a long one evens out noise, and a short one forgets a break, such as the years after a misdated complaint.
+WEEKLY_DECAYS = (0.9, 0.75, 0.55)
 # Complaints credited to every weekday in advance, which evens out the profile of a rare category.
 WEEKDAY_PRIOR = 10
 # A surge counts as no more than this many standard deviations above the usual day.
 SURGE_DEVIATIONS = 2
 # A trend this many standard errors from flat is followed half way.
 TREND_DOUBT = 2
-# The earliest complaints, up to this share, may be misdated and don't mark the start of the records.
-STRAY_SHARE = 0.001
 
 
 def forecast_volume(described: DataFrame, start: date, days: int = 30) -> DataFrame:
-    """Each category's complaints on the ``days`` from ``start`` on, learned from earlier days only.
+    """Each category's complaints on the ``days`` from ``start`` on, learned from all earlier days and no others.
 
     The forecast is a weekday factor times a straight line, fitted with most weight on recent weeks. It
     stands beside what happened and beside the naive guess that the last week repeats itself.
     """
-    counts = materialize(described.groupBy("category", F.datediff("created_date", F.lit(start)).alias("day")).count())
-    fitted = _with_trend(_with_weekday_pattern(_with_quiet_days(counts, days)))
+    fitted = _with_trend(_with_weekday_pattern(daily_counts(described, start, days)), days)
     return fitted.where("day >= 0 AND usual > 0").select(
         "category",
         F.date_add(F.lit(start), "day").alias("forecast_date"),
@@ -38,13 +36,16 @@ def forecast_volume(described: DataFrame, start: date, days: int = 30) -> DataFr
     )
 
 
-def _with_quiet_days(counts: DataFrame, days: int) -> DataFrame:
-    """Fill in zeros from the start of the records to the end of the forecast. ``known`` is null from day 0 on."""
-    first_day = counts.where("day < 0").selectExpr(f"least(int(percentile(day, {STRAY_SHARE}, count)), -7)").scalar()
+def daily_counts(described: DataFrame, start: date, days: int) -> DataFrame:
+    """Each category's ``count`` on every ``day`` from the very first complaint on, quiet days included.
+
+    Day 0 is ``start``, from which on ``known`` is null.
+    """
+    counts = materialize(described.groupBy("category", F.datediff("created_date", F.lit(start)).alias("day")).count())
     calendar = (
         counts.select("category")
         .distinct()
-        .withColumn("first_day", first_day)
+        .withColumn("first_day", counts.selectExpr("least(min(day), -7)").scalar())
         .selectExpr("category", f"explode(sequence(first_day, {days - 1})) AS day", "0L AS count")
     )
     return (
@@ -56,33 +57,40 @@ def _with_quiet_days(counts: DataFrame, days: int) -> DataFrame:
 
 
 def _with_weekday_pattern(series: DataFrame) -> DataFrame:
-    """Add the ``weekday_factor``, and each known day's ``level`` without that factor and without surges."""
+    """Add the ``weekday_factor``, and each known day's ``level`` without that factor."""
     category, weekday = Window.partitionBy("category"), Window.partitionBy("category", F.pmod("day", F.lit(7)))
     if_even = F.col("usual") * F.count("known").over(weekday)
-    ceiling = F.avg("level").over(category) + SURGE_DEVIATIONS * F.stddev_pop("level").over(category)
     return (
         series.withColumn("usual", F.avg("known").over(category))
         .withColumn("weekday_factor", (F.sum("known").over(weekday) + WEEKDAY_PRIOR) / (if_even + WEEKDAY_PRIOR))
         .withColumn("naive_complaints", F.max(F.when(F.col("day") >= -7, F.col("known"))).over(weekday))
         .withColumn("level", F.col("known") / F.col("weekday_factor"))
-        .withColumn("level", F.when(F.col("day") < 0, F.least("level", ceiling)))
     )
 
 
-def _with_trend(series: DataFrame) -> DataFrame:
-    """Add the weighted least-squares ``trend`` of the level, flattened as far as its slope could be chance."""
-    category = Window.partitionBy("category")
-    recency = F.when(F.col("day") < 0, F.pow(F.lit(WEEKLY_DECAY), -F.col("day") / 7))
+def _with_trend(series: DataFrame, days: int) -> DataFrame:
+    """Add the weighted least-squares ``trend`` of the level, flattened as far as its slope could be chance.
+
+    Of the `WEEKLY_DECAYS`, that one is used whose forecast for the middle of the period has the least variance.
+    """
+    fit = Window.partitionBy("category", "decay")
+    recency = F.when(F.col("day") < 0, F.pow("decay", -F.col("day") / 7))
 
     def mean(value: str) -> Column:
-        return F.sum(F.col("weight") * F.expr(value)).over(category)
+        return F.sum(F.col("weight") * F.expr(value)).over(fit)
 
-    slope = F.col("slope")
-    slope_variance = mean("pow(rise - slope * run, 2)") * mean("weight") / mean("run * run")
+    ceiling = mean("level") + SURGE_DEVIATIONS * F.sqrt(F.abs(mean("level * level") - mean("level") ** 2))
+    slope, misfit = F.col("slope"), mean("pow(rise - slope * run, 2)")
+    slope_variance = misfit * mean("weight") / mean("run * run")
     trust = F.zeroifnull(F.try_divide(slope**2, slope**2 + TREND_DOUBT**2 * slope_variance))
+    variance = misfit * (1 + 3 * mean("weight")) + slope_variance * (days / 2 - mean("day")) ** 2
     return (
-        series.withColumn("weight", recency / F.sum(recency).over(category))
+        series.withColumn("decay", F.explode(F.lit(list(WEEKLY_DECAYS))))
+        .withColumn("weight", recency / F.sum(recency).over(fit))
+        .withColumn("level", F.when(F.col("day") < 0, F.least("level", ceiling)))
         .withColumns({"run": F.col("day") - mean("day"), "rise": F.col("level") - mean("level")})
         .withColumn("slope", mean("run * rise") / mean("run * run"))
-        .withColumn("trend", mean("level") + trust * slope * F.col("run"))
+        .withColumns({"trend": mean("level") + trust * slope * F.col("run"), "variance": variance})
+        .withColumn("chosen", F.min(F.struct("variance", "decay")).over(Window.partitionBy("category")))
+        .where("decay = chosen.decay")
     )

@@ -41,6 +41,7 @@ class CategorySuggester(Learner):
     type_lookup: DataFrame
     name = "category"
     inputs = ("complaint_type", "complaint_descriptor", "agency_code", "agency_name", "resolution_description")
+    first_guess = "'Other'"
 
     def examples(self, complaints: DataFrame) -> DataFrame:
         labels = self.type_lookup.selectExpr("complaint_type", "category AS label")
@@ -74,6 +75,7 @@ class BoroughLocator(Learner):
     borough_lookup: DataFrame
     name = "borough"
     inputs = ("borough", "incident_zip", "latitude", "longitude")
+    first_guess = "'Unknown'"
 
     def examples(self, complaints: DataFrame) -> DataFrame:
         labels = self.borough_lookup.selectExpr("borough_name AS borough", "borough_name AS label")

@@ -42,54 +42,37 @@ def _answers(enriched: DataFrame) -> DataFrame:
             F.count("response_time_hours").alias("timed"),
             F.sum("response_time_hours").alias("hours"),
         )
-        .withColumn("all_words", F.expr(words_of("text")))
+        .withColumns({"wordings": F.lit(1), "theme": _outcome("text"), "all_words": F.expr(words_of("text"))})
     )
     telling_words = StopWordsRemover(inputCol="all_words", outputCol="words", locale="en_US")
     return telling_words.transform(answers).drop("all_words")
 
 
-def _common_words(answers: DataFrame, min_share: float, vocabulary: int) -> Column:
-    """The most used words, leaving out those so rare that they tell about one case rather than its outcome."""
-    uses = answers.withColumn("word", F.explode("words")).groupBy("word").agg(F.sum("complaints").alias("n"))
-    common = uses.where(F.col("n") >= min_share * answers.agg(F.sum("complaints")).scalar())
-    return common.orderBy(F.desc("n"), "word").limit(vocabulary).agg(F.collect_list("word")).scalar()
-
-
 def _cluster(answers: DataFrame, clusters: int, seed: int) -> DataFrame:
-    def vectors(rows: DataFrame) -> DataFrame:
-        hashed = HashingTF(inputCol="words", outputCol="counts", numFeatures=2**13).transform(rows)
-        return Normalizer(inputCol="counts", outputCol="features").transform(hashed)
-
-    wordings = materialize(answers.groupBy("words").agg(F.sum("complaints").alias("weight")))
-    if wordings.isEmpty():
+    if answers.isEmpty():
         return answers.withColumn("cluster", F.lit(0))
-    kmeans = KMeans(k=clusters, weightCol="weight", predictionCol="cluster", seed=seed, solver="row")
-    model = kmeans.fit(vectors(wordings))
-    return model.transform(vectors(answers)).drop("counts", "features")
+    hashed = HashingTF(inputCol="words", outputCol="counts", numFeatures=2**14).transform(answers)
+    vectors = Normalizer(inputCol="counts", outputCol="features").transform(hashed)
+    kmeans = KMeans(k=clusters, weightCol="complaints", predictionCol="cluster", seed=seed, solver="row")
+    return kmeans.fit(vectors).transform(vectors)
 
 
-def closing_themes(
-    enriched: DataFrame, clusters: int = 40, min_share: float = 0.01, vocabulary: int = 2_000, seed: int = 0
-) -> DataFrame:
+def closing_themes(enriched: DataFrame, clusters: int = 20, seed: int = 0) -> DataFrame:
     """The themes of resolved complaints: their size, speed, number of wordings and most common wording.
 
-    Whole texts are clustered by their words, so that rewordings and appended case notes follow the
-    stock answer they resemble. A cluster is named by the outcome that its most common text shows, or
-    else by that text's leading words. Clusters of one name form a theme.
+    Each distinct text that shows one of the `OUTCOME_CUES` has that theme, however rare it is. The others are
+    clustered by all their words, and a cluster is named by the leading words of its most common text.
     """
-    answers = materialize(_answers(enriched))
-    answers = answers.withColumn("words", F.array_intersect("words", _common_words(answers, min_share, vocabulary)))
-    totals = [F.sum(column).alias(column) for column in ("complaints", "timed", "hours", "wordings")]
-    found = (
-        _cluster(answers, clusters, seed)
-        .withColumn("wordings", F.lit(1))
-        .groupBy("cluster")
-        .agg(*totals, F.max(F.struct("complaints", "text", "words")).alias("typical"))
-    )
+    answers = materialize(_answers(enriched)).withColumn("typical", F.struct("complaints", "text", "words"))
+    sums = [F.sum(column).alias(column) for column in ("complaints", "timed", "hours", "wordings")]
+    totals = [*sums, F.max("typical").alias("typical")]
     leading_words = F.concat(F.lit("other: "), F.array_join(F.slice("typical.words", 1, _NAMING_WORDS), " "))
+    others = _cluster(answers.where("theme IS NULL"), clusters, seed).groupBy("cluster").agg(*totals)
     return (
-        found.groupBy(F.coalesce(_outcome("typical.text"), leading_words).alias("theme"))
-        .agg(*totals, F.max("typical").alias("typical"))
+        answers.where("theme IS NOT NULL")
+        .unionByName(others.withColumn("theme", leading_words), allowMissingColumns=True)
+        .groupBy("theme")
+        .agg(*totals)
         .select(
             "theme",
             "complaints",

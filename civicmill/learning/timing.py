@@ -46,6 +46,7 @@ class ResponseHours(Learner):
 
     name = "response_hours"
     inputs = (*_FILING_COLUMNS, "status", "closed_at")
+    first_guess = "72"
 
     def examples(self, complaints: DataFrame) -> DataFrame:
         label = "if(is_resolved, response_time_hours, NULL)"
@@ -76,6 +77,7 @@ class LateResolution(Learner):
 
     name = "late_resolution"
     inputs = ResponseHours.inputs
+    first_guess = "0, 1"
 
     def examples(self, complaints: DataFrame) -> DataFrame:
         return complaints.selectExpr("complaint_id", f"cast({lateness()} AS int) AS label", f"{_FILING_CLUES} AS clues")

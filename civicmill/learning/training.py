@@ -30,10 +30,12 @@ class Learner(ABC):
     Attributes:
         name: what the model is stored under.
         inputs: the staged columns that it reads or derives from, besides the id and the filing time.
+        first_guess: SQL for the labels, all equally likely, that it assumes until there are labelled complaints.
     """
 
     name: str
     inputs: tuple[str, ...]
+    first_guess: str
 
     @abstractmethod
     def examples(self, complaints: DataFrame) -> DataFrame:
@@ -61,7 +63,9 @@ class Learner(ABC):
         is_training = F.expr(f"label IS NOT NULL AND NOT ({HELD_OUT})")
         training = materialize(self.condense(examples.where(is_training)))
         if training.isEmpty():
-            raise ValueError(f"There are no labelled complaints to train {self.name} on.")
+            log.warning("There are no labelled complaints yet, so %s gives every complaint the same answer.", self.name)
+            labels = f"explode(array({self.first_guess})) AS label"
+            training = self.condense(warehouse.spark.sql(f"SELECT {labels}, cast(array() AS array<string>) AS clues"))
         # A fit makes dozens of passes, each with one task per partition, so partitions should be worth a task.
         model = self.fit(training.coalesce(max(_MIN_PARTITIONS, input_bytes(training) // _BYTES_PER_PARTITION)))
         report = warehouse.table(f"models/{self.name}")

@@ -10,7 +10,7 @@ from hashlib import md5
 import numpy as np
 import pytest
 
-from civicmill.learning.forecast import forecast_volume
+from civicmill.learning.forecast import daily_counts, forecast_volume
 from civicmill.learning.labels import BoroughLocator, CategorySuggester
 from civicmill.learning.themes import closing_themes
 from civicmill.learning.timing import LateResolution, ResponseHours
@@ -184,16 +184,52 @@ def test_few_distinct_positions_each_get_a_zone(spark, positions):
     assert mapping(zones, "zone_id", "count") == dict.fromkeys(range(positions), 3)
 
 
-def test_rewordings_and_case_notes_follow_their_stock_answer(spark):
+def themes_of(spark, texts, **options):
+    closed = {"status": "Closed", "closed_date": "2026-01-02"}
+    records = [record(number, resolution_description=text, **closed) for number, text in enumerate(texts)]
+    return mapping(closing_themes(enrich(stage(bronze(spark, *records)), AS_OF), **options), "theme", "complaints")
+
+
+def test_rare_outcomes_keep_their_own_themes(spark):
+    texts = [
+        *["Our crew repaired the damage on site."] * 1_000,
+        *["The case was referred to another office."] * 6,
+        *["The inspector saw no evidence of it."] * 5,
+        *["A summons was served."] * 4,
+    ]
+    assert themes_of(spark, texts) == {"fixed": 1_000, "passed on": 6, "nothing found": 5, "penalty": 4}
+
+
+def test_case_notes_follow_their_stock_answer_and_other_texts_their_rewordings(spark):
     texts = [
         *["Our crew repaired the damage on site."] * 40,
-        *["Our crew saw to the damage on site."] * 2,
         "Note. " * 3_000 + "Our crew repaired the damage on site. Job 17.",
-        *["The case was referred to another office."] * 30,
         *["Awaiting spare parts."] * 20,
+        *["Still awaiting some spare parts."] * 2,
+        "Owner moved abroad.",
         None,
     ]
-    closed = {"status": "Closed", "closed_date": "2026-01-02"}
-    records = [record(number, resolution_description=text, **closed) for number, text in enumerate(texts)]
-    themes = closing_themes(enrich(stage(bronze(spark, *records)), AS_OF), clusters=3)
-    assert mapping(themes, "theme", "complaints") == {"fixed": 43, "passed on": 30, "other: awaiting spare parts": 20}
+    expected = {"fixed": 41, "other: awaiting spare parts": 22, "other: owner moved abroad": 1}
+    assert themes_of(spark, texts, clusters=2) == expected
+
+
+def test_quiet_days_count_from_the_very_first_complaint(spark):
+    start = date(2026, 4, 6)
+    rows = [("Water", start - timedelta(100)), *[("Water", start - timedelta(1))] * 5_000]
+    series = daily_counts(frame(spark, "category string, created_date date", rows), start, days=1)
+    assert mapping(series, "day", "known") == dict.fromkeys(range(-100, 0), 0) | {-100: 1, -1: 5_000, 0: None}
+
+
+@pytest.mark.parametrize(
+    ("make", "column", "guess"),
+    [
+        (lambda _: ResponseHours(), "predicted_hours", pytest.approx(72)),
+        (lambda _: LateResolution(), "late_probability", pytest.approx(0.5)),
+        (lambda curated: CategorySuggester(curated.types), "suggested_category", "Other"),
+        (lambda curated: BoroughLocator(curated.boroughs), "inferred_borough", "Unknown"),
+    ],
+)
+def test_without_any_label_every_complaint_gets_a_first_guess(spark, warehouse, make, column, guess):
+    first = record("1", created_date="2026-04-30", complaint_type="New", borough=None, latitude=41, longitude=-74)
+    results = make(lookups(spark)).train(warehouse, enrich(stage(bronze(spark, first)), AS_OF))
+    assert mapping(results, "complaint_id", column) == {"1": guess}
