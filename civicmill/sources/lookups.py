@@ -15,6 +15,9 @@ from civicmill.runtime.folders import Folder
 # One CSV record, which may span lines inside a quoted field.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
+# The same, where every quote that opens a field also closes it.
+_SOUND_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
 _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "_misshapen"}
 
 
@@ -30,6 +33,12 @@ def text(max_length: int) -> Field:
     return Field(f"if(length({{0}}) <= {max_length}, {{0}}, NULL)")
 
 
+def decimal(precision: int, scale: int, optional: bool = False) -> Field:
+    """A number that the type holds exactly. One that would have to be rounded doesn't fit."""
+    stored, sent = parse_decimal("{0}", precision, scale), parse_decimal("{0}", 38, 38 - precision + scale)
+    return Field(f"if({stored} = {sent}, {stored}, NULL)", optional)
+
+
 WHOLE_NUMBER = Field("try_cast({0} AS bigint)")
 FLAG = Field("CASE lower({0}) WHEN 'true' THEN true WHEN 'false' THEN false END")
 
@@ -50,12 +59,13 @@ class LookupFormat:
         records = (
             files.where(F.col("lookup_name") == self.name)
             .select(F.posexplode_outer(lines).alias("line", "_text"))
-            .select("line", F.from_csv("_text", as_text, _CSV_OPTIONS).alias("_csv"))
+            .select("line", "_text", F.from_csv("_text", as_text, _CSV_OPTIONS).alias("_csv"))
             .withColumn("_uses", F.count("*").over(Window.partitionBy(F.col("line") > 0, f"_csv.{names[0]}")))
         )
         is_header = " AND ".join(f"_csv.{name} <=> {literal(name)}" for name in names)
         faults = {
             "the file is empty": "line IS NULL",
+            "misplaced quote": f"_text NOT RLIKE r'{_SOUND_RECORD}'",
             "wrong number of fields": "_csv._misshapen IS NOT NULL",
             "wrong header": f"line = 0 AND NOT ({is_header})",
             **{
@@ -75,7 +85,7 @@ BOROUGH_FORMAT = LookupFormat(
         "borough_code": text(2),
         "county_name": text(50),
         "population_2020": WHOLE_NUMBER,
-        "area_sq_mi": Field(parse_decimal("{0}", 6, 2), optional=True),
+        "area_sq_mi": decimal(6, 2, optional=True),
     },
 )
 TYPE_FORMAT = LookupFormat(
