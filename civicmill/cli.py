@@ -1,6 +1,6 @@
 """The jobs as commands, for a scheduler or a shell.
 
-A command exits with 1 if the data is at fault, and with 2 if a table it needs is missing or busy.
+A command exits with 1 if the data is at fault, and with 2 if a table or the source is missing, busy or down.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +20,14 @@ from civicmill.learning.labels import BoroughLocator, CategorySuggester
 from civicmill.learning.timing import LateResolution, ResponseHours
 from civicmill.learning.training import Learner
 from civicmill.models.vocabulary import BOROUGHS
-from civicmill.plans.build import STAGES, Build, StageResult
-from civicmill.plans.catalog import publish_catalog
+from civicmill.plans.build import MODEL_STAGES, STAGES, Build, StageResult, any_errors
 from civicmill.plans.gold import apply_lookup_edits
 from civicmill.plans.ingest import ingest, load_new_files
 from civicmill.plans.reports import REPORTS, report
 from civicmill.plans.silver import backfill_history
 from civicmill.plans.stored import StoredModels
 from civicmill.plans.upkeep import compact, quarantine_rejects
+from civicmill.plans.withdrawal import withdraw
 from civicmill.quality.checks import failing_values, has_errors, run_checks
 from civicmill.quality.declared import SchemaViolation
 from civicmill.quality.loads import freshness
@@ -35,12 +35,12 @@ from civicmill.quality.profile import run_totals
 from civicmill.quality.suites import LAYERS, layer_checks
 from civicmill.runtime.folders import Folder
 from civicmill.runtime.scratch import materialized
-from civicmill.runtime.session import build_session, tune_for
+from civicmill.runtime.session import build_session
 from civicmill.sources.lookups import read_lookup_files
-from civicmill.sources.paged import DEFAULT_PAGING, Paging
+from civicmill.sources.paged import DEFAULT_PAGING, Paging, SourceUnavailableError
 from civicmill.sources.replay import bronze_stream
 from civicmill.sources.table import ConcurrentWriteError
-from civicmill.sources.warehouse import BRONZE, PAGE_LOG, Warehouse, WarehouseBusyError
+from civicmill.sources.warehouse import BRONZE, FILE_LOG, PAGE_LOG, Warehouse, WarehouseBusyError
 from civicmill.sources.web import HttpSource
 from civicmill.streaming.arrivals import malformed_files, source_to_dashboard, watch_landing
 from civicmill.streaming.models import follow_complaints, follow_gold, follow_history
@@ -68,6 +68,7 @@ STREAMS: dict[str, Callable[[StoredModels], Callable[..., StreamingQuery]]] = {
 }
 
 _SHOWN_ROWS = 200
+_OBSTACLES = (FileNotFoundError, FileExistsError, WarehouseBusyError, ConcurrentWriteError, SourceUnavailableError)
 
 
 def _now() -> datetime:
@@ -91,8 +92,8 @@ def _show_files(outcomes: DataFrame) -> None:
 
 def _show_stages(results: Sequence[StageResult]) -> bool:
     for outcome in results:
-        print(f"{outcome.stage:<12}{outcome.result:<9}rows={outcome.stage_rows} failed_checks={outcome.failed_checks}")
-    return any(outcome.result == "error" for outcome in results)
+        print(f"{outcome.stage:<23}{outcome.result:<9}rows={outcome.stage_rows} failed_checks={outcome.failed_checks}")
+    return any_errors(results)
 
 
 def _landing(warehouse: Warehouse, options: Namespace) -> Folder:
@@ -108,9 +109,8 @@ def _source(warehouse: Warehouse, options: Namespace) -> tuple[HttpSource, Pagin
 def _run(warehouse: Warehouse, options: Namespace) -> bool:
     """The whole chain: ingest, then build if anything new was loaded."""
     source, paging = _source(warehouse, options)
-    plan = partial(Build, warehouse, as_of=options.as_of, checks=layer_checks(boroughs=options.boroughs))
-    landing = _landing(warehouse, options)
-    return _show_stages(source_to_dashboard(warehouse, source, landing, options.as_of, plan, paging))
+    build = Build(warehouse, options.as_of, checks=layer_checks(boroughs=options.boroughs))
+    return _show_stages(source_to_dashboard(source, _landing(warehouse, options), options.as_of, build, paging))
 
 
 def _ingest(warehouse: Warehouse, options: Namespace) -> None:
@@ -127,9 +127,14 @@ def _load(warehouse: Warehouse, options: Namespace) -> None:
 
 def _watch(warehouse: Warehouse, options: Namespace) -> None:
     """Stream landed files into bronze, and list the malformed ones."""
-    landing = _landing(warehouse, options)
-    watch_landing(warehouse, landing, _now, interval=options.interval).awaitTermination()
-    _show(malformed_files(warehouse, landing))
+    watch_landing(warehouse, _landing(warehouse, options), _now, interval=options.interval).awaitTermination()
+    if warehouse.table(FILE_LOG).exists:
+        _malformed(warehouse, options)
+
+
+def _malformed(warehouse: Warehouse, _options: Namespace) -> None:
+    """List the landed files that were turned down, also while a watch is running."""
+    _show(malformed_files(warehouse))
 
 
 def _follow(warehouse: Warehouse, options: Namespace) -> None:
@@ -155,9 +160,9 @@ def _build(warehouse: Warehouse, options: Namespace) -> bool:
     """Build and check silver, gold and history."""
     build = Build(
         warehouse,
-        warehouse.read(BRONZE),
         options.as_of,
         full_refresh=options.full_refresh,
+        by_model=options.by_model,
         gated=not options.keep_going,
         checks=layer_checks(boroughs=options.boroughs),
     )
@@ -167,7 +172,7 @@ def _build(warehouse: Warehouse, options: Namespace) -> bool:
 def _backfill(warehouse: Warehouse, _options: Namespace) -> None:
     """Rebuild the history from bronze, as if a snapshot had followed every load."""
     with warehouse.exclusive("build"):
-        print(f"{backfill_history(warehouse, warehouse.read(BRONZE)).count()} versions")
+        print(f"{backfill_history(warehouse).count()} versions")
 
 
 def _check(warehouse: Warehouse, options: Namespace) -> bool:
@@ -206,8 +211,8 @@ def _score(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _publish(warehouse: Warehouse, options: Namespace) -> None:
-    """Name all models in the catalog as <layer>.<name>, and optionally query them."""
-    print("\n".join(publish_catalog(warehouse)))
+    """Name all models in the catalog as <layer>.<name>, once and for all later writes, and optionally query them."""
+    print("\n".join(warehouse.publish()))
     if options.sql:
         _deliver(warehouse.spark.sql(options.sql), options)
 
@@ -217,6 +222,11 @@ def _compact(warehouse: Warehouse, _options: Namespace) -> None:
     _show(compact(warehouse).orderBy("load_day", ascending=False))
 
 
+def _withdraw(warehouse: Warehouse, options: Namespace) -> None:
+    """Take the loads of some days out of bronze, and undo their effect on gold and history."""
+    _deliver(withdraw(warehouse, options.first_day, options.last_day, options.as_of), options)
+
+
 def _quarantine(warehouse: Warehouse, _options: Namespace) -> None:
     """Set aside the bronze rows that staging drops."""
     _show(quarantine_rejects(warehouse, warehouse.read(BRONZE)).groupBy("reason").count())
@@ -255,6 +265,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_ingest, source, landing)
     add(_load, landing)
     add(_watch, landing, stream)
+    add(_malformed)
     following = add(_follow, stream)
     following.add_argument("job", choices=STREAMS)
     following.add_argument("inbox")
@@ -262,9 +273,10 @@ def _parser() -> argparse.ArgumentParser:
     add(_lookups).add_argument("folder", help="holds borough_lookup.csv and complaint_type_lookup.csv")
     building = add(_build, checks)
     which = building.add_mutually_exclusive_group()
-    which.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
+    which.add_argument("--stages", nargs="+", choices=STAGES | MODEL_STAGES, help="only these stages, or models")
     which.add_argument("--resume", action="store_true", help="continue the run with this clock where it stopped")
     building.add_argument("--full-refresh", action="store_true", help="rebuild staging and the fact from nothing")
+    building.add_argument("--by-model", action="store_true", help="check sources too; skip only dependent models")
     building.add_argument("--keep-going", action="store_true", help="report failed checks without stopping")
     add(_backfill)
     checking = add(_check, checks)
@@ -276,6 +288,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_score, output).add_argument("model", choices=LEARNERS)
     add(_publish, output).add_argument("--sql")
     add(_compact)
+    withdrawing = add(_withdraw, output)
+    withdrawing.add_argument("first_day", type=date.fromisoformat)
+    withdrawing.add_argument("last_day", type=date.fromisoformat)
     add(_quarantine)
     retiring = add(_retired)
     retiring.add_argument("table", help="such as gold/fact")
@@ -288,10 +303,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("civicmill").setLevel(logging.INFO)
     warehouse = Warehouse(SparkSession.getActiveSession() or build_session(), options.warehouse)
-    if (bronze := warehouse.table(BRONZE)).exists:
-        tune_for(bronze.read())
     try:
         return 1 if options.action(warehouse, options) else 0
-    except (SchemaViolation, FileNotFoundError, FileExistsError, WarehouseBusyError, ConcurrentWriteError) as error:
+    except (SchemaViolation, *_OBSTACLES) as error:
         log.error("%s", error)
         return 1 if isinstance(error, SchemaViolation) else 2

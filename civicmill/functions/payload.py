@@ -10,7 +10,8 @@ more than once. Give the first a column of its own, so that it is evaluated once
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Collection, Mapping
 
 _MARKER = "_end_of_document_"
 _FAULT = "_fault_in_document_"
@@ -18,23 +19,29 @@ _STRICT = (
     f"map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '{_FAULT}')"
 )
 
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# Spark reads a number with a fraction or an exponent as a double, which would change its digits.
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,\]}])"
+_NUMBER_MARKER = "_number_as_sent_"
+
 
 def _parse(document: str, fields: Mapping[str, str]) -> str:
     schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in {**fields, _FAULT: "string"}.items())
     return f"from_json({document}, '{schema}', {_STRICT})"
 
 
-def _with_last_member(text: str) -> str:
-    """Insert the marker before the closing brace. Cutting bytes is much quicker than the general pattern."""
+def parse_object(text: str, keys: Collection[str]) -> str:
+    """Parse the given top-level keys as text, skipping all others. Numbers keep the digits that were sent.
+
+    Most texts end in their brace and hold no fraction, and cutting bytes is much quicker than the general patterns.
+    """
     ending = f"""',"{_MARKER}":""}}'"""
+    is_plain = rf"""endswith({text}, '}}') AND {text} NOT RLIKE r'"\s*+:\s*+-?\d++[.eE]'"""
     opened = f"cast(substr(cast({text} AS binary), 1, octet_length({text}) - 1) AS string)"
-    general = rf"regexp_replace({text}, r'\}}[ \t\r\n]*\z', {ending})"
-    return f"if(endswith({text}, '}}'), concat({opened}, {ending}), {general})"
-
-
-def parse_object(text: str, fields: Mapping[str, str]) -> str:
-    """Parse the given top-level keys, by name and SQL type, skipping all others."""
-    return _parse(_with_last_member(text), {**fields, _MARKER: "string"})
+    wanted = rf'"(?:{"|".join(map(re.escape, keys))})"\s*+:\s*+'
+    quoted = f"""regexp_replace({text}, r'({wanted})({_FRACTION})', '$1"$2"')"""
+    general = rf"regexp_replace({quoted}, r'\}}[ \t\r\n]*\z', {ending})"
+    return _parse(f"if({is_plain}, concat({opened}, {ending}), {general})", dict.fromkeys([*keys, _MARKER], "string"))
 
 
 def whole_object(parsed: str) -> str:
@@ -53,17 +60,27 @@ def whole_array(parsed: str) -> str:
     return f"if({parsed}.{_FAULT} IS NULL AND get(get({pair}, 1), 0) = '{_MARKER}', get({pair}, 0), NULL)"
 
 
+def shield_fractions(text: str) -> str:
+    """The text with every fraction as a marked string, which no parser alters. It is well-formed if the text is."""
+    up_to_next = rf'\G((?:[^"\d-]++|"{_STRING_CONTENT}"|-?\d++(?![.eE]))*+)'
+    return f"""regexp_replace({text}, r'{up_to_next}({_FRACTION})', '$1"{_NUMBER_MARKER}$2"')"""
+
+
+def restore_fractions(text: str) -> str:
+    """Undo `shield_fractions`."""
+    restored = f"""regexp_replace({text}, r'"{_NUMBER_MARKER}([-+.0-9eE]+)"', '$1')"""
+    return f"if(contains({text}, '{_NUMBER_MARKER}'), {restored}, {text})"
+
+
 def may_be_altered(text: str, elements: str) -> str:
     """Whether `parse_array` may have changed a value.
 
-    It unquotes string elements, so that one starting with a brace, plain or escaped, even passes for an
-    object. And it reads fractions as doubles, which keep only 15 digits for sure.
+    It unquotes string elements, so that one starting with a brace, plain or escaped, even passes for an object.
     """
     doubts = [
         f"exists({elements}, element -> startswith(element, '{{') IS NOT TRUE)",
         f"""contains({text}, '"{{')""",
         rf"""contains({text}, r'"\u007')""",
-        rf"{text} RLIKE r'[:,\[]\s*-?(?=\d)(?:[\d.]{{16}}|[\d.]+[eE])'",
     ]
     return f"{elements} IS NOT NULL AND ({' OR '.join(doubts)})"
 
@@ -92,12 +109,26 @@ def outline(text: str) -> str:
     return rf"""regexp_replace({text}, r'"(?<=\w"):\s*"[^"\\\x00-\x1f]*', '":"')"""
 
 
-def json_type(variant_schema: str) -> str:
-    """The JSON name of a type that ``schema_of_variant`` reports."""
-    return f"""CASE substring_index({variant_schema}, '<', 1)
-        WHEN 'STRING' THEN 'string'
-        WHEN 'BOOLEAN' THEN 'boolean'
-        WHEN 'VOID' THEN 'null'
-        WHEN 'ARRAY' THEN 'array'
-        WHEN 'OBJECT' THEN 'object'
+def parse_members(text: str) -> str:
+    """Parse all members of an object. Every string gets a leading letter, which tells it from other values' texts."""
+    tagged = f"""regexp_replace({text}, r'"({_STRING_CONTENT})"', '"s$1"')"""
+    document = f"""concat('{{"{_MARKER}":[', {tagged}, ',{{"{_MARKER}":""}}]}}')"""
+    return _parse(document, {_MARKER: "array<map<string, string>>"})
+
+
+def member_types(parsed: str) -> str:
+    """The distinct pairs of ``key`` and JSON ``type``, or null unless the text was one well-formed JSON object.
+
+    Unlike a variant, this copes with keys that are repeated at any depth.
+    """
+    kind = """CASE substr(coalesce(member.value, 'null'), 1, 1)
+        WHEN 's' THEN 'string'
+        WHEN 't' THEN 'boolean'
+        WHEN 'f' THEN 'boolean'
+        WHEN 'n' THEN 'null'
+        WHEN '[' THEN 'array'
+        WHEN '{' THEN 'object'
         ELSE 'number' END"""
+    pair, typed = f"{parsed}.{_MARKER}", f"named_struct('key', substr(member.key, 2), 'type', {kind})"
+    is_whole = f"{parsed}.{_FAULT} IS NULL AND map_contains_key(get({pair}, 1), '{_MARKER}')"
+    return f"if({is_whole}, array_distinct(transform(map_entries(get({pair}, 0)), member -> {typed})), NULL)"

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.functions.temporal import timestamp_literal
-from civicmill.models.staging import version_order, with_sent, with_types
-from civicmill.operators.latest import keep_latest, latest_with_totals
+from civicmill.models.staging import latest_records
 from civicmill.operators.versions import VALIDITY_COLUMNS, Tracking
 
 TRACKED_COLUMNS = ("status", "closed_at", "resolution_description", "resolution_updated_at", "agency_code")
@@ -23,9 +22,7 @@ COMPLAINT_TRACKING = Tracking("complaint_id", TRACKED_COLUMNS, precedence="sourc
 
 
 def _latest_states(bronze: DataFrame, *per: str) -> DataFrame:
-    records = with_sent(bronze, STATE_COLUMNS).where("complaint_id IS NOT NULL")
-    latest = keep_latest(records, ["complaint_id", *per], version_order(bronze.columns))
-    return with_types(latest).selectExpr(*STATE_COLUMNS, "filename AS source_filename", *per)
+    return latest_records(bronze, STATE_COLUMNS, per=per).selectExpr(*STATE_COLUMNS, "filename AS source_filename", *per)
 
 
 def latest_raw_states(bronze: DataFrame) -> DataFrame:
@@ -45,13 +42,8 @@ def observe_every_load(bronze: DataFrame) -> DataFrame:
 
 def counted_observations(bronze: DataFrame) -> DataFrame:
     """`observe_every_load` with the number of ``records`` behind each observation. Null ids form a group."""
-    latest = latest_with_totals(
-        with_sent(bronze, STATE_COLUMNS),
-        ["complaint_id", "extracted_at"],
-        [*version_order(bronze.columns), *TRACKED_COLUMNS],
-        F.count("*").alias("records"),
-    )
-    return with_types(latest).selectExpr(
+    counted = [F.count("*").alias("records")]
+    return latest_records(bronze, STATE_COLUMNS, per=["extracted_at"], totals=counted, where="true").selectExpr(
         *STATE_COLUMNS, "filename AS source_filename", "extracted_at AS valid_from", "records"
     )
 

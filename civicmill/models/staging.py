@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from civicmill.functions.numeric import parse_decimal, range_to_null
 from civicmill.functions.temporal import parse_timestamp
 from civicmill.functions.text import blank_to_null, placeholder_to_null, title_case
 from civicmill.models.vocabulary import BOROUGH_PLACEHOLDERS, LATITUDE_BOUNDS, LONGITUDE_BOUNDS
-from civicmill.operators.latest import latest_steps
-from civicmill.operators.steps import Step, apply_steps, computed_once, named
+from civicmill.operators.latest import keep_latest_narrow, latest_steps
+from civicmill.operators.steps import Step, apply_steps, named
 from civicmill.operators.unpack import object_steps
 
 # Each modelled column and the key that the source sends it under.
@@ -44,8 +44,7 @@ _TIMESTAMPS = ("created_at", "closed_at", "resolution_updated_at")
 _COORDINATE_BOUNDS = {"latitude": LATITUDE_BOUNDS, "longitude": LONGITUDE_BOUNDS}
 _LABELS = ("complaint_type", "complaint_descriptor", "status", "submission_channel")
 
-# Up to this many parsed columns cost less to shuffle than to parse again afterwards.
-_FEW_COLUMNS = 10
+_TIE_BREAKS = ("raw_data", "source_relation")
 
 
 def version_order(bronze_columns: Collection[str]) -> list[str]:
@@ -72,18 +71,16 @@ def cleaned(column: str) -> str:
 
 
 def _text_steps(columns: Collection[str]) -> list[Step]:
-    """Add the modelled columns as they were sent. Read as text, a JSON number would lose digits to a double."""
-    fields = {PAYLOAD_KEYS[c]: "variant" if c in _COORDINATE_BOUNDS else "string" for c in columns}
+    """Add the modelled columns as they were sent."""
+    parse = object_steps("raw_data", [PAYLOAD_KEYS[column] for column in columns], "_record")
     values = named({column: f"_record.{PAYLOAD_KEYS[column]}" for column in columns})
-    return [*object_steps("raw_data", fields, "_record"), Step(["* EXCEPT (_record)", *values])] if columns else []
+    return [*parse, Step(["* EXCEPT (_record)", *values])] if columns else []
 
 
 def _typing_steps(columns: Collection[str]) -> list[Step]:
-    numbers = [column for column in columns if column in _COORDINATE_BOUNDS]
-    digits = {column: f"cast({column} AS string)" for column in numbers}
-    typed = {column: parse_decimal(column, 18, 12) for column in numbers}
+    typed = {column: parse_decimal(column, 18, 12) for column in columns if column in _COORDINATE_BOUNDS}
     typed |= {column: parse_timestamp(column) for column in columns if column in _TIMESTAMPS}
-    return [Step([f"* EXCEPT ({', '.join(changed)})", *named(changed)]) for changed in (digits, typed) if changed]
+    return [Step([f"* EXCEPT ({', '.join(typed)})", *named(typed)])] if typed else []
 
 
 def _parse_steps(columns: Collection[str]) -> list[Step]:
@@ -98,29 +95,24 @@ def _clean_step(columns: Iterable[str], carry: Sequence[str] = ()) -> Step:
     return _with_lineage(named({column: cleaned(column) for column in columns}), carry)
 
 
-def _latest_complaint_steps(
-    bronze_columns: Collection[str], columns: Iterable[str], per: Sequence[str] = (), carry: Sequence[str] = ()
-) -> list[Step]:
-    columns = list(dict.fromkeys(["complaint_id", "created_at", *columns]))
-    before_shuffle, after_shuffle = (columns, []) if len(columns) <= _FEW_COLUMNS else (columns[:1], columns[1:])
-    return [
-        *_text_steps(before_shuffle),
-        Step(["*"], where="complaint_id IS NOT NULL"),
-        *latest_steps([cleaned("complaint_id"), *per], version_order(bronze_columns)),
-        *_text_steps(after_shuffle),
-        *_typing_steps(columns),
-        _clean_step(columns, [*per, *carry]),
-    ]
-
-
 def flatten_steps(columns: Collection[str] = PAYLOAD_KEYS) -> list[Step]:
     """The steps of `flatten`."""
     return [*_parse_steps(columns), _with_lineage(columns)]
 
 
-def stage_steps(bronze_columns: Collection[str], columns: Iterable[str] = PAYLOAD_KEYS) -> list[Step]:
-    """The steps of `stage`."""
-    return [*_latest_complaint_steps(bronze_columns, columns), Step(["*"], where="created_at IS NOT NULL")]
+def stage_steps(bronze_columns: Collection[str]) -> list[Step]:
+    """What `stage` gives, as one chain of steps for a view. Only rows without a ``record_index`` need their payload."""
+    order = version_order(bronze_columns)
+    if "record_index" in order:
+        order[order.index("raw_data")] = "if(record_index IS NULL, raw_data, NULL)"
+    return [
+        *_text_steps(PAYLOAD_KEYS),
+        Step(["*"], where="complaint_id IS NOT NULL"),
+        *latest_steps([cleaned("complaint_id")], order),
+        *_typing_steps(PAYLOAD_KEYS),
+        _clean_step(PAYLOAD_KEYS),
+        Step(["*"], where="created_at IS NOT NULL"),
+    ]
 
 
 def with_sent(bronze: DataFrame, columns: Collection[str]) -> DataFrame:
@@ -135,7 +127,7 @@ def with_types(sent: DataFrame) -> DataFrame:
 
 def payload_texts(bronze: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add top-level payload keys as text, exactly as they were sent."""
-    parse = object_steps("raw_data", dict.fromkeys(keys, "string"), "_record")
+    parse = object_steps("raw_data", keys, "_record")
     return apply_steps(bronze, [*parse, Step(["* EXCEPT (_record)", *(f"_record.`{key}`" for key in keys)])])
 
 
@@ -146,7 +138,30 @@ def flatten(bronze: DataFrame, columns: Collection[str] = PAYLOAD_KEYS) -> DataF
 
 def clean_records(bronze: DataFrame, columns: Collection[str] = PAYLOAD_KEYS) -> DataFrame:
     """One clean row per bronze row, with nothing deduplicated or dropped. Works on streams too."""
-    return computed_once(apply_steps(bronze, [*_parse_steps(columns), _clean_step(columns)]))
+    return apply_steps(bronze, [*_parse_steps(columns), _clean_step(columns)])
+
+
+def latest_records(
+    bronze: DataFrame,
+    columns: Sequence[str],
+    identity: str = "complaint_id",
+    per: Sequence[str] = (),
+    carry: Sequence[str] = (),
+    totals: Sequence[Column] = (),
+    where: str = "complaint_id IS NOT NULL",
+) -> DataFrame:
+    """The typed but uncleaned ``columns`` of each complaint's latest record. No payload is shuffled to find it.
+
+    ``identity`` is SQL for the id that records share, and ``totals`` are aggregates over all those records.
+    """
+
+    def parsed(records: DataFrame) -> DataFrame:
+        identified = Step(["* EXCEPT (complaint_id)", f"{identity} AS complaint_id"], where)
+        return apply_steps(records, [*_text_steps(columns), identified])
+
+    order = [column for column in version_order(bronze.columns) if column not in _TIE_BREAKS]
+    values = [*columns, "source_relation", *carry]
+    return with_types(keep_latest_narrow(bronze, parsed, ["complaint_id", *per], order, _TIE_BREAKS, values, totals))
 
 
 def latest_complaints(
@@ -159,7 +174,9 @@ def latest_complaints(
         per: further columns of ``bronze``, for each value of which a record is kept.
         carry: columns of ``bronze`` to pass on unchanged.
     """
-    return apply_steps(bronze, _latest_complaint_steps(bronze.columns, columns, per, carry))
+    columns = list(dict.fromkeys(["complaint_id", "created_at", *columns]))
+    latest = latest_records(bronze, columns, cleaned("complaint_id"), per, carry)
+    return apply_steps(latest, [_clean_step(columns, [*per, *carry])])
 
 
 def drop_undated(latest: DataFrame) -> DataFrame:
@@ -172,4 +189,4 @@ def stage(bronze: DataFrame, columns: Iterable[str] = PAYLOAD_KEYS) -> DataFrame
 
     Spark can't prune the keys that a JSON parse reads, so name the ``columns`` when few are needed.
     """
-    return computed_once(apply_steps(bronze, stage_steps(bronze.columns, columns)))
+    return latest_complaints(bronze, columns).where("created_at IS NOT NULL")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.operators.steps import Step, apply_steps
 
+# The most numbers that the filter of `keep_latest_narrow` can hold, which bounds its broadcast.
+_FILTER_BUCKETS = 2**22
+
 
 def _newest_first(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"(PARTITION BY {', '.join(keys)} ORDER BY {', '.join(f'{column} DESC NULLS LAST' for column in order)})"
@@ -28,13 +31,49 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return apply_steps(rows, latest_steps(keys, order))
 
 
-def latest_with_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
-    """Per key, the ``order`` columns of its latest row and aggregates over all its rows, in one pass.
+def keep_latest_narrow(
+    source: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    order: Sequence[str],
+    tie_breaks: Sequence[str],
+    values: Sequence[str],
+    totals: Sequence[Column] = (),
+) -> DataFrame:
+    """`keep_latest` over ``prepare(source)``, for ``tie_breaks`` that are too wide to shuffle.
+
+    Returns the keys, the ``order`` and ``values`` of the latest row, and ``totals`` over all rows of the key.
 
-    To bring further columns of that row along, put them at the end of ``order``.
+    Each task sorts its own rows by the tie-breaks and sends on only their places, which settles every tie within
+    a task. Tied rows nearly always lie together. Where two tasks do tie, the rows of ``source`` with those values
+    of ``order`` are prepared again and compared in full. They are found by a hash filter of bounded size, and
+    adaptive execution skips that second scan if no key needs it. A null key keeps any one of its tied rows.
     """
-    version = F.struct(*(column for column in order if column not in keys))
-    return rows.groupBy(*keys).agg(F.max(version).alias("_latest"), *totals).select("*", "_latest.*").drop("_latest")
+    keys, fields = list(keys), [column for column in dict.fromkeys([*order, *values]) if column not in keys]
+    placed = (
+        prepare(source)
+        .sortWithinPartitions(*dict.fromkeys([*keys, *order, *tie_breaks]))
+        .selectExpr("*", "monotonically_increasing_id() AS _place", "spark_partition_id() AS _task")
+    )
+    best = placed.groupBy(*keys).agg(
+        F.expr(f"max(struct({', '.join(dict.fromkeys([*order, '_task', '_place', *fields]))})) AS _best"),
+        F.expr(f"max(struct({', '.join(order)}, -_task AS _task)) AS _rival"),
+        *totals,
+    )
+    is_disputed = "_best._task != -_rival._task"
+
+    def bucket(prefix: str) -> str:
+        return f"pmod(xxhash64({', '.join(prefix + column for column in order)}), {_FILTER_BUCKETS})"
+
+    buckets = best.where(is_disputed).selectExpr(f"{bucket('_best.')} AS _bucket").distinct()
+    suspects = prepare(source.join(F.broadcast(buckets), F.expr(f"{bucket('')} = _bucket"), "left_semi"))
+    settled = keep_latest(suspects, keys, [*order, *tie_breaks]).selectExpr(*keys, f"struct({', '.join(fields)}) AS _exact")
+    undisputed = f"struct({', '.join(f'_best.{column} AS {column}' for column in fields)})"
+    return (
+        best.join(settled, keys, "left")
+        .selectExpr("*", f"if({is_disputed} AND _exact IS NOT NULL, _exact, {undisputed}) AS _latest")
+        .selectExpr("* EXCEPT (_best, _rival, _exact, _latest)", "_latest.*")
+    )
 
 
 def flag_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

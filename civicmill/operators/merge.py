@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.functions.temporal import timestamp_literal
@@ -30,12 +30,24 @@ class Merge(ABC):
         return delta
 
     @abstractmethod
+    def reach(self, delta: DataFrame) -> tuple[DataFrame, Column]:
+        """A narrow summary of the delta, and the condition under which one of its rows may change a stored row."""
+
+    @abstractmethod
+    def fold(self, affected: DataFrame, delta: DataFrame) -> DataFrame:
+        """What takes the place of the stored rows within reach."""
+
     def affected(self, stored: DataFrame, delta: DataFrame) -> DataFrame:
         """The stored rows that may change."""
+        return stored.join(*self.reach(delta), "left_semi")
 
-    @abstractmethod
     def combine(self, stored: DataFrame, delta: DataFrame) -> DataFrame:
-        """What takes the place of ``stored``, which is any part of the table that includes the affected rows."""
+        """What takes the place of ``stored``, which is any part of the table that includes the affected rows.
+
+        All other rows are passed on as they are, and meet no window or aggregate.
+        """
+        untouched = stored.join(*self.reach(delta), "left_anti")
+        return untouched.unionByName(self.fold(self.affected(stored, delta), delta), allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -48,15 +60,13 @@ class Upsert(Merge):
 
     keys: list[str]
 
-    def affected(self, stored: DataFrame, delta: DataFrame) -> DataFrame:
-        return stored.join(delta, self.keys, "left_semi")
+    def reach(self, delta: DataFrame) -> tuple[DataFrame, Column]:
+        arrived = delta.selectExpr(*(f"{key} AS _{key}" for key in self.keys))
+        return arrived, F.expr(" AND ".join(f"{key} = _{key}" for key in self.keys))
 
-    def combine(self, stored: DataFrame, delta: DataFrame) -> DataFrame:
-        retired = [column for column in stored.columns if column not in delta.columns]
-        untouched = stored.join(delta, self.keys, "left_anti").selectExpr(*stored.columns)
-        if retired:
-            delta = delta.join(stored.select(*self.keys, *retired), self.keys, "left")
-        return untouched.unionByName(delta, allowMissingColumns=True)
+    def fold(self, affected: DataFrame, delta: DataFrame) -> DataFrame:
+        retired = [column for column in affected.columns if column not in delta.columns]
+        return delta.join(affected.select(*self.keys, *retired), self.keys, "left") if retired else delta
 
 
 @dataclass(frozen=True)
@@ -65,5 +75,22 @@ class KeepGreatest(Upsert):
 
     order: Sequence[str]
 
-    def combine(self, stored: DataFrame, delta: DataFrame) -> DataFrame:
-        return keep_latest(stored.unionByName(delta), self.keys, self.order)
+    def fold(self, affected: DataFrame, delta: DataFrame) -> DataFrame:
+        return keep_latest(affected.unionByName(delta), self.keys, self.order)
+
+
+@dataclass(frozen=True)
+class Restate(Merge):
+    """Let the delta take the place of all stored rows whose ``key``, given as SQL, is in the one column of ``keys``.
+
+    A key that the delta lacks is deleted.
+    """
+
+    key: str
+    keys: DataFrame
+
+    def reach(self, delta: DataFrame) -> tuple[DataFrame, Column]:
+        return self.keys.toDF("_key"), F.expr(f"{self.key} = _key")
+
+    def fold(self, affected: DataFrame, delta: DataFrame) -> DataFrame:
+        return delta

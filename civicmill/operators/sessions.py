@@ -41,13 +41,13 @@ class Sessions(Merge):
             .drop("_session")
         )
 
-    def affected(self, stored: DataFrame, delta: DataFrame) -> DataFrame:
-        arrived = delta.groupBy(self.key).agg(*self._extent("_from", "_until"))
+    def reach(self, delta: DataFrame) -> tuple[DataFrame, Column]:
+        arrived = delta.groupBy(F.col(self.key).alias("_key")).agg(*self._extent("_from", "_until"))
         is_near = (F.col("last_at") >= F.col("_from") - self._gap) & (F.col("first_at") <= F.col("_until") + self._gap)
-        return stored.join(arrived, self.key).where(is_near)
+        return arrived, (F.col(self.key) == F.col("_key")) & is_near
 
-    def combine(self, stored: DataFrame, delta: DataFrame) -> DataFrame:
-        return self.start(stored.unionByName(delta))
+    def fold(self, affected: DataFrame, delta: DataFrame) -> DataFrame:
+        return self.start(affected.unionByName(delta))
 
     @property
     def _gap(self) -> Column:

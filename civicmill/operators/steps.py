@@ -29,11 +29,6 @@ def once(expression: str) -> str:
     return f"explode(array({expression}))"
 
 
-def computed_once(rows: DataFrame) -> DataFrame:
-    """`once` for all columns."""
-    return rows.selectExpr("inline(array(struct(*)))")
-
-
 def apply_steps(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
     for step in steps:
         rows = (rows.where(step.where) if step.where else rows).selectExpr(*step.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +15,14 @@ def _parsing_steps(parse: str, read: str, name: str) -> list[Step]:
     return [Step(["*", f"{once(parse)} AS _parsed"]), Step(["* EXCEPT (_parsed)", f"{read} AS {name}"])]
 
 
-def object_steps(text: str, fields: Mapping[str, str], name: str) -> list[Step]:
-    """Add the struct ``name`` with the declared keys of a JSON object; null if ``text`` is anything else."""
-    return _parsing_steps(payload.parse_object(text, fields), payload.whole_object("_parsed"), name)
+def object_steps(text: str, keys: Collection[str], name: str) -> list[Step]:
+    """Add the struct ``name`` with the given keys of a JSON object as text; null if ``text`` is anything else."""
+    return _parsing_steps(payload.parse_object(text, keys), payload.whole_object("_parsed"), name)
+
+
+def with_member_types(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the ``key`` and JSON ``type`` of each member of an object; null if ``text`` is anything else."""
+    return apply_steps(rows, _parsing_steps(payload.parse_members(text), payload.member_types("_parsed"), name))
 
 
 def with_json_value(rows: DataFrame, text: str, sql_type: str, name: str) -> DataFrame:
@@ -35,13 +40,14 @@ def with_array_length(rows: DataFrame, text: str, name: str) -> DataFrame:
 def with_array_elements(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Replace ``text`` by the JSON texts of its elements; null unless it is one well-formed JSON array.
 
-    The few texts that the quick parser might alter are parsed again as variants, which keep every value
-    exactly. Variants can't hold an object that repeats a key, so there the quick result stands.
+    Numbers keep the digits that were sent. The few texts whose strings the quick parser might alter are parsed
+    again as variants. Those can't hold an object that repeats a key, so there the quick result stands.
     """
+    rows = rows.withColumn(text, F.expr(payload.shield_fractions(text)))
     quick = apply_steps(rows, _parsing_steps(payload.parse_array(text), payload.whole_array("_parsed"), "_quick"))
     doubtful = quick.withColumn(text, F.when(F.expr(payload.may_be_altered(text, "_quick")), F.col(text)))
-    elements = """coalesce(transform(_exact, element -> to_json(element)),
-                           transform(_quick, element -> coalesce(element, 'null')))"""
+    elements = f"""transform(coalesce(transform(_exact, element -> to_json(element)), _quick),
+                             element -> coalesce({payload.restore_fractions("element")}, 'null'))"""
     return (
         with_json_value(doubtful, text, "array<variant>", "_exact")
         .withColumn(name, F.expr(once(elements)))

@@ -3,37 +3,63 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from civicmill.models.star import Lookups
 from civicmill.operators.latest import keep_latest
-from civicmill.plans.gold import build_dimensions, build_fact, build_summary
+from civicmill.plans.gold import build_borough_dimension, build_fact, build_summary, build_type_dimension
+from civicmill.plans.increments import ALL_LOADS, recent_loads
 from civicmill.plans.lookups import store_lookups
 from civicmill.plans.silver import refresh_staging, snapshot_history
 from civicmill.plans.stored import StoredModels
-from civicmill.quality.checks import Check, run_checks
+from civicmill.quality.checks import Check, count_and_check
 from civicmill.quality.loads import freshness
 from civicmill.quality.suites import layer_checks
 from civicmill.runtime.folders import Folder
 from civicmill.runtime.session import in_parallel
-from civicmill.sources.warehouse import Warehouse
+from civicmill.sources.warehouse import BRONZE, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The stages in order, each with the models it builds.
-STAGE_MODELS = {
-    "staging": ("stage_complaints",),
-    "enriched": ("enrich_complaints",),
-    "dimensions": ("dim_borough", "dim_complaint_type"),
-    "fact": ("fact",),
-    "summary": ("daily_summary",),
-    "history": ("complaint_history",),
+
+class Stage(NamedTuple):
+    """The models that are built and checked together, and the stages that must have gone well before."""
+
+    models: tuple[str, ...]
+    after: tuple[str, ...] = ()
+
+
+# The daily build: one stage after another, so that an error stops all that follow.
+STAGES = {
+    "staging": Stage(("stage_complaints",)),
+    "enriched": Stage(("enrich_complaints",), after=("staging",)),
+    "dimensions": Stage(("dim_borough", "dim_complaint_type"), after=("enriched",)),
+    "fact": Stage(("fact",), after=("dimensions",)),
+    "summary": Stage(("daily_summary",), after=("fact",)),
+    "history": Stage(("history",), after=("summary",)),
 }
-STAGES = tuple(STAGE_MODELS)
+
+# Every model with those that it is built from, bronze and the lookups included.
+_PARENTS = {
+    "complaints_raw": (),
+    "borough_lookup": (),
+    "complaint_type_lookup": (),
+    "flatten_complaints": ("complaints_raw",),
+    "history": ("complaints_raw",),
+    "stage_complaints": ("flatten_complaints",),
+    "enrich_complaints": ("stage_complaints",),
+    "dim_borough": ("stage_complaints", "borough_lookup"),
+    "dim_complaint_type": ("stage_complaints", "complaint_type_lookup"),
+    "fact": ("enrich_complaints", "dim_borough", "dim_complaint_type"),
+    "daily_summary": ("fact", "dim_borough", "dim_complaint_type"),
+}
+MODEL_STAGES = {model: Stage((model,), parents) for model, parents in _PARENTS.items()}
 
 _JOURNAL = "builds"
 
@@ -45,94 +71,114 @@ class StageResult:
     stage: str
     result: str
     stage_rows: int | None = None
+    checks_run: int | None = None
     failed_checks: int | None = None
 
 
+def any_errors(results: Sequence[StageResult]) -> bool:
+    """Whether a check of severity error failed in a run."""
+    return any(outcome.result == "error" for outcome in results)
+
+
 @dataclass(frozen=True)
 class Build:
-    """One run of the build.
+    """One run of the build, from the warehouse's bronze table.
 
     Attributes:
-        bronze: the bronze rows that the run sees.
         as_of: the run's one clock, for ages, audit stamps and history. It also names the run in the journal.
-        lookups: replace the stored lookups before the dimensions are built; by default those stay.
+        through: the run sees the loads up to this time.
+        lookups: replace the stored lookups before anything is built; by default those stay.
         full_refresh: rebuild staging and the fact from nothing. History is never rebuilt.
-        gated: whether a failed check of severity error stops the later stages.
+        by_model: follow `MODEL_STAGES` instead of `STAGES`, which also checks bronze and the lookups, and lets
+            an error stop only the models that are built from the faulty one.
+        gated: whether a failed check of severity error stops anything.
         checks: each is run after the stage that builds its model.
     """
 
     warehouse: Warehouse
-    bronze: DataFrame
     as_of: datetime
+    through: datetime = ALL_LOADS
     lookups: Lookups | None = None
     full_refresh: bool = False
+    by_model: bool = False
     gated: bool = True
     checks: Sequence[Check] = tuple(layer_checks())
 
-    def run(self, stages: Collection[str] = STAGES) -> list[StageResult]:
-        """Build and check the given stages in order. Tables of skipped stages stay as last published."""
-        if unknown := set(stages) - set(STAGES):
-            raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}.")
+    @property
+    def stages(self) -> Mapping[str, Stage]:
+        return MODEL_STAGES if self.by_model else STAGES
+
+    def run(self, stages: Collection[str] | None = None) -> list[StageResult]:
+        """Build and check the given stages, or all, in order. Tables of skipped stages stay as last published."""
+        stages = self.stages if stages is None else stages
+        if unknown := set(stages) - set(self.stages):
+            raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {list(self.stages)}.")
         with self.warehouse.exclusive("build"):
+            if self.lookups:
+                store_lookups(self.warehouse, self.lookups)
             return in_parallel(self.warehouse.spark, lambda: self._run_stages(stages), self._report_freshness)[0]
 
     def resume(self) -> list[StageResult]:
         """Continue a run with this clock at its first unfinished stage, knowing only what is stored."""
-        journal, finished = self._journal, 0
+        journal, order, finished = self._journal, list(self.stages), 0
         for name in journal.names():
             entry = StageResult(**journal.read_json(name)["outcome"])
-            position = STAGES.index(entry.stage)
+            position = order.index(entry.stage)
             if position <= finished:
-                finished = position if self._stops_the_run(entry) else position + 1
-        return self.run(STAGES[finished:])
-
-    def _run_stages(self, stages: Collection[str]) -> list[StageResult]:
-        results: list[StageResult] = []
-        models = StoredModels(self.warehouse, self.as_of)
-        for stage in (stage for stage in STAGES if stage in stages):
-            if any(map(self._stops_the_run, results)):
-                results.append(StageResult(stage, "skipped"))
-            else:
-                self._build(stage, models)
-                results.append(self._check(stage, models))
-            self._record(results[-1])
+                finished = position if self._stops_the_next(entry) else position + 1
+        return self.run(order[finished:])
+
+    def _run_stages(self, chosen: Collection[str]) -> list[StageResult]:
+        results, stopped = [], set()
+        models = StoredModels(self.warehouse, self.as_of, self.through)
+        for name, stage in self.stages.items():
+            if stopped.intersection(stage.after):
+                stopped.add(name)
+            if name in chosen:
+                results.append(StageResult(name, "skipped") if name in stopped else self._run_stage(name, models))
+                self._record(results[-1])
+                if self._stops_the_next(results[-1]):
+                    stopped.add(name)
         return results
 
-    def _stops_the_run(self, outcome: StageResult) -> bool:
+    def _run_stage(self, name: str, models: StoredModels) -> StageResult:
+        built = self.stages[name].models
+        in_parallel(self.warehouse.spark, *(partial(self._build, model, models) for model in built))
+        checks = [check for check in self.checks if check.model in built]
+        rows, failed = count_and_check(models.row_for_row(built), checks, models.needed_by(checks))
+        for check in failed:
+            log.warning("Check %s(%s) on %s: %d failures.", check.rule, check.target, check.model, check.failures)
+        result = "error" if any(check.severity == "error" for check in failed) else "warn" if failed else "pass"
+        return StageResult(name, result, rows, len(checks), len(failed))
+
+    def _stops_the_next(self, outcome: StageResult) -> bool:
         return outcome.result == "skipped" or (self.gated and outcome.result == "error")
 
     def _report_freshness(self) -> None:
-        source = freshness(self.bronze, self.as_of).first()
+        source = freshness(recent_loads(self.warehouse.table(BRONZE), min(self.through, self.as_of)), self.as_of).first()
         level = logging.INFO if source.result == "pass" else logging.WARNING
         log.log(level, "Bronze freshness: %s, last loaded at %s.", source.result, source.last_loaded_at)
 
-    def _build(self, stage: str, models: StoredModels) -> None:
-        """Store what the stage builds. The enriched model is a view over staging and needs no storing."""
+    def _build(self, model: str, models: StoredModels) -> None:
+        """Store the model. Bronze and the lookups are stored already, and views need no storing."""
         warehouse, as_of = self.warehouse, self.as_of
-        if stage == "staging":
-            refresh_staging(warehouse, self.bronze, self.full_refresh)
-        elif stage == "dimensions":
-            if self.lookups:
-                store_lookups(warehouse, self.lookups)
-            build_dimensions(warehouse, models.stage_complaints, models.lookups, as_of)
-        elif stage == "fact":
+        if model == "stage_complaints":
+            refresh_staging(warehouse, self.through, self.full_refresh)
+        elif model == "dim_borough":
+            build_borough_dimension(warehouse, models.stage_complaints, models.borough_lookup, as_of)
+        elif model == "dim_complaint_type":
+            build_type_dimension(warehouse, models.stage_complaints, models.complaint_type_lookup, as_of)
+        elif model == "fact":
             build_fact(warehouse, models.enrich_complaints, as_of, self.full_refresh)
-        elif stage == "summary":
+        elif model == "daily_summary":
             build_summary(warehouse, as_of)
-        elif stage == "history":
-            snapshot_history(warehouse, self.bronze, as_of)
-
-    def _check(self, stage: str, models: StoredModels) -> StageResult:
-        built = STAGE_MODELS[stage]
-        checks = [check for check in self.checks if check.model in built]
-        counts = [getattr(models, model).count for model in built]
-        failed, *sizes = in_parallel(self.warehouse.spark, lambda: _failed_severities(checks, models), *counts)
-        result = "error" if "error" in failed else "warn" if failed else "pass"
-        return StageResult(stage, result, sum(sizes), len(failed))
+        elif model == "history":
+            snapshot_history(warehouse, as_of, self.through)
 
     @property
     def _journal(self) -> Folder:
-        return self.warehouse.folder / f"{_JOURNAL}/{self.as_of:%Y%m%dT%H%M%S.%f}"
+        kind = "models" if self.by_model else "stages"
+        return self.warehouse.folder / f"{_JOURNAL}/{self.as_of:%Y%m%dT%H%M%S.%f}-{kind}"
 
     def _record(self, outcome: StageResult) -> None:
         journal = self._journal
@@ -142,18 +188,11 @@ class Build:
         log.info("Stage %s: %s.", outcome.stage, outcome.result)
 
 
-def _failed_severities(checks: Sequence[Check], models: StoredModels) -> list[str]:
-    failed = run_checks(checks, models.needed_by(checks)).where("failures > 0").collect() if checks else []
-    for check in failed:
-        log.warning("Check %s(%s) on %s: %d failures.", check.rule, check.target, check.model, check.failures)
-    return [check.severity for check in failed]
-
-
 def build_journal(warehouse: Warehouse) -> DataFrame:
     """How each stage of each run last ended."""
     schema = (
         "run_at string, entry int, "
-        "outcome struct<stage: string, result: string, stage_rows: bigint, failed_checks: bigint>"
+        "outcome struct<stage: string, result: string, stage_rows: bigint, checks_run: bigint, failed_checks: bigint>"
     )
     entries = warehouse.spark.read.json(warehouse.folder.uri_of(_JOURNAL), schema, recursiveFileLookup=True)
     outcomes = entries.selectExpr("cast(run_at AS timestamp_ntz) AS run_at", "outcome.*", "entry")

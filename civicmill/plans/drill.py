@@ -5,7 +5,7 @@ from __future__ import annotations
 from contextlib import suppress
 from dataclasses import replace
 
-from civicmill.plans.build import STAGES, Build
+from civicmill.plans.build import Build
 from civicmill.sources.table import Table
 from civicmill.sources.warehouse import PERIODS, Warehouse
 
@@ -23,18 +23,19 @@ class FailingWarehouse(Warehouse):
     """A view of a warehouse in which writes to one table stop with their files on disk, but unpublished."""
 
     def __init__(self, warehouse: Warehouse, failing_table: str):
-        super().__init__(warehouse.spark, warehouse.folder.uri, warehouse.split_from_bytes)
+        super().__init__(warehouse.spark, warehouse.folder.uri)
         self.failing_table = failing_table
 
-    def table(self, name: str, always_split: bool = False) -> Table:
+    def table(self, name: str) -> Table:
         if name == self.failing_table:
-            return _NeverPublished(self.folder / name, PERIODS.get(name), self.split_from_bytes)
-        return super().table(name, always_split)
+            return _NeverPublished(self.folder / name, PERIODS.get(name))
+        return super().table(name)
 
 
 def stop_after(build: Build, stage: str) -> None:
     """Run the build only through ``stage``."""
-    build.run(STAGES[: STAGES.index(stage) + 1])
+    order = list(build.stages)
+    build.run(order[: order.index(stage) + 1])
 
 
 def stop_while_writing(build: Build, table: str) -> None:

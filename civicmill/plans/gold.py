@@ -14,8 +14,9 @@ from civicmill.models.schemas import DIM_BOROUGH_SCHEMA, DIM_TYPE_SCHEMA, FACT_S
 from civicmill.models.star import Dimensions, Lookups, borough_dimension, fact_rows, star_join, type_dimension
 from civicmill.models.summary import summarize_days
 from civicmill.operators.merge import Upsert, above_high_water_mark
+from civicmill.plans.increments import ALL_LOADS
 from civicmill.plans.lookups import load_lookup_files, stored_lookups
-from civicmill.plans.silver import refresh_staging
+from civicmill.plans.silver import refresh_staging, stored_staging
 from civicmill.quality.declared import DeclaredSchema, SchemaViolation
 from civicmill.runtime.session import in_parallel
 from civicmill.sources.table import Notes, Table
@@ -84,16 +85,16 @@ def build_summary(warehouse: Warehouse, as_of: datetime) -> DataFrame:
 
 def build_star(
     warehouse: Warehouse,
-    bronze: DataFrame,
-    lookups: Lookups,
     as_of: datetime,
+    through: datetime = ALL_LOADS,
     full_refresh: bool = False,
     schema: DeclaredSchema = FACT_SCHEMA,
 ) -> DataFrame:
     """Bring staging, both dimensions and the fact up to date, without data checks. Returns the rows merged."""
     with warehouse.exclusive("build"):
-        staged = refresh_staging(warehouse, bronze, full_refresh)
-        build_dimensions(warehouse, staged, lookups, as_of)
+        refresh_staging(warehouse, through, full_refresh)
+        staged = stored_staging(warehouse)
+        build_dimensions(warehouse, staged, stored_lookups(warehouse), as_of)
         return build_fact(warehouse, enrich(staged, as_of), as_of, full_refresh, schema)
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from civicmill.plans.increments import unseen_loads
 from civicmill.quality.profile import PAGE_COUNTERS, profile_pages
 from civicmill.runtime.folders import Folder
 from civicmill.runtime.scratch import materialize, materialized
@@ -19,25 +21,29 @@ from civicmill.sources.landing import (
     page_records,
     split_files,
 )
-from civicmill.sources.paged import DEFAULT_PAGING, PAGE_KEY, PageSource, Paging, pull_pages
-from civicmill.sources.warehouse import BRONZE, FILE_LOG, PAGE_LOG, Warehouse
+from civicmill.sources.paged import DEFAULT_PAGING, PAGE_KEY, PageSource, Paging, SourceUnavailableError, pulled_pages
+from civicmill.sources.warehouse import BRONZE, FILE_LOG, LOADED_FILES, PAGE_LOG, Warehouse
 
 LOAD_SIGNALS = "signals/bronze_loaded"
 
 
 def extract(warehouse: Warehouse, source: PageSource, landing: Folder, paging: Paging = DEFAULT_PAGING) -> DataFrame:
-    """Pull, profile and land the source's pages. Returns the page log, which lists failed pages too.
+    """Pull, profile and land the source's pages. Returns the files now in the landing area, listed only once.
 
-    A run enters the log once all its pages have landed, and is not pulled again.
+    A run enters the page log, which lists failed pages too, once all its pages have landed, and is not pulled
+    again. If the source goes down first, what was received is landed, and the run raises and stays unfinished.
     """
     with warehouse.exclusive("extract"):
         log = warehouse.table(PAGE_LOG)
         finished_runs = log.read().select("run_id").distinct() if log.exists else None
-        pages = name_pages(pull_pages(source, paging, finished_runs))
-        with materialized(warehouse.spark, _profiled(pages)) as entries:
-            land_pages(landing, pages)
-            log.append(entries)
-        return log.read()
+        with pulled_pages(warehouse.spark, source, paging, finished_runs) as pulled:
+            pages = name_pages(pulled)
+            with materialized(warehouse.spark, _profiled(pages)) as entries:
+                files = land_pages(landing, pages)
+                if source.has_gone_down(pulled, paging):
+                    raise SourceUnavailableError("The source stopped answering. Repeat the run to finish it.")
+                log.append(entries)
+        return files
 
 
 def _profiled(pages: DataFrame) -> DataFrame:
@@ -45,26 +51,46 @@ def _profiled(pages: DataFrame) -> DataFrame:
     return pages.drop("body").join(profile, PAGE_KEY, "left")
 
 
+def loaded_files(warehouse: Warehouse) -> DataFrame:
+    """The ``filename`` and ``bronze_rows`` of the files that bronze holds. The caller holds the bronze lease.
+
+    This list follows bronze's versions and reads only what was appended since it was last asked for. So it can't
+    disagree with bronze, wherever a job stops. It is counted anew only after rows have left bronze.
+    """
+    bronze, files = warehouse.table(BRONZE), warehouse.table(LOADED_FILES)
+    if not bronze.exists:
+        return warehouse.spark.sql("SELECT '' AS filename, 0L AS bronze_rows LIMIT 0")
+    has_only_grown = files.exists and bronze.changes_since(files.notes["bronze_version"]) <= {"append"}
+    increment = unseen_loads(bronze, files.notes if has_only_grown else {})
+    if increment.rows is not None:
+        counted = increment.rows.groupBy("filename").agg(F.count("*").alias("bronze_rows"))
+        files.replace(counted, periods=[] if has_only_grown else None, notes=increment.notes)
+    return files.read()
+
+
 def load_new_files(
-    warehouse: Warehouse, landing: Folder, loaded_at: datetime, source_label: str = SOURCE_LABEL
+    warehouse: Warehouse,
+    landing: Folder,
+    loaded_at: datetime,
+    source_label: str = SOURCE_LABEL,
+    listing: DataFrame | None = None,
 ) -> DataFrame:
     """Append the records of the landed files that bronze doesn't hold, and signal the load.
 
-    Bronze itself says which files it holds, so no restart can load one twice, and those files are
-    not even opened. Returns each file's ``outcome`` (skipped, rejected or loaded), the ``rows_loaded``
-    now and its ``bronze_rows`` in all. Loaded and rejected files are kept in the file log.
+    No restart can load a file twice, and loaded files are not even opened. ``listing`` spares listing the landing
+    area again. Returns each file's ``outcome`` (skipped, rejected or loaded), the ``rows_loaded`` now and its
+    ``bronze_rows`` in all. Loaded and rejected files are kept in the file log.
     """
     with warehouse.exclusive("bronze"):
-        bronze = warehouse.table(BRONZE)
-        files = list_files(landing).select("filename", "path")
-        held = bronze.read() if bronze.exists else files.limit(0)
-        files = materialize(files.join(held.groupBy("filename").count(), "filename", "left"))
-        new_files = read_files(landing, files.where("count IS NULL")).select("filename", "content")
+        files = (list_files(landing) if listing is None else listing).select("filename", "path", "size_bytes")
+        held = loaded_files(warehouse).groupBy("filename").agg(F.sum("bronze_rows").alias("held"))
+        files = materialize(files.join(held, "filename", "left"))
+        new_files = read_files(landing, files.where("held IS NULL")).select("filename", "content")
         with materialized(warehouse.spark, split_files(new_files)) as split:
-            bronze.append(bronze_rows(split, loaded_at, source_label))
+            warehouse.table(BRONZE).append(bronze_rows(split, loaded_at, source_label))
             outcomes = warehouse.table(FILE_LOG).append(file_outcomes(split, loaded_at))
         signal_load(warehouse)
-    skipped = files.where("count IS NOT NULL").selectExpr("filename", "'skipped'", "0L", "count")
+    skipped = files.where("held IS NOT NULL").selectExpr("filename", "'skipped'", "0L", "held")
     return outcomes.selectExpr("filename", "outcome", "rows_loaded", "rows_loaded AS bronze_rows").union(skipped)
 
 
@@ -78,5 +104,4 @@ def ingest(
     warehouse: Warehouse, source: PageSource, landing: Folder, loaded_at: datetime, paging: Paging = DEFAULT_PAGING
 ) -> DataFrame:
     """The whole daily ingest: `extract`, then `load_new_files`, whose report it returns."""
-    extract(warehouse, source, landing, paging)
-    return load_new_files(warehouse, landing, loaded_at)
+    return load_new_files(warehouse, landing, loaded_at, listing=extract(warehouse, source, landing, paging))

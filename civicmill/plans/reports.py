@@ -34,11 +34,11 @@ REPORTS: dict[str, Callable[[StoredModels], DataFrame]] = {
     "resolution_curve": lambda stored: service.unresolved_over_time(stored.described_now),
     "resolution_templates": lambda stored: service.stock_answers(stored.fact),
     "resolution_themes": lambda stored: closing_themes(stored.enrich_complaints),
-    "status_at_week_start": lambda stored: lifecycle.weekly_caseload(stored.complaint_history, stored.complaints_raw),
-    "status_transitions": lambda stored: lifecycle.status_moves(stored.complaint_history),
-    "agency_reassignments": lambda stored: lifecycle.handovers(stored.complaint_history),
-    "agency_holding_time": lambda stored: lifecycle.holding_times(stored.complaint_history, stored.as_of),
-    "reopened_complaints": lambda stored: lifecycle.reopenings(stored.complaint_history),
+    "status_at_week_start": lambda stored: lifecycle.weekly_caseload(stored.history, stored.complaints_raw),
+    "status_transitions": lambda stored: lifecycle.status_moves(stored.history),
+    "agency_reassignments": lambda stored: lifecycle.handovers(stored.history),
+    "agency_holding_time": lambda stored: lifecycle.holding_times(stored.history, stored.as_of),
+    "reopened_complaints": lambda stored: lifecycle.reopenings(stored.history),
     "repeat_addresses": lambda stored: addresses.persistent_addresses(stored.stage_complaints),
     "recurrence_after_closure": lambda stored: addresses.recurrences(stored.enrich_complaints),
     "grid_density": lambda stored: spatial.heat_map(stored.described),

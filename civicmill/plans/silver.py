@@ -2,83 +2,53 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from civicmill.functions.temporal import timestamp_literal
 from civicmill.models.history import COMPLAINT_TRACKING, HISTORY_COLUMNS, observe_every_load, observe_once
 from civicmill.models.staging import drop_undated, latest_complaints
 from civicmill.operators.merge import KeepGreatest
+from civicmill.plans.increments import ALL_LOADS, recent_loads, unseen_loads
 from civicmill.sources.table import Notes, Table
-from civicmill.sources.warehouse import HISTORY, LATEST_COMPLAINTS, Warehouse
+from civicmill.sources.warehouse import BRONZE, HISTORY, LATEST_COMPLAINTS, Warehouse
 
-# An arrival is from a later load than any stored row, so these two columns always decide between them.
+# A file loads whole, so a stored row and an arrival that agree in these two columns are the same record.
 _LATER_RECORD_WINS = KeepGreatest(["complaint_id"], ["source_filename", "extracted_at"])
 
 
-@dataclass(frozen=True)
-class Increment:
-    """The bronze ``rows`` that a table has yet to take in, and the ``notes`` to store with it afterwards."""
-
-    rows: DataFrame
-    notes: Notes
-    is_empty: bool
-    starts_over: bool
-
-
-def unseen_loads(bronze: DataFrame, notes: Notes) -> Increment:
-    """The loads after those that ``notes`` record.
-
-    If bronze no longer has the recorded number of rows up to that point, because it was backfilled or
-    compacted, all of it counts as unseen.
-    """
-    mark = notes.get("loaded_through")
-    is_seen = f"extracted_at <= {timestamp_literal(datetime.fromisoformat(mark))}" if mark else "false"
-    rows, seen, newest = bronze.selectExpr("count(*)", f"count_if({is_seen})", "max(extracted_at)").first()
-    starts_over = seen != notes.get("bronze_rows")
-    return Increment(
-        rows=bronze if starts_over else bronze.where(f"NOT ({is_seen})"),
-        notes={"loaded_through": newest and newest.isoformat(), "bronze_rows": rows},
-        is_empty=rows == seen and not starts_over,
-        starts_over=starts_over,
-    )
-
-
-def refresh_staging(warehouse: Warehouse, bronze: DataFrame, full_refresh: bool = False) -> DataFrame:
-    """The staged complaints of all of ``bronze``, parsing only the records that no earlier run has parsed.
+def refresh_staging(warehouse: Warehouse, through: datetime = ALL_LOADS, full_refresh: bool = False) -> None:
+    """Stage the complaints loaded by ``through``, parsing only the records that no earlier run has parsed.
 
     A latest record without a filing time is stored too, so that an older valid one can't bring the complaint back.
     """
     table = warehouse.table(LATEST_COMPLAINTS)
-    increment = unseen_loads(bronze, {} if full_refresh else table.notes)
+    increment = unseen_loads(warehouse.table(BRONZE), {} if full_refresh else table.notes, through)
     if increment.starts_over:
         table.replace(latest_complaints(increment.rows), notes=increment.notes)
-    elif not increment.is_empty:
+    elif increment.rows is not None:
         table.merge(latest_complaints(increment.rows), _LATER_RECORD_WINS, increment.notes)
-    return drop_undated(table.read())
 
 
 def stored_staging(warehouse: Warehouse) -> DataFrame:
     return drop_undated(warehouse.read(LATEST_COMPLAINTS))
 
 
-def snapshot_history(warehouse: Warehouse, bronze: DataFrame, as_of: datetime) -> DataFrame:
+def snapshot_history(warehouse: Warehouse, as_of: datetime, through: datetime = ALL_LOADS) -> None:
     """Open a version at ``as_of`` for every new or changed complaint, and close the one it follows."""
     table = warehouse.table(HISTORY)
-    increment = unseen_loads(bronze, table.notes)
-    if not increment.is_empty:
+    increment = unseen_loads(warehouse.table(BRONZE), table.notes, through)
+    if increment.rows is not None:
         extend_history(table, observe_once(increment.rows, as_of), (as_of, as_of), increment.notes)
-    return stored_history(warehouse)
 
 
-def backfill_history(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
+def backfill_history(warehouse: Warehouse) -> DataFrame:
     """Replace the history by what a snapshot after every load would have built. Later snapshots continue it."""
+    bronze = warehouse.table(BRONZE)
     everything = unseen_loads(bronze, {})
-    versions = COMPLAINT_TRACKING.start(observe_every_load(bronze))
-    notes = {**everything.notes, "observed_through": everything.notes["loaded_through"]}
-    warehouse.table(HISTORY).replace(versions, notes=notes)
+    last_load = recent_loads(bronze, ALL_LOADS).selectExpr("max(extracted_at)").first()[0]
+    notes = {**everything.notes, "observed_through": last_load and last_load.isoformat()}
+    warehouse.table(HISTORY).replace(COMPLAINT_TRACKING.start(observe_every_load(everything.rows)), notes=notes)
     return stored_history(warehouse)
 
 

@@ -14,14 +14,15 @@ from civicmill.sources.warehouse import BRONZE, QUARANTINE, Warehouse
 def compact(warehouse: Warehouse) -> DataFrame:
     """Rewrite bronze by load day without the records that were loaded twice, and report on each day.
 
-    The copy that stays is the one that staging would pick, so staging doesn't change. Readers keep the
-    old table until the new one is complete.
+    The copy that stays is the one that staging would pick, so the next build has nothing to parse again.
+    Readers keep the old table until the new one is complete.
     """
     with warehouse.exclusive("bronze"):
-        table = warehouse.table(BRONZE, always_split=True)
+        table = warehouse.table(BRONZE)
         before = table.read()
         record = ["filename", "raw_data"]
-        table.replace(keep_latest(before, record, [c for c in version_order(before.columns) if c not in record]))
+        order = [column for column in version_order(before.columns) if column not in record]
+        table.thin(keep_latest(before, record, order), table.periods)
     load_day = F.col("extracted_at").cast("date").alias("load_day")
     kept = table.read().groupBy(load_day)
     return (

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from civicmill.functions.temporal import days_crossed, elapsed_hours, elapsed_micros, timestamp_literal, week_of
 from civicmill.models.history import COMPLAINT_TRACKING, counted_observations
-from civicmill.models.staging import cleaned, version_order, with_sent, with_types
-from civicmill.operators.latest import latest_with_totals
+from civicmill.models.staging import cleaned, latest_records
 from civicmill.operators.ordered import previous_moment
 from civicmill.operators.percentiles import exact_percentiles
 
@@ -90,14 +89,9 @@ def change_counts(bronze: DataFrame) -> DataFrame:
 
 def arrival_delays(bronze: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per filing week: the days until its complaints first reached bronze, to know when its figures settle."""
-    records = with_sent(bronze, ["complaint_id", "created_at"]).where("complaint_id IS NOT NULL")
-    latest = latest_with_totals(
-        records.withColumn("complaint_id", F.expr(cleaned("complaint_id"))),
-        ["complaint_id"],
-        [*version_order(bronze.columns), "created_at"],
-        F.min("extracted_at").alias("first_loaded_at"),
-    )
-    delays = with_types(latest).where("created_at IS NOT NULL").selectExpr(
+    first_load = F.min("extracted_at").alias("first_loaded_at")
+    latest = latest_records(bronze, ["complaint_id", "created_at"], cleaned("complaint_id"), totals=[first_load])
+    delays = latest.where("created_at IS NOT NULL").selectExpr(
         f"{week_of('created_at')} AS created_week", f"{days_crossed('created_at', 'first_loaded_at')} AS delay"
     )
     return exact_percentiles(

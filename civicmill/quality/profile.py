@@ -7,40 +7,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmill.functions.payload import json_type, outline, surely_holds_string
+from civicmill.functions.payload import outline, surely_holds_string
 from civicmill.functions.text import literal
 from civicmill.models.staging import PAYLOAD_KEYS, cleaned, with_sent, with_types
 from civicmill.operators.steps import apply_steps, named
-from civicmill.operators.unpack import object_steps, with_json_value
+from civicmill.operators.unpack import object_steps, with_member_types
 from civicmill.runtime.scratch import materialize
 
 ESSENTIAL_KEYS = ("unique_key", "created_date", "complaint_type", "borough")
 _RECORD_COUNTERS = (*(f"missing_{key}" for key in ESSENTIAL_KEYS), "empty_strings")
 PAGE_COUNTERS = (*_RECORD_COUNTERS, "duplicate_keys")
 
-# The text of the JSON values other than strings that say nothing.
-_EMPTY_VALUES = "('0', '0.0', '-0.0', 'false', '[]', '{}')"
+
+def _says_nothing(value: str) -> str:
+    """Whether this is the text of an empty JSON value other than a string: zero, false, or an empty container."""
+    return rf"{value} RLIKE r'\A(?:-?0(?:\.0+)?(?:[eE][+-]?\d+)?|false|\[\]|\{{\}})\z'"
 
 
 def _is_string(key: str) -> str:
-    return f"(_typed IS NULL OR schema_of_variant(try_variant_get(_typed, '$.{key}')) = 'STRING')"
+    return f"(_types IS NULL OR array_contains(_types, named_struct('key', '{key}', 'type', 'string')))"
 
 
 def _is_missing(key: str) -> str:
-    return f"({key} IS NULL OR {key} = '' OR ({key} IN {_EMPTY_VALUES} AND NOT {_is_string(key)}))"
+    return f"({key} IS NULL OR {key} = '' OR (NOT {_is_string(key)} AND {_says_nothing(key)}))"
 
 
 def _inspected(records: DataFrame, page: Sequence[str]) -> DataFrame:
-    """The essential keys as text. All ``_values`` and the ``_typed`` record are parsed only where they could matter."""
+    """The essential keys as text. All ``_values`` and their ``_types`` are parsed only where they could matter."""
     may_have_empty_strings = """_record IS NOT NULL AND contains(raw_data, '""')"""
-    doubts = [f"_record.{key} IN {_EMPTY_VALUES}" for key in ESSENTIAL_KEYS]
+    doubts = [_says_nothing(f"_record.{key}") for key in ESSENTIAL_KEYS]
     types_matter = " OR ".join([*doubts, f"NOT {surely_holds_string('raw_data', 'unique_key')}"])
-    parse = object_steps("raw_data", dict.fromkeys(ESSENTIAL_KEYS, "string"), "_record")
-    return apply_steps(records, parse).selectExpr(
+    parsed = apply_steps(records, object_steps("raw_data", ESSENTIAL_KEYS, "_record"))
+    return with_member_types(parsed, f"if({types_matter}, raw_data, NULL)", "_types").selectExpr(
         *page,
         *(f"_record.{key}" for key in ESSENTIAL_KEYS),
         f"map_values(from_json(if({may_have_empty_strings}, raw_data, NULL), 'map<string, string>')) AS _values",
-        f"try_parse_json(if({types_matter}, raw_data, NULL)) AS _typed",
+        "_types",
     )
 
 
@@ -94,12 +96,11 @@ def key_drift(bronze: DataFrame) -> DataFrame:
         "extracted_at AS first_loaded_at",
         "extracted_at AS last_loaded_at",
     )
-    entries = "transform(map_entries(_members), e -> struct(e.key AS payload_key, schema_of_variant(e.value) AS kind))"
     # Every object also gives one entry without a key, so that the same scan counts the objects.
     seen = (
-        with_json_value(outlines.groupBy("outline").agg(*totals), "outline", "map<string, variant>", "_members")
-        .selectExpr("*", f"inline(array_append({entries}, NULL))")
-        .groupBy("payload_key", F.expr(json_type("kind")).alias("json_type"))
+        with_member_types(outlines.groupBy("outline").agg(*totals), "outline", "_types")
+        .selectExpr("*", "inline(array_append(_types, NULL)) AS (payload_key, json_type)")
+        .groupBy("payload_key", "json_type")
         .agg(*totals)
     )
     seen = materialize(seen)

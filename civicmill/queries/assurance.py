@@ -15,13 +15,13 @@ from civicmill.models.staging import PAYLOAD_KEYS, flatten
 from civicmill.models.star import Dimensions, describe_complaints, fact_rows, self_keyed_fact, star_join
 from civicmill.models.summary import SUMMARY_INPUTS, summarize_days
 from civicmill.plans.gold import build_dimensions, publish_if_conforming
-from civicmill.plans.silver import refresh_staging
+from civicmill.plans.silver import refresh_staging, stored_staging
 from civicmill.plans.upkeep import quarantine_rejects
 from civicmill.quality import audits, loads
 from civicmill.quality.checks import Models, failing_values, run_checks
 from civicmill.quality.profile import cleaning_effects, key_drift
 from civicmill.quality.suites import LAYERS, enriched_checks, layer_checks, staging_checks
-from civicmill.queries.common import AS_OF, OUTCOME, POSITION, RUN_CLOCKS, enriched, staged
+from civicmill.queries.common import AS_OF, OUTCOME, POSITION, RUN_CLOCKS, enriched, staged, warehouse_over
 from civicmill.runtime.scratch import materialize
 from civicmill.sources.inputs import Inputs
 from civicmill.sources.warehouse import FACT, Warehouse
@@ -86,8 +86,10 @@ def enforce_fact_contract(spark: SparkSession, folder: str) -> DataFrame:
 
     Readers rely on the fact's names, types and required values, so a build that breaks them must not replace it.
     """
-    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    complaints = enrich(refresh_staging(warehouse, inputs.bronze), AS_OF)
+    inputs = Inputs(spark, folder)
+    warehouse = warehouse_over(inputs)
+    refresh_staging(warehouse)
+    complaints = enrich(stored_staging(warehouse), AS_OF)
     dimensions = build_dimensions(warehouse, complaints, inputs.lookups, AS_OF)
     candidates = {
         "flatten_complaints": flatten(inputs.bronze),

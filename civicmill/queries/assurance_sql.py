@@ -53,7 +53,7 @@ class _Results:
         return " UNION ALL ".join(self.rows)
 
 
-def _source_results() -> str:
+def source_results() -> str:
     raw, borough, kind = (_Results(t, t) for t in ("complaints_raw", "borough_lookup", "complaint_type_lookup"))
     raw.not_null("extracted_at", "filename")
     borough.key("borough_name", "borough_code")
@@ -130,7 +130,7 @@ def _report(*results: str) -> str:
 
 
 _WITH_GOLD = f"{WITH_RUNS}, merged_summary AS {summary('merged_3', 'boroughs', 'types')}"
-_STAGING = (_source_results(), staging_results("staged"))
+_STAGING = (source_results(), staging_results("staged"))
 _GOLD = (
     dimension_results("boroughs", "types"),
     fact_results("merged_3", "boroughs", "types", "staged"),

@@ -2,41 +2,51 @@
 
 from __future__ import annotations
 
-from functools import partial
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.models.schemas import SUMMARY_SCHEMA
 from civicmill.plans.build import Build, build_journal
-from civicmill.plans.catalog import describe_relations, publish_catalog
 from civicmill.plans.drill import stop_after, stop_while_writing
 from civicmill.plans.gold import apply_lookup_edits, build_star, build_summary, describe_changes
 from civicmill.plans.ingest import load_new_files
-from civicmill.plans.lookups import store_lookups
+from civicmill.plans.lookups import load_lookup_files, store_lookups
+from civicmill.plans.silver import backfill_history
+from civicmill.plans.withdrawal import withdraw
 from civicmill.queries.common import (
     AS_OF,
     EXTRACTION_LOADED_AT,
     LANDING_LOADED_AT,
     LANDING_MERGED_AT,
-    monthly_runs,
+    MONTHLY_RUNS,
     restored_landing,
     warehouse_over,
 )
+from civicmill.runtime.scratch import materialize
 from civicmill.runtime.session import in_parallel
+from civicmill.sources.catalog import describe_relations, newest_rows
 from civicmill.sources.inputs import Inputs
 from civicmill.sources.paged import RecordedSource
 from civicmill.sources.warehouse import BRONZE, FACT, SUMMARY, Warehouse
 from civicmill.streaming.arrivals import source_to_dashboard
 
+BAD_LOAD_DAYS = (date(2026, 4, 10), date(2026, 4, 16))
 
-def _build_gold(warehouse: Warehouse, inputs: Inputs) -> None:
-    build_star(warehouse, inputs.bronze, inputs.lookups, AS_OF)
+
+def _build_gold(warehouse: Warehouse) -> None:
+    build_star(warehouse, AS_OF)
     build_summary(warehouse, AS_OF)
 
 
-def _monthly_builds(warehouse: Warehouse, inputs: Inputs, gated: bool) -> list[Build]:
-    lookups = inputs.lookups
-    return [Build(warehouse, bronze, clock, lookups, gated=gated) for bronze, clock in monthly_runs(inputs.bronze)]
+def _own_warehouse(inputs: Inputs) -> Warehouse:
+    """A built warehouse that stores bronze and the lookups itself."""
+    warehouse = Warehouse.scratch(inputs.spark)
+    store_bronze = partial(warehouse.table(BRONZE).replace, inputs.bronze)
+    in_parallel(inputs.spark, store_bronze, partial(store_lookups, warehouse, inputs.lookups))
+    _build_gold(warehouse)
+    return warehouse
 
 
 def transform_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,10 +54,23 @@ def transform_run(spark: SparkSession, folder: str) -> DataFrame:
 
     A failed check of severity error skips the later stages, so dashboards keep their last good figures.
     """
-    warehouse = Warehouse.scratch(spark)
-    for build in _monthly_builds(warehouse, Inputs(spark, folder), gated=True):
-        build.run()
-    return build_journal(warehouse)
+    inputs = Inputs(spark, folder)
+    warehouse = warehouse_over(inputs)
+    for clock, through in MONTHLY_RUNS.items():
+        Build(warehouse, clock, through, inputs.lookups).run()
+    return build_journal(warehouse).drop("checks_run")
+
+
+def build_all_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Three monthly builds, model by model and behind every check, and how each model ended.
+
+    Bronze and the lookups are checked too, and an error skips only the models built from the faulty one.
+    """
+    inputs = Inputs(spark, folder)
+    warehouse = warehouse_over(inputs)
+    for clock, through in MONTHLY_RUNS.items():
+        Build(warehouse, clock, through, inputs.lookups, by_model=True).run()
+    return build_journal(warehouse).withColumnsRenamed({"stage": "model", "stage_rows": "model_rows"})
 
 
 def transform_resume(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,8 +78,8 @@ def transform_resume(spark: SparkSession, folder: str) -> DataFrame:
 
     One stop comes between two stages, the other when the fact's new files are written but not yet published.
     """
-    warehouse = Warehouse.scratch(spark)
-    first, second, third = _monthly_builds(warehouse, Inputs(spark, folder), gated=False)
+    warehouse = warehouse_over(Inputs(spark, folder))
+    first, second, third = (Build(warehouse, *run, gated=False) for run in MONTHLY_RUNS.items())
     first.run()
     stop_after(second, "fact")
     second.resume()
@@ -68,9 +91,8 @@ def transform_resume(spark: SparkSession, folder: str) -> DataFrame:
 def api_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole chain on the recorded runs and give the stored summary; no rows if a check stopped the build."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    plan = partial(Build, warehouse, as_of=AS_OF, lookups=inputs.lookups)
-    source = RecordedSource(inputs.attempts)
-    source_to_dashboard(warehouse, source, warehouse.landing, EXTRACTION_LOADED_AT, plan)
+    build = Build(warehouse, AS_OF, lookups=inputs.lookups)
+    source_to_dashboard(RecordedSource(inputs.attempts), warehouse.landing, EXTRACTION_LOADED_AT, build)
     table = warehouse.table(SUMMARY)
     return table.read() if table.exists else SUMMARY_SCHEMA.empty(spark)
 
@@ -79,12 +101,10 @@ def landing_to_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The daily increment: load newly landed files into a built warehouse, and list the complaints merged."""
     inputs = Inputs(spark, folder)
     warehouse = warehouse_over(inputs)
-    fact_before, _ = in_parallel(
-        spark,
-        lambda: build_star(warehouse, inputs.bronze, inputs.lookups, AS_OF),
-        lambda: load_new_files(warehouse, restored_landing(warehouse, inputs.landed_files), LANDING_LOADED_AT),
-    )
-    merged = build_star(warehouse, warehouse.read(BRONZE), inputs.lookups, LANDING_MERGED_AT)
+    land = partial(restored_landing, warehouse, inputs.landed_files)
+    fact_before, landing = in_parallel(spark, partial(build_star, warehouse, AS_OF), land)
+    load_new_files(warehouse, landing, LANDING_LOADED_AT)
+    merged = build_star(warehouse, LANDING_MERGED_AT)
     return describe_changes(merged, fact_before).select(
         "complaint_id",
         "change_type",
@@ -105,18 +125,43 @@ def lookup_edit_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build gold, apply the edited lookups to it without touching the fact, and give the new summary."""
     inputs = Inputs(spark, folder)
     warehouse = warehouse_over(inputs)
-    _build_gold(warehouse, inputs)
+    _build_gold(warehouse)
     apply_lookup_edits(warehouse, inputs.read("lookup_files"), AS_OF)
     return warehouse.read(SUMMARY)
 
 
 def publish_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Build gold, publish all three layers in the session's catalog, and describe what a reader finds there."""
-    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    in_parallel(
-        spark,
-        partial(_build_gold, warehouse, inputs),
-        partial(warehouse.table(BRONZE).replace, inputs.bronze),
-        partial(store_lookups, warehouse, inputs.lookups),
-    )
-    return describe_relations(spark, publish_catalog(warehouse, AS_OF))
+    return describe_relations(spark, _own_warehouse(Inputs(spark, folder)).publish(AS_OF))
+
+
+def keep_layers_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish once, then load and build, and tell what SQL users find under each name after each of the three.
+
+    Every finished write shows under its name at once, so nobody has to publish again.
+    """
+    inputs = Inputs(spark, folder)
+    warehouse = _own_warehouse(inputs)
+    names, sightings = warehouse.publish(AS_OF), []
+
+    def look(moment: str) -> None:
+        sightings.append(materialize(newest_rows(spark, names).selectExpr(f"'{moment}' AS moment", "*")))
+
+    look("published")
+    load_new_files(warehouse, restored_landing(warehouse, inputs.landed_files), LANDING_LOADED_AT)
+    look("loaded")
+    load_lookup_files(warehouse, inputs.read("lookup_files"))
+    build_star(warehouse, LANDING_MERGED_AT)
+    build_summary(warehouse, LANDING_MERGED_AT)
+    look("built")
+    return reduce(DataFrame.union, sightings)
+
+
+def withdraw_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Take a week of bad loads out of a built warehouse, and tell what became of each complaint in them.
+
+    Later loads stay, and every table ends as if the bad ones had never arrived.
+    """
+    warehouse = _own_warehouse(Inputs(spark, folder))
+    backfill_history(warehouse)
+    return withdraw(warehouse, *BAD_LOAD_DAYS, AS_OF)

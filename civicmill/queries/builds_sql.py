@@ -4,6 +4,7 @@ from civicmill.queries.assurance_sql import (
     dimension_results,
     enriched_results,
     fact_results,
+    source_results,
     staging_results,
     summary_results,
 )
@@ -20,6 +21,7 @@ from civicmill.queries.common_sql import (
     flat,
     history,
     latest,
+    replayed_history,
     staged,
     summary,
     types,
@@ -121,3 +123,82 @@ PUBLISH_LAYERS = WITH_MODELS + " UNION ALL ".join(
         ("gold", "daily_summary", "table", "summary", 13),
     )
 )
+
+
+def _run_by_model(n: int, bronze: str, clock: str) -> str:
+    """The models of run ``n``, each with all the models above it. One is built if none of those has an error."""
+    above_staging = "'complaints_raw', 'stage_complaints'"
+    above_fact = (
+        f"{above_staging}, 'enrich_complaints', 'borough_lookup', 'complaint_type_lookup', "
+        "'dim_borough', 'dim_complaint_type'"
+    )
+    return f""",
+    staged_{n} AS {staged(bronze)},
+    enriched_{n} AS {enriched(f"staged_{n}", clock)},
+    boroughs_{n} AS {boroughs(f"staged_{n}")},
+    types_{n} AS {types(f"staged_{n}")},
+    early_{n} AS (
+        {source_results()} UNION ALL {staging_results(f"staged_{n}")} UNION ALL {enriched_results(f"enriched_{n}")}
+        UNION ALL {dimension_results(f"boroughs_{n}", f"types_{n}")}),
+    delta_{n} AS (
+        FROM {fact(f"staged_{n}", clock)} WHERE {_passes(f"early_{n}")}
+        AND extracted_at > (SELECT ifnull(max(extracted_at), '-infinity') FROM merged_{n - 1})),
+    merged_{n} AS (FROM merged_{n - 1} ANTI JOIN delta_{n} USING (complaint_id) UNION ALL FROM delta_{n}),
+    summary_{n} AS {summary(f"merged_{n}", f"boroughs_{n}", f"types_{n}")},
+    results_{n} AS (
+        FROM early_{n} UNION ALL {fact_results(f"merged_{n}", f"boroughs_{n}", f"types_{n}", f"staged_{n}")}
+        UNION ALL {summary_results(f"summary_{n}")}),
+    states_{n} AS (FROM states_{n - 1} UNION ALL BY NAME SELECT *, {clock} AS valid_from FROM {latest(flat(bronze))}),
+    sizes_{n}(model, above, size) AS (
+        SELECT 'complaints_raw', [], count(*) FROM {bronze}
+        UNION ALL SELECT 'borough_lookup', [], count(*) FROM borough_lookup
+        UNION ALL SELECT 'complaint_type_lookup', [], count(*) FROM complaint_type_lookup
+        UNION ALL SELECT 'flatten_complaints', ['complaints_raw'], count(*) FROM {bronze}
+        UNION ALL SELECT 'history', ['complaints_raw'], count(*) FROM {history(f"states_{n}")}
+        UNION ALL SELECT 'stage_complaints', ['complaints_raw'], count(*) FROM staged_{n}
+        UNION ALL SELECT 'enrich_complaints', [{above_staging}], count(*) FROM enriched_{n}
+        UNION ALL SELECT 'dim_borough', [{above_staging}, 'borough_lookup'], count(*) FROM boroughs_{n}
+        UNION ALL SELECT 'dim_complaint_type', [{above_staging}, 'complaint_type_lookup'], count(*) FROM types_{n}
+        UNION ALL SELECT 'fact', [{above_fact}], count(*) FROM merged_{n}
+        UNION ALL SELECT 'daily_summary', [{above_fact}, 'fact'], count(*) FROM summary_{n}),
+    models_{n} AS (
+        SELECT {clock} AS run_at, model, above, size, count(failures) AS checks,
+               count(*) FILTER (failures > 0) AS failed, count(*) FILTER (failures > 0 AND severity = 'error') AS errors
+        FROM sizes_{n} LEFT JOIN results_{n} USING (model) GROUP BY ALL)
+    """
+
+
+BUILD_ALL_MODELS = f"""{WITH_MODELS},
+merged_0 AS (FROM fact LIMIT 0),
+states_0 AS (SELECT complaint_id FROM fact LIMIT 0)
+{"".join(map(_run_by_model, (1, 2, 3), BRONZE_BY_RUN, CLOCKS))}
+SELECT run_at, model,
+       CASE WHEN blocked THEN 'skipped' WHEN errors > 0 THEN 'error' WHEN failed > 0 THEN 'warn' ELSE 'pass' END
+           AS result,
+       if(blocked, NULL, size) AS model_rows, if(blocked, NULL, checks) AS checks_run,
+       if(blocked, NULL, failed) AS failed_checks
+FROM (SELECT *, list_has_any(above, list(model) FILTER (errors > 0) OVER (PARTITION BY run_at)) AS blocked
+      FROM (FROM models_1 UNION ALL FROM models_2 UNION ALL FROM models_3))
+"""
+
+_IS_WITHDRAWN = "extracted_at::DATE BETWEEN DATE '2026-04-10' AND DATE '2026-04-16'"
+REMAINING_BRONZE = f"(FROM {BRONZE} WHERE NOT {_IS_WITHDRAWN})"
+
+
+def _rows_per_id(rows: str) -> str:
+    return f"(SELECT trim(complaint_id, ' ') AS id, count(*) AS n FROM {rows} GROUP BY id)"
+
+
+WITHDRAW_LOADS = f"""
+SELECT w.id AS complaint_id, w.n AS withdrawn_rows,
+       CASE WHEN a.complaint_id IS NULL AND b.complaint_id IS NOT NULL THEN 'removed'
+            WHEN b.complaint_id IS NULL AND a.complaint_id IS NOT NULL THEN 'restored'
+            WHEN a IS DISTINCT FROM b THEN 'reverted' ELSE 'none' END AS effect,
+       a.status, a.extracted_at, ifnull(hb.n, 0) AS versions_before, ifnull(ha.n, 0) AS versions_after
+FROM {_rows_per_id(flat(f"(FROM {BRONZE} WHERE {_IS_WITHDRAWN})"))} w
+LEFT JOIN {fact(staged(BRONZE))} b ON b.complaint_id = w.id
+LEFT JOIN {fact(staged(REMAINING_BRONZE))} a ON a.complaint_id = w.id
+LEFT JOIN {_rows_per_id(replayed_history(BRONZE))} hb ON hb.id = w.id
+LEFT JOIN {_rows_per_id(replayed_history(REMAINING_BRONZE))} ha ON ha.id = w.id
+WHERE w.id IS NOT NULL
+"""

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicmill.functions.temporal import timestamp_literal
 from civicmill.models.enriched import enrich
 from civicmill.models.staging import stage
 from civicmill.models.star import describe_complaints
 from civicmill.models.summary import SUMMARY_INPUTS, summarize_days
+from civicmill.plans.increments import ALL_LOADS
 from civicmill.runtime.folders import Folder
 from civicmill.sources.files import write_files
 from civicmill.sources.inputs import Inputs
@@ -19,6 +18,8 @@ from civicmill.sources.warehouse import BOROUGH_LOOKUP, BRONZE, TYPE_LOOKUP, War
 
 AS_OF = datetime(2026, 5, 1, 6)
 RUN_CLOCKS = (datetime(2026, 3, 1, 6), datetime(2026, 4, 1, 6), AS_OF)
+# The clock of each of those runs, and the last load time that it sees.
+MONTHLY_RUNS = {clock: clock for clock in RUN_CLOCKS} | {AS_OF: ALL_LOADS}
 EXTRACTION_LOADED_AT = datetime(2026, 5, 1, 5)
 LANDING_LOADED_AT = datetime(2026, 5, 9, 5)
 LANDING_MERGED_AT = datetime(2026, 5, 9, 6)
@@ -31,13 +32,6 @@ OUTCOME = ("status", "closed_at")
 POSITION = ("latitude", "longitude")
 
 
-def monthly_runs(bronze: DataFrame) -> Iterator[tuple[DataFrame, datetime]]:
-    """The bronze rows and the clock of three runs, a month apart. The last sees everything."""
-    for clock in RUN_CLOCKS[:-1]:
-        yield bronze.where(f"extracted_at <= {timestamp_literal(clock)}"), clock
-    yield bronze, AS_OF
-
-
 def staged(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """Every staged complaint with its id, its filing time and the given modelled columns."""
     return stage(Inputs(spark, folder).bronze, columns)

@@ -10,7 +10,7 @@ CLOCK = CLOCKS[-1]
 BOROUGH_NAMES = "'Marlowick', 'Brennoch', 'Quillhaven', 'Dravenport', 'Sorrel Skerry'"
 DONE = "'Closed', 'Resolved'"
 ACTIVE = "'Open', 'Pending', 'Started', 'In Progress', 'Assigned'"
-DOCUMENTED = f"{ACTIVE}, 'Closed', 'Unspecified'"
+DOCUMENTED = "'Open', 'Pending', 'Started', 'In Progress', 'Assigned', 'Closed', 'Unspecified'"
 TRACKED = "status, closed_at, resolution_description, resolution_updated_at, agency_code"
 NEWEST_FIRST = "source_filename DESC, extracted_at DESC, record_index DESC, raw_data DESC, source_relation DESC"
 
@@ -73,9 +73,9 @@ def clean(bronze: str) -> str:
             trim(complaint_id, ' ') AS complaint_id,
             {", ".join(f"{titled(column)} AS {column}" for column in labels)},
             {", ".join(f"{trimmed(column)} AS {column}" for column in texts)},
-            if(regexp_full_match(borough, '(?i) *(unspecified|n/?a) *'), NULL, {titled("borough")}) AS borough,
-            if(abs(latitude - 40.7) <= 0.3, latitude, NULL) AS latitude,
-            if(abs(longitude + 74) <= 0.3, longitude, NULL) AS longitude)
+            if(upper(trim(borough, ' ')) IN ('UNSPECIFIED', 'NA', 'N/A'), NULL, {titled("borough")}) AS borough,
+            if(latitude BETWEEN 40.4 AND 41.0, latitude, NULL) AS latitude,
+            if(longitude BETWEEN -74.3 AND -73.7, longitude, NULL) AS longitude)
         FROM {flat(bronze)})"""
 
 
@@ -100,11 +100,12 @@ def enriched(complaints: str, clock: str = CLOCK) -> str:
                is_resolved: ifnull(status IN ({DONE}) AND closed_at IS NOT NULL, false),
                is_open: ifnull(status IN ({ACTIVE}) OR closed_at IS NULL, false),
                days_since_created: {clock}::DATE - created_date,
-               complaint_age_bucket: if(days_since_created = 0, 'Same Day',
-                   ['Same Week', 'Within Month', 'Within Quarter', 'Over Quarter']
-                   [1 + (days_since_created > 7)::INT + (days_since_created > 30)::INT
-                      + (days_since_created > 90)::INT]),
-               has_geolocation: latitude + longitude IS NOT NULL, has_borough: borough IS NOT NULL,
+               complaint_age_bucket: CASE WHEN days_since_created = 0 THEN 'Same Day'
+                                          WHEN days_since_created <= 7 THEN 'Same Week'
+                                          WHEN days_since_created <= 30 THEN 'Within Month'
+                                          WHEN days_since_created <= 90 THEN 'Within Quarter'
+                                          ELSE 'Over Quarter' END,
+               has_geolocation: latitude IS NOT NULL AND longitude IS NOT NULL, has_borough: borough IS NOT NULL,
                extracted_at, source_filename, source_relation
         FROM {complaints})"""
 
@@ -169,6 +170,19 @@ def history(states: str) -> str:
                   lag(json_array({TRACKED})::VARCHAR) OVER (PARTITION BY complaint_id ORDER BY valid_from)))"""
 
 
+def _states_at_loads(records: str) -> str:
+    """Each complaint's state after every load that mentions it, by looking at everything loaded up to then."""
+    return f"""(
+        SELECT DISTINCT ON (complaint_id, valid_from) *
+        FROM (SELECT DISTINCT complaint_id, extracted_at AS valid_from FROM {records})
+        JOIN {records} USING (complaint_id)
+        WHERE extracted_at <= valid_from ORDER BY complaint_id, valid_from, {NEWEST_FIRST})"""
+
+
+def replayed_history(bronze: str) -> str:
+    return history(_states_at_loads(flat(bronze)))
+
+
 # The models over all of bronze, for statements to continue.
 WITH_MODELS = f"""
 WITH staged AS {staged(BRONZE)},
@@ -194,12 +208,8 @@ WITH_RUNS = f"{WITH_MODELS}, merged_0 AS (FROM fact LIMIT 0)" + "".join(
     for run, (bronze, clock) in enumerate(zip(BRONZE_BY_RUN, CLOCKS, strict=True), start=1)
 )
 
-# The history with a snapshot after every load, by looking at everything loaded up to each.
 WITH_HISTORY = f"""
 WITH records AS {flat(BRONZE)},
-states AS (
-    SELECT DISTINCT ON (complaint_id, valid_from) *
-    FROM (SELECT DISTINCT complaint_id, extracted_at AS valid_from FROM records) JOIN records USING (complaint_id)
-    WHERE extracted_at <= valid_from ORDER BY complaint_id, valid_from, {NEWEST_FIRST}),
+states AS {_states_at_loads("records")},
 history AS {history("states")}
 """

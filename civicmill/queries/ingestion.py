@@ -22,10 +22,11 @@ from civicmill.queries.common import (
     staged,
     warehouse_over,
 )
+from civicmill.runtime.scratch import materialize
 from civicmill.sources.inputs import Inputs
 from civicmill.sources.landing import inventory, with_origin
-from civicmill.sources.paged import RecordedSource, pull_pages, settle_pages
-from civicmill.sources.warehouse import BRONZE, Warehouse
+from civicmill.sources.paged import RecordedSource, pulled_pages, settle_pages
+from civicmill.sources.warehouse import BRONZE, PAGE_LOG, Warehouse
 
 FRESHNESS_CHECKS = (datetime(2026, 1, 1, 6), datetime(2026, 5, 3, 6))
 
@@ -46,7 +47,8 @@ def source_reliability(spark: SparkSession, folder: str) -> DataFrame:
 
 def extraction_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each recorded run's complaints earlier runs had brought already."""
-    return run_overlap(pull_pages(RecordedSource(Inputs(spark, folder).attempts)))
+    with pulled_pages(spark, RecordedSource(Inputs(spark, folder).attempts)) as pages:
+        return materialize(run_overlap(pages))
 
 
 def extract_and_land(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +58,8 @@ def extract_and_land(spark: SparkSession, folder: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     source = RecordedSource(Inputs(spark, folder).attempts)
-    return run_totals(extract(warehouse, source, warehouse.landing))
+    extract(warehouse, source, warehouse.landing)
+    return run_totals(warehouse.read(PAGE_LOG))
 
 
 def ingest_api_to_bronze(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,15 +13,15 @@ from civicmill.models.staging import flatten, stage
 from civicmill.plans.gold import build_borough_dimension, build_star, build_type_dimension, publish_checked
 from civicmill.plans.silver import backfill_history, snapshot_history, stored_history
 from civicmill.quality.declared import DeclaredSchema
-from civicmill.queries.common import AS_OF, monthly_runs, staged, summary
+from civicmill.queries.common import AS_OF, MONTHLY_RUNS, staged, summary, warehouse_over
 from civicmill.sources.inputs import Inputs
 from civicmill.sources.warehouse import FACT, SUMMARY, Warehouse
 
 
 def _merged_fact(inputs: Inputs, schemas: Sequence[DeclaredSchema]) -> DataFrame:
-    warehouse, lookups = Warehouse.scratch(inputs.spark), inputs.lookups
-    for (bronze, clock), schema in zip(monthly_runs(inputs.bronze), schemas, strict=True):
-        build_star(warehouse, bronze, lookups, clock, schema=schema)
+    warehouse = warehouse_over(inputs)
+    for (clock, through), schema in zip(MONTHLY_RUNS.items(), schemas, strict=True):
+        build_star(warehouse, clock, through, schema=schema)
     return warehouse.read(FACT)
 
 
@@ -72,8 +72,7 @@ def fact_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per complaint. This is the first build, and the cure for a merged fact that has drifted.
     """
-    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    return build_star(warehouse, inputs.bronze, inputs.lookups, AS_OF, full_refresh=True)
+    return build_star(warehouse_over(Inputs(spark, folder)), AS_OF, full_refresh=True)
 
 
 def fact_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,9 +115,9 @@ def history_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per version of a complaint's status, closure, resolution and agency, which the source itself overwrites.
     """
-    warehouse = Warehouse.scratch(spark)
-    for bronze, clock in monthly_runs(Inputs(spark, folder).bronze):
-        snapshot_history(warehouse, bronze, clock)
+    warehouse = warehouse_over(Inputs(spark, folder))
+    for clock, through in MONTHLY_RUNS.items():
+        snapshot_history(warehouse, clock, through)
     return stored_history(warehouse)
 
 
@@ -127,4 +126,4 @@ def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
     This gives a new warehouse a past. Later snapshots continue from it.
     """
-    return backfill_history(Warehouse.scratch(spark), Inputs(spark, folder).bronze)
+    return backfill_history(warehouse_over(Inputs(spark, folder)))

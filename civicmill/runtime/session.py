@@ -8,36 +8,30 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-from civicmill.runtime.sizes import input_bytes
+from pyspark.sql import SparkSession
 
 # Settings for the sessions that this package starts.
 STARTUP_SETTINGS = {
-    # No record is too late for the streams, so their state keeps growing and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
-}
-
-# Settings that `tune_for` fills in on any session that has left them unset.
-RUNTIME_SETTINGS = {
     # Split the hot keys of a join even if the step after it then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON shrinks tenfold in Parquet, so a megabyte of it is enough work for a task.
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
-_INPUT_BYTES_PER_SHUFFLE_PARTITION = 32 * 1024**2
-_SPLITS_PER_CORE = 3
 
-# Values that were filled in are noted under this prefix, to tell them from those that the owner chose.
-_FILLED_IN = "civicmill.filledIn"
+def single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """Where Spark's defaults would start far more tasks than one machine has use for. Nothing for a cluster."""
+    context = spark.sparkContext
+    if context.master.partition("[")[0] != "local":
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(context.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -45,41 +39,29 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("civicmill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _fill_in(spark, single_machine_settings(spark))
+    return spark
 
 
-@contextmanager
-def using_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings for the length of a ``with`` block. What the session's owner has set stays."""
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def using_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings for the length of a ``with`` block. What the session's owner has set stays."""
+    filled_in = _fill_in(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in filled_in:
             spark.conf.unset(name)
 
 
-def tune_for(records: DataFrame) -> DataFrame:
-    """Fit the session to the largest stored JSON ``records`` opened so far. What its owner has set stays."""
-    conf, cores = records.sparkSession.conf, records.sparkSession.sparkContext.defaultParallelism
-    needed = input_bytes(records) // _INPUT_BYTES_PER_SHUFFLE_PARTITION
-    partitions = max(cores, needed, int(conf.get(f"{_FILLED_IN}.spark.sql.shuffle.partitions", "0")))
-    sized = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        # Left alone, Spark starts a task for every file of a micro-batch just to list it.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(partitions),
-        # An increment skips most splits of a scan, and the rest should still keep all cores busy.
-        "spark.sql.files.minPartitionNum": str(_SPLITS_PER_CORE * cores),
-    }
-    for name, value in (RUNTIME_SETTINGS | sized).items():
-        if conf.get(name, None) in (None, conf.get(f"{_FILLED_IN}.{name}", None)):
-            conf.set(name, value)
-            conf.set(f"{_FILLED_IN}.{name}", value)
-    return records
-
-
 def in_parallel(spark: SparkSession, first: Callable[[], Any], *others: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small jobs don't leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

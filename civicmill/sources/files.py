@@ -6,22 +6,30 @@ the names of what they write and can't leave files unopened on the strength of a
 
 from __future__ import annotations
 
+import math
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from functools import cache, partial
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.runtime.folders import Folder
+from civicmill.runtime.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
+BYTES_PER_TASK = 128 * 1024**2
+# Opening a file takes about as long as reading this much of it.
+_OPENING_COST_BYTES = 64 * 1024
+
 _ENTRY_SCHEMA = "path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
 _ENTRY_FIELDS = {
     "path": pa.string(),
@@ -30,6 +38,7 @@ _ENTRY_FIELDS = {
     "modified_at": pa.timestamp("us"),
 }
 _SHALLOW_LEVELS = 2
+_BATCH_ENTRIES = 10_000
 _BATCH_BYTES = 16 * 1024 * 1024
 
 # Names are percent-encoded on disk, since Hadoop can't open a name with a colon and hides some others.
@@ -64,20 +73,13 @@ def _connect(uri: str) -> tuple[fs.FileSystem, str]:
 
 def _expand_folders(uri: str, recursive: bool, batches: Batches) -> Batches:
     store, root = _connect(uri)
-    for entry in (row for batch in batches for row in batch.to_pylist()):
-        found = [entry]
-        if entry["is_folder"]:
-            selector = fs.FileSelector(posixpath.join(root, entry["path"]), allow_not_found=True, recursive=recursive)
-            found = [
-                {
-                    "path": posixpath.relpath(info.path, root),
-                    "is_folder": not info.is_file,
-                    "size_bytes": info.size,
-                    "modified_at": info.mtime,
-                }
-                for info in store.get_file_info(selector)
-            ]
-        yield pa.RecordBatch.from_pylist(found, pa.schema(_ENTRY_FIELDS))
+    for batch in batches:
+        yield batch.filter(pc.invert(batch["is_folder"])).cast(pa.schema(_ENTRY_FIELDS))
+        for path in batch.filter(batch["is_folder"])["path"].to_pylist():
+            selector = fs.FileSelector(posixpath.join(root, path), allow_not_found=True, recursive=recursive)
+            for found in batched(store.get_file_info(selector), _BATCH_ENTRIES):
+                rows = [(posixpath.relpath(info.path, root), not info.is_file, info.size, info.mtime) for info in found]
+                yield pa.record_batch(list(zip(*rows, strict=True)), schema=pa.schema(_ENTRY_FIELDS))
 
 
 def _read_contents(uri: str, batches: Batches) -> Batches:
@@ -97,42 +99,47 @@ def _write_contents(uri: str, batches: Batches) -> Batches:
     store, root = _connect(uri)
     create_once = cache(store.create_dir)
     for batch in batches:
-        for filename, content in zip(batch["filename"], batch["content"], strict=True):
-            target = f"{root}/{path_of(filename.as_py())}"
+        paths = [path_of(filename) for filename in batch["filename"].to_pylist()]
+        for path, content in zip(paths, batch["content"], strict=True):
+            target = f"{root}/{path}"
             draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
             create_once(posixpath.dirname(target))
             with store.open_output_stream(draft, compression=None) as stream:
                 stream.write(content.as_buffer())
             store.move(draft, target)
-        yield pa.RecordBatch.from_pydict({"files": [len(batch)]})
+        sizes = pc.binary_length(batch["content"]).cast(pa.int64())
+        yield pa.record_batch({"filename": batch["filename"], "path": paths, "size_bytes": sizes})
 
 
 def list_files(folder: Folder) -> DataFrame:
     """``filename``, ``path``, ``size_bytes`` and ``modified_at`` (UTC) of all files that aren't hidden.
 
-    The top levels are expanded one by one, so that the folders below them are listed in parallel.
+    The top levels are expanded one by one, so that the folders of each are listed in parallel.
     """
     spark = folder.spark
-    entries = spark.sql("SELECT '' AS path, true AS is_folder")
+    entries = spark.sql("SELECT '' AS path, true AS is_folder, 0L AS size_bytes, NULL::timestamp_ntz AS modified_at")
     for level in range(_SHALLOW_LEVELS + 1):
-        recursive = level == _SHALLOW_LEVELS
-        if recursive:
+        if level:
             entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
-        entries = entries.mapInArrow(partial(_expand_folders, folder.uri, recursive), _ENTRY_SCHEMA)
+        entries = entries.mapInArrow(partial(_expand_folders, folder.uri, level == _SHALLOW_LEVELS), _ENTRY_SCHEMA)
     return entries.where("NOT is_folder AND path NOT RLIKE '(^|/)[._]'").selectExpr(
         f"{filename_of('path')} AS filename", "path", "size_bytes", "modified_at"
     )
 
 
-def read_files(folder: Folder, files: DataFrame) -> DataFrame:
-    """Add ``content`` to the chosen rows of `list_files`; null if a file isn't UTF-8."""
-    spread = files.repartition(folder.spark.sparkContext.defaultParallelism, "path")
+def read_files(folder: Folder, files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+    """Add ``content`` to the chosen rows of `list_files`; null if a file isn't UTF-8. Tasks grow with the bytes."""
+    work = files.agg(F.sum(F.col("size_bytes") + _OPENING_COST_BYTES)).first()[0] or 0
+    tasks = max(folder.spark.sparkContext.defaultParallelism, math.ceil(work / bytes_per_task))
     schema = files.withColumn("content", F.lit(b"")).schema
-    contents = spread.mapInArrow(partial(_read_contents, folder.uri), schema.toNullable())
+    contents = files.repartition(tasks, "path").mapInArrow(partial(_read_contents, folder.uri), schema.toNullable())
     return contents.withColumn("content", F.try_validate_utf8(F.col("content").cast("string")))
 
 
-def write_files(folder: Folder, files: DataFrame) -> None:
-    """Write each ``content`` under its ``filename``. Files appear whole, and a retried task rewrites the same ones."""
-    written = files.select("filename", "content").mapInArrow(partial(_write_contents, folder.uri), "files bigint")
-    written.write.format("noop").mode("append").save()
+def write_files(folder: Folder, files: DataFrame) -> DataFrame:
+    """Write each ``content`` under its ``filename``, and return that with its ``path`` and ``size_bytes``.
+
+    Files appear whole, and a retried task rewrites the same ones.
+    """
+    schema = "filename string, path string, size_bytes bigint"
+    return materialize(files.select("filename", "content").mapInArrow(partial(_write_contents, folder.uri), schema))

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.models.star import Lookups
-from civicmill.runtime.session import tune_for
 
 BRONZE_SCHEMA = "raw_data string, filename string, extracted_at timestamp_ntz, source_relation string"
 # Loads made here also store each record's place in its file.
@@ -30,7 +29,7 @@ INPUT_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Inputs:
-    """Opening a table that grows also fits the session's unset settings to its size; see `tune_for`."""
+    """The input tables of one folder."""
 
     spark: SparkSession
     folder: str
@@ -44,15 +43,15 @@ class Inputs:
 
     @property
     def bronze(self) -> DataFrame:
-        return tune_for(self.read("complaints_raw"))
+        return self.read("complaints_raw")
 
     @property
     def attempts(self) -> DataFrame:
-        return tune_for(self.read("api_responses"))
+        return self.read("api_responses")
 
     @property
     def landed_files(self) -> DataFrame:
-        return tune_for(self.read("landed_files"))
+        return self.read("landed_files")
 
     @property
     def boroughs(self) -> DataFrame:

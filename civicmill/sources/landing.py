@@ -11,6 +11,7 @@ from civicmill.functions.temporal import day_of, parse_timestamp, timestamp_lite
 from civicmill.functions.text import literal
 from civicmill.operators.unpack import with_array_elements
 from civicmill.runtime.folders import Folder
+from civicmill.runtime.scratch import materialize
 from civicmill.sources.files import list_files, write_files
 from civicmill.sources.paged import PAGE_KEY
 
@@ -54,12 +55,16 @@ def with_origin(files: DataFrame) -> DataFrame:
     return files.withColumns({"landed_day": F.expr(day), **numbers})
 
 
-def land_pages(landing: Folder, pages: DataFrame) -> None:
-    """Write the named pages exactly as they were received, except those that a stopped run has landed already."""
-    waiting = pages.where("filename IS NOT NULL")
-    if landing.exists():
-        waiting = waiting.join(with_origin(list_files(landing)).select(PAGE_KEY), PAGE_KEY, "left_anti")
-    write_files(landing, waiting.withColumnRenamed("body", "content"))
+def land_pages(landing: Folder, pages: DataFrame) -> DataFrame:
+    """Write the named pages exactly as they were received, except those that a stopped run has landed already.
+
+    Returns ``filename``, ``path`` and ``size_bytes`` of all files that the landing area then holds.
+    """
+    waiting = pages.where("filename IS NOT NULL").withColumnRenamed("body", "content")
+    if not landing.exists():
+        return write_files(landing, waiting)
+    present = materialize(list_files(landing).drop("modified_at"))
+    return present.union(write_files(landing, waiting.join(with_origin(present).select(PAGE_KEY), PAGE_KEY, "left_anti")))
 
 
 def split_files(files: DataFrame) -> DataFrame:

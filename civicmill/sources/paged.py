@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.operators.latest import keep_latest
 from civicmill.operators.ordered import total_before
 from civicmill.operators.unpack import with_array_length
-from civicmill.runtime.scratch import materialize
+from civicmill.runtime.scratch import intermediates
 
 PAGE_KEY = ["run_id", "page_offset"]
 
@@ -33,6 +35,10 @@ class Paging:
 DEFAULT_PAGING = Paging()
 
 
+class SourceUnavailableError(ConnectionError):
+    """The source stopped answering before a run had reached its end."""
+
+
 class PageSource(Protocol):
     """Anything that answers requests for pages."""
 
@@ -42,6 +48,9 @@ class PageSource(Protocol):
     def ask(self, requests: DataFrame, paging: Paging) -> DataFrame:
         """The log of attempts at the requested pages, which also carry ``page_limit`` and ``page_order``."""
 
+    def has_gone_down(self, fetched: DataFrame, paging: Paging) -> bool:
+        """Whether the source offers no next pages only because it has stopped answering."""
+
 
 @dataclass(frozen=True)
 class RecordedSource:
@@ -55,6 +64,9 @@ class RecordedSource:
     def ask(self, requests: DataFrame, paging: Paging) -> DataFrame:
         return self.attempts.join(requests, PAGE_KEY, "left_semi")
 
+    def has_gone_down(self, fetched: DataFrame, paging: Paging) -> bool:
+        return False
+
 
 def settle_pages(attempts: DataFrame, paging: Paging = DEFAULT_PAGING) -> DataFrame:
     """How each page ended: ``result`` is unreachable, http_error, invalid_json, empty or ok.
@@ -84,27 +96,30 @@ def settle_pages(attempts: DataFrame, paging: Paging = DEFAULT_PAGING) -> DataFr
     )
 
 
-def until_end_of_run(pages: DataFrame, paging: Paging = DEFAULT_PAGING) -> DataFrame:
-    """A run's pages up to its first empty one, or to the one that brings it to ``max_records``."""
+def past_end_of_run(pages: DataFrame, paging: Paging = DEFAULT_PAGING) -> DataFrame:
+    """The keys of a run's pages after its first empty one, or after the one that brings it to ``max_records``."""
     progress = F.when(F.col("result") == "empty", paging.max_records).otherwise(F.col("records"))
     block = F.expr(f"page_offset div {paging.page_size * _PAGES_PER_BLOCK}")
     counted = total_before(pages, ["run_id"], block, "page_offset", progress, "progress")
-    # Stored, the pages past the end have a known size, and as a rule no body has to be shuffled to drop them.
-    past_the_end = materialize(counted.where(F.col("progress") >= paging.max_records).select(PAGE_KEY))
-    return pages.join(past_the_end, PAGE_KEY, "left_anti")
+    return counted.where(F.col("progress") >= paging.max_records).select(PAGE_KEY)
 
 
-def pull_pages(source: PageSource, paging: Paging = DEFAULT_PAGING, skip_runs: DataFrame | None = None) -> DataFrame:
-    """The settled pages of every run that the source has to offer, failed ones included.
+@contextmanager
+def pulled_pages(
+    spark: SparkSession, source: PageSource, paging: Paging = DEFAULT_PAGING, skip_runs: DataFrame | None = None
+) -> Iterator[DataFrame]:
+    """The settled pages of every run that the source has to offer, failed ones included, for one ``with`` block.
 
     Pages are asked for in parallel waves, for as long as the source sees a point in another. Each
     wave is written down at once, because a live source moves on and would not repeat its answers.
     """
-    fetched = None
-    while (pages := source.next_pages(fetched, paging)) is not None:
-        if skip_runs is not None:
-            pages = pages.join(skip_runs, "run_id", "left_anti")
-        requests = pages.withColumns({"page_limit": F.lit(paging.page_size), "page_order": F.lit(paging.order)})
-        wave = materialize(settle_pages(source.ask(requests, paging), paging))
-        fetched = wave if fetched is None else fetched.union(wave)
-    return until_end_of_run(fetched, paging)
+    with intermediates(spark) as store:
+        fetched = None
+        while (pages := source.next_pages(fetched, paging)) is not None:
+            if skip_runs is not None:
+                pages = pages.join(skip_runs, "run_id", "left_anti")
+            requests = pages.withColumns({"page_limit": F.lit(paging.page_size), "page_order": F.lit(paging.order)})
+            wave = store(settle_pages(source.ask(requests, paging), paging))
+            fetched = wave if fetched is None else fetched.union(wave)
+        # Stored, the pages past the end have a known size, and as a rule no body has to be shuffled to drop them.
+        yield fetched.join(store(past_end_of_run(fetched, paging)), PAGE_KEY, "left_anti")

@@ -8,10 +8,12 @@ the table. Readers follow the newest pointer. A job that stops earlier has chang
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
-from os.path import commonprefix
-from typing import Any, NamedTuple
+from itertools import groupby, pairwise
+from os.path import commonprefix, dirname
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,34 +22,24 @@ from pyspark.sql.types import StructType
 from civicmill.operators.merge import Merge
 from civicmill.runtime.folders import Folder
 from civicmill.runtime.scratch import materialized
-from civicmill.runtime.sizes import input_bytes
 
 Notes = Mapping[str, Any]
 Folders = dict[str, list[str]]
+Change = Literal["replace", "append", "thin"]
 
-# A smaller table is rewritten whole in less time than it takes to find the periods that a change touches.
-SPLIT_FROM_BYTES = 1024**3
+# Given the columns that rows have, SQL for the name of each row's stretch of the calendar.
+Period = Callable[[Collection[str]], str]
+
+# The period of adopted data, and of all rows of a table that has no periods.
+UNSPLIT = "all"
 
 _PERIOD = "period"
-_WHOLE_TABLE = "all"
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published the table after this one had opened it."""
 
 
-class Period(NamedTuple):
-    """A stretch of the calendar, such as the month of a column. More data doesn't make more of them."""
-
-    start_of: Callable[[str], str]
-    column: str
-
-    def name_in(self, rows: DataFrame) -> str:
-        """SQL for the name of each row's period."""
-        moment = self.column if self.column in rows.columns else "NULL"
-        return f"coalesce(cast({self.start_of(moment)} AS string), 'undated')"
-
-
 @dataclass(frozen=True)
 class Version:
     """The content of a pointer file. ``notes`` say how far the table's input has been consumed."""
@@ -56,6 +48,7 @@ class Version:
     schema: dict[str, Any] = field(default_factory=lambda: StructType().jsonValue())
     folders: Folders = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    change: Change = "replace"
 
 
 class Table:
@@ -64,15 +57,17 @@ class Table:
     Args:
         folder: where the table lives.
         period: how rows are split into folders, so that a change rewrites only the periods it touches.
-        split_from_bytes: the size from which that is done.
+        on_publish: called with the table after each of its new versions.
     """
 
-    def __init__(self, folder: Folder, period: Period | None = None, split_from_bytes: int = SPLIT_FROM_BYTES):
+    def __init__(
+        self, folder: Folder, period: Period | None = None, on_publish: Callable[[Table], None] = lambda _: None
+    ):
         self.spark = folder.spark
         self.folder = folder
         self._pointers = folder / "versions"
         self._period = period
-        self._split_from_bytes = split_from_bytes
+        self._on_publish = on_publish
         published = self._pointers.names()
         self.version = Version(**self._pointers.read_json(published[-1])) if published else Version()
 
@@ -80,14 +75,14 @@ class Table:
     def exists(self) -> bool:
         return self.version.number > 0
 
-    @property
-    def is_split(self) -> bool:
-        return bool(self.version.folders) and _WHOLE_TABLE not in self.version.folders
-
     @property
     def notes(self) -> Notes:
         return self.version.notes
 
+    @property
+    def periods(self) -> list[str]:
+        return sorted(self.version.folders)
+
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.version.schema)
@@ -95,14 +90,11 @@ class Table:
     @property
     def location(self) -> str:
         """One path that covers exactly the published files: a folder if possible, otherwise a glob."""
-        uris = self._uris(self.version.folders) or [self.folder.uri_of("empty")]
-        if len(uris) == 1:
-            return uris[0]
-        parent = commonprefix(uris).rpartition("/")[0]
-        return f"{parent}/{{{','.join(uri.removeprefix(f'{parent}/') for uri in uris)}}}"
+        uris = sorted(self._uris(self.version.folders)) or [self.folder.uri_of("empty")]
+        return _one_glob([_one_glob(list(siblings)) for _, siblings in groupby(uris, dirname)])
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The published rows: all of them, or the given periods of a split table."""
+        """The published rows: all of them, or those of the given periods."""
         if not self.exists:
             raise FileNotFoundError(f"Nothing has been published at {self.folder.uri}.")
         folders = self.version.folders
@@ -115,93 +107,114 @@ class Table:
     def adopt(self, location: str, schema: StructType | None = None) -> None:
         """Start the table as existing Parquet data, in place. It is never copied, changed or removed."""
         uri = Folder(self.spark, location).uri
-        self._start(schema or self.spark.read.parquet(uri).schema, {_WHOLE_TABLE: [uri]})
+        self._start(schema or self.spark.read.parquet(uri).schema, {UNSPLIT: [uri]})
 
     def replace(self, rows: DataFrame, periods: Collection[str] | None = None, notes: Notes | None = None) -> None:
-        """Let ``rows`` take the place of the whole table, or of the given periods of a split one."""
-        written = self._write(rows)
-        if periods is None:
-            self._publish(rows.schema, written, notes or {})
-        else:
-            self._publish(self._widened(rows.schema), self._with_folders(written, periods), notes or {})
+        """Let ``rows`` take the place of the whole table, or of the given periods. Rows of other periods are added."""
+        schema, kept = (rows.schema, {}) if periods is None else (self._widened(rows.schema), self._except(periods))
+        self._publish(schema, _united(kept, self._write(rows)), notes or {}, "replace")
+
+    def thin(self, rows: DataFrame, periods: Collection[str]) -> None:
+        """Leave of the given periods only ``rows``, so that those who follow the table have nothing new to read."""
+        self._publish(self.schema, _united(self._except(periods), self._write(rows)), self.notes, "thin")
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored. Without rows, an existing table keeps its version."""
         written = self._write(rows)
         stored = self._scan(rows.schema, written)
         if not (self.exists and stored.isEmpty()):
-            self._publish(self._widened(rows.schema), self._with_folders(written), {**self.notes, **(notes or {})})
+            folders = _united(self.version.folders, written)
+            self._publish(self._widened(rows.schema), folders, {**self.notes, **(notes or {})}, "append")
         return stored
 
     def merge(self, delta: DataFrame, how: Merge, notes: Notes | None = None) -> None:
-        """Combine ``delta`` with the stored rows. A split table rewrites only the periods that it touches."""
+        """Combine ``delta`` with the stored rows. Only periods with a row that may change are written again."""
         if not self.exists:
-            self.replace(how.start(delta), notes=notes)
-        elif not self.is_split:
-            self.replace(how.combine(self.read(), delta), notes=notes)
-        else:
-            with materialized(self.spark, delta) as arrived:
-                touched = self._periods_of(arrived, how.affected(self.read(), arrived))
-                self.replace(how.combine(self.read(touched), arrived), touched, notes)
-
-    def periods_changed_since(self, number: int) -> set[str] | None:
-        """The periods added, rewritten or emptied after version ``number``; none if it changed as a whole."""
+            return self.replace(how.start(delta), notes=notes)
+        period = self._period(self.schema.names) if self._period else f"'{UNSPLIT}'"
+        with materialized(self.spark, delta) as arrived:
+            touched = {name for (name,) in how.affected(self.read(), arrived).selectExpr(period).distinct().collect()}
+            touched.add(UNSPLIT)
+            self.replace(how.combine(self.read(touched), arrived), touched, notes)
+
+    def changes_since(self, number: int) -> set[Change]:
+        """The kinds of write made after version ``number``."""
+        return {version.change for version in self._versions_from(number + 1)}
+
+    def appended_since(self, number: int) -> DataFrame | None:
+        """The rows appended after version ``number``, if any. A period that was thinned since comes whole."""
+        added, now = defaultdict(list), self.version.folders
+        for before, after in pairwise(self._versions_from(number)):
+            for period, paths in after.folders.items() if after.change == "append" else ():
+                added[period] += paths[len(before.folders.get(period, [])) :]
+        folders = {p: paths if {*paths} <= {*now[p]} else now[p] for p, paths in added.items() if paths and p in now}
+        return self._scan(self.schema, folders) if folders else None
+
+    def periods_changed_since(self, number: int) -> set[str]:
+        """The periods added to, rewritten or emptied after version ``number``."""
         then, now = self._read_version(number).folders, self.version.folders
-        changed = {period for period in then.keys() | now.keys() if then.get(period) != now.get(period)}
-        return None if _WHOLE_TABLE in changed else changed
+        return {period for period in then.keys() | now.keys() if then.get(period) != now.get(period)}
 
     def retired_folders(self, keep_versions: int) -> list[str]:
         """Own data folders that only older versions use, for the storage owner's retention rules to expire."""
-        versions = [self._read_version(number) for number in range(self.version.number, 0, -1)]
-        used = [set(self._uris(version.folders)) for version in versions]
+        used = [set(self._uris(version.folders)) for version in reversed(self._versions_from(1))]
         retired = set().union(*used[keep_versions:]) - set().union(*used[: max(keep_versions, 1)])
         return sorted(uri for uri in retired if uri.startswith(self.folder.uri_of("data/")))
 
     def _start(self, schema: StructType, folders: Folders) -> None:
         if self.exists:
             raise FileExistsError(f"{self.folder.uri} already holds a table.")
-        self._publish(schema, folders, {})
-
-    def _periods_of(self, arrived: DataFrame, affected: DataFrame) -> set[str]:
-        new, old = (rows.selectExpr(self._period.name_in(rows)) for rows in (arrived, affected))
-        return {row[0] for row in new.union(old).distinct().collect()}
+        self._publish(schema, folders, {}, "replace")
 
     def _read_version(self, number: int) -> Version:
         return Version(**self._pointers.read_json(_pointer_name(number)))
 
+    def _versions_from(self, first: int) -> list[Version]:
+        return [self._read_version(number) for number in range(first, self.version.number + 1)]
+
     def _uris(self, folders: Folders) -> list[str]:
         paths = (path for group in folders.values() for path in group)
         return [self.folder.uri_of(path) if path.startswith("data/") else path for path in paths]
 
     def _scan(self, schema: StructType, folders: Folders) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            nulls = (f"cast(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema)
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
         return self.spark.read.schema(schema).parquet(*self._uris(folders), recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame) -> Folders:
         path = f"data/{uuid.uuid4().hex}"
-        if self._period is None or not (self.is_split or input_bytes(rows) >= self._split_from_bytes):
+        if self._period is None:
             rows.write.parquet(self.folder.uri_of(path))
-            return {_WHOLE_TABLE: [path]}
+            return {UNSPLIT: [path]}
         # Rebalancing splits a large period over many tasks, yet keeps each task from writing to every period.
-        dated = rows.withColumn(_PERIOD, F.expr(self._period.name_in(rows))).hint("rebalance", _PERIOD)
+        dated = rows.withColumn(_PERIOD, F.expr(self._period(rows.columns))).hint("rebalance", _PERIOD)
         dated.write.partitionBy(_PERIOD).parquet(self.folder.uri_of(path))
         return {name.removeprefix(f"{_PERIOD}="): [f"{path}/{name}"] for name in (self.folder / path).names()}
 
-    def _with_folders(self, added: Folders, dropped: Collection[str] = ()) -> Folders:
-        kept = {period: paths for period, paths in self.version.folders.items() if period not in dropped}
-        return {period: kept.get(period, []) + added.get(period, []) for period in sorted({*kept, *added})}
+    def _except(self, periods: Collection[str]) -> Folders:
+        return {period: paths for period, paths in self.version.folders.items() if period not in periods}
 
     def _widened(self, columns: StructType) -> StructType:
         schema = self.schema
         return StructType([*schema, *(column for column in columns if column.name not in schema.names)])
 
-    def _publish(self, schema: StructType, folders: Folders, notes: Notes) -> None:
-        version = Version(self.version.number + 1, schema.jsonValue(), folders, dict(notes))
+    def _publish(self, schema: StructType, folders: Folders, notes: Notes, change: Change) -> None:
+        version = Version(self.version.number + 1, schema.jsonValue(), folders, dict(notes), change)
         if not self._pointers.create_json(_pointer_name(version.number), asdict(version)):
             raise ConcurrentWriteError(f"{self.folder.uri} was published by another job; nothing was changed.")
         self.version = version
+        self._on_publish(self)
 
 
 def _pointer_name(number: int) -> str:
     return f"{number:010d}.json"
+
+
+def _united(kept: Folders, added: Folders) -> Folders:
+    return {period: kept.get(period, []) + added.get(period, []) for period in sorted({*kept, *added})}
+
+
+def _one_glob(paths: list[str]) -> str:
+    start = commonprefix(paths).partition("{")[0]
+    return paths[0] if len(paths) == 1 else f"{start}{{{','.join(path.removeprefix(start) for path in paths)}}}"

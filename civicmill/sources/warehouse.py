@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.functions.temporal import day_of, month_of
 from civicmill.runtime.folders import Folder
 from civicmill.runtime.scratch import scratch_location
-from civicmill.sources.table import SPLIT_FROM_BYTES, Period, Table
+from civicmill.sources.catalog import Catalog
+from civicmill.sources.table import Period, Table
 
 BRONZE = "bronze/complaints_raw"
 PAGE_LOG = "bronze/page_log"
 FILE_LOG = "bronze/file_log"
+LOADED_FILES = "bronze/loaded_files"
 
 LATEST_COMPLAINTS = "silver/latest_complaints"
 STREAMED_COMPLAINTS = "silver/streamed_complaints"
@@ -35,16 +39,37 @@ LOAD_MONITOR = "live/load_monitor"
 EMERGENCY_WINDOWS = "live/emergency_windows"
 ADDRESS_SESSIONS = "live/address_sessions"
 
-# Large tables are split by time. Most changes concern recent complaints and leave old periods alone.
+# The tables that analysts query with SQL, and their names in the catalog.
+CATALOG_NAMES = {
+    table: table.replace("/", ".")
+    for table in (BRONZE, BOROUGH_LOOKUP, TYPE_LOOKUP, HISTORY, DIM_BOROUGH, DIM_TYPE, FACT, SUMMARY)
+}
+
+
+def _by(start_of: Callable[[str], str], *moments: str) -> Period:
+    """The day or month of the first of these columns that a row has."""
+
+    def name(columns: Collection[str]) -> str:
+        known = (f"cast({start_of(moment)} AS string), " for moment in moments if moment in columns)
+        return f"coalesce({''.join(known)}'undated')"
+
+    return name
+
+
+def _open_by_day(_columns: Collection[str]) -> str:
+    """Closed versions never change, so they lie apart from open ones and are only ever added to."""
+    return f"if(valid_to IS NULL, cast({day_of('valid_from')} AS string), concat('closed-', {month_of('valid_to')}))"
+
+
+# Tables that grow with the complaints are split by day, at every size. Most changes concern recent complaints.
 PERIODS = {
-    BRONZE: Period(day_of, "extracted_at"),
-    LATEST_COMPLAINTS: Period(month_of, "created_at"),
-    STREAMED_COMPLAINTS: Period(month_of, "created_at"),
-    HISTORY: Period(month_of, "valid_from"),
-    FACT: Period(month_of, "created_at"),
-    SUMMARY: Period(month_of, "created_date"),
-    EMERGENCY_WINDOWS: Period(month_of, "window_start"),
-    ADDRESS_SESSIONS: Period(month_of, "first_at"),
+    BRONZE: _by(day_of, "extracted_at"),
+    LATEST_COMPLAINTS: _by(day_of, "created_at", "extracted_at"),
+    STREAMED_COMPLAINTS: _by(day_of, "created_at", "extracted_at"),
+    HISTORY: _open_by_day,
+    FACT: _by(day_of, "created_at", "extracted_at"),
+    EMERGENCY_WINDOWS: _by(month_of, "window_start"),
+    ADDRESS_SESSIONS: _by(day_of, "first_at"),
 }
 
 LEASE_SECONDS = 300
@@ -57,10 +82,10 @@ class WarehouseBusyError(RuntimeError):
 class Warehouse:
     """All stored state of one installation, under one folder that every executor can reach."""
 
-    def __init__(self, spark: SparkSession, location: str, split_from_bytes: int = SPLIT_FROM_BYTES):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
-        self.split_from_bytes = split_from_bytes
+        self._catalog = Catalog(self.folder / "catalog")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -72,12 +97,25 @@ class Warehouse:
         """The landing area of an installation that doesn't keep one elsewhere."""
         return self.folder / "landing"
 
-    def table(self, name: str, always_split: bool = False) -> Table:
-        return Table(self.folder / name, PERIODS.get(name), 0 if always_split else self.split_from_bytes)
+    def table(self, name: str) -> Table:
+        if name in CATALOG_NAMES:
+            return Table(self.folder / name, PERIODS.get(name), partial(self._catalog.follow, CATALOG_NAMES[name]))
+        return Table(self.folder / name, PERIODS.get(name))
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def publish(self, as_of: datetime | None = None) -> list[str]:
+        """Name every stored model ``<layer>.<name>`` in the catalog, and return those names. No row is copied.
+
+        From then on, each write shows under its table's name as soon as it is complete. The three silver views
+        store nothing and follow bronze; they give ages as of ``as_of``, or as of each query without it.
+        """
+        if not self.table(BRONZE).exists:
+            raise FileNotFoundError(f"{self.folder.uri} has no bronze table to publish.")
+        tables = {name: self.table(table) for table, name in CATALOG_NAMES.items()}
+        return self._catalog.publish({name: table for name, table in tables.items() if table.exists}, as_of)
+
     @contextmanager
     def exclusive(self, job: str, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
         """Allow one run of ``job`` at a time.

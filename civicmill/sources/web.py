@@ -75,7 +75,7 @@ class HttpSource:
 
     Attributes:
         connections: how many tasks may call the endpoint at once, to respect its rate limit.
-        max_failed_pages: no further wave starts after this many failures, so that an outage ends the run.
+        outage_pages: this many failed pages in a row mean that the source is down. Scattered failures never do.
         transport: ``(url, timeout) -> (status, body)``; replace it to add authentication.
     """
 
@@ -83,18 +83,28 @@ class HttpSource:
     endpoint: str
     run_id: int
     connections: int = 4
-    max_failed_pages: int = 10
+    outage_pages: int = 10
     transport: Transport = http_get
 
+    def _progress(self, fetched: DataFrame, paging: Paging) -> tuple[int, int, int]:
+        """The pages asked for, the records still missing, and the pages that have failed since the last good one."""
+        return fetched.selectExpr(
+            "count(*)",
+            f"if(any(records = 0), 0, greatest({paging.max_records} - coalesce(sum(records), 0), 0))",
+            f"count(*) - coalesce(max(page_offset div {paging.page_size} + 1) FILTER (WHERE records >= 0), 0)",
+        ).first()
+
+    def has_gone_down(self, fetched: DataFrame, paging: Paging) -> bool:
+        _, missing, failed_in_a_row = self._progress(fetched, paging)
+        return missing > 0 and failed_in_a_row >= self.outage_pages
+
     def next_pages(self, fetched: DataFrame | None, paging: Paging) -> DataFrame | None:
-        asked = records = 0
+        asked, missing = 0, paging.max_records
         if fetched is not None:
-            asked, records, empty, failed = fetched.selectExpr(
-                "count(*)", "coalesce(sum(records), 0)", "count_if(records = 0)", "count_if(records IS NULL)"
-            ).first()
-            if not asked or empty or records >= paging.max_records or failed >= self.max_failed_pages:
+            asked, missing, failed_in_a_row = self._progress(fetched, paging)
+            if not asked or not missing or failed_in_a_row >= self.outage_pages:
                 return None
-        wanted = math.ceil((paging.max_records - records) / paging.page_size)
+        wanted = math.ceil(missing / paging.page_size)
         return self.spark.range(asked, asked + wanted).select(
             F.lit(self.run_id).cast("bigint").alias("run_id"), (F.col("id") * paging.page_size).alias("page_offset")
         )

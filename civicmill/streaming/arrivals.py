@@ -10,33 +10,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from civicmill.operators.joins import join_lookup
 from civicmill.plans.build import Build, StageResult
-from civicmill.plans.ingest import LOAD_SIGNALS, ingest, signal_load
+from civicmill.plans.ingest import LOAD_SIGNALS, ingest, loaded_files, signal_load
 from civicmill.runtime.folders import Folder
-from civicmill.runtime.scratch import materialized
-from civicmill.sources.files import filename_of, list_files
+from civicmill.runtime.scratch import intermediates
+from civicmill.sources.files import filename_of
 from civicmill.sources.inputs import LOADED_BRONZE_SCHEMA
 from civicmill.sources.landing import SOURCE_LABEL, bronze_rows, file_outcomes, split_files
 from civicmill.sources.paged import DEFAULT_PAGING, PageSource, Paging
 from civicmill.sources.replay import ANY_FILE_AGE
 from civicmill.sources.warehouse import BRONZE, FILE_LOG, Warehouse
-from civicmill.streaming.batches import Stamp, has_taken, start_stream
+from civicmill.streaming.batches import Stamp, has_taken, progress_folder, start_stream
 
 FILES_PER_BATCH = 100_000
 
 
+def _named(files: DataFrame, landing: Folder) -> DataFrame:
+    """Replace each file's ``uri`` by its ``filename`` below the landing folder."""
+    depth = urlsplit(landing.uri).path.count("/")
+    path = f"regexp_extract(uri, '^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)', 1)"
+    decoded = files.selectExpr(f"url_decode(replace({path}, '+', '%2B')) AS path", "*")
+    return decoded.withColumn("filename", F.expr(filename_of("path"))).drop("uri", "path")
+
+
 def _file_stream(landing: Folder, files_per_batch: int) -> DataFrame:
     """The ``filename`` and ``content`` of arriving files. They are read as bytes, so that no file can fail the read."""
-    depth = urlsplit(landing.uri).path.count("/")
-    path = f"regexp_extract(_metadata.file_path, '^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)', 1)"
-    return (
+    files = (
         landing.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
         .load(landing.uri)
-        .selectExpr(f"url_decode(replace({path}, '+', '%2B')) AS path", "content")
-        .selectExpr(f"{filename_of('path')} AS filename", "try_validate_utf8(cast(content AS string)) AS content")
+        .selectExpr("_metadata.file_path AS uri", "try_validate_utf8(cast(content AS string)) AS content")
     )
+    return _named(files, landing)
+
+
+def _files_of_batch(warehouse: Warehouse, landing: Folder, number: int) -> DataFrame:
+    """Every ``filename`` in a batch. Spark gives no row for a zero-length file, but its saved progress names it."""
+    log = progress_folder(warehouse, "landing") / "sources/0"
+    part = str(number) if log.exists(str(number)) else f"{number}.compact"
+    entries = warehouse.spark.read.json(log.uri_of(part), "path string, batchId bigint")
+    return _named(entries.where(F.col("batchId") == number).selectExpr("path AS uri"), landing)
 
 
 def watch_landing(
@@ -47,54 +62,46 @@ def watch_landing(
     source_label: str = SOURCE_LABEL,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Load landed files into bronze as they arrive, each once. Malformed files go to the file log instead."""
+    """Load landed files into bronze as they arrive, each once. Malformed and empty files go to the file log."""
     landing.create()
     if not (table := warehouse.table(BRONZE)).exists:
         table.create(LOADED_BRONZE_SCHEMA)
 
     def load(batch: DataFrame, stamp: Stamp) -> None:
         with warehouse.exclusive("bronze"):
-            bronze, file_log, loaded_at = warehouse.table(BRONZE), warehouse.table(FILE_LOG), clock()
-            new_files = batch.join(bronze.read().select("filename").distinct(), "filename", "left_anti")
-            with materialized(warehouse.spark, split_files(new_files)) as split:
+            held, file_log, loaded_at = loaded_files(warehouse), warehouse.table(FILE_LOG), clock()
+            new_names = _files_of_batch(warehouse, landing, *stamp.values()).join(held, "filename", "left_anti")
+            with intermediates(warehouse.spark) as store:
+                names = store(new_names)
+                split = store(split_files(join_lookup(batch, names, "filename", "left_semi", spread=["filename"])))
                 if not has_taken(file_log, stamp):
-                    file_log.append(file_outcomes(split, loaded_at), stamp)
-                bronze.append(bronze_rows(split, loaded_at, source_label))
+                    unread = names.join(split, "filename", "left_anti")
+                    file_log.append(file_outcomes(split.unionByName(unread, allowMissingColumns=True), loaded_at), stamp)
+                warehouse.table(BRONZE).append(bronze_rows(split, loaded_at, source_label))
             signal_load(warehouse)
 
     return start_stream(warehouse, "landing", _file_stream(landing, files_per_batch), load, interval=interval)
 
 
-def malformed_files(warehouse: Warehouse, landing: Folder) -> DataFrame:
-    """The files that gave no JSON array: those rejected at their last try, and zero-length ones.
-
-    Spark's file stream passes over zero-length files in silence, so they are found by listing.
-    """
-    file_log, empty = warehouse.table(FILE_LOG), list_files(landing).where("size_bytes = 0").select("filename")
-    if not file_log.exists:
-        return empty
-    last_outcomes = file_log.read().groupBy("filename").agg(F.max_by("outcome", "extracted_at").alias("last"))
-    return last_outcomes.where("last = 'rejected'").select("filename").union(empty).distinct()
+def malformed_files(warehouse: Warehouse) -> DataFrame:
+    """The files that gave no JSON array at their last try, zero-length ones included."""
+    last_outcomes = warehouse.read(FILE_LOG).groupBy("filename").agg(F.max_by("outcome", "extracted_at").alias("last"))
+    return last_outcomes.where("last = 'rejected'").select("filename")
 
 
-def on_load(warehouse: Warehouse, action: Callable[[DataFrame], object], interval: str | None = None) -> StreamingQuery:
-    """Call ``action(bronze)`` after a load has finished: once for all the loads signalled since the last call."""
+def on_load(warehouse: Warehouse, action: Callable[[], object], interval: str | None = None) -> StreamingQuery:
+    """Call ``action`` after a load has finished: once for all the loads signalled since the last call."""
     folder = warehouse.folder / LOAD_SIGNALS
     folder.create()
     signals = warehouse.spark.readStream.json(folder.uri, "bronze_version bigint")
-    return start_stream(warehouse, "loads", signals, lambda *_: action(warehouse.read(BRONZE)), interval=interval)
+    return start_stream(warehouse, "loads", signals, lambda *_: action(), interval=interval)
 
 
 def source_to_dashboard(
-    warehouse: Warehouse,
-    source: PageSource,
-    landing: Folder,
-    loaded_at: datetime,
-    plan: Callable[[DataFrame], Build],
-    paging: Paging = DEFAULT_PAGING,
+    source: PageSource, landing: Folder, loaded_at: datetime, build: Build, paging: Paging = DEFAULT_PAGING
 ) -> list[StageResult]:
-    """The whole chain: extract, land, load, and run ``plan(bronze)`` if the load brought anything new."""
+    """The whole chain: extract, land, load, and run the build if the load brought anything new."""
     results: list[StageResult] = []
-    ingest(warehouse, source, landing, loaded_at, paging)
-    on_load(warehouse, lambda bronze: results.extend(plan(bronze).run())).awaitTermination()
+    ingest(build.warehouse, source, landing, loaded_at, paging)
+    on_load(build.warehouse, lambda: results.extend(build.run())).awaitTermination()
     return results

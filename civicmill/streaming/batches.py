@@ -2,16 +2,34 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from civicmill.runtime.folders import Folder
+from civicmill.runtime.session import single_machine_settings, using_defaults
 from civicmill.sources.table import Table
 from civicmill.sources.warehouse import Warehouse
 
 Stamp = dict[str, int]
 
+# No record is too late for these streams, so their state keeps growing and belongs on disk.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# A stream copies the session's settings as it starts, and must not see another start take its defaults back.
+_STARTING = threading.Lock()
+
+
+def progress_folder(warehouse: Warehouse, name: str) -> Folder:
+    return warehouse.folder / f"streams/{name}"
+
 
 def start_stream(
     warehouse: Warehouse,
@@ -25,15 +43,18 @@ def start_stream(
 
     After a stop, Spark repeats the last batch. A handler whose update can't be repeated safely stores
     ``stamp`` in the table's notes, in the same step as the rows, and asks `has_taken` first.
+
+    State is kept in RocksDB, unless the session has chosen a store.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, {f"{name}_batch": number}))
-        .outputMode(output_mode)
-        .option("checkpointLocation", warehouse.folder.uri_of(f"streams/{name}"))
-        .trigger(**trigger)
-        .start()
-    )
+    with _STARTING, using_defaults(stream.sparkSession, STATE_SETTINGS | single_machine_settings(warehouse.spark)):
+        return (
+            stream.writeStream.foreachBatch(lambda batch, number: handle(batch, {f"{name}_batch": number}))
+            .outputMode(output_mode)
+            .option("checkpointLocation", progress_folder(warehouse, name).uri)
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def has_taken(table: Table, stamp: Stamp) -> bool:

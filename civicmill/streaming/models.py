@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from civicmill.functions.text import is_one_of
 from civicmill.models.enriched import enrich
 from civicmill.models.history import observe_every_load
 from civicmill.models.schemas import FACT_SCHEMA, SUMMARY_SCHEMA
@@ -18,8 +18,7 @@ from civicmill.operators.merge import KeepGreatest
 from civicmill.plans.gold import build_dimensions, publish_checked
 from civicmill.plans.lookups import stored_lookups
 from civicmill.plans.silver import extend_history
-from civicmill.quality.declared import DeclaredSchema
-from civicmill.sources.table import Table
+from civicmill.sources.table import Notes, Table
 from civicmill.sources.warehouse import FACT, HISTORY, STREAMED_COMPLAINTS, SUMMARY, TYPE_LOOKUP, Warehouse
 from civicmill.streaming.batches import Stamp, has_taken, start_stream
 
@@ -51,45 +50,37 @@ def follow_gold(
 ) -> StreamingQuery:
     """After every batch, make the dimensions, fact and summary equal a full rebuild with the stored lookups.
 
-    Once they are large, staging, fact and summary are all split by filing month. Only the months in which
-    a complaint arrived, changed or left are computed again, and percentiles stay exact.
+    Staging and the fact are split by filing day. Only the days on which a complaint arrived, changed or left
+    are computed again, and percentiles stay exact.
     """
 
     def refresh(batch: DataFrame, _stamp: Stamp) -> None:
         with warehouse.exclusive("build"):
-            latest = _take_arrivals(warehouse, batch)
+            latest, fact, summary = _take_arrivals(warehouse, batch), warehouse.table(FACT), warehouse.table(SUMMARY)
             dimensions = build_dimensions(warehouse, drop_undated(latest.read()), stored_lookups(warehouse), as_of)
-            fact = warehouse.table(FACT)
-            _derive_changed_months(
-                latest,
-                fact,
-                lambda rows: fact_rows(enrich(drop_undated(rows), as_of), dimensions, as_of),
-                FACT_SCHEMA,
-                settings=as_of.isoformat(),
-            )
-            _derive_changed_months(
-                fact,
-                warehouse.table(SUMMARY),
-                lambda rows: summarize_days(star_join(rows, dimensions), as_of),
-                SUMMARY_SCHEMA,
-                settings=f"{as_of.isoformat()} with lookup version {warehouse.table(TYPE_LOOKUP).version.number}",
-            )
+
+            days, notes = _changed_days(latest, fact, settings=as_of.isoformat())
+            rows = fact_rows(enrich(drop_undated(latest.read(days)), as_of), dimensions, as_of)
+            publish_checked(fact, rows, FACT_SCHEMA, days, notes)
+
+            lookup = warehouse.table(TYPE_LOOKUP).version.number
+            days, notes = _changed_days(fact, summary, settings=f"{as_of.isoformat()} with lookup version {lookup}")
+            rows = summarize_days(star_join(fact.read(days), dimensions), as_of)
+            if days is not None:
+                rows = rows.unionByName(summary.read().where(f"NOT {is_one_of('string(created_date)', ['', *days])}"))
+            publish_checked(summary, rows, SUMMARY_SCHEMA, notes=notes)
 
     return start_stream(warehouse, "gold", bronze, refresh, interval=interval)
 
 
-def _derive_changed_months(
-    source: Table, target: Table, model: Callable[[DataFrame], DataFrame], schema: DeclaredSchema, settings: str
-) -> None:
-    """Recompute the months that changed in ``source`` since ``target`` was derived, or all under new settings.
+def _changed_days(source: Table, target: Table, settings: str) -> tuple[set[str] | None, Notes]:
+    """The days that changed in ``source`` since ``target`` was derived, or None for all under new settings.
 
-    The target records which version it reflects, so a stop between two tables loses no month.
+    Also returns the target's next notes. They record which version it reflects, so a stop loses no day.
     """
-    is_comparable = target.is_split and target.notes.get("settings") == settings
-    months = source.periods_changed_since(target.notes["source_version"]) if is_comparable else None
-    if months is None or months:
-        notes = {"settings": settings, "source_version": source.version.number}
-        publish_checked(target, model(source.read(months)), schema, months, notes)
+    is_comparable = target.notes.get("settings") == settings
+    days = source.periods_changed_since(target.notes["source_version"]) if is_comparable else None
+    return days, {"settings": settings, "source_version": source.version.number}
 
 
 def follow_history(warehouse: Warehouse, bronze: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -57,7 +57,10 @@ def follow_load_quality(
 def emergency_windows(
     bronze: DataFrame, type_lookup: DataFrame, length: str = "6 hours", slide: str = "2 hours"
 ) -> DataFrame:
-    """Distinct emergency complaints per borough and sliding window of filing time. Redeliveries count once."""
+    """Distinct emergency complaints per borough and sliding window of filing time. Redeliveries count once.
+
+    Repeats are dropped per window, since a complaint whose filing time is corrected can fall into one window twice.
+    """
     records = clean_records(bronze, ["complaint_id", "created_at", "borough", "complaint_type"])
     return (
         join_lookup(records, type_lookup.where("is_emergency"), "complaint_type", "left_semi")

@@ -52,9 +52,3 @@ def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> In
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "city warehouse"))
-
-
-@pytest.fixture
-def split_warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
-    """A warehouse that treats every table as a large one."""
-    return Warehouse(spark, str(tmp_path / "split warehouse"), split_from_bytes=0)

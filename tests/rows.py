@@ -14,7 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from civicmill.models.star import Lookups
+from civicmill.plans.lookups import store_lookups
 from civicmill.sources.inputs import BRONZE_SCHEMA, INPUT_SCHEMAS
+from civicmill.sources.warehouse import BOROUGH_LOOKUP, BRONZE, Warehouse
 
 BOROUGH_HEADER = "borough_name,borough_code,county_name,population_2020,area_sq_mi\n"
 TYPE_HEADER = "complaint_type,category,is_quality_of_life,is_emergency\r\n"
@@ -50,6 +52,13 @@ def lookups(spark: SparkSession) -> Lookups:
     )
 
 
+def load(warehouse: Warehouse, *records: tuple) -> None:
+    """Append the records to bronze. A new warehouse also gets its lookups."""
+    if not warehouse.table(BOROUGH_LOOKUP).exists:
+        store_lookups(warehouse, lookups(warehouse.spark))
+    warehouse.table(BRONZE).append(bronze(warehouse.spark, *records))
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter[tuple]:
     """The rows in no order, with repeats counted."""
     return Counter(map(tuple, rows.selectExpr(*columns or rows.columns).collect()))

@@ -2,27 +2,41 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import replace
+from contextlib import suppress
+from datetime import date
 from functools import partial
 
 import pytest
 
 from civicmill.models.staging import stage
-from civicmill.plans.build import STAGES, Build
-from civicmill.plans.catalog import publish_catalog
-from civicmill.plans.drill import stop_after, stop_while_writing
-from civicmill.plans.gold import build_star
-from civicmill.plans.silver import backfill_history, refresh_staging, snapshot_history, stored_history
+from civicmill.plans.build import MODEL_STAGES, STAGES, Build, any_errors
+from civicmill.plans.drill import DrillStop, FailingWarehouse, stop_after, stop_while_writing
+from civicmill.plans.gold import build_star, build_summary
+from civicmill.plans.increments import unseen_loads
+from civicmill.plans.silver import backfill_history, refresh_staging, snapshot_history, stored_history, stored_staging
 from civicmill.plans.upkeep import compact
-from civicmill.queries.builds_sql import TRANSFORM_RESUME
-from civicmill.queries.common import AS_OF, monthly_runs
+from civicmill.plans.withdrawal import withdraw
+from civicmill.queries import common_sql
+from civicmill.queries.builds import BAD_LOAD_DAYS, keep_layers_current
+from civicmill.queries.builds_sql import LANDING_TO_FACT_MERGE, PUBLISH_LAYERS, REMAINING_BRONZE, TRANSFORM_RESUME
+from civicmill.queries.common import AS_OF, LANDING_LOADED_AT, LANDING_MERGED_AT, MONTHLY_RUNS, warehouse_over
+from civicmill.queries.ingestion_sql import LOAD_BRONZE
 from civicmill.queries.modelling_sql import FACT_INCREMENTAL_MERGE, HISTORY_SNAPSHOT
 from civicmill.sources.paged import RecordedSource
-from civicmill.sources.warehouse import BRONZE, DIM_BOROUGH, DIM_TYPE, FACT, HISTORY, SUMMARY
+from civicmill.sources.warehouse import (
+    BOROUGH_LOOKUP,
+    BRONZE,
+    DIM_BOROUGH,
+    DIM_TYPE,
+    FACT,
+    HISTORY,
+    LATEST_COMPLAINTS,
+    SUMMARY,
+    Warehouse,
+)
 from civicmill.streaming.arrivals import source_to_dashboard
 from tests.compare import assert_same_table, run_sql
-from tests.rows import at, bag, bronze, lookups, mapping, record
+from tests.rows import at, bag, bronze, load, mapping, record
 
 PUBLISHED = (BRONZE, DIM_BOROUGH, DIM_TYPE, FACT, SUMMARY, HISTORY)
 
@@ -31,93 +45,212 @@ def versions(warehouse):
     return {name: warehouse.table(name).version.number for name in PUBLISHED}
 
 
-def test_an_error_keeps_the_later_tables_as_published_until_it_is_put_right(spark, warehouse):
-    records = [record("1"), record("2", "2026-01-03", borough="ATLANTIS"), record("2", "2026-01-04")]
+def test_an_error_keeps_the_later_tables_as_published_until_it_is_put_right(warehouse):
+    def run(day, arrival):
+        load(warehouse, arrival)
+        return [outcome.result for outcome in Build(warehouse, at(f"2026-02-0{day}")).run()]
 
-    def run(seen):
-        build = Build(warehouse, bronze(spark, *records[:seen]), at(f"2026-02-0{seen}"), lookups(spark))
-        return [outcome.result for outcome in build.run()]
-
-    assert run(1) == ["pass"] * 6
+    assert run(1, record("1")) == ["pass"] * 6
     published = versions(warehouse)
-    assert run(2) == ["error"] + ["skipped"] * 5
-    assert versions(warehouse) == published
-    assert run(3) == ["pass"] * 6
+    assert run(2, record("2", "2026-01-03", borough="ATLANTIS")) == ["error"] + ["skipped"] * 5
+    assert versions(warehouse) == published | {BRONZE: 2}
+    assert run(3, record("2", "2026-01-04")) == ["pass"] * 6
     assert mapping(warehouse.read(FACT), "complaint_id", "day(fct_loaded_at)") == {"1": 1, "2": 3}
 
 
-def test_stopped_and_repeated_runs_on_split_tables_equal_unbroken_ones(awkward, split_warehouse):
-    first, second, third = (
-        Build(split_warehouse, rows, clock, awkward.lookups, checks=()) for rows, clock in monthly_runs(awkward.bronze)
-    )
+def test_a_faulty_lookup_stops_only_the_models_built_from_it(warehouse):
+    load(warehouse, record("1"))
+    warehouse.table(BOROUGH_LOOKUP).append(warehouse.read(BOROUGH_LOOKUP))
+    results = Build(warehouse, AS_OF, by_model=True).run()
+    stopped = {"borough_lookup": "error", **dict.fromkeys(["dim_borough", "fact", "daily_summary"], "skipped")}
+    assert {outcome.stage: outcome.result for outcome in results} == dict.fromkeys(MODEL_STAGES, "pass") | stopped
+    assert any_errors(results) and not warehouse.table(FACT).exists and warehouse.table(HISTORY).exists
+
+
+def test_the_checks_notice_a_duplicate_in_the_merged_fact(warehouse):
+    load(warehouse, record("1"), record("2"))
+    build_star(warehouse, at("2026-02-01"))
+    warehouse.table(FACT).append(warehouse.read(FACT).where("complaint_id = '1'"))
+    load(warehouse, record("2", "2026-01-03", status="Pending"))
+    fact, *later = Build(warehouse, at("2026-02-02")).run()[3:]
+    # Both keys repeat, and the fact has one row more than staging.
+    assert (fact.result, fact.stage_rows, fact.failed_checks) == ("error", 3, 3)
+    assert [outcome.result for outcome in later] == ["skipped"] * 2
+
+
+def test_stopped_and_repeated_runs_equal_unbroken_ones(awkward):
+    warehouse = warehouse_over(awkward)
+    first, second, third = (Build(warehouse, *run, checks=()) for run in MONTHLY_RUNS.items())
     first.run()
     stop_after(second, "fact")
     assert [outcome.stage for outcome in second.resume()] == ["summary", "history"]
-    before = bag(split_warehouse.read(FACT))
+    before = bag(warehouse.read(FACT))
     stop_while_writing(third, FACT)
-    assert bag(split_warehouse.read(FACT)) == before
+    assert bag(warehouse.read(FACT)) == before
     assert [outcome.stage for outcome in third.resume()] == ["fact", "summary", "history"]
     assert third.resume() == []
     for alone in reversed(STAGES):
         third.run([alone])
-    assert_same_table(split_warehouse.read(FACT).toArrow(), run_sql(FACT_INCREMENTAL_MERGE, awkward.folder))
-    assert_same_table(split_warehouse.read(SUMMARY).toArrow(), run_sql(TRANSFORM_RESUME, awkward.folder))
-    assert_same_table(stored_history(split_warehouse).toArrow(), run_sql(HISTORY_SNAPSHOT, awkward.folder))
+    assert_same_table(warehouse.read(FACT).toArrow(), run_sql(FACT_INCREMENTAL_MERGE, awkward.folder))
+    assert_same_table(warehouse.read(SUMMARY).toArrow(), run_sql(TRANSFORM_RESUME, awkward.folder))
+    assert_same_table(stored_history(warehouse).toArrow(), run_sql(HISTORY_SNAPSHOT, awkward.folder))
 
 
-def test_a_full_refresh_forgets_dropped_complaints_but_not_their_history(spark, warehouse):
-    records = [record("1"), record("2"), record("2", "2026-01-03", created_date="junk")]
-    first = Build(warehouse, bronze(spark, *records[:2]), at("2026-02-01"), lookups(spark), checks=())
-    first.run()
+def test_the_last_daily_load_rewrites_only_the_days_that_it_touches_and_no_closed_version(sample, warehouse):
+    last = "extracted_at >= DATE '2026-05-01'"
+    load(warehouse)
+    warehouse.table(BRONZE).append(sample.bronze.where(f"NOT {last}"))
+    before = build_star(warehouse, at("2026-04-30 06:00"))
+    backfill_history(warehouse)
+    arrived = stage(warehouse.table(BRONZE).append(sample.bronze.where(last)), []).select("complaint_id")
+    build_star(warehouse, AS_OF)
+    snapshot_history(warehouse, AS_OF)
+
+    def rewritten(name):
+        return {folder.rpartition("=")[2] for folder in warehouse.table(name).retired_folders(keep_versions=1)}
+
+    touched = {day for (day,) in bag(before.join(arrived, "complaint_id"), "string(created_date)")}
+    assert set() < rewritten(FACT) <= touched and len(touched) < len(warehouse.table(FACT).periods) / 5
+    assert len(rewritten(LATEST_COMPLAINTS)) < len(warehouse.table(LATEST_COMPLAINTS).periods) / 5
+    assert rewritten(HISTORY) and not any(period.startswith("closed") for period in rewritten(HISTORY))
+    closed = [period for period in warehouse.table(HISTORY).periods if period.startswith("closed")]
+    assert bag(warehouse.table(HISTORY).read(closed)) == bag(warehouse.read(HISTORY).where("valid_to IS NOT NULL"))
+
+
+def test_a_full_refresh_forgets_dropped_complaints_but_not_their_history(warehouse):
+    load(warehouse, record("1"), record("2"))
+    Build(warehouse, at("2026-02-01"), checks=()).run()
     history = bag(stored_history(warehouse))
-    build_star(warehouse, bronze(spark, *records), lookups(spark), at("2026-02-02"))
+    load(warehouse, record("2", "2026-01-03", created_date="junk"))
+    build_star(warehouse, at("2026-02-02"))
     assert mapping(warehouse.read(FACT), "complaint_id", "days_since_created") == {"1": 31, "2": 31}
-    replace(first, bronze=bronze(spark, *records), as_of=at("2026-02-03"), full_refresh=True).run()
+    Build(warehouse, at("2026-02-03"), full_refresh=True, checks=()).run()
     assert mapping(warehouse.read(FACT), "complaint_id", "days_since_created") == {"1": 33}
     assert bag(stored_history(warehouse)) == history
 
 
 def test_rerunning_the_whole_chain_changes_no_table(awkward, warehouse):
-    plan = partial(Build, warehouse, as_of=AS_OF, lookups=awkward.lookups, checks=())
-    chain = partial(source_to_dashboard, warehouse, RecordedSource(awkward.attempts), warehouse.landing, AS_OF, plan)
+    build = Build(warehouse, AS_OF, lookups=awkward.lookups, checks=())
+    chain = partial(source_to_dashboard, RecordedSource(awkward.attempts), warehouse.landing, AS_OF, build)
     assert len(chain()) == len(STAGES)
     assert chain() == []
     assert versions(warehouse) == dict.fromkeys(PUBLISHED, 1)
 
 
-def test_staging_notices_rows_that_were_backfilled_into_old_loads(spark, warehouse):
-    refresh_staging(warehouse, bronze(spark, record("1", "2026-01-05")))
-    staged = refresh_staging(warehouse, bronze(spark, record("1", "2026-01-05"), record("2", "2026-01-02")))
-    assert bag(staged, "complaint_id") == Counter([("1",), ("2",)])
+def test_compaction_causes_no_full_parse_and_hides_no_backfill(warehouse):
+    def unseen():
+        return unseen_loads(warehouse.table(BRONZE), warehouse.table(LATEST_COMPLAINTS).notes).rows
+
+    load(warehouse, *[record("1", "2026-01-05")] * 2)
+    refresh_staging(warehouse)
+    load(warehouse, record("2", "2026-01-02"))
+    compact(warehouse)
+    assert warehouse.read(BRONZE).count() == 2 and bag(unseen()) == {record("2", "2026-01-02"): 1}
+    refresh_staging(warehouse)
+    assert bag(stored_staging(warehouse), "complaint_id") == {("1",): 1, ("2",): 1}
+    compact(warehouse)
+    assert unseen() is None
 
 
-def test_snapshots_continue_a_backfilled_history_but_never_go_back(spark, warehouse):
+def test_staging_starts_over_once_bronze_is_replaced(spark, warehouse):
+    load(warehouse, record("1"))
+    refresh_staging(warehouse)
+    warehouse.table(BRONZE).replace(bronze(spark, record("2")))
+    refresh_staging(warehouse)
+    assert bag(stored_staging(warehouse), "complaint_id") == {("2",): 1}
+
+
+def test_snapshots_continue_a_backfilled_history_but_never_go_back(warehouse):
     records = [record("1", f"2026-01-0{day}", status=status) for day, status in enumerate("abcd", start=1)]
-    backfill_history(warehouse, bronze(spark, *records[:2]))
-    history = snapshot_history(warehouse, bronze(spark, *records[:3]), at("2026-01-09"))
-    assert mapping(history, "status", "day(valid_from)", "day(valid_to)") == {"a": (1, 2), "b": (2, 9), "c": (9, None)}
+    load(warehouse, *records[:2])
+    backfill_history(warehouse)
+    load(warehouse, records[2])
+    snapshot_history(warehouse, at("2026-01-09"))
+    spans = mapping(stored_history(warehouse), "status", "day(valid_from)", "day(valid_to)")
+    assert spans == {"a": (1, 2), "b": (2, 9), "c": (9, None)}
+    load(warehouse, records[3])
     with pytest.raises(ValueError, match="runs through"):
-        snapshot_history(warehouse, bronze(spark, *records), at("2026-01-08"))
+        snapshot_history(warehouse, at("2026-01-08"))
 
 
 def test_compaction_changes_no_staged_row_and_finds_nothing_the_second_time(awkward, warehouse):
     warehouse.table(BRONZE).adopt(awkward.location("complaints_raw"))
     days = mapping(compact(warehouse), "string(load_day)", "rows_before - rows_after")
     assert sum(days.values()) > 0
-    assert warehouse.table(BRONZE).version.folders.keys() == days.keys()
+    assert warehouse.table(BRONZE).periods == sorted(days)
     assert bag(stage(warehouse.read(BRONZE))) == bag(stage(awkward.bronze))
     assert compact(warehouse).where("rows_before != rows_after").isEmpty()
 
 
-def test_views_follow_bronze_while_tables_wait_for_a_build(spark, split_warehouse):
-    def count(relation):
-        return spark.sql(f"SELECT count(*) FROM {relation}").first()[0]
+def test_views_follow_bronze_and_tables_follow_builds(spark, warehouse, tmp_path):
+    def counts():
+        return [spark.table(name).count() for name in ("silver.flatten_complaints", "silver.enrich_complaints", "gold.fact")]
+
+    bronze(spark, record("1"), record("1")).write.parquet(str(tmp_path / "adopted"))
+    warehouse.table(BRONZE).adopt(str(tmp_path / "adopted"))
+    load(warehouse, record("2", created_date="2026-02-01"))
+    build_star(warehouse, AS_OF)
+    warehouse.publish(AS_OF)
+    assert counts() == [3, 2, 2]
+    tied = bronze(spark, record("3", "2026-01-03", status="Pending"), record("3", "2026-01-03", status="Assigned"))
+    warehouse.table(BRONZE).append(tied.selectExpr("*", "int(contains(raw_data, 'Assigned')) AS record_index"))
+    assert counts() == [5, 3, 2]
+    assert mapping(spark.table("silver.stage_complaints"), "complaint_id", "status")["3"] == "Assigned"
+    build_star(Warehouse(spark, warehouse.folder.uri), AS_OF)
+    build_summary(warehouse, AS_OF)
+    load(Warehouse.scratch(spark), record("of another city"))
+    assert counts() == [5, 3, 3] and spark.table("gold.daily_summary").count() == 2
+
+
+def test_published_names_show_a_days_load_and_build(spark, sample):
+    def expected(sql):
+        return run_sql(sql, sample.folder).to_pydict()
+
+    seen = keep_layers_current(spark, sample.folder)
+    published, loaded, built = (
+        mapping(seen.where(f"moment = '{moment}'"), "relation", "row_count", "newest_at")
+        for moment in ("published", "loaded", "built")
+    )
+    at_first, new_rows = expected(PUBLISH_LAYERS), sum(expected(LOAD_BRONZE)["rows_loaded"])
+    inserts = expected(LANDING_TO_FACT_MERGE)["change_type"].count("insert")
+    assert [published[name][0] for name in at_first["relation"]] == at_first["row_count"]
+    assert [name for name in at_first["relation"] if loaded[name] != published[name]] == at_first["relation"][:4]
+    assert loaded["flatten_complaints"] == (published["complaints_raw"][0] + new_rows, LANDING_LOADED_AT)
+    assert built["fact"] == (published["fact"][0] + inserts, LANDING_LOADED_AT)
+    assert built["daily_summary"][1] == built["dim_borough"][1] == LANDING_MERGED_AT
+    assert built["complaint_type_lookup"] != published["complaint_type_lookup"]
+
+
+def test_each_effect_of_a_withdrawal(warehouse):
+    good, bad, later = "2026-01-02", "2026-01-03 23:59:59", "2026-01-04"
+    load(warehouse, *(record(key, good) for key in ("reverted", "restored", "none", "bystander")))
+    load(warehouse, record(" reverted", bad, status="Pending"), record("restored", bad, created_date="junk"))
+    load(warehouse, *[record("removed", bad)] * 2, record("none", bad, status="Pending"), record(None, bad))
+    load(warehouse, record("none", later))
+    build_star(warehouse, AS_OF)
+    backfill_history(warehouse)
+    report = withdraw(warehouse, date(2026, 1, 3), date(2026, 1, 3), AS_OF)
+    assert mapping(report, "complaint_id", "effect", "withdrawn_rows", "versions_before", "versions_after") == {
+        "reverted": ("reverted", 1, 2, 1),
+        "restored": ("restored", 1, 1, 1),
+        "removed": ("removed", 2, 1, 0),
+        "none": ("none", 1, 3, 1),
+    }
+    published = versions(warehouse)
+    assert withdraw(warehouse, date(2026, 1, 3), date(2026, 1, 3), AS_OF).isEmpty()
+    assert versions(warehouse) == published and warehouse.read(BRONZE).count() == 5
+
 
-    raw = split_warehouse.table(BRONZE)
-    raw.append(bronze(spark, record("1"), record("1"), record("2", created_date="2026-02-01")))
-    build_star(split_warehouse, raw.read(), lookups(spark), AS_OF)
-    publish_catalog(split_warehouse, AS_OF)
-    assert [*map(count, ("silver.flatten_complaints", "silver.enrich_complaints", "gold.fact"))] == [3, 2, 2]
-    raw.append(bronze(spark, record("3", "2026-01-03")))
-    publish_catalog(split_warehouse)
-    assert [*map(count, ("silver.flatten_complaints", "silver.enrich_complaints", "gold.fact"))] == [4, 3, 2]
+def test_a_stopped_withdrawal_ends_as_if_the_loads_had_never_arrived(sample):
+    warehouse = warehouse_over(sample)
+    build_star(warehouse, AS_OF)
+    backfill_history(warehouse)
+    with suppress(DrillStop):
+        withdraw(FailingWarehouse(warehouse, SUMMARY), *BAD_LOAD_DAYS, AS_OF)
+    withdraw(warehouse, *BAD_LOAD_DAYS, AS_OF)
+    staged = common_sql.staged(REMAINING_BRONZE)
+    star = common_sql.fact(staged), common_sql.boroughs(staged), common_sql.types(staged)
+    stored = [*map(warehouse.read, (FACT, DIM_BOROUGH, DIM_TYPE, SUMMARY)), stored_history(warehouse)]
+    rebuilt = [*star, common_sql.summary(*star), common_sql.replayed_history(REMAINING_BRONZE)]
+    for rows, sql in zip(stored, rebuilt, strict=True):
+        assert_same_table(rows.toArrow(), run_sql(f"FROM {sql}", sample.folder))

@@ -12,7 +12,7 @@ from civicmill.functions.temporal import days_crossed, elapsed_hours, hours_cros
 from civicmill.functions.text import WORD_BREAKS, blank_to_null, literal, text_template, title_case
 from civicmill.models.staging import payload_texts
 from civicmill.operators.unpack import with_array_elements, with_array_length
-from tests.rows import at, frame, mapping
+from tests.rows import at, bag, frame, mapping
 
 
 def evaluate(spark, sql, texts):
@@ -101,6 +101,20 @@ def test_a_payload_must_be_exactly_one_object(spark):
     assert mapping(payload_texts(rows, ["k"]), "raw_data", "k") == expected
 
 
+def test_numbers_keep_the_digits_that_were_sent(spark):
+    numbers = ["12345678.0", "12345678901234567.0", "12345678901234568.0", "1.50", "-0.00001", "1e400", "2.5E-3", "7"]
+    objects = {f'{{"note": "a\\": 1.50, \\"k\\": 2.0}}", "k" : {number} }}': number for number in numbers}
+    assert mapping(payload_texts(frame(spark, "raw_data string", zip(objects)), ["k"]), "raw_data", "k") == objects
+    for others in ("", ', "text"'):
+        page = with_array_elements(frame(spark, "text string", [(f"[{', '.join(objects)}{others}]",)]), "text", "items")
+        as_sent = [json.loads(item, parse_float=str) for item in page.first()["items"][: len(objects)]]
+        assert as_sent == [json.loads(text, parse_float=str) for text in objects]
+    malformed = ['{"k": 01.5}', '{"k": 1.}', '{"k": 1.5.5}', '{"k": "1", 1.5: 2}', '{"k": 1e}']
+    assert bag(payload_texts(frame(spark, "raw_data string", zip(malformed)), ["k"]), "k") == {(None,): 5}
+    pages = frame(spark, "text string", [(f"[{text}]",) for text in malformed])
+    assert bag(with_array_elements(pages, "text", "items")) == {(None,): 5}
+
+
 def test_array_elements_keep_their_values(spark):
     arrays = [
         "[]",

@@ -4,20 +4,28 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from functools import partial
 from io import BytesIO
 from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
+import pyarrow.parquet as pq
+import pytest
+
+from civicmill.cli import main
 from civicmill.plans.ingest import LOAD_SIGNALS, extract, ingest, load_new_files
+from civicmill.plans.upkeep import compact
 from civicmill.runtime.folders import Folder
+from civicmill.runtime.scratch import materialize, shared_folder
 from civicmill.sources.files import list_files, read_files, write_files
 from civicmill.sources.landing import land_pages, name_pages
-from civicmill.sources.paged import Paging, pull_pages
+from civicmill.sources.paged import Paging, SourceUnavailableError, pulled_pages
 from civicmill.sources.warehouse import BRONZE, PAGE_LOG
 from civicmill.sources.web import HttpSource, http_get
+from civicmill.streaming.arrivals import watch_landing
 from tests.awkward import FILE_NAMES
-from tests.rows import at, bag, frame, mapping
+from tests.rows import at, bag, bronze, frame, mapping, record
 
 PAGING = Paging(page_size=2, max_records=6, retry_delay_seconds=0)
 LOADED_AT = at("2026-05-01 05:00")
@@ -29,7 +37,7 @@ def page(offset):
 
 def source(spark, script=None, **options):
     """A source that gives the scripted answers to the attempts at an offset, and full pages otherwise."""
-    answers = {offset: [*(script or {}).get(offset, []), (200, page(offset))] for offset in range(0, 100, 2)}
+    answers = {offset: [*(script or {}).get(offset, []), (200, page(offset))] for offset in range(0, 300, 2)}
 
     def transport(url, _timeout):
         query = parse_qs(urlsplit(url).query)
@@ -43,13 +51,18 @@ def source(spark, script=None, **options):
     return HttpSource(spark, "https://city.invalid/requests.json", run_id=1, transport=transport, **options)
 
 
+def pulled(live, paging=PAGING):
+    with pulled_pages(live.spark, live, paging) as pages:
+        return materialize(pages)
+
+
 def landed(warehouse):
     return sorted(Path(warehouse.landing.uri.removeprefix("file:")).rglob("*.json"))
 
 
 def test_only_lost_connections_are_retried_and_failed_pages_are_made_up_for(spark):
     script = {0: [TimeoutError(), ConnectionError()], 2: [TimeoutError()] * 3, 4: [(500, page(4))], 6: [(200, "[{")]}
-    assert mapping(pull_pages(source(spark, script), PAGING), "page_offset", "attempts", "result") == {
+    assert mapping(pulled(source(spark, script)), "page_offset", "attempts", "result") == {
         0: (3, "ok"),
         2: (3, "unreachable"),
         4: (1, "http_error"),
@@ -68,19 +81,70 @@ def test_an_error_status_is_an_answer_and_not_a_lost_connection(monkeypatch):
 
 
 def test_a_run_ends_at_its_first_empty_page(spark):
-    pages = pull_pages(source(spark, {2: [(200, "[]")]}), PAGING)
+    pages = pulled(source(spark, {2: [(200, "[]")]}))
     assert mapping(pages, "page_offset", "result") == {0: "ok", 2: "empty"}
 
 
-def test_a_lasting_outage_ends_the_run(spark, warehouse):
-    down = source(spark, dict.fromkeys(range(100), [(503, "")]), max_failed_pages=5)
-    assert ingest(warehouse, down, warehouse.landing, LOADED_AT, PAGING).isEmpty()
-    assert bag(warehouse.read(PAGE_LOG), "result") == {("http_error",): 6}
-    assert warehouse.read(BRONZE).isEmpty()
+def test_scattered_failures_never_end_a_run_short(spark):
+    every_tenth_fails = source(spark, dict.fromkeys(range(0, 300, 20), [(503, "")]))
+    pages = pulled(every_tenth_fails, Paging(page_size=2, max_records=200))
+    assert bag(pages, "result") == {("ok",): 100, ("http_error",): 12}
+
+
+def test_an_outage_leaves_the_run_unfinished_until_it_is_repeated(spark, warehouse):
+    down = source(spark, dict.fromkeys(range(2, 100), [(503, "")]), outage_pages=3)
+    with pytest.raises(SourceUnavailableError):
+        ingest(warehouse, down, warehouse.landing, LOADED_AT, PAGING)
+    assert len(landed(warehouse)) == 1 and not warehouse.table(PAGE_LOG).exists
+    ingest(warehouse, source(spark), warehouse.landing, LOADED_AT, PAGING)
+    assert len(landed(warehouse)) == 3 and warehouse.read(BRONZE).count() == 6
+
+
+def test_the_command_fails_in_an_outage(warehouse, monkeypatch):
+    down = partial(HttpSource, outage_pages=2, transport=lambda *_: (503, ""))
+    down.connections = 1
+    monkeypatch.setattr("civicmill.cli.HttpSource", down)
+    assert main(["ingest", warehouse.folder.uri, "https://city.invalid/requests.json"]) == 2
+
+
+def test_an_ingest_leaves_no_page_in_the_shared_folder(spark, warehouse):
+    before = set(Path(shared_folder(spark)).rglob("*.parquet"))
+    ingest(warehouse, source(spark), warehouse.landing, LOADED_AT, PAGING)
+    left = set(Path(shared_folder(spark)).rglob("*.parquet")) - before
+    assert not any({"body", "content", "records"} & set(pq.read_schema(file).names) for file in left)
+
+
+def test_later_loads_never_read_earlier_bronze_rows(spark, warehouse, tmp_path):
+    def land(name):
+        write_files(warehouse.landing, frame(spark, "filename string, content string", [(name, "[{}]")]))
+
+    def load():
+        return mapping(load_new_files(warehouse, warehouse.landing, LOADED_AT), "filename", "outcome", "bronze_rows")
+
+    bronze(spark, *[record("1", file="old.json")] * 2).coalesce(1).write.parquet(str(tmp_path / "adopted"))
+    warehouse.table(BRONZE).adopt(str(tmp_path / "adopted"))
+    land("old.json")
+    assert load() == {"old.json": ("skipped", 2)}
+    [adopted] = (tmp_path / "adopted").glob("*.parquet")
+    content = adopted.read_bytes()
+    # Made unreadable for the test, so that any scan of it fails.
+    adopted.write_bytes(b"?" * len(content))
+    land("streamed.json")
+    watch_landing(warehouse, warehouse.landing, lambda: LOADED_AT).awaitTermination()
+    land("new.json")
+    assert load() == {"old.json": ("skipped", 2), "streamed.json": ("skipped", 1), "new.json": ("loaded", 1)}
+    adopted.write_bytes(content)
+    compact(warehouse)
+    assert load() == dict.fromkeys(["old.json", "streamed.json", "new.json"], ("skipped", 1))
+
+
+def test_reading_tasks_grow_with_the_bytes(spark, warehouse):
+    files = spark.range(1_000).selectExpr("string(id) AS path", "100000000L AS size_bytes")
+    assert read_files(warehouse.landing, files).rdd.getNumPartitions() == pytest.approx(750, rel=0.01)
 
 
 def test_restarts_land_and_load_nothing_twice(spark, warehouse):
-    land_pages(warehouse.landing, name_pages(pull_pages(source(spark), PAGING)).where("page_offset = 0"))
+    land_pages(warehouse.landing, name_pages(pulled(source(spark))).where("page_offset = 0"))
     extract(warehouse, source(spark), warehouse.landing, PAGING)
     assert Counter(file.read_text() for file in landed(warehouse)) == Counter(map(page, (0, 2, 4)))
     for outcome in ("loaded", "skipped"):

@@ -19,7 +19,7 @@ from civicmill.sources.inputs import INPUT_SCHEMAS
 from civicmill.sources.lookups import BOROUGH_FORMAT
 from civicmill.sources.warehouse import BOROUGH_LOOKUP, FACT, SUMMARY, TYPE_LOOKUP
 from tests.compare import assert_same_table, run_sql
-from tests.rows import BOROUGH_HEADER, TYPE_HEADER, at, bag, bronze, frame, lookups, mapping, record
+from tests.rows import BOROUGH_HEADER, TYPE_HEADER, at, bag, frame, load, lookups, mapping, record
 
 
 def files(spark, **contents):
@@ -58,6 +58,8 @@ def test_quotes_line_ends_and_empty_fields(spark, warehouse):
         (BOROUGH_HEADER + 'A,AA,"",1,2', "bad county_name"),
         (BOROUGH_HEADER + "A,AA,North,1.5,2", "bad population_2020"),
         (BOROUGH_HEADER + "A,AA,North,1,10000", "bad area_sq_mi"),
+        (BOROUGH_HEADER + "A,AA,North,1,1.234", "bad area_sq_mi"),
+        (BOROUGH_HEADER + 'A,AA,North,1,"2', "misplaced quote"),
         (BOROUGH_HEADER + "A,AA,North,1,2\nA,BB,South,1,2", "repeated borough_name"),
     ],
 )
@@ -79,9 +81,8 @@ def test_a_bad_or_absent_file_leaves_its_table(spark, warehouse):
 
 def test_an_edit_moves_complaints_between_categories_without_writing_the_fact(spark, warehouse):
     clock = at("2026-02-01")
-    rows = bronze(spark, record("1"), record("2", complaint_type="DRONE"), record("3", complaint_type=None))
-    store_lookups(warehouse, lookups(spark))
-    build_star(warehouse, rows, lookups(spark), clock)
+    load(warehouse, record("1"), record("2", complaint_type="DRONE"), record("3", complaint_type=None))
+    build_star(warehouse, clock)
     assert mapping(build_summary(warehouse, clock), "category", "total_complaints") == {"Water": 1, "Other": 2}
     fact = warehouse.table(FACT).version
     apply_lookup_edits(warehouse, files(spark, complaint_type_lookup=f"{TYPE_HEADER}Drone,Air,true,false"), clock)

@@ -91,6 +91,14 @@ def test_placeholders_and_positions_outside_the_city_become_null(spark):
     }
 
 
+@pytest.mark.parametrize("tasks", [1, 2, 7])
+def test_the_payload_settles_ties_within_a_task_and_between_tasks(spark, tasks):
+    tied = [record(str(key), status=status) for key in range(9) for status in ("b", "z wins", "c", "a", "y")[: 2 + key]]
+    rows = bronze(spark, *tied, record("0", file="a.json", status="zz older"), record("alone", status="z wins"))
+    expected = dict.fromkeys([*map(str, range(9)), "alone"], "Z Wins")
+    assert mapping(stage(rows.repartition(tasks), ["status"]), "complaint_id", "status") == expected
+
+
 def test_asking_for_fewer_columns_stages_the_same_rows(awkward):
     narrow = stage(awkward.bronze.repartition(5), ["status", "latitude"])
     assert bag(narrow) == bag(stage(awkward.bronze), *narrow.columns)

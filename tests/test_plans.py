@@ -9,12 +9,16 @@ import pytest
 from civicmill.models.staging import stage
 from civicmill.operators.joins import join_lookup
 from civicmill.operators.merge import above_high_water_mark
-from civicmill.plans.silver import unseen_loads
+from civicmill.plans.increments import unseen_loads
 from civicmill.queries import assurance, ingestion, modelling, reports
-from civicmill.runtime.session import tune_for
+from civicmill.queries.common import warehouse_over
+from civicmill.sources.inputs import Inputs
+from civicmill.sources.warehouse import BRONZE
+from tests.rows import at
 
 SINGLE_PASS = (
     modelling.flatten_complaints,
+    modelling.stage_complaints,
     modelling.latest_raw_state,
     assurance.check_staging,
     assurance.check_enriched,
@@ -39,16 +43,35 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def executed_steps(plan_of):
+    """The description of each step that really ran, after adaptive execution has had its say."""
+
+    def explain(rows):
+        rows.collect()
+        tree, *steps = re.split(r"\n\n+", plan_of(rows))
+        ran = re.findall(r" (\(\d+\))", tree.partition("== Initial Plan ==")[0])
+        return [step.partition(" ")[2] for step in steps if step.startswith(tuple(ran))]
+
+    return explain
+
+
 @pytest.mark.parametrize("query", SINGLE_PASS)
-def test_each_record_is_parsed_once_and_stays_in_the_jvm(spark, sample, plan_of, query):
-    plan = plan_of(query(spark, sample.folder))
-    assert plan.count("from_json(") == 1
-    assert not re.search("Python|MapInArrow|CartesianProduct|NestedLoop", plan)
+def test_each_record_is_parsed_once_stays_in_the_jvm_and_is_shuffled_without_its_payload(sample, executed_steps, query):
+    steps = executed_steps(query(sample.spark, sample.folder))
+    assert sum(step.count("from_json(") for step in steps) == 1
+    assert not any(re.search("Python|MapInArrow|CartesianProduct|NestedLoop", step) for step in steps)
+    assert not any("raw_data" in step for step in steps if step.startswith("Exchange"))
+
+
+def test_versions_of_one_complaint_are_thinned_out_before_the_only_shuffle(sample, executed_steps):
+    steps = [step.split()[0] for step in executed_steps(stage(sample.bronze))]
+    assert [step for step in steps if re.search("Exchange|Aggregate", step)] == ["SortAggregate", "Exchange", "SortAggregate"]
 
 
-def test_versions_of_one_complaint_are_thinned_out_before_the_only_shuffle(sample, plan_of):
-    operators = re.findall(r"^\(\d+\) (Exchange|WindowGroupLimit)", plan_of(stage(sample.bronze)), re.MULTILINE)
-    assert operators == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"]
+def test_columns_that_nobody_reads_are_not_cleaned(sample, plan_of):
+    assert "regexp_extract_all" in plan_of(stage(sample.bronze))
+    assert "regexp_extract_all" not in plan_of(stage(sample.bronze).select("complaint_id"))
 
 
 @pytest.mark.parametrize("query", [ingestion.load_report, ingestion.source_freshness, ingestion.list_landed_files])
@@ -58,7 +81,8 @@ def test_reports_on_loads_read_no_payload(spark, sample, plan_of, query):
 
 def test_increments_are_pushed_into_the_scan(sample, plan_of):
     earlier = sample.bronze.where("extracted_at < '2026-03-01'")
-    unseen = unseen_loads(sample.bronze, unseen_loads(earlier, {}).notes).rows
+    bronze = warehouse_over(sample).table(BRONZE)
+    unseen = unseen_loads(bronze, unseen_loads(bronze, {}, at("2026-03-01")).notes).rows
     for increment in (unseen, above_high_water_mark(sample.bronze, earlier, "extracted_at")):
         assert re.search(r"PushedFilters: .*GreaterThan\(extracted_at", plan_of(increment))
 
@@ -70,14 +94,9 @@ def test_only_a_lookup_of_known_small_size_is_broadcast(spark, sample, plan_of):
     assert "Broadcast" not in salted and "_salt" in salted
 
 
-def test_parallelism_grows_with_the_input_unless_the_owner_has_chosen_it(spark):
-    session, name = spark.newSession(), "spark.sql.shuffle.partitions"
-
-    def partitions_after(rows):
-        tune_for(session.range(rows))
-        return int(session.conf.get(name))
-
-    session.conf.unset(name)
-    assert partitions_after(10) < partitions_after(10**12) == partitions_after(10)
-    session.conf.set(name, "7")
-    assert partitions_after(10**13) == 7
+def test_opening_a_table_changes_no_setting(spark, sample):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    before = session.conf.getAll
+    warehouse_over(Inputs(session, sample.folder)).read(BRONZE)
+    assert session.conf.getAll == before

@@ -20,9 +20,9 @@ ABOUT_DRIFT = ("orphan_facts", "fact_reconciliation")
 @pytest.fixture(scope="module")
 def results(awkward):
     warehouse = warehouse_over(awkward)
-    build_star(warehouse, awkward.bronze, awkward.lookups, AS_OF)
+    build_star(warehouse, AS_OF)
     build_summary(warehouse, AS_OF)
-    backfill_history(warehouse, awkward.bronze)
+    backfill_history(warehouse)
     with ThreadPoolExecutor(max_workers=8) as pool:
         return {name: pool.submit(lambda name: report(warehouse, name, AS_OF).toArrow(), name) for name in REPORTS}
 

@@ -15,12 +15,13 @@ import pytest
 from civicmill.plans.silver import stored_history
 from civicmill.queries import streams_sql
 from civicmill.queries.common import AS_OF, warehouse_over
+from civicmill.sources.files import write_files
 from civicmill.sources.replay import bronze_stream, replay_files
-from civicmill.sources.warehouse import BRONZE, EMERGENCY_WINDOWS, FILE_LOG, LOAD_MONITOR, SUMMARY, Warehouse
+from civicmill.sources.warehouse import BRONZE, EMERGENCY_WINDOWS, FILE_LOG, LOAD_MONITOR, SUMMARY
 from civicmill.streaming import arrivals, models, monitors
 from civicmill.streaming.batches import start_stream
 from tests.compare import assert_same_table, run_sql
-from tests.rows import at, bag, mapping
+from tests.rows import at, bag, frame, mapping
 
 
 def forget_last_commit(warehouse):
@@ -57,9 +58,9 @@ def jobs(inputs):
 
 
 @pytest.fixture(scope="module")
-def results(spark, awkward, tmp_path_factory):
+def results(awkward, tmp_path_factory):
     def run(inbox, follow, read, cut):
-        warehouse = Warehouse(spark, warehouse_over(awkward).folder.uri, split_from_bytes=0)
+        warehouse = warehouse_over(awkward)
         for number, delivery in enumerate(cut(pq.read_table(awkward.location("complaints_raw")))):
             pq.write_table(delivery, inbox / f"{number}.parquet")
             follow(warehouse, bronze_stream(spark, str(inbox))).awaitTermination()
@@ -98,9 +99,27 @@ def test_landed_files_are_streamed_once_and_malformed_ones_reported(warehouse):
     land(first="[{}, {}]", cut="[{}, {", empty="")
     forget_last_commit(warehouse)
     land(second="[{}]", nothing="[]")
+    land(**{"empty + alone": ""})
     assert bag(warehouse.read(BRONZE), "filename") == {("day/first.json",): 2, ("day/second.json",): 1}
     assert sum(mapping(warehouse.read(FILE_LOG), "filename", "rows_loaded").values()) == 3
-    assert set(bag(arrivals.malformed_files(warehouse, warehouse.landing))) == {("day/cut.json",), ("day/empty.json",)}
+    rejected = {(f"day/{name}.json",) for name in ("cut", "empty", "empty + alone")}
+    assert set(bag(arrivals.malformed_files(warehouse))) == rejected
+
+
+def test_every_file_is_logged_over_many_batches(spark, warehouse):
+    contents = {f"{number}.json": "[{}]" * (number % 2) for number in range(11)}
+    write_files(warehouse.landing, frame(spark, "filename string, content string", contents.items()))
+    arrivals.watch_landing(warehouse, warehouse.landing, lambda: AS_OF, files_per_batch=1).awaitTermination()
+    assert mapping(warehouse.read(FILE_LOG), "filename", "repeat('[{}]', rows_loaded)") == contents
+
+
+def test_state_goes_to_rocksdb_in_a_session_that_has_chosen_no_store(spark, awkward, warehouse):
+    before = spark.conf.getAll
+    stream = bronze_stream(spark, f"{awkward.folder}/complaints_raw*")
+    monitors.follow_address_sessions(warehouse, stream).awaitTermination()
+    progress = Path(warehouse.folder.uri.removeprefix("file:"), "streams/address_sessions")
+    assert "RocksDBStateStoreProvider" in (progress / "offsets/0").read_text()
+    assert spark.conf.getAll == before and "RocksDB" not in str(before)
 
 
 def test_bronze_of_many_files_is_replayed_where_it_lies(spark, awkward, warehouse, tmp_path):

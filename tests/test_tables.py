@@ -11,7 +11,7 @@ import pytest
 from civicmill.operators.merge import Upsert
 from civicmill.runtime.scratch import materialized, shared_folder
 from civicmill.sources.table import ConcurrentWriteError
-from civicmill.sources.warehouse import BRONZE, FACT, Warehouse, WarehouseBusyError
+from civicmill.sources.warehouse import BRONZE, FACT, WarehouseBusyError
 from tests.rows import at, bag, bronze, frame, mapping, record
 
 BY_ID = Upsert(["id"])
@@ -50,32 +50,32 @@ def test_the_second_of_two_concurrent_writers_fails(spark, warehouse):
     assert stored_months(warehouse) == {"a": 1}
 
 
-def test_a_merge_rewrites_only_the_months_that_a_key_leaves_or_enters(spark, split_warehouse):
-    table = split_warehouse.table(FACT)
-    table.replace(facts(spark, a=1, b=2, c=3, d=3, e=None))
+def test_a_merge_rewrites_only_the_days_that_hold_a_changed_key(spark, warehouse):
+    table = warehouse.table(FACT)
+    table.replace(facts(spark, a=1, b=2, c=3, d=2, e=None))
     table.merge(facts(spark, b=3, f=4), BY_ID)
-    assert stored_months(split_warehouse) == {"a": 1, "b": 3, "c": 3, "d": 3, "e": None, "f": 4}
-    assert table.periods_changed_since(1) == {"2026-02-01", "2026-03-01", "2026-04-01"}
-    assert [folder[-10:] for folder in table.retired_folders(keep_versions=1)] == ["2026-02-01", "2026-03-01"]
+    assert stored_months(warehouse) == {"a": 1, "b": 3, "c": 3, "d": 2, "e": None, "f": 4}
+    assert table.periods_changed_since(1) == {"2026-02-15", "2026-03-15", "2026-04-15"}
+    assert [folder[-10:] for folder in table.retired_folders(keep_versions=1)] == ["2026-02-15"]
+    assert bag(spark.read.parquet(table.location, recursiveFileLookup=True)) == bag(table.read())
 
 
-def test_a_new_column_is_null_in_months_that_were_not_rewritten(spark, split_warehouse):
-    table = split_warehouse.table(FACT)
+def test_a_new_column_is_null_on_days_that_were_not_rewritten(spark, warehouse):
+    table = warehouse.table(FACT)
     table.replace(facts(spark, a=1))
     table.merge(facts(spark).selectExpr("*", "'' AS early"), BY_ID)
     table.merge(facts(spark, b=2).selectExpr("*", "'web' AS channel"), BY_ID)
-    assert table.periods_changed_since(1) == {"2026-02-01"}
-    assert mapping(split_warehouse.read(FACT), "id", "early", "channel") == {"a": (None, None), "b": (None, "web")}
-
-
-def test_a_table_is_split_once_it_has_grown_and_then_stays_split(spark, warehouse):
-    warehouse.table(FACT).replace(facts(spark, a=1, b=2))
-    assert not warehouse.table(FACT).is_split
-    Warehouse(spark, warehouse.folder.uri, split_from_bytes=100).table(FACT).merge(facts(spark, b=3), BY_ID)
-    assert warehouse.table(FACT).periods_changed_since(1) is None
-    warehouse.table(FACT).merge(facts(spark, c=3), BY_ID)
-    assert warehouse.table(FACT).periods_changed_since(2) == {"2026-03-01"}
-    assert stored_months(warehouse) == {"a": 1, "b": 3, "c": 3}
+    assert table.periods_changed_since(1) == {"2026-02-15"}
+    assert mapping(warehouse.read(FACT), "id", "early", "channel") == {"a": (None, None), "b": (None, "web")}
+
+
+def test_a_fact_without_filing_times_is_split_by_load_day_until_it_gains_them(spark, warehouse):
+    table = warehouse.table(FACT)
+    table.replace(facts(spark, a=1, b=2).toDF("id", "extracted_at"))
+    assert table.periods == ["2026-01-15", "2026-02-15"]
+    for key in ("b", "a"):
+        table.merge(facts(spark, **{key: 3}), BY_ID)
+    assert table.periods == ["2026-03-15"] and stored_months(warehouse) == {"a": 3, "b": 3}
 
 
 def test_adopted_data_is_neither_changed_nor_retired(spark, warehouse, awkward):
