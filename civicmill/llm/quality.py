@@ -17,11 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmill.llm.frames import carry, stored_steps, unfold
+from civicmill.llm.frames import carry, unfold
 from civicmill.llm.signals import COUNTS, text_counts
 from civicmill.operators.joins import join_lookup
 from civicmill.runtime.scratch import materialize
 
+GROUPS = ("lang", "source")
+
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
@@ -67,16 +69,10 @@ def _scope(groups: Sequence[str]) -> Column:
     return F.array(*(F.col(name).cast("string") for name in groups)).cast("array<string>")
 
 
-def measure(
-    documents: DataFrame,
-    groups: Sequence[str] = ("lang", "source"),
-    keep: Sequence[str] | None = None,
-    text_column: str = "text",
-) -> DataFrame:
+def measure(documents: DataFrame, groups: Sequence[str] = GROUPS, text_column: str = "text") -> DataFrame:
     """Each document's ``scope`` (its values of ``groups``), text counts and ``base_failed``, beside its ``row``."""
     rows = carry(documents, scope=_scope(groups), counts=text_counts(text_column))
-    carried = F.col("row") if keep is None else F.struct(*(F.col("row")[name].alias(name) for name in keep))
-    counted = rows.select(carried.alias("row"), "scope", F.inline(F.array("counts")))
+    counted = rows.select("row", "scope", F.inline(F.array("counts")))
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
 
@@ -135,46 +131,48 @@ def _with_narrowest_limits(measured: DataFrame, limits: DataFrame, depth: int) -
     return measured.withColumn("limits", F.coalesce(*(f"limits_{length}" for length in range(depth, -1, -1))))
 
 
+def apply_thresholds(measured: DataFrame, limits: DataFrame, depth: int, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
+    """Add the ``outliers`` among each measured document's signals, and whether it is ``kept``."""
+
+    def flag(signal: Signal) -> Column:
+        own = F.col("limits")[signal.name]
+        return F.when(~signal.value.between(own["low"], own["high"]), signal.name)
+
+    judged = _with_narrowest_limits(measured, materialize(limits), depth)
+    judged = judged.withColumn("outliers", F.array_compact(F.array(*map(flag, signals))))
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
+
+
 def judge_quality(
     documents: DataFrame,
-    groups: Sequence[str] = ("lang", "source"),
-    keep: Sequence[str] | None = None,
+    groups: Sequence[str] = GROUPS,
     signals: Sequence[Signal] = SIGNALS,
     fence: float = FENCE,
     min_group: int = MIN_GROUP,
     earlier_sketches: DataFrame | None = None,
+    id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Add the text counts, ``base_failed``, the ``outliers`` among the signals, and whether a document is ``kept``.
+    """Per input row: its id, the text counts, ``base_failed``, the ``outliers`` among its signals, and ``kept``.
 
     The base rules fail a document of fewer than 20 words, or with over 30% of its words in repeated windows. All
     others shape the thresholds, together with ``earlier_sketches`` from `sketch`, if given. A group too small to
-    trust borrows the thresholds of its language, or of the corpus. ``keep`` names the input columns to return.
+    trust borrows the thresholds of its language, or of the corpus.
 
     The texts are read once, and only bucket counts are shuffled, so a dominant source costs nothing extra. A null
     or empty text has no words and fails. A null language or source is a group of its own. A value on a threshold
     passes. Repeated rows are counted and returned each time, and an empty table gives an empty one.
     """
-    measured = materialize(measure(documents, groups, keep, text_column))
+    only_id = F.struct(F.col("row")[id_column].alias(id_column))
+    measured = materialize(measure(documents, groups, text_column).withColumn("row", only_id))
     sketches = sketch(measured, signals)
     if earlier_sketches is not None:
         sketches = sketches.unionByName(earlier_sketches)
-    with stored_steps(documents.sparkSession):
-        limits = materialize(thresholds(sketches, signals, fence, min_group))
+    judged = apply_thresholds(measured, thresholds(sketches, signals, fence, min_group), len(groups), signals)
+    return unfold(judged, *COUNTS, "base_failed", "outliers", "kept")
 
-    def flag(signal: Signal) -> Column:
-        own = F.col("limits")[signal.name]
-        return F.when(~signal.value.between(own["low"], own["high"]), signal.name)
 
-    judged = _with_narrowest_limits(measured, limits, len(groups))
-    judged = judged.withColumn("outliers", F.array_compact(F.array(*map(flag, signals))))
-    return unfold(judged, *COUNTS, "base_failed", "outliers", kept=~F.col("base_failed") & (F.size("outliers") == 0))
-
-
-def keep_quality(
-    documents: DataFrame, groups: Sequence[str] = ("lang", "source"), text_column: str = "text"
-) -> DataFrame:
-    """The documents, unchanged, that `judge_quality` keeps."""
-    scope = {f"group_{number}": F.col(name) for number, name in enumerate(groups)}
-    rows = carry(documents, text=F.col(text_column), **scope)
-    return unfold(judge_quality(rows, list(scope), keep=["row"]).where("kept"))
+def keep_quality(documents: DataFrame, groups: Sequence[str] = GROUPS, text_column: str = "text") -> DataFrame:
+    """The documents, unchanged, that `judge_quality` keeps. Counting twice costs less than storing a second corpus."""
+    measured = measure(documents, groups, text_column)
+    return unfold(apply_thresholds(measured, thresholds(sketch(measured)), len(groups)).where("kept"))

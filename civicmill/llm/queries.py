@@ -79,7 +79,7 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by the base rules and by the thresholds of its language and source."""
-    judged = judge_quality(read_table(spark, folder, "documents"), keep=["doc_id"])
+    judged = judge_quality(read_table(spark, folder, "documents"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("outliers", ",").alias("outliers"))
 
