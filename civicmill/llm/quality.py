@@ -42,26 +42,29 @@ class Signal:
     """The ratio of two of the text counts.
 
     Many signals are 0 for most documents. The distance between the quartiles therefore counts as ``least_spread``
-    at least, which keeps one stray symbol or heading from making a document an outlier.
+    at least, which keeps one stray symbol or heading from making a document an outlier. For the same reason,
+    ``padding`` is added to the whole, which matters only in short texts.
     """
 
     name: str
     part: str
     whole: str
     least_spread: float
+    padding: int = 0
     low_is_bad: bool = False
 
     @property
     def value(self) -> Column:
-        return F.try_divide(self.part, self.whole)
+        return F.try_divide(self.part, F.col(self.whole) + self.padding)
 
 
 SIGNALS = (
     Signal("word_length", "word_chars", "n_words", 0.5, low_is_bad=True),
-    Signal("symbols", "n_symbols", "word_chars", 0.01),
-    Signal("repeated_lines", "n_dup_lines", "n_lines", 0.07),
-    Signal("capitals", "n_upper_words", "n_words", 0.05),
-    Signal("letterless_words", "n_letterless_words", "n_words", 0.04),
+    Signal("symbols", "n_symbols", "word_chars", 0.01, padding=50),
+    Signal("repeated_lines", "n_dup_lines", "n_lines", 0.07, padding=3),
+    Signal("capitals", "n_upper_words", "n_words", 0.05, padding=10),
+    Signal("letterless_words", "n_letterless_words", "n_words", 0.04, padding=10),
+    Signal("doubled_words", "n_doubled_words", "n_words", 0.05, padding=10),
 )
 
 

@@ -22,6 +22,7 @@ COUNTS = (
     "n_lines",
     "n_upper_words",
     "n_letterless_words",
+    "n_doubled_words",
 )
 
 
@@ -44,6 +45,12 @@ def _in_repeated_window(words: Words) -> np.ndarray:
     return covered(len(words.ids), repeated, repeated + REPEAT_WINDOW)
 
 
+def _is_doubled(words: Words) -> np.ndarray:
+    doubled = np.diff(words.ids, prepend=-1) == 0
+    doubled[words.offsets[:-1][words.counts > 0]] = False
+    return doubled
+
+
 def _count(texts: pa.Array) -> pa.Array:
     words = Words(texts)
     lengths = pc.utf8_length(words.vocabulary).to_numpy()
@@ -58,6 +65,7 @@ def _count(texts: pa.Array) -> pa.Array:
         n_lines=n_lines,
         n_upper_words=words.total(upper[words.ids]),
         n_letterless_words=words.total(~has_letter(words.vocabulary)[words.ids]),
+        n_doubled_words=words.total(_is_doubled(words)),
     )
 
 
@@ -67,6 +75,6 @@ def text_counts(text: Column | str) -> Column:
     ``word_chars`` counts the code points in words and ``n_symbols`` those among `SYMBOLS`. ``n_lines`` counts lines
     with a word, and ``n_dup_lines`` those of them that equal an earlier line. ``n_repeat_words`` counts the words in
     windows of eight that occur twice or more, first occurrences included. ``n_upper_words`` counts words of several
-    characters that are all in capitals.
+    characters that are all in capitals, and ``n_doubled_words`` those that equal the word before them.
     """
     return chunked_udf(lambda: _count, ", ".join(f"{name} long" for name in COUNTS))(readable(text))
