@@ -24,7 +24,7 @@ from civicmill.llm.parity import BAND_BITS, Bands, shingle_sets, spanning_links
 from civicmill.llm.words import chunked_udf, offsets_of, struct_of
 from civicmill.operators.components import connected_components
 from civicmill.operators.joins import join_skewed, with_group_totals
-from civicmill.runtime.scratch import Store, materialize
+from civicmill.runtime.scratch import Store, materialize, materialized
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -118,19 +118,28 @@ def _components(neighbourhoods: DataFrame, sets: DataFrame, bands: Bands, block_
     return connected_components(components.union(_search(_remaining_tiles(labelled, block_weight), sets, bands)))
 
 
+def _precedence() -> Column:
+    return F.struct(F.isnull("doc_id").alias("unnamed"), *_DOCUMENT)
+
+
+def _distinct_sets(texts: DataFrame, width: int, bands: Bands, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Each document with the ``digest`` of its set, and one ``node`` per non-empty set with its ``first`` document."""
+    fields = "n_shingles long, digest binary, signatures array<long>"
+    sketch = chunked_udf(lambda: partial(_sketch, width, bands), fields)
+    with materialized(texts.sparkSession, texts.select(*_DOCUMENT, F.inline(F.array(sketch("text"))))) as sketched:
+        first, signatures = F.min(_precedence()).alias("first"), F.first("signatures").alias("signatures")
+        nodes = sketched.where("n_shingles > 0").groupBy("digest").agg(first, signatures)
+        return store(sketched.drop("signatures")), store(nodes.withColumn("node", F.monotonically_increasing_id()))
+
+
 def _grouped(texts: DataFrame, width: int, bands: Bands, block_weight: int) -> DataFrame:
     """Each row's ``doc_id``, ``variant`` and ``n_shingles``, and the ``first`` document of its group."""
     if width < 1:
         raise ValueError("A shingle needs at least one word.")
-    sketch = chunked_udf(lambda: partial(_sketch, width, bands), "n_shingles long, digest binary, signatures array<long>")
     shingles = chunked_udf(lambda: lambda chunk: _as_lists(shingle_sets(chunk, width)), "array<long>")
-    precedence = F.struct(F.isnull("doc_id").alias("unnamed"), *_DOCUMENT)
 
     with stored_steps(texts.sparkSession) as store:
-        sketched = store(texts.select(*_DOCUMENT, F.inline(F.array(sketch("text")))))
-        worded = sketched.where("n_shingles > 0")
-        distinct = worded.groupBy("digest").agg(F.min(precedence).alias("first"), F.first("signatures").alias("signatures"))
-        nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
+        members, nodes = _distinct_sets(texts, width, bands, store)
         neighbourhoods = _neighbourhoods(nodes, bands, store)
 
         # Sets are larger than their texts, so they are made again for the few nodes that have a neighbour.
@@ -144,8 +153,8 @@ def _grouped(texts: DataFrame, width: int, bands: Bands, block_weight: int) -> D
         named = with_group_totals(linked, ["component"], ["node"], [F.min("first").alias("earliest")])
         groups = nodes.join(named.select("node", "earliest"), "node", "left")
         groups = groups.select("digest", F.coalesce("earliest", "first").alias("first"))
-        grouped = join_skewed(sketched.drop("signatures"), groups, "digest", _DOCUMENT)
-        return materialize(grouped.select(*_DOCUMENT, "n_shingles", F.coalesce("first", precedence).alias("first")))
+        grouped = join_skewed(members, groups, "digest", _DOCUMENT)
+        return materialize(grouped.select(*_DOCUMENT, "n_shingles", F.coalesce("first", _precedence()).alias("first")))
 
 
 def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
