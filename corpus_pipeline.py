@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicmill.llm.frames import carry, unfold
 from civicmill.llm.jaccard import drop_near_duplicates
 from civicmill.llm.language import fit_languages, keep_identified
 from civicmill.llm.quality import keep_quality
@@ -44,12 +45,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses all its words goes. One that loses none, such as a null or empty text, stays as it is.
     """
-    others = [name for name in docs.columns if name != "text"]
-    carried = F.struct(*(docs[docs.columns.index(name)] for name in others)).alias("others")
-    cut = remove_repeats(docs.select("doc_id", "text", carried)).where("n_removed = 0 OR n_removed < n_words")
-    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
-    changed = {"text": F.col("text"), "n_chars": n_chars}
-    return cut.select(*(changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns))
+    rows = carry(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    cut = remove_repeats(rows.withColumn("row", F.col("row").withField("text", F.lit(""))))
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+    return unfold(cut.where("n_removed = 0 OR n_removed < n_words"), "text", n_chars=n_chars)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
