@@ -53,7 +53,7 @@ class _Memo(dict):
 
 
 class TreeEncoder:
-    """Encodes by ``ranks``, where the neighbours whose joined bytes have the lowest rank merge first, leftmost first."""
+    """Encodes by ``ranks``, where the leftmost neighbours whose joined bytes have the lowest rank merge first."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self._ranks = ranks
@@ -128,7 +128,7 @@ def _encoder(ranks: Broadcast, pattern: str) -> Kernel:
 
 def _decoder(ranks: Broadcast) -> Kernel:
     unknown = max(ranks.value.values()) + 1
-    spelling = np.full(unknown + 1, "�".encode(), object)
+    spelling = np.full(unknown + 1, "\N{REPLACEMENT CHARACTER}".encode(), object)
     for token, rank in ranks.value.items():
         spelling[rank] = token
 

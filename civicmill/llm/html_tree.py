@@ -101,7 +101,7 @@ class Element:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 def _events(html: str) -> Iterator[tuple[str, str, str]]:
@@ -183,7 +183,7 @@ class _OpenElements:
 def parse(html: str) -> tuple[Element, str | None]:
     """The tree of displayed elements and visible text, and the page's title. Any text parses."""
     elements, title = _OpenElements(), None
-    for kind, tag, content in _events(html.lstrip("﻿").replace("\r\n", "\n").replace("\0", "")):
+    for kind, tag, content in _events(html.lstrip("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\0", "")):
         if kind == "start":
             elements.start(tag, content)
         elif kind == "end":

@@ -192,5 +192,5 @@ def drop_near_duplicates(
     """Exactly one unchanged row of each group of `near_duplicate_groups`: one with the least id, null counting last."""
     grouped = _grouped(_texts(documents, id_column, text_column), shingle_words, Bands(percent), BLOCK_WEIGHT)
     firsts = grouped.select(F.struct("first.doc_id", "first.variant").alias("document")).distinct()
-    keyed = carry(documents, document=F.struct(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("variant")))
-    return unfold(keyed.join(firsts, "document", "semi").dropDuplicates(["document"]))
+    identity = F.struct(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("variant"))
+    return unfold(carry(documents, document=identity).join(firsts, "document", "semi").dropDuplicates(["document"]))

@@ -125,7 +125,8 @@ def _predictor(model: Broadcast) -> Kernel:
         words = Words(texts)
         counted = has_letter(words.vocabulary)
         lattice = Lattice(trie, _spelled(words.vocabulary))
-        totals = np.array([words.total((lattice.log_likelihoods(row) * counted)[words.ids]) for row in log_probabilities])
+        by_word = (lattice.log_likelihoods(language) * counted for language in log_probabilities)
+        totals = np.array([words.total(likelihoods[words.ids]) for likelihoods in by_word])
         posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
         known = words.total(counted[words.ids]) > 0
         best = np.where(known, totals.argmax(axis=0), len(languages))

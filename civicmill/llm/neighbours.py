@@ -58,7 +58,13 @@ def _answer(build: _Index, count: int, batches: Iterator[pa.RecordBatch]) -> Ite
 
 
 def _search(
-    vectors: DataFrame, queries: DataFrame, build: _Index, count: int, shard_rows: int, id_column: str, vector_column: str
+    vectors: DataFrame,
+    queries: DataFrame,
+    build: _Index,
+    count: int,
+    shard_rows: int,
+    id_column: str,
+    vector_column: str,
 ) -> DataFrame:
     if count < 1:
         raise ValueError("Ask for at least one neighbour.")
@@ -111,7 +117,7 @@ def measure_recall(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> float:
-    """The share of these queries' true neighbours that ``found`` holds, by brute force in blocks. 1 if they have none."""
+    """The share of these queries' true neighbours that ``found`` holds, by brute force. 1 if they have none."""
     exact = _search(vectors, queries, FullScan, count, SHARD_ROWS, id_column, vector_column)
     hits = found.select("query_id", id_column, F.lit(1.0).alias("hit"))
     recall = exact.join(hits, ["query_id", id_column], "left").agg(F.avg(F.zeroifnull("hit"))).first()[0]

@@ -107,13 +107,13 @@ def _pack_lane(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, lane_pieces: int = LANE_PIECES) -> DataFrame:
     """Add to each piece its ``sequence_id``, and its ``offset`` in that sequence, gapless from 0.
 
-    Only ``length`` is read, which must be at most ``capacity``. Sequence ids are unique but not consecutive. Pieces
-    whose length is null or 0 hold no token and are left out. Repeated rows are each placed, and are dealt over the
-    lanes like any others. An empty table gives an empty one.
+    ``length`` must be at most ``capacity``. Pieces arrive in the order of a hash of their values, which shuffles the
+    corpus and doesn't depend on partitioning. Sequence ids are unique but not consecutive. Pieces whose length is
+    null or 0 hold no token and are left out. Repeated rows are each placed. An empty table gives an empty one.
     """
+    hashable = (F.col("row")[name] for name, kind in pieces.dtypes if "map<" not in kind and "variant" not in kind)
     sized = carry(pieces, length=F.col("length")).where("length > 0")
-    # The arrival numbers are written down, so a task that is run again sees the same pieces in the same order.
-    arrivals = materialize(sized.withColumn("arrival", F.xxhash64(F.monotonically_increasing_id())))
+    arrivals = materialize(sized.withColumn("arrival", F.xxhash64(*hashable)))
     lanes = max(1, -(-arrivals.count() // lane_pieces))
     dealt = arrivals.withColumn("lane", F.pmod("arrival", lanes).cast("int"))
     ordered = dealt.repartitionById(lanes, "lane").sortWithinPartitions("arrival")

@@ -134,7 +134,9 @@ def _with_narrowest_limits(measured: DataFrame, limits: DataFrame, depth: int) -
     return measured.withColumn("limits", F.coalesce(*(f"limits_{length}" for length in range(depth, -1, -1))))
 
 
-def apply_thresholds(measured: DataFrame, limits: DataFrame, depth: int, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
+def apply_thresholds(
+    measured: DataFrame, limits: DataFrame, depth: int, signals: Sequence[Signal] = SIGNALS
+) -> DataFrame:
     """Add the ``outliers`` among each measured document's signals, and whether it is ``kept``."""
 
     def flag(signal: Signal) -> Column:

@@ -102,15 +102,15 @@ def prefix_forest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"), count=5)
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Where each piece of these documents lies among sequences of 2,048 tokens, with a checksum of its ids."""
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' tokens in pieces of at most 2,048, each with a checksum of its ``ids``."""
     pieces = cut_pieces(documents, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens with little padding."""
-    return packing_manifest(read_table(spark, folder, "documents"))
+    return pack_pieces(checksummed_pieces(read_table(spark, folder, "documents")).drop("ids"))
 
 
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:

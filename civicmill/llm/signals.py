@@ -8,7 +8,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from civicmill.llm.words import Words, chunked_udf, covered, has_letter, readable, scramble, struct_of, window_fingerprints
+from civicmill.llm.words import (
+    Words,
+    chunked_udf,
+    covered,
+    has_letter,
+    readable,
+    scramble,
+    struct_of,
+    window_fingerprints,
+)
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 8

@@ -36,11 +36,11 @@ _STRETCH = "doc_id long, variant long, start int, windows int, symbol long, fing
 
 
 def _stretch_rows(
-    batch: pa.RecordBatch, text: np.ndarray, start: np.ndarray, windows: np.ndarray, symbol: np.ndarray, sums: np.ndarray
+    batch: pa.RecordBatch, text: np.ndarray, start: np.ndarray, size: np.ndarray, symbol: np.ndarray, sums: np.ndarray
 ) -> pa.RecordBatch:
     return pa.record_batch(
         {name: batch[name].take(text) for name in _DOCUMENT}
-        | {"start": start.astype(np.int32), "windows": windows.astype(np.int32)}
+        | {"start": start.astype(np.int32), "windows": size.astype(np.int32)}
         | {"symbol": symbol.view(np.int64), "fingerprint": sums.view(np.int64)}
     )
 
@@ -73,7 +73,7 @@ def _split_stretches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _beside(texts: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
-    """Join narrow findings, which grow with the corpus, to their texts. Hashing the former spares sorting the latter."""
+    """Join findings, which grow with the corpus, to their texts. Hashing the former spares sorting the latter."""
     return texts.join(findings.hint("shuffle_hash"), _DOCUMENT, how)
 
 
