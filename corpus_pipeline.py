@@ -1,22 +1,28 @@
 """From raw documents to packed training sequences: filter, deduplicate, pack.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
-the columns of the documents. `run` writes every stage to the shared folder, so a lost executor never repeats one.
+the columns of the documents. `run` writes every stage down, so neither a lost executor nor a restart repeats one.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.llm.frames import carry, unfold
 from civicmill.llm.jaccard import drop_near_duplicates
 from civicmill.llm.language import fit_languages, keep_identified
+from civicmill.llm.packing import pack_pieces
 from civicmill.llm.quality import keep_quality
-from civicmill.llm.queries import LANGUAGE_VOCABULARY, packing_manifest, read_table
+from civicmill.llm.queries import LANGUAGE_VOCABULARY, checksummed_pieces, read_table
 from civicmill.llm.substrings import remove_repeats
 from civicmill.llm.vocabularies import tokenizer_file
-from civicmill.runtime.scratch import materialize
+from civicmill.runtime.folders import Folder
+from civicmill.runtime.scratch import scratch_location
+from civicmill.runtime.session import build_session
+from civicmill.sources.table import Table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +59,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences of 2,048. A null or empty text is just the end-of-document id."""
-    return packing_manifest(docs)
+    return pack_pieces(checksummed_pieces(docs))
 
 
 STAGES = [
@@ -65,9 +71,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to the folder's documents, and return where each piece of what is left was packed."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the `STAGES` to the folder's documents, and return the packed pieces with their token ``ids``.
+
+    Each stage is stored under its name in ``output``, or else in the shared folder. Running again with the same
+    ``output`` continues after the last stage that was finished.
+    """
+    stages = Folder(spark, output or scratch_location(spark, "corpus"))
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        table = Table(stages / name)
+        if not table.exists:
+            table.replace(stage(spark, docs, sf_dir), notes={"input": sf_dir})
+        if table.notes["input"] != sf_dir:
+            raise FileExistsError(f"{stages.uri} holds a run over {table.notes['input']}.")
+        docs = table.read()
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="holds documents.parquet")
+    parser.add_argument("output", help="where the stages are stored; give the same one to continue a stopped run")
+    options = parser.parse_args()
+    packed = run(build_session(), options.folder, options.output)
+    packed.agg(F.count_distinct("sequence_id").alias("sequences"), F.sum("length").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
