@@ -27,7 +27,8 @@ RENDERINGS = {
         "- a\n- b\n  9. c\n     d\n  10. e\n  1. f\n- g\n\nh"
     ),
     "<dl><dt>term<dd>one<dd>two<dt>next</dl>": "term\n  one\n  two\nnext",
-    "<table><caption>Stock<tr><th>Item<th>Count<th>Note<tr><td>Pear tree<td align=right>7<td>雪<tr><td>雪雪<td><td>x</table>": (
+    "<table><caption>Stock<tr><th>Item<th>Count<th>Note"
+    "<tr><td>Pear tree<td align=right>7<td>雪<tr><td>雪雪<td><td>x</table>": (
         "Stock\nItem       Count  Note\nPear tree      7  雪\n雪雪              x"
     ),
     "<table><td rowspan=2>a<td>b<td>c<tr><td colspan=2>wide cell<tr><td>d<td hidden>no<td>e</table>": (
@@ -39,7 +40,8 @@ RENDERINGS = {
     "<p hidden>no<p>a<li style='color:red; DISPLAY : none !important'>no<li>b": "a\n\n- b",
     "<div style='visibility:hidden'>no<b style='visibility:visible'>yes</b></div>": "yes",
     "<details><summary>a</summary>no<p>no</details><details open>b</details><dialog>no</dialog>": "a\nb",
-    "<a title='a > b' href=x>link</a><svg><title>no</title><path/><text>!</text></svg><img alt=no><input value=no>": "link!",
+    "<a title='a > b' href=x>link</a><svg><title>no</title><path/><text>!</text></svg>": "link!",
+    "a<img alt=no><input value=no>b": "ab",
     "<b><p>a</b>b</p></span></div>c<td>d": "ab\n\nc d",
     "text<a href='cut off": "text",
     "text<!-- cut off": "text",
@@ -73,6 +75,7 @@ def test_odd_and_repeated_rows(spark):
     titled = (1, "<title> A &amp;\nB </title><title>no</title>body")
     rows = [titled, titled, (None, None), (2, ""), (3, "<p>line" * 50_000)]
     extracted = extract_text(with_clashes(frame(spark, "page_id long, html string", rows)).selectExpr("*", "1 AS text"))
-    expected = [(1, "A & B", "body")] * 2 + [(None, None, None), (2, None, ""), (3, None, "\n\n".join(["line"] * 50_000))]
+    many_lines = "\n\n".join(["line"] * 50_000)
+    expected = [(1, "A & B", "body")] * 2 + [(None, None, None), (2, None, ""), (3, None, many_lines)]
     assert bag(extracted, "page_id", "title", "text") == Counter(expected) and clashes_survive(extracted)
     assert extract_text(frame(spark, "html string", [])).isEmpty()

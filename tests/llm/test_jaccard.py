@@ -56,9 +56,10 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, width, percent, bloc
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     words = [f"w{number}" for number in range(104)]
     whole, at_threshold, below = " ".join(words), " ".join(words[:84]), " ".join(words[21:])
-    rows = [(5, whole), (3, at_threshold), (3, at_threshold), (None, whole), (9, below), (None, "own"), (1, None), (2, "")]
+    staying = [(3, at_threshold), (9, below), (None, "own"), (1, None), (2, "")]
+    rows = [(5, whole), (3, at_threshold), (None, whole), *staying]
     kept = drop_near_duplicates(with_clashes(documents(spark, rows)))
-    assert bag(kept, "doc_id", "text") == Counter([(3, at_threshold), (9, below), (None, "own"), (1, None), (2, "")])
+    assert bag(kept, "doc_id", "text") == Counter(staying)
     assert clashes_survive(kept)
 
 

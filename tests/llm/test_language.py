@@ -71,7 +71,8 @@ def test_unseen_texts_are_identified_from_all_their_words(spark, model):
 
 
 def test_the_model_does_not_depend_on_partitioning(spark, model):
-    again = fit_languages(labelled(spark).repartition(5), tokenizer_file(LANGUAGE_VOCABULARY), documents_per_language=25)
+    reshuffled = labelled(spark).repartition(5)
+    again = fit_languages(reshuffled, tokenizer_file(LANGUAGE_VOCABULARY), documents_per_language=25)
     assert np.allclose(again.log_probabilities, model.log_probabilities, atol=1e-4)
     assert np.exp(model.log_probabilities).sum(axis=1) == pytest.approx([1] * 3, abs=1e-3)
 

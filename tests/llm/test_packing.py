@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from civicmill.llm.packing import LevelArray, assemble_sequences, cut_pieces, pack_pieces
+from civicmill.llm.queries import PACKING_TOKENIZER
 from civicmill.llm.token_ids import ID_TYPE, token_ids
 from civicmill.llm.vocabularies import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, babble, clashes_survive, documents, with_clashes
@@ -38,7 +39,8 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
 def test_ids_equal_the_librarys(spark, name):
     rng = random.Random(1)
     parts = [*"aAΣσİ'sé1 \n\t\x01\x1c\x85\u00a0\u0301雪🙂.", "<|endoftext|>", "the", " \x01 "]
-    texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(500)), babble(rng, "xb", 9_000)]
+    jumbles = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(500)]
+    texts = [*ODD_TEXTS, *jumbles, babble(rng, "xb", 9_000)]
     library = Tokenizer.from_file(tokenizer_file(name))
     library.encode_special_tokens = True
     encoded = documents(spark, enumerate(texts)).withColumn("ids", token_ids(spark, "text", tokenizer_file(name)))
@@ -50,7 +52,7 @@ def test_sequences_hold_every_token_once_with_little_padding(spark, library_toke
     rng = random.Random(2)
     rows = [*enumerate([*ODD_TEXTS, *(babble(rng, "xa", rng.randrange(60)) for _ in range(1_500))])]
     rows += [(None, "twice"), (None, "twice"), rows[20]]
-    pieces = cut_pieces(with_clashes(documents(spark, rows)), tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=64)
+    pieces = cut_pieces(with_clashes(documents(spark, rows)), tokenizer_file(PACKING_TOKENIZER), end_id=1, capacity=64)
     packed = pack_pieces(pieces, capacity=64, lane_pieces=1_000)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, pad_id=2**31, capacity=64).collect()}
 
@@ -60,8 +62,9 @@ def test_sequences_hold_every_token_once_with_little_padding(spark, library_toke
         return piece.doc_id, piece.doc_tokens, piece.start, tuple(ids.tolist())
 
     tokens = [(key, (*library_tokenizer.encode(text or "", add_special_tokens=False).ids, 1)) for key, text in rows]
-    expected = [(key, len(ids), start, ids[start : start + 64]) for key, ids in tokens for start in range(0, len(ids), 64)]
+    expected = [(key, len(ids), cut, ids[cut : cut + 64]) for key, ids in tokens for cut in range(0, len(ids), 64)]
     assert Counter(map(read_back, packed.collect())) == Counter(expected)
+    assert bag(pack_pieces(pieces.repartition(5), capacity=64, lane_pieces=1_000)) == bag(packed)
     total = sum(len(ids) for _, ids in tokens)
     assert sum((np.frombuffer(row.ids, ID_TYPE) != 2**31).sum() for row in sequences.values()) == total
     assert {len(row.ids) for row in sequences.values()} == {64 * 4} and total >= 0.97 * 64 * len(sequences)
@@ -70,4 +73,4 @@ def test_sequences_hold_every_token_once_with_little_padding(spark, library_toke
 def test_pieces_without_tokens_are_left_out_and_other_columns_stay(spark):
     packed = pack_pieces(with_clashes(frame(spark, "length int", [(2,), (2,), (None,), (0,)])), capacity=4)
     assert bag(packed, "sequence_id", "offset") == {(0, 0): 1, (0, 2): 1} and clashes_survive(packed)
-    assert pack_pieces(cut_pieces(documents(spark, []), tokenizer_file("word_bpe_49k.json"), end_id=1)).isEmpty()
+    assert pack_pieces(cut_pieces(documents(spark, []), tokenizer_file(PACKING_TOKENIZER), end_id=1)).isEmpty()

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from civicmill.runtime.scratch import materialize
@@ -55,9 +56,12 @@ def test_each_stage_takes_odd_rows_by_itself(spark, name, stage):
 
 
 @pytest.mark.parametrize("size", [0, 5])
-def test_a_run_packs_what_is_left(spark, tmp_path, size):
+def test_a_run_packs_what_is_left_and_a_second_one_repeats_no_stage(spark, tmp_path, monkeypatch, size):
     rng = random.Random(2)
     rows = [(key, babble(rng, "xc", 1_500), "xc") for key in range(size)]
     corpus(spark, rows + rows).write.parquet(str(tmp_path / "documents.parquet"))
-    packed = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id", "doc_tokens").sum("length")
-    assert mapping(packed, "doc_id", "doc_tokens = `sum(length)`") == dict.fromkeys(range(size), True)
+    packed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))
+    sizes = packed.groupBy("doc_id", "doc_tokens").agg(F.sum(F.octet_length("ids")).alias("bytes"))
+    assert mapping(sizes, "doc_id", "bytes / doc_tokens") == dict.fromkeys(range(size), 4)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    assert bag(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))) == bag(packed)

@@ -38,7 +38,8 @@ def test_the_base_rules_at_their_boundaries(spark):
         " ".join(chorus + prose(rng, 70) + chorus): False,
         " ".join(chorus + prose(rng, 69) + chorus): True,
     }
-    assert mapping(measure(corpus(spark, [(0, text, "xa", "s") for text in failed])), "row.text", "base_failed") == failed
+    measured = measure(corpus(spark, [(0, text, "xa", "s") for text in failed]))
+    assert mapping(measured, "row.text", "base_failed") == failed
 
 
 def test_sketches_merge_exactly_and_give_close_quartiles(spark):
@@ -63,6 +64,7 @@ def test_what_is_junk_depends_on_the_source_and_clean_sources_lose_nothing(spark
         -4: (" ".join(map(str, range(1_000, 1_080))), "news", ["letterless_words"]),
         -5: (" ".join(word * 12 for word in babble(rng, "xa", 80).split()), "news", ["word_length"]),
         -6: ("".join(f"{word}\nbuy\nnow\n" for word in prose(rng, 30, 10**6)), "news", ["repeated_lines"]),
+        -7: ("".join(f"{word} " * 4 for word in prose(rng, 30)), "news", ["doubled_words"]),
     }
     rows = corpus(spark, [*news, *code, *((key, text, "xa", source) for key, (text, source, _) in junk.items())])
     assert mapping(judge_quality(rows).where("NOT kept"), "doc_id", "outliers") == {k: v[2] for k, v in junk.items()}

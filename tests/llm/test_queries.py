@@ -23,8 +23,11 @@ from tests.llm.corpus import plain_counts, plain_groups, plain_kept_words, words
 
 @pytest.fixture(scope="module")
 def result(spark, sample):
+    def run(query):
+        return query(spark, sample.folder).toArrow()
+
     with ThreadPoolExecutor(max_workers=4) as pool:
-        runs = {query: pool.submit(lambda run: run(spark, sample.folder).toArrow(), query) for query in QUERIES.values()}
+        runs = {query: pool.submit(run, query) for query in QUERIES.values()}
     return lambda query: runs[query].result()
 
 

@@ -67,7 +67,8 @@ def test_the_index_decides_as_trying_every_rule_does(spark):
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     urls = ["http://shop.example.com/cart/1", *["http://www.example.com/cart/2", "http://other.com/"] * 5]
     tokens = {"shop.example.com/cart/": "shop", "example.com/adverts": "example", "com/adverts/": "adverts", "*ad*": ""}
-    assert mapping(index_rules(rule_table(spark, dict.fromkeys(tokens, BLOCK)), pages(spark, urls)), "rule", "token") == tokens
+    index = index_rules(rule_table(spark, dict.fromkeys(tokens, BLOCK)), pages(spark, urls))
+    assert mapping(index, "rule", "token") == tokens
 
 
 def test_repeats_ties_nulls_and_clashing_columns(spark):
