@@ -22,7 +22,8 @@ COMPLAINT_TRACKING = Tracking("complaint_id", TRACKED_COLUMNS, precedence="sourc
 
 
 def _latest_states(bronze: DataFrame, *per: str) -> DataFrame:
-    return latest_records(bronze, STATE_COLUMNS, per=per).selectExpr(*STATE_COLUMNS, "filename AS source_filename", *per)
+    latest = latest_records(bronze, STATE_COLUMNS, per=per)
+    return latest.selectExpr(*STATE_COLUMNS, "filename AS source_filename", *per)
 
 
 def latest_raw_states(bronze: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ def keep_latest_narrow(
 
     buckets = best.where(is_disputed).selectExpr(f"{bucket('_best.')} AS _bucket").distinct()
     suspects = prepare(source.join(F.broadcast(buckets), F.expr(f"{bucket('')} = _bucket"), "left_semi"))
-    settled = keep_latest(suspects, keys, [*order, *tie_breaks]).selectExpr(*keys, f"struct({', '.join(fields)}) AS _exact")
+    compared = keep_latest(suspects, keys, [*order, *tie_breaks])
+    settled = compared.selectExpr(*keys, f"struct({', '.join(fields)}) AS _exact")
     undisputed = f"struct({', '.join(f'_best.{column} AS {column}' for column in fields)})"
     return (
         best.join(settled, keys, "left")

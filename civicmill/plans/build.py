@@ -155,7 +155,8 @@ class Build:
         return outcome.result == "skipped" or (self.gated and outcome.result == "error")
 
     def _report_freshness(self) -> None:
-        source = freshness(recent_loads(self.warehouse.table(BRONZE), min(self.through, self.as_of)), self.as_of).first()
+        recent = recent_loads(self.warehouse.table(BRONZE), min(self.through, self.as_of))
+        source = freshness(recent, self.as_of).first()
         level = logging.INFO if source.result == "pass" else logging.WARNING
         log.log(level, "Bronze freshness: %s, last loaded at %s.", source.result, source.last_loaded_at)
 

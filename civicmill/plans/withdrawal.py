@@ -24,6 +24,8 @@ from civicmill.sources.warehouse import BRONZE, FACT, HISTORY, LATEST_COMPLAINTS
 
 _ID = cleaned("complaint_id")
 
+_FactAndHistory = tuple[DataFrame, DataFrame]
+
 
 def withdraw(warehouse: Warehouse, first_day: date, last_day: date, as_of: datetime) -> DataFrame:
     """Remove the loads of these days from a built warehouse, and report on each complaint that they held.
@@ -61,7 +63,8 @@ def _restate(warehouse: Warehouse, remaining: DataFrame, ids: DataFrame, as_of:
             lambda: history.merge(COMPLAINT_TRACKING.start(observe_every_load(records)), only_these, history.notes),
         )
     staged, fact = stored_staging(warehouse), warehouse.table(FACT)
-    rows = fact_rows(enrich(staged, as_of), build_dimensions(warehouse, staged, stored_lookups(warehouse), as_of), as_of)
+    dimensions = build_dimensions(warehouse, staged, stored_lookups(warehouse), as_of)
+    rows = fact_rows(enrich(staged, as_of), dimensions, as_of)
     # Loads that wait for a merge come along, or a restated row could lift the high-water mark above them.
     due = ids.union(above_high_water_mark(staged, fact.read(), "extracted_at").select("complaint_id"))
     with FACT_SCHEMA.enforced(rows.join(due, "complaint_id", "left_semi")) as conforming:
@@ -69,11 +72,11 @@ def _restate(warehouse: Warehouse, remaining: DataFrame, ids: DataFrame, as_of:
     build_summary(warehouse, as_of)
 
 
-def _holdings(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+def _holdings(warehouse: Warehouse) -> _FactAndHistory:
     return warehouse.read(FACT), stored_history(warehouse)
 
 
-def _effects(withdrawn: DataFrame, before: tuple[DataFrame, DataFrame], after: tuple[DataFrame, DataFrame]) -> DataFrame:
+def _effects(withdrawn: DataFrame, before: _FactAndHistory, after: _FactAndHistory) -> DataFrame:
     report = withdrawn
     for moment, (fact, history) in {"before": before, "after": after}.items():
         rows = fact.join(withdrawn, "complaint_id", "left_semi").selectExpr("complaint_id", f"struct(*) AS {moment}")

@@ -83,7 +83,9 @@ class Catalog:
         return 0
 
 
-def _per_relation(spark: SparkSession, names: Iterable[str], figures: Callable[[str, list[str]], list[str]]) -> DataFrame:
+def _per_relation(
+    spark: SparkSession, names: Iterable[str], figures: Callable[[str, list[str]], list[str]]
+) -> DataFrame:
     def describe(name: str) -> DataFrame:
         (layer, relation), rows = map(literal, name.split(".")), spark.table(name)
         return rows.selectExpr(f"{layer} AS layer", f"{relation} AS relation", *figures(name, rows.columns))

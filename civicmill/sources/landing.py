@@ -64,7 +64,8 @@ def land_pages(landing: Folder, pages: DataFrame) -> DataFrame:
     if not landing.exists():
         return write_files(landing, waiting)
     present = materialize(list_files(landing).drop("modified_at"))
-    return present.union(write_files(landing, waiting.join(with_origin(present).select(PAGE_KEY), PAGE_KEY, "left_anti")))
+    missing = waiting.join(with_origin(present).select(PAGE_KEY), PAGE_KEY, "left_anti")
+    return present.union(write_files(landing, missing))
 
 
 def split_files(files: DataFrame) -> DataFrame:

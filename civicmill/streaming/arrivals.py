@@ -75,8 +75,8 @@ def watch_landing(
                 names = store(new_names)
                 split = store(split_files(join_lookup(batch, names, "filename", "left_semi", spread=["filename"])))
                 if not has_taken(file_log, stamp):
-                    unread = names.join(split, "filename", "left_anti")
-                    file_log.append(file_outcomes(split.unionByName(unread, allowMissingColumns=True), loaded_at), stamp)
+                    tried = split.unionByName(names.join(split, "filename", "left_anti"), allowMissingColumns=True)
+                    file_log.append(file_outcomes(tried, loaded_at), stamp)
                 warehouse.table(BRONZE).append(bronze_rows(split, loaded_at, source_label))
             signal_load(warehouse)
 

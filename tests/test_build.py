@@ -184,7 +184,8 @@ def test_compaction_changes_no_staged_row_and_finds_nothing_the_second_time(awkw
 
 def test_views_follow_bronze_and_tables_follow_builds(spark, warehouse, tmp_path):
     def counts():
-        return [spark.table(name).count() for name in ("silver.flatten_complaints", "silver.enrich_complaints", "gold.fact")]
+        names = ("silver.flatten_complaints", "silver.enrich_complaints", "gold.fact")
+        return [spark.table(name).count() for name in names]
 
     bronze(spark, record("1"), record("1")).write.parquet(str(tmp_path / "adopted"))
     warehouse.table(BRONZE).adopt(str(tmp_path / "adopted"))

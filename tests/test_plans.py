@@ -66,7 +66,8 @@ def test_each_record_is_parsed_once_stays_in_the_jvm_and_is_shuffled_without_its
 
 def test_versions_of_one_complaint_are_thinned_out_before_the_only_shuffle(sample, executed_steps):
     steps = [step.split()[0] for step in executed_steps(stage(sample.bronze))]
-    assert [step for step in steps if re.search("Exchange|Aggregate", step)] == ["SortAggregate", "Exchange", "SortAggregate"]
+    gathering = [step for step in steps if re.search("Exchange|Aggregate", step)]
+    assert gathering == ["SortAggregate", "Exchange", "SortAggregate"]
 
 
 def test_columns_that_nobody_reads_are_not_cleaned(sample, plan_of):

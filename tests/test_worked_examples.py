@@ -48,7 +48,8 @@ def test_an_outlier_is_strictly_beyond_the_limit_of_a_type_with_twenty_complaint
     # The quartiles are 10 and 20 hours, so the limit is 20 + 3 * 10.
     leaks = [resolved(f"leak {number}", hours) for number, hours in enumerate([10] * 9 + [20] * 9 + [50, 51])]
     too_few = [resolved(f"rare {n}", hours, complaint_type="Rare") for n, hours in enumerate([1] * 18 + [999])]
-    assert mapping(service.unusually_slow(complaints(spark, *leaks, *too_few)), "response_time_hours", "limit_hours") == {51: 50}
+    slow = service.unusually_slow(complaints(spark, *leaks, *too_few))
+    assert mapping(slow, "response_time_hours", "limit_hours") == {51: 50}
 
 
 def test_the_busiest_week_ends_just_before_168_hours(spark):
@@ -72,7 +73,9 @@ def test_the_busiest_week_ends_just_before_168_hours(spark):
 def test_a_recurrence_comes_after_the_closure_and_within_720_hours(spark):
     again = {"at once": after(hours=1), "last moment": after(hours=721), "too late": after(hours=721, seconds=1)}
     first = [resolved(place, 1, incident_address=place) for place in again]
-    later = [record(f"{key} {place}", incident_address=place, created_date=again[place]) for place in again for key in "ba"]
+    later = [
+        record(f"{key} {place}", incident_address=place, created_date=again[place]) for place in again for key in "ba"
+    ]
     assert mapping(addresses.recurrences(complaints(spark, *first, *later)), "complaint_id", "next_id") == {
         "at once": None,
         "last moment": "a last moment",
@@ -81,7 +84,10 @@ def test_a_recurrence_comes_after_the_closure_and_within_720_hours(spark):
 
 
 def test_all_six_findings_of_a_reconciliation(spark):
-    schema = "complaint_id string, status string, complaint_age_bucket string, days_since_created int, created_month int"
+    schema = (
+        "complaint_id string, status string, complaint_age_bucket string, days_since_created int, "
+        "created_month int, fct_loaded_at int"
+    )
     pairs = {
         "only_incremental": (("Open", "Same Day", 0), None),
         "only_full": (None, ("Open", "Same Day", 0)),
@@ -91,10 +97,10 @@ def test_all_six_findings_of_a_reconciliation(spark):
         "equal": ((None, "Same Day", 0), (None, "Same Day", 0)),
     }
     merged, rebuilt = (
-        frame(spark, schema, [(key, *pair[side], month) for month, (key, pair) in enumerate(pairs.items()) if pair[side]])
+        frame(spark, schema, [(key, *pair[side], n, side) for n, (key, pair) in enumerate(pairs.items()) if pair[side]])
         for side in (0, 1)
     )
-    drift = audits.fact_drift(merged.selectExpr("*", "1 AS fct_loaded_at"), rebuilt.selectExpr("*", "2 AS fct_loaded_at"))
+    drift = audits.fact_drift(merged, rebuilt)
     assert bag(drift) == {(month, finding, 1): 1 for month, finding in enumerate(pairs)}
 
 
@@ -139,7 +145,8 @@ def test_check_failures(spark):
 def test_spelling_suggestions(spark):
     spellings = ["Brenoch", "BRENOCH", "Marlwik", "Mrlwik", "Brennoch", "Leek"]
     staged = complaints(spark, *(record(number, borough=name) for number, name in enumerate(spellings)))
-    assert mapping(audits.likely_misspellings(staged, lookups(spark)), "bad_value", "suggestion", "edits", "complaints") == {
+    suggested = audits.likely_misspellings(staged, lookups(spark))
+    assert mapping(suggested, "bad_value", "suggestion", "edits", "complaints") == {
         "Brenoch": ("Brennoch", 1, 2),
         "Marlwik": ("Marlowick", 2, 1),
     }
@@ -170,7 +177,8 @@ def test_borough_service_gap(spark):
     # Half of the city's leaks are late, and none of its parties.
     brennoch = [resolved("1", 73), record("2"), resolved("3", 72)]
     marlowick = [resolved("4", 1, borough="Marlowick"), resolved("5", 1, borough="Marlowick", complaint_type="Party")]
-    gaps = service.lateness_by_borough(complaints(spark, *brennoch, *marlowick, record("new", created_date="2026-04-24")))
+    too_new = record("6", created_date="2026-04-24")
+    gaps = service.lateness_by_borough(complaints(spark, *brennoch, *marlowick, too_new))
     assert mapping(gaps, "borough_name", "complaints", "late_complaints", "expected_late", "late_ratio") == {
         "Brennoch": (3, 2, 1.5, 2 / 1.5),
         "Marlowick": (2, 0, 0.5, 0),
@@ -185,12 +193,13 @@ def test_agency_holding_time(spark):
         record("passed on", "2026-04-04", agency="BB", status="Closed"),
         record("still open", "2026-05-01", agency="AA"),
     )
-    assert bag(lifecycle.holding_times(replay_history(rows), CLOCK)) == {("AA", 2, 54, 1, 48): 1, ("BB", 1, 24, 0, 0): 1}
+    held = lifecycle.holding_times(replay_history(rows), CLOCK)
+    assert bag(held) == {("AA", 2, 54, 1, 48): 1, ("BB", 1, 24, 0, 0): 1}
 
 
 def test_untracked_changes(spark):
-    deliveries = {"moved": ["A", "B"], "recased": ["A", " a"], "gap": ["A", None], "never": [None, "n/a"], "once": ["A"]}
-    rows = bronze(spark, *(record(key, borough=borough) for key, sent in deliveries.items() for borough in sent))
+    boroughs = {"moved": ["A", "B"], "recased": ["A", " a"], "gap": ["A", None], "never": [None, "n/a"], "once": ["A"]}
+    rows = bronze(spark, *(record(key, borough=borough) for key, sent in boroughs.items() for borough in sent))
     found = mapping(audits.unsettled_columns(rows), "column_name", "redelivered", "disagreeing", "sometimes_missing")
     assert found == dict.fromkeys(audits.FILING_COLUMNS, (4, 0, 0)) | {"borough": (4, 1, 1)}
 
