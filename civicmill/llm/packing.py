@@ -27,6 +27,9 @@ SEQUENCE_TOKENS = 2048
 # Only the sequences still open when a lane ends hold padding, so longer lanes waste less.
 LANE_PIECES = 50_000
 
+# Long pieces arrive first, so that short ones are left to fill the gaps. The order is only rough, since the rule
+# works best when lengths are mixed.
+_LENGTH_CLASSES = 16
 _LANE_SHIFT = 32
 
 
@@ -107,7 +110,7 @@ def _pack_lane(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, lane_pieces: int = LANE_PIECES) -> DataFrame:
     """Add to each piece its ``sequence_id``, and its ``offset`` in that sequence, gapless from 0.
 
-    ``length`` must be at most ``capacity``. Pieces arrive in the order of a hash of their values, which shuffles the
+    ``length`` must be at most ``capacity``. A hash of a piece's values decides its lane and turn, which mixes the
     corpus and doesn't depend on partitioning. Sequence ids are unique but not consecutive. Pieces whose length is
     null or 0 hold no token and are left out. Repeated rows are each placed. An empty table gives an empty one.
     """
@@ -116,7 +119,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, lane_pieces:
     arrivals = materialize(sized.withColumn("arrival", F.xxhash64(*hashable)))
     lanes = max(1, -(-arrivals.count() // lane_pieces))
     dealt = arrivals.withColumn("lane", F.pmod("arrival", lanes).cast("int"))
-    ordered = dealt.repartitionById(lanes, "lane").sortWithinPartitions("arrival")
+    length_class = F.floor(F.col("length") * _LENGTH_CLASSES / capacity)
+    ordered = dealt.repartitionById(lanes, "lane").sortWithinPartitions(length_class.desc(), "arrival")
     placed = arrivals.select("row").schema.add("sequence_id", "long").add("offset", "long")
     return unfold(ordered.mapInArrow(partial(_pack_lane, capacity), placed), "sequence_id", "offset")
 
