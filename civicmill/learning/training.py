@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmill.runtime.scratch import materialize
+from civicmill.runtime.scratch import materialize, materialized
 from civicmill.runtime.session import in_parallel
 from civicmill.runtime.sizes import input_bytes
 from civicmill.sources.warehouse import Warehouse
@@ -59,22 +59,15 @@ class Learner(ABC):
 
     def train(self, warehouse: Warehouse, complaints: DataFrame) -> DataFrame:
         """Fit and store the model with its quality on held-out rows. Returns results for all rows not trained on."""
-        examples = materialize(self.examples(complaints))
+        spark, report, fitted = warehouse.spark, warehouse.table(f"models/{self.name}"), f"fitted/{uuid.uuid4().hex}"
         is_training = F.expr(f"label IS NOT NULL AND NOT ({HELD_OUT})")
-        training = materialize(self.condense(examples.where(is_training)))
-        if training.isEmpty():
-            log.warning("There are no labelled complaints yet, so %s gives every complaint the same answer.", self.name)
-            labels = f"explode(array({self.first_guess})) AS label"
-            training = self.condense(warehouse.spark.sql(f"SELECT {labels}, cast(array() AS array<string>) AS clues"))
-        # A fit makes dozens of passes, each with one task per partition, so partitions should be worth a task.
-        model = self.fit(training.coalesce(max(_MIN_PARTITIONS, input_bytes(training) // _BYTES_PER_PARTITION)))
-        report = warehouse.table(f"models/{self.name}")
-        fitted = f"fitted/{uuid.uuid4().hex}"
-        results, _ = in_parallel(
-            warehouse.spark,
-            lambda: materialize(self._apply(model, examples.where(~is_training))),
-            lambda: model.save(report.folder.uri_of(fitted)),
-        )
+        with materialized(spark, self.examples(complaints)) as examples:
+            model = self._fitted_to(examples.where(is_training))
+            results, _ = in_parallel(
+                spark,
+                lambda: materialize(self._apply(model, examples.where(~is_training))),
+                lambda: model.save(report.folder.uri_of(fitted)),
+            )
         report.replace(self.quality(results), notes={"model": fitted})
         log.info("Held-out quality of %s: %s", self.name, report.read().first())
         return results
@@ -87,6 +80,16 @@ class Learner(ABC):
     def stored_quality(self, warehouse: Warehouse) -> DataFrame:
         return warehouse.read(f"models/{self.name}")
 
+    def _fitted_to(self, labelled: DataFrame) -> PipelineModel:
+        spark = labelled.sparkSession
+        with materialized(spark, self.condense(labelled)) as training:
+            if training.isEmpty():
+                log.warning("Nothing is labelled yet, so %s gives every complaint the same answer.", self.name)
+                guesses = f"SELECT explode(array({self.first_guess})) AS label, array()::array<string> AS clues"
+                return self.fit(self.condense(spark.sql(guesses)))
+            # A fit makes dozens of passes, each with one task per partition, so partitions should be worth a task.
+            return self.fit(training.coalesce(max(_MIN_PARTITIONS, input_bytes(training) // _BYTES_PER_PARTITION)))
+
     def _apply(self, model: PipelineModel, examples: DataFrame) -> DataFrame:
         """The label is renamed to ``known`` first, so no stage of the model can see it."""
         return self.results(model.transform(examples.withColumnRenamed("label", "known")))

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from civicmill.runtime.scratch import materialize
+from civicmill.runtime.scratch import materialize, materialized
 
 KM_PER_DEGREE_LATITUDE = 111.2
 KM_PER_DEGREE_LONGITUDE = 84.3
@@ -33,15 +33,16 @@ def _nearest(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
 
 def _first_centres(points: DataFrame, zones: int, seed: int) -> list[Point]:
     """K-means over weighted map cells, of which there are no more however many complaints there are."""
-    cells = materialize(
+    cells = (
         points.groupBy(*(F.floor(F.col(axis) / _SEEDING_CELL_KM) for axis in ("north", "east")))
         .agg(F.array(F.avg("north"), F.avg("east")).alias("position"), F.count("*").alias("weight"))
         .select(array_to_vector(F.col("position")).alias("features"), "weight")
     )
-    if zones == 1 or cells.isEmpty():
-        return [(0.0, 0.0)]
     kmeans = KMeans(k=zones, weightCol="weight", seed=seed, maxIter=100, tol=_SETTLED_WITHIN_KM / 2, solver="row")
-    return [(float(north), float(east)) for north, east in kmeans.fit(cells).clusterCenters()]
+    with materialized(points.sparkSession, cells) as stored:
+        if zones == 1 or stored.isEmpty():
+            return [(0.0, 0.0)]
+        return [(float(north), float(east)) for north, east in kmeans.fit(stored).clusterCenters()]
 
 
 def _zone_extents(points: DataFrame, centres: Sequence[Point]) -> list[Row]:

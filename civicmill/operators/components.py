@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmill.operators.joins import join_skewed
-from civicmill.runtime.scratch import materialize
+from civicmill.runtime.scratch import materialize, materialized
 
 EDGES_PER_CHUNK = 2_000_000
 
@@ -50,13 +50,15 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     smaller graph of the next pass. The result is exact for chains of any length. It takes fewest
     passes if neighbours have close numbers. Every pass is written to the shared folder.
     """
-    edges = materialize(edges.select(F.least(*edges.columns).alias("low"), F.greatest(*edges.columns).alias("high")))
-    passes = []
-    while not passes or not edges.isEmpty():
-        roots = edges.orderBy("low", "high").mapInArrow(partial(_local_roots, edges_per_chunk), "node long, root long")
-        roots = materialize(roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))).distinct())
-        passes.append(roots.where("root = component").drop("root"))
-        edges = roots.where("root != component").selectExpr("component AS low", "root AS high").distinct()
+    passes, collapse = [], partial(_local_roots, edges_per_chunk)
+    upwards = edges.select(F.least(*edges.columns).alias("low"), F.greatest(*edges.columns).alias("high"))
+    with materialized(edges.sparkSession, upwards) as edges:
+        while not passes or not edges.isEmpty():
+            roots = edges.orderBy("low", "high").mapInArrow(collapse, "node long, root long")
+            least = F.min("root").over(Window.partitionBy("node"))
+            roots = materialize(roots.withColumn("component", least).distinct())
+            passes.append(roots.where("root = component").drop("root"))
+            edges = roots.where("root != component").selectExpr("component AS low", "root AS high").distinct()
     labels = passes.pop()
     for earlier in reversed(passes):
         merged = join_skewed(earlier, labels.toDF("component", "merged_into"), "component", ["node"])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from civicmill.models.history import COMPLAINT_TRACKING, HISTORY_COLUMNS, observe_every_load, observe_once
 from civicmill.models.staging import drop_undated, latest_complaints
 from civicmill.operators.merge import KeepGreatest
-from civicmill.plans.increments import ALL_LOADS, recent_loads, unseen_loads
+from civicmill.plans.increments import ALL_LOADS, unseen_loads
 from civicmill.sources.table import Notes, Table
 from civicmill.sources.warehouse import BRONZE, HISTORY, LATEST_COMPLAINTS, Warehouse
 
@@ -44,9 +44,8 @@ def snapshot_history(warehouse: Warehouse, as_of: datetime, through: datetime =
 
 def backfill_history(warehouse: Warehouse) -> DataFrame:
     """Replace the history by what a snapshot after every load would have built. Later snapshots continue it."""
-    bronze = warehouse.table(BRONZE)
-    everything = unseen_loads(bronze, {})
-    last_load = recent_loads(bronze, ALL_LOADS).selectExpr("max(extracted_at)").first()[0]
+    everything = unseen_loads(warehouse.table(BRONZE), {})
+    last_load = everything.rows.selectExpr("max(extracted_at)").first()[0]
     notes = {**everything.notes, "observed_through": last_load and last_load.isoformat()}
     warehouse.table(HISTORY).replace(COMPLAINT_TRACKING.start(observe_every_load(everything.rows)), notes=notes)
     return stored_history(warehouse)

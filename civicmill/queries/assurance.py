@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +15,22 @@ from civicmill.models.star import Dimensions, describe_complaints, fact_rows, se
 from civicmill.models.summary import SUMMARY_INPUTS, summarize_days
 from civicmill.plans.gold import build_dimensions, publish_if_conforming
 from civicmill.plans.silver import refresh_staging, stored_staging
+from civicmill.plans.stored import StoredModels
 from civicmill.plans.upkeep import quarantine_rejects
 from civicmill.quality import audits, loads
 from civicmill.quality.checks import Models, failing_values, run_checks
 from civicmill.quality.profile import cleaning_effects, key_drift
-from civicmill.quality.suites import LAYERS, enriched_checks, layer_checks, staging_checks
-from civicmill.queries.common import AS_OF, OUTCOME, POSITION, RUN_CLOCKS, enriched, staged, warehouse_over
+from civicmill.quality.suites import enriched_checks, gold_checks, layer_checks, staging_checks
+from civicmill.queries.common import (
+    AS_OF,
+    MONTHLY_RUNS,
+    OUTCOME,
+    POSITION,
+    RUN_CLOCKS,
+    enriched,
+    staged,
+    warehouse_over,
+)
 from civicmill.runtime.scratch import materialize
 from civicmill.sources.inputs import Inputs
 from civicmill.sources.warehouse import FACT, Warehouse
@@ -55,9 +64,9 @@ def _models_after_monthly_runs(inputs: Inputs) -> Models:
     }
 
 
-def quality_report(spark: SparkSession, folder: str, layers: Iterable[str] = LAYERS) -> DataFrame:
-    """Every data check of the chosen layers after three monthly runs. `has_errors` tells whether to raise an alarm."""
-    return run_checks(layer_checks(layers), _models_after_monthly_runs(Inputs(spark, folder)))
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data check after three monthly runs. `has_errors` tells whether to raise an alarm."""
+    return run_checks(layer_checks(), _models_after_monthly_runs(Inputs(spark, folder)))
 
 
 def check_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,8 +86,15 @@ def check_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """The data checks on the dimensions, the merged fact and the summary, after three monthly runs."""
-    return quality_report(spark, folder, ["gold"])
+    """The data checks on the dimensions, the merged fact and the summary, after three monthly runs.
+
+    The runs are really made and the stored tables checked, so that a faulty merge would show.
+    """
+    warehouse, checks = warehouse_over(Inputs(spark, folder)), gold_checks()
+    for clock, through in MONTHLY_RUNS.items():
+        build_star(warehouse, clock, through)
+    build_summary(warehouse, AS_OF)
+    return run_checks(checks, StoredModels(warehouse, AS_OF).needed_by(checks))
 
 
 def enforce_fact_contract(spark: SparkSession, folder: str) -> DataFrame:

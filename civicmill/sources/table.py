@@ -134,6 +134,7 @@ class Table:
         period = self._period(self.schema.names) if self._period else f"'{UNSPLIT}'"
         with materialized(self.spark, delta) as arrived:
             touched = {name for (name,) in how.affected(self.read(), arrived).selectExpr(period).distinct().collect()}
+            # Rows that were adopted could belong to any period.
             touched.add(UNSPLIT)
             self.replace(how.combine(self.read(touched), arrived), touched, notes)
 
