@@ -24,8 +24,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicmill.llm.frames import with_fields
 from civicmill.llm.vocabularies import read_ranks
-from civicmill.llm.words import Kernel, chunked_udf, offsets_of, readable
+from civicmill.llm.words import Kernel, chunked_udf, offsets_of, readable, struct_of
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, other characters and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -141,6 +142,16 @@ def _decoder(ranks: Broadcast) -> Kernel:
     return decode
 
 
+def _both_ways(ranks: Broadcast, pattern: str) -> Kernel:
+    encode, decode = _encoder(ranks, pattern), _decoder(ranks)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return struct_of(token_ids=ids, decoded=decode(ids))
+
+    return there_and_back
+
+
 def encode_texts(
     documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, text_column: str = "text"
 ) -> DataFrame:
@@ -161,3 +172,12 @@ def decode_tokens(encoded: DataFrame, ranks_path: str, ids_column: str = "token_
     """
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     return encoded.withColumn("decoded", chunked_udf(partial(_decoder, ranks), "binary")(F.col(ids_column)))
+
+
+def round_trip(
+    documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, text_column: str = "text"
+) -> DataFrame:
+    """`encode_texts` and then `decode_tokens`, to prove a vocabulary lossless, with one Python worker per task."""
+    ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    both_ways = chunked_udf(partial(_both_ways, ranks, pattern), "token_ids array<int>, decoded binary")
+    return with_fields(documents, both_ways(readable(text_column)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicmill.llm.bpe import decode_tokens, encode_texts
+from civicmill.llm.bpe import round_trip
 from civicmill.llm.html_text import extract_text
 from civicmill.llm.jaccard import near_duplicate_groups
 from civicmill.llm.language import fit_languages, identify_languages
@@ -120,8 +120,7 @@ def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with a byte-level vocabulary, decode the ids again, and digest both."""
-    ranks = tokenizer_file(BPE_VOCABULARY)
-    return decode_tokens(encode_texts(read_table(spark, folder, "documents"), ranks), ranks).select(
+    return round_trip(read_table(spark, folder, "documents"), tokenizer_file(BPE_VOCABULARY)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
