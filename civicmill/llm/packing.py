@@ -11,15 +11,15 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.llm.frames import carry, unfold
 from civicmill.llm.token_ids import ID_TYPE, token_ids
+from civicmill.llm.words import struct_of
 from civicmill.runtime.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -99,12 +99,17 @@ def cut_pieces(
     return cut.select(F.col("id").alias(id_column), "start", "length", "doc_tokens", "ids")
 
 
-def _pack_lane(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    levels = LevelArray(capacity)
-    for batch in batches:
-        sequences, offsets = np.array([levels.place(length) for length in batch["length"].to_pylist()]).T.copy()
-        sequence_ids = batch["lane"].to_numpy().astype(np.int64) << _LANE_SHIFT | sequences
-        yield pa.record_batch({"row": batch["row"], "sequence_id": sequence_ids, "offset": offsets})
+def _placement(capacity: int) -> Column:
+    """The ``sequence`` within its lane, and the ``offset``, of each piece of a partition that is one sorted lane."""
+
+    def place_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        levels = LevelArray(capacity)
+        for lengths in batches:
+            sequences, offsets = np.array([levels.place(length) for length in lengths.to_pylist()]).T.copy()
+            yield struct_of(sequence=sequences, offset=offsets)
+
+    # A place depends on all earlier pieces. Marked so, it keeps Spark from dropping the sort or moving a filter.
+    return F.arrow_udf(place_all, "sequence long, offset long").asNondeterministic()("length")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, lane_pieces: int = LANE_PIECES) -> DataFrame:
@@ -121,8 +126,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, lane_pieces:
     dealt = arrivals.withColumn("lane", F.pmod("arrival", lanes).cast("int"))
     length_class = F.floor(F.col("length") * _LENGTH_CLASSES / capacity)
     ordered = dealt.repartitionById(lanes, "lane").sortWithinPartitions(length_class.desc(), "arrival")
-    placed = arrivals.select("row").schema.add("sequence_id", "long").add("offset", "long")
-    return unfold(ordered.mapInArrow(partial(_pack_lane, capacity), placed), "sequence_id", "offset")
+    sequence_id = F.shiftleft(F.col("lane").cast("long"), _LANE_SHIFT) + F.col("place.sequence")
+    placed = ordered.withColumn("place", _placement(capacity))
+    return unfold(placed, sequence_id=sequence_id, offset=F.col("place.offset"))
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
