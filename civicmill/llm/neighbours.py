@@ -20,7 +20,7 @@ from civicmill.llm.forest import MAX_TREES, FullScan, PrefixForest, rescaled
 
 SHARD_ROWS = 8_192
 TREES = 128
-TARGET_RECALL = 0.96
+TARGET_RECALL = 0.98
 PROBES = 128
 
 _RUN = ["shard", "dimensions", "is_query"]
