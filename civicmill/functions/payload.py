@@ -22,6 +22,7 @@ _STRICT = (
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 # Spark reads a number with a fraction or an exponent as a double, which would change its digits.
 _FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,\]}])"
+_MAY_BE_A_DOUBLE = """v -> octet_length(v) < 26 AND contains(v, '.') AND NOT contains(v, ':') OR v LIKE '%Infinity"'"""
 _NUMBER_MARKER = "_number_as_sent_"
 
 
@@ -30,23 +31,32 @@ def _parse(document: str, fields: Mapping[str, str]) -> str:
     return f"from_json({document}, '{schema}', {_STRICT})"
 
 
-def parse_object(text: str, keys: Collection[str]) -> str:
-    """Parse the given top-level keys as text, skipping all others. Numbers keep the digits that were sent.
-
-    Most texts end in their brace and hold no fraction, and cutting bytes is much quicker than the general patterns.
-    """
+def _with_last_member(text: str) -> str:
+    """Insert the marker before the closing brace. Cutting bytes is much quicker than the general pattern."""
     ending = f"""',"{_MARKER}":""}}'"""
-    is_plain = rf"""endswith({text}, '}}') AND {text} NOT RLIKE r'"\s*+:\s*+-?\d++[.eE]'"""
     opened = f"cast(substr(cast({text} AS binary), 1, octet_length({text}) - 1) AS string)"
-    wanted = rf'"(?:{"|".join(map(re.escape, keys))})"\s*+:\s*+'
-    quoted = f"""regexp_replace({text}, r'({wanted})({_FRACTION})', '$1"$2"')"""
-    general = rf"regexp_replace({quoted}, r'\}}[ \t\r\n]*\z', {ending})"
-    return _parse(f"if({is_plain}, concat({opened}, {ending}), {general})", dict.fromkeys([*keys, _MARKER], "string"))
+    general = rf"regexp_replace({text}, r'\}}[ \t\r\n]*\z', {ending})"
+    return f"if(endswith({text}, '}}'), concat({opened}, {ending}), {general})"
+
 
+def parse_object(text: str, fields: Mapping[str, str]) -> str:
+    """Parse the given top-level keys, by name and SQL type, skipping all others."""
+    return _parse(_with_last_member(text), {**fields, _MARKER: "string"})
 
-def whole_object(parsed: str) -> str:
-    """The struct of those keys, or null unless the text was one well-formed JSON object with members."""
-    return f"if({parsed}.{_FAULT} IS NULL AND {parsed}.{_MARKER} IS NOT NULL, {parsed}, NULL)"
+
+def whole_object(parsed: str, text: str, fields: Mapping[str, str]) -> str:
+    """The struct of those keys, or null unless the text was one well-formed JSON object with members.
+
+    The few texts in which a string field looks like a double are parsed again with their fractions in quotes,
+    so that numbers keep the digits that were sent.
+    """
+    value = parsed
+    if strings := [key for key, sql_type in fields.items() if sql_type == "string"]:
+        is_doubtful = f"exists(array({', '.join(f'{parsed}.`{key}`' for key in strings)}), {_MAY_BE_A_DOUBLE})"
+        wanted = rf'"(?:{"|".join(map(re.escape, strings))})"\s*+:\s*+'
+        quoted = f"""regexp_replace({text}, r'({wanted})({_FRACTION})', '$1"$2"')"""
+        value = f"if({is_doubtful}, {_parse(quoted, {**fields, _MARKER: 'string'})}, {parsed})"
+    return f"if({parsed}.{_FAULT} IS NULL AND {parsed}.{_MARKER} IS NOT NULL, {value}, NULL)"
 
 
 def parse_array(text: str) -> str:

@@ -72,8 +72,8 @@ def cleaned(column: str) -> str:
 
 def _text_steps(columns: Collection[str]) -> list[Step]:
     """Add the modelled columns as they were sent."""
-    parse = object_steps("raw_data", [PAYLOAD_KEYS[column] for column in columns], "_record")
-    values = named({column: f"_record.{PAYLOAD_KEYS[column]}" for column in columns})
+    parse = object_steps("raw_data", [PAYLOAD_KEYS[column] for column in columns], "_record", _COORDINATE_BOUNDS)
+    values = named({column: f"string(_record.{PAYLOAD_KEYS[column]})" for column in columns})
     return [*parse, Step(["* EXCEPT (_record)", *values])] if columns else []
 
 

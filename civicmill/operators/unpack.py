@@ -15,9 +15,13 @@ def _parsing_steps(parse: str, read: str, name: str) -> list[Step]:
     return [Step(["*", f"{once(parse)} AS _parsed"]), Step(["* EXCEPT (_parsed)", f"{read} AS {name}"])]
 
 
-def object_steps(text: str, keys: Collection[str], name: str) -> list[Step]:
-    """Add the struct ``name`` with the given keys of a JSON object as text; null if ``text`` is anything else."""
-    return _parsing_steps(payload.parse_object(text, keys), payload.whole_object("_parsed"), name)
+def object_steps(text: str, keys: Collection[str], name: str, numeric: Collection[str] = ()) -> list[Step]:
+    """Add the struct ``name`` with the given keys of a JSON object as text; null if ``text`` is anything else.
+
+    Keys that are usually ``numeric`` are read as variants, which keep their exact value without a second parse.
+    """
+    fields = {key: "variant" if key in numeric else "string" for key in keys}
+    return _parsing_steps(payload.parse_object(text, fields), once(payload.whole_object("_parsed", text, fields)), name)
 
 
 def with_member_types(rows: DataFrame, text: str, name: str) -> DataFrame:

@@ -59,7 +59,9 @@ def executed_steps(plan_of):
 @pytest.mark.parametrize("query", SINGLE_PASS)
 def test_each_record_is_parsed_once_stays_in_the_jvm_and_is_shuffled_without_its_payload(sample, executed_steps, query):
     steps = executed_steps(query(sample.spark, sample.folder))
-    assert sum(step.count("from_json(") for step in steps) == 1
+    # Besides the parse of every record, there is only the one that a condition keeps for doubtful numbers.
+    parses = [step for step in steps for _ in range(step.count("from_json("))]
+    assert len(parses) == 2 and "if (exists(" in parses[1]
     assert not any(re.search("Python|MapInArrow|CartesianProduct|NestedLoop", step) for step in steps)
     assert not any("raw_data" in step for step in steps if step.startswith("Exchange"))
 
