@@ -16,6 +16,9 @@ STARTUP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON shrinks tenfold in Parquet, so a megabyte of it is enough work for a task.
     "spark.sql.files.openCostInBytes": "1m",
+    # On a local disk, a checksum file beside each Parquet file doubles the cost of a table of many days.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -24,12 +27,13 @@ STARTUP_SETTINGS = {
 
 
 def single_machine_settings(spark: SparkSession) -> dict[str, str]:
-    """Where Spark's defaults would start far more tasks than one machine has use for. Nothing for a cluster."""
+    """Where Spark's defaults would start too many or too few tasks for one machine. Nothing for a cluster."""
     context = spark.sparkContext
     if context.master.partition("[")[0] != "local":
         return {}
     return {
         "spark.sql.shuffle.partitions": str(context.defaultParallelism),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }
 
