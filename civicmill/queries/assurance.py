@@ -13,7 +13,7 @@ from civicmill.models.schemas import FACT_SCHEMA
 from civicmill.models.staging import PAYLOAD_KEYS, flatten
 from civicmill.models.star import Dimensions, describe_complaints, fact_rows, self_keyed_fact, star_join
 from civicmill.models.summary import SUMMARY_INPUTS, summarize_days
-from civicmill.plans.gold import build_dimensions, publish_if_conforming
+from civicmill.plans.gold import build_dimensions, build_star, build_summary, publish_if_conforming
 from civicmill.plans.silver import refresh_staging, stored_staging
 from civicmill.plans.stored import StoredModels
 from civicmill.plans.upkeep import quarantine_rejects
