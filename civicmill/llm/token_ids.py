@@ -18,7 +18,7 @@ from civicmill.llm.words import Kernel, Words, chunked_udf, readable
 
 ID_TYPE = np.dtype("<u4")
 
-# What a task remembers, about 80 MB. Frequent words come early, so later ones are simply not added.
+# What a worker remembers, about 80 MB. Frequent words come early, so later ones are simply not added.
 REMEMBERED_WORDS = 500_000
 
 _WORDS_PER_CALL = 256
@@ -26,7 +26,7 @@ _SEPARATOR = "\x01"
 
 
 class _Encoder:
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, known: dict[str, bytes]):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -34,7 +34,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._separator = self._ids(_SEPARATOR)
-        self._known: dict[str, bytes] = {}
+        self._known = known
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
@@ -69,8 +69,8 @@ class _Encoder:
         return pc.binary_join(per_text, b"")
 
 
-def _start(definition: Broadcast) -> Kernel:
-    encoder = _Encoder(definition.value)
+def _start(shipped: Broadcast) -> Kernel:
+    encoder = _Encoder(*shipped.value)
     return encoder.by_word if encoder.ignores_spacing() else encoder.by_text
 
 
@@ -79,5 +79,6 @@ def token_ids(spark: SparkSession, text: Column | str, tokenizer_path: str) -> C
 
     A null text has no ids, like an empty one.
     """
-    definition = spark.sparkContext.broadcast(read_vocabulary(tokenizer_path))
-    return chunked_udf(partial(_start, definition), "binary")(readable(text))
+    # Each worker keeps its own copy of a broadcast, so the words that it puts in the dictionary serve its next tasks.
+    shipped = spark.sparkContext.broadcast((read_vocabulary(tokenizer_path), {}))
+    return chunked_udf(partial(_start, shipped), "binary")(readable(text))
