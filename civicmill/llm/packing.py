@@ -4,7 +4,8 @@ A level array counts the open sequences at each fill level. A piece goes to the
 squared counts smallest. That keeps a few sequences open at many levels, so most later pieces find an exact fit.
 
 Pieces are dealt over lanes by hash, and each lane is packed by itself. A lane holds only its level array and the
-numbers of its open sequences, and gives the same result whenever it is run again.
+numbers of its open sequences, and gives the same result whenever it is run again. Lanes see lengths alone: the
+tokens meet their places in a join afterwards, so no task sorts or buffers them.
 """
 
 from __future__ import annotations
@@ -112,6 +113,17 @@ def _placement(capacity: int) -> Column:
     return F.arrow_udf(place_all, "sequence long, offset long").asNondeterministic()("length")
 
 
+def _places(arrivals: DataFrame, capacity: int, lane_pieces: int) -> DataFrame:
+    """The ``sequence_id`` and ``offset`` of each ``piece``. Its number breaks ties, so a retried lane agrees."""
+    lanes = max(1, -(-arrivals.count() // lane_pieces))
+    dealt = arrivals.withColumn("lane", F.pmod("arrival", lanes).cast("int"))
+    length_class = F.floor(F.col("length") * _LENGTH_CLASSES / capacity)
+    ordered = dealt.repartitionById(lanes, "lane").sortWithinPartitions(length_class.desc(), "arrival", "piece")
+    sequence_id = F.shiftleft(F.col("lane").cast("long"), _LANE_SHIFT) + F.col("place.sequence")
+    placed = ordered.withColumn("place", _placement(capacity))
+    return placed.select("piece", sequence_id.alias("sequence_id"), "place.offset")
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, lane_pieces: int = LANE_PIECES) -> DataFrame:
     """Add to each piece its ``sequence_id``, and its ``offset`` in that sequence, gapless from 0.
 
@@ -121,14 +133,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, lane_pieces:
     """
     hashable = (F.col("row")[name] for name, kind in pieces.dtypes if "map<" not in kind and "variant" not in kind)
     sized = carry(pieces, length=F.col("length")).where("length > 0")
-    arrivals = materialize(sized.withColumn("arrival", F.xxhash64(*hashable)))
-    lanes = max(1, -(-arrivals.count() // lane_pieces))
-    dealt = arrivals.withColumn("lane", F.pmod("arrival", lanes).cast("int"))
-    length_class = F.floor(F.col("length") * _LENGTH_CLASSES / capacity)
-    ordered = dealt.repartitionById(lanes, "lane").sortWithinPartitions(length_class.desc(), "arrival")
-    sequence_id = F.shiftleft(F.col("lane").cast("long"), _LANE_SHIFT) + F.col("place.sequence")
-    placed = ordered.withColumn("place", _placement(capacity))
-    return unfold(placed, sequence_id=sequence_id, offset=F.col("place.offset"))
+    numbered = sized.withColumns({"arrival": F.xxhash64(*hashable), "piece": F.monotonically_increasing_id()})
+    arrivals = materialize(numbered)
+    places = _places(arrivals.drop("row"), capacity, lane_pieces)
+    return unfold(arrivals.join(places.hint("shuffle_hash"), "piece"), "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -70,6 +71,12 @@ def test_sequences_hold_every_token_once_with_little_padding(spark, library_toke
     assert {len(row.ids) for row in sequences.values()} == {64 * 4} and total >= 0.97 * 64 * len(sequences)
 
 
+def test_no_task_sorts_tokens(spark, capsys):
+    pack_pieces(frame(spark, "length int, ids string", [(2, "ab"), (1, "c")]), capacity=4).explain("formatted")
+    sorts = [step for step in capsys.readouterr().out.split("\n\n") if re.match(r"\s*\(\d+\) Sort", step)]
+    assert len(sorts) == 1 and "row#" not in sorts[0]
+
+
 def test_pieces_without_tokens_are_left_out_and_other_columns_stay(spark):
     packed = pack_pieces(with_clashes(frame(spark, "length int", [(2,), (2,), (None,), (0,)])), capacity=4)
     assert bag(packed, "sequence_id", "offset") == {(0, 0): 1, (0, 2): 1} and clashes_survive(packed)
