@@ -18,7 +18,7 @@ from civicmill.llm.words import Kernel, Words, chunked_udf, readable
 
 ID_TYPE = np.dtype("<u4")
 
-# What a worker remembers, about 80 MB. Frequent words come early, so later ones are simply not added.
+# What a worker remembers, about 20 MB. Frequent words come early, so later ones are simply not added.
 REMEMBERED_WORDS = 500_000
 
 _WORDS_PER_CALL = 256
@@ -26,7 +26,9 @@ _SEPARATOR = "\x01"
 
 
 class _Encoder:
-    def __init__(self, definition: str, known: dict[str, bytes]):
+    """``known`` has an array of ``words`` and one of their ``ids``, far smaller than an object for each would be."""
+
+    def __init__(self, definition: str, known: dict[str, pa.Array]):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -53,20 +55,27 @@ class _Encoder:
             return [self._ids(word).tobytes() for word in words]
         return [ids[before + 1 : end].tobytes() for before, end in pairwise([-1, *cuts, len(ids)])]
 
+    def _spelled(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word. Only those that aren't known yet go to the tokenizer."""
+        known = self._known
+        places = pc.index_in(known["words"], distinct)
+        found = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), found)
+        words = distinct.take(new)
+        encoded = (ids for some in batched(words.to_numpy(False), _WORDS_PER_CALL) for ids in self._each(some))
+        ids = pa.array(encoded, pa.binary(), size=len(new))
+        spelled = pa.concat_arrays([known["ids"].filter(places.is_valid()), ids])
+        if len(known["words"]) < REMEMBERED_WORDS:
+            known.update(words=pa.concat_arrays([known["words"], words]), ids=pa.concat_arrays([known["ids"], ids]))
+        return spelled.take(np.argsort(np.concatenate([found, new])))
+
     def by_text(self, texts: pa.Array) -> pa.Array:
         return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
 
     def by_word(self, texts: pa.Array) -> pa.Array:
         words = Words(texts)
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-        spelled = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        new = np.flatnonzero(np.equal(spelled, None))
-        encoded = (ids for some in batched(distinct[new], _WORDS_PER_CALL) for ids in self._each(some))
-        spelled[new] = np.fromiter(encoded, object, len(new))
-        if len(self._known) < REMEMBERED_WORDS:
-            self._known.update(zip(distinct[new], spelled[new], strict=True))
-        per_text = pa.LargeListArray.from_arrays(words.offsets, pa.array(spelled, pa.binary()).take(words.ids))
-        return pc.binary_join(per_text, b"")
+        spelled = self._spelled(words.vocabulary.cast(pa.string()))
+        return pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, spelled.take(words.ids)), b"")
 
 
 def _start(shipped: Broadcast) -> Kernel:
@@ -79,6 +88,7 @@ def token_ids(spark: SparkSession, text: Column | str, tokenizer_path: str) -> C
 
     A null text has no ids, like an empty one.
     """
-    # Each worker keeps its own copy of a broadcast, so the words that it puts in the dictionary serve its next tasks.
-    shipped = spark.sparkContext.broadcast((read_vocabulary(tokenizer_path), {}))
+    # Each worker keeps its own copy of a broadcast, so the words that it adds serve its next tasks.
+    known = {"words": pa.array([], pa.string()), "ids": pa.array([], pa.binary())}
+    shipped = spark.sparkContext.broadcast((read_vocabulary(tokenizer_path), known))
     return chunked_udf(partial(_start, shipped), "binary")(readable(text))
