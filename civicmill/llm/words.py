@@ -40,6 +40,8 @@ def chunked_udf(start: Callable[[], Kernel], returns: str) -> Callable[[Column],
             kernel = kernel or start()
             for rows in chunks(values):
                 yield kernel(values[rows])
+        # A worker outlives its task, and its pool would keep the freed working arrays while later stages run.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run_kernel, returns)
 
