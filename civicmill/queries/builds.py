@@ -26,6 +26,7 @@ from civicmill.queries.common import (
 )
 from civicmill.runtime.scratch import materialize
 from civicmill.runtime.session import in_parallel
+from civicmill.runtime.splits import small_splits
 from civicmill.sources.catalog import describe_relations, newest_rows
 from civicmill.sources.inputs import Inputs
 from civicmill.sources.paged import RecordedSource
@@ -43,7 +44,7 @@ def _build_gold(warehouse: Warehouse) -> None:
 def _own_warehouse(inputs: Inputs) -> Warehouse:
     """A built warehouse that stores bronze and the lookups itself."""
     warehouse = Warehouse.scratch(inputs.spark)
-    store_bronze = partial(warehouse.table(BRONZE).replace, inputs.bronze)
+    store_bronze = partial(warehouse.table(BRONZE).replace, inputs.bronze, gather=False)
     in_parallel(inputs.spark, store_bronze, partial(store_lookups, warehouse, inputs.lookups))
     _build_gold(warehouse)
     return warehouse
@@ -132,7 +133,9 @@ def lookup_edit_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Build gold, publish all three layers in the session's catalog, and describe what a reader finds there."""
-    return describe_relations(spark, _own_warehouse(Inputs(spark, folder)).publish(AS_OF))
+    names = _own_warehouse(Inputs(spark, folder)).publish(AS_OF)
+    with small_splits(spark):
+        return materialize(describe_relations(spark, names))
 
 
 def keep_layers_current(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +148,8 @@ def keep_layers_current(spark: SparkSession, folder: str) -> DataFrame:
     names, sightings = warehouse.publish(AS_OF), []
 
     def look(moment: str) -> None:
-        sightings.append(materialize(newest_rows(spark, names).selectExpr(f"'{moment}' AS moment", "*")))
+        with small_splits(spark):
+            sightings.append(materialize(newest_rows(spark, names).selectExpr(f"'{moment}' AS moment", "*")))
 
     look("published")
     load_new_files(warehouse, restored_landing(warehouse, inputs.landed_files), LANDING_LOADED_AT)
