@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civicmill.functions.temporal import timestamp_literal
 from civicmill.runtime.scratch import temporary_folder
 from civicmill.runtime.sizes import input_file_count
+from civicmill.runtime.splits import small_splits
 from civicmill.sources.inputs import LOADED_BRONZE_SCHEMA
 
 Job = Callable[[DataFrame], StreamingQuery]
@@ -32,7 +33,7 @@ def replay_files(spark: SparkSession, location: str, job: Job, batches: int) ->
     The files are read where they lie. Only a table of too few files to make the batches is cut up first.
     """
     bronze = spark.read.schema(LOADED_BRONZE_SCHEMA).parquet(location, recursiveFileLookup=True)
-    with temporary_folder(spark, "pieces") as pieces:
+    with temporary_folder(spark, "pieces") as pieces, small_splits(spark):
         if input_file_count(bronze) < batches:
             rows_per_file = bronze.count() // (batches * spark.sparkContext.defaultParallelism) + 1
             bronze.write.option("maxRecordsPerFile", rows_per_file).parquet(pieces.uri)
@@ -43,7 +44,7 @@ def replay_files(spark: SparkSession, location: str, job: Job, batches: int) ->
 def replay_loads(bronze: DataFrame, job: Job, batches: int) -> None:
     """Feed bronze to a job that needs whole loads in order. The job resumes from its saved progress for each batch."""
     spark = bronze.sparkSession
-    with temporary_folder(spark, "inbox") as inbox:
+    with temporary_folder(spark, "inbox") as inbox, small_splits(spark):
         for loads in _split_by_load_time(bronze, batches):
             loads.write.mode("append").parquet(inbox.uri)
             job(bronze_stream(spark, inbox.uri)).awaitTermination()

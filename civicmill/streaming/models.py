@@ -14,26 +14,53 @@ from civicmill.models.schemas import FACT_SCHEMA, SUMMARY_SCHEMA
 from civicmill.models.staging import drop_undated, latest_complaints
 from civicmill.models.star import fact_rows, star_join
 from civicmill.models.summary import summarize_days
+from civicmill.operators.joins import sift
 from civicmill.operators.merge import KeepGreatest
 from civicmill.plans.gold import build_dimensions, publish_checked
 from civicmill.plans.lookups import stored_lookups
 from civicmill.plans.silver import extend_history
 from civicmill.sources.table import Notes, Table
-from civicmill.sources.warehouse import FACT, HISTORY, STREAMED_COMPLAINTS, SUMMARY, TYPE_LOOKUP, Warehouse
+from civicmill.sources.warehouse import (
+    FACT,
+    HISTORY,
+    STREAMED_COMPLAINTS,
+    STREAMED_RECORDS,
+    SUMMARY,
+    TYPE_LOOKUP,
+    Warehouse,
+)
 from civicmill.streaming.batches import Stamp, has_taken, start_stream
 
-# A batch may hold any part of a load, so stored rows keep everything that can decide between two records.
-_TIE_BREAKERS = ("record_index", "raw_data")
-_VERSION_ORDER = ("source_filename", "extracted_at", *_TIE_BREAKERS, "source_relation")
+_LOADED_FILE = ("filename", "extracted_at")
 
 
 def _take_arrivals(warehouse: Warehouse, batch: DataFrame) -> Table:
-    """Keeping the greatest record gives the same table in any order and under any repetition."""
-    table = warehouse.table(STREAMED_COMPLAINTS)
-    table.merge(latest_complaints(batch, carry=_TIE_BREAKERS), KeepGreatest(["complaint_id"], _VERSION_ORDER))
+    """Keeping the greatest record gives the same table in any order and under any repetition.
+
+    Payloads decide only between records of one loaded file, so they are set aside once instead of moving with every
+    merge. A file that batches have cut is staged again with its earlier parts, and that result wins any tie.
+    """
+    table, records = warehouse.table(STREAMED_COMPLAINTS), warehouse.table(STREAMED_RECORDS)
+    if "raw_data" in table.schema.names:
+        _set_payloads_aside(table, records)
+    before = warehouse.table(STREAMED_RECORDS)
+    arrived = records.append(batch, gather=False)
+    if before.exists:
+        earlier = before.read(records.periods_changed_since(before.version.number))
+        cut_files = earlier.select(*_LOADED_FILE).distinct().intersect(arrived.select(*_LOADED_FILE).distinct())
+        batch = batch.unionByName(sift(earlier, cut_files))
+    table.merge(latest_complaints(batch), KeepGreatest(["complaint_id"], ["source_filename", "extracted_at"]))
     return table
 
 
+def _set_payloads_aside(table: Table, records: Table) -> None:
+    """Convert a table that still holds each complaint's payload."""
+    held = table.read()
+    columns = ("raw_data", "source_filename AS filename", "extracted_at", "source_relation", "record_index")
+    records.append(held.selectExpr(*columns))
+    table.replace(held.drop("raw_data", "record_index"), gather=False)
+
+
 def follow_complaints(warehouse: Warehouse, bronze: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep `current_complaints` equal to staging over all rows seen so far. No row is too late."""
     return start_stream(
@@ -61,7 +88,7 @@ def follow_gold(
 
             days, notes = _changed_days(latest, fact, settings=as_of.isoformat())
             rows = fact_rows(enrich(drop_undated(latest.read(days)), as_of), dimensions, as_of)
-            publish_checked(fact, rows, FACT_SCHEMA, days, notes)
+            publish_checked(fact, rows, FACT_SCHEMA, days, notes, gather=False)
 
             lookup = warehouse.table(TYPE_LOOKUP).version.number
             days, notes = _changed_days(fact, summary, settings=f"{as_of.isoformat()} with lookup version {lookup}")

@@ -6,7 +6,9 @@ from civicmill.models.staging import stage
 from civicmill.queries.common import AS_OF, warehouse_over
 from civicmill.runtime.sizes import input_bytes
 from civicmill.sources.inputs import Inputs
-from civicmill.sources.warehouse import BRONZE
+from civicmill.sources.replay import bronze_stream
+from civicmill.sources.warehouse import BRONZE, FACT
+from civicmill.streaming.models import follow_gold
 from tests.costs import measured
 from tests.rows import bag, load, lookups, record
 
@@ -40,3 +42,12 @@ def test_the_staging_view_shuffles_only_the_payloads_of_files_that_tasks_share(s
         staged = bag(spark.table("silver.stage_complaints"))
     assert staged == bag(stage(warehouse.read(BRONZE)))
     assert cost.shuffled_bytes < input_bytes(inputs.bronze) / 4
+
+
+def test_streamed_gold_shuffles_no_payload(spark, tmp_path):
+    inputs = complaints(spark, tmp_path, 300, files=2)
+    warehouse = warehouse_over(inputs)
+    with measured(spark, tmp_path) as cost:
+        follow_gold(warehouse, bronze_stream(spark, inputs.location("complaints_raw"), 1), AS_OF).awaitTermination()
+    assert warehouse.read(FACT).count() == 300
+    assert cost.shuffled_bytes < input_bytes(inputs.bronze) / 4
