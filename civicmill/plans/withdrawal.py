@@ -12,7 +12,7 @@ from civicmill.models.history import COMPLAINT_TRACKING, observe_every_load
 from civicmill.models.schemas import FACT_SCHEMA
 from civicmill.models.staging import cleaned, latest_complaints, with_sent
 from civicmill.models.star import fact_rows
-from civicmill.operators.joins import join_lookup
+from civicmill.operators.joins import join_lookup, sift
 from civicmill.operators.merge import Restate, above_high_water_mark
 from civicmill.plans.gold import build_dimensions, build_summary
 from civicmill.plans.lookups import stored_lookups
@@ -77,10 +77,10 @@ def _holdings(warehouse: Warehouse) -> _FactAndHistory:
 
 
 def _effects(withdrawn: DataFrame, before: _FactAndHistory, after: _FactAndHistory) -> DataFrame:
-    report = withdrawn
+    report, ids = withdrawn, withdrawn.select("complaint_id")
     for moment, (fact, history) in {"before": before, "after": after}.items():
-        rows = fact.join(withdrawn, "complaint_id", "left_semi").selectExpr("complaint_id", f"struct(*) AS {moment}")
-        versions = history.selectExpr(f"{_ID} AS complaint_id").join(withdrawn, "complaint_id", "left_semi")
+        rows = sift(fact, ids).selectExpr("complaint_id", f"struct(*) AS {moment}")
+        versions = sift(history.selectExpr(f"{_ID} AS complaint_id"), ids)
         counts = versions.groupBy("complaint_id").agg(F.count("*").alias(f"versions_{moment}"))
         report = report.join(rows, "complaint_id", "left").join(counts, "complaint_id", "left")
     return report.selectExpr(

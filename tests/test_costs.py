@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from civicmill.models.staging import stage
+from civicmill.plans.gold import build_star
+from civicmill.plans.silver import backfill_history
+from civicmill.plans.withdrawal import withdraw
 from civicmill.queries.common import AS_OF, warehouse_over
+from civicmill.runtime.session import using_defaults
 from civicmill.runtime.sizes import input_bytes
 from civicmill.sources.inputs import Inputs
 from civicmill.sources.replay import bronze_stream
 from civicmill.sources.warehouse import BRONZE, FACT
 from civicmill.streaming.models import follow_gold
 from tests.costs import measured
-from tests.rows import bag, load, lookups, record
+from tests.rows import bag, load, lookups, mapping, record
 
 # Made up for the tests: 8 kB of text that no shuffle can compress.
 NOISE = "array_join(transform(sequence(1, 64), n -> sha2(concat(id, '/', n), 512)), '')"
@@ -51,3 +57,15 @@ def test_streamed_gold_shuffles_no_payload(spark, tmp_path):
         follow_gold(warehouse, bronze_stream(spark, inputs.location("complaints_raw"), 1), AS_OF).awaitTermination()
     assert warehouse.read(FACT).count() == 300
     assert cost.shuffled_bytes < input_bytes(inputs.bronze) / 4
+
+
+def test_the_report_of_a_withdrawal_shuffles_no_other_complaints(spark, tmp_path):
+    inputs = complaints(spark, tmp_path, 300, key="incident_zip")
+    warehouse = warehouse_over(inputs)
+    load(warehouse, record("1", "2026-01-03", status="Pending"))
+    build_star(warehouse, AS_OF)
+    backfill_history(warehouse)
+    report = withdraw(warehouse, date(2026, 1, 3), date(2026, 1, 3), AS_OF)
+    with using_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark, tmp_path) as cost:
+        assert mapping(report, "complaint_id", "effect") == {"1": "reverted"}
+    assert cost.shuffled_bytes < input_bytes(inputs.bronze) / 4
