@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from civicmill.models.staging import stage
+from civicmill.models.staging import latest_complaints, stage
 from civicmill.plans.gold import build_star
 from civicmill.plans.silver import backfill_history
 from civicmill.plans.withdrawal import withdraw
@@ -13,10 +13,10 @@ from civicmill.runtime.session import using_defaults
 from civicmill.runtime.sizes import input_bytes
 from civicmill.sources.inputs import Inputs
 from civicmill.sources.replay import bronze_stream
-from civicmill.sources.warehouse import BRONZE, FACT
-from civicmill.streaming.models import follow_gold
+from civicmill.sources.warehouse import BRONZE, FACT, STREAMED_COMPLAINTS
+from civicmill.streaming.models import current_complaints, follow_complaints, follow_gold
 from tests.costs import measured
-from tests.rows import bag, load, lookups, mapping, record
+from tests.rows import bag, bronze, load, lookups, mapping, record
 
 # Made up for the tests: 8 kB of text that no shuffle can compress.
 NOISE = "array_join(transform(sequence(1, 64), n -> sha2(concat(id, '/', n), 512)), '')"
@@ -69,3 +69,13 @@ def test_the_report_of_a_withdrawal_shuffles_no_other_complaints(spark, tmp_path
     with using_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark, tmp_path) as cost:
         assert mapping(report, "complaint_id", "effect") == {"1": "reverted"}
     assert cost.shuffled_bytes < input_bytes(inputs.bronze) / 4
+
+
+def test_a_streamed_table_that_holds_payloads_gives_them_up_and_still_settles_ties(spark, warehouse, tmp_path):
+    earlier = bronze(spark, record("a", status="Pending"), record("b", status="Assigned"))
+    held = latest_complaints(earlier.selectExpr("*", "int(NULL) AS record_index"), carry=["record_index", "raw_data"])
+    warehouse.table(STREAMED_COMPLAINTS).replace(held)
+    bronze(spark, record("a", status="Assigned"), record("b", status="Pending")).write.parquet(str(tmp_path / "inbox"))
+    follow_complaints(warehouse, bronze_stream(spark, str(tmp_path / "inbox"))).awaitTermination()
+    assert mapping(current_complaints(warehouse), "complaint_id", "status") == {"a": "Pending", "b": "Pending"}
+    assert "raw_data" not in warehouse.read(STREAMED_COMPLAINTS).columns
