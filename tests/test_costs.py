@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from civicmill.models.staging import latest_complaints, stage
+from civicmill.operators.merge import Upsert
 from civicmill.plans.gold import build_star
 from civicmill.plans.silver import backfill_history
 from civicmill.plans.withdrawal import withdraw
@@ -79,3 +80,15 @@ def test_a_streamed_table_that_holds_payloads_gives_them_up_and_still_settles_ti
     follow_complaints(warehouse, bronze_stream(spark, str(tmp_path / "inbox"))).awaitTermination()
     assert mapping(current_complaints(warehouse), "complaint_id", "status") == {"a": "Pending", "b": "Pending"}
     assert "raw_data" not in warehouse.read(STREAMED_COMPLAINTS).columns
+
+
+def test_a_merge_copies_untouched_rows_without_a_shuffle(spark, warehouse, tmp_path):
+    day, table = "TIMESTAMP_NTZ '2026-01-01' AS created_at", warehouse.table(FACT)
+    text = "concat(sha2(string(id), 512), sha2(string(-id), 512), sha2(string(id), 384)) AS text"
+    table.replace(spark.range(70_000).selectExpr("nullif(id, 5) AS id", day, text))
+    changed = [0, 7, 8, 32_767, 32_768, 69_999, 70_000]
+    with measured(spark, tmp_path) as cost:
+        table.merge(spark.sql(f"SELECT explode(array{tuple(changed)}) AS id, {day}, 'new' AS text"), Upsert(["id"]))
+    expected = {None if key == 5 else key: key in changed for key in range(70_001)}
+    assert mapping(table.read(), "id", "text = 'new'") == expected
+    assert cost.shuffled_bytes < input_bytes(table.read()) / 10
