@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from civicmill.models.staging import latest_complaints, stage
 from civicmill.operators.merge import Upsert
 from civicmill.plans.gold import build_star
-from civicmill.plans.silver import backfill_history
+from civicmill.plans.silver import backfill_history, refresh_staging, stored_staging
 from civicmill.plans.withdrawal import withdraw
 from civicmill.queries.common import AS_OF, warehouse_over
 from civicmill.runtime.session import using_defaults
@@ -92,3 +94,16 @@ def test_a_merge_copies_untouched_rows_without_a_shuffle(spark, warehouse, tmp_p
     expected = {None if key == 5 else key: key in changed for key in range(70_001)}
     assert mapping(table.read(), "id", "text = 'new'") == expected
     assert cost.shuffled_bytes < input_bytes(table.read()) / 10
+
+
+@pytest.fixture(scope="module")
+def large(spark, tmp_path_factory):
+    return complaints(spark, tmp_path_factory.mktemp("large"), 18_000, text="repeat('x', 8000)", files=12)
+
+
+def test_no_task_of_a_build_sorts_more_than_a_small_split_of_payloads(spark, large, tmp_path):
+    warehouse = warehouse_over(large)
+    with measured(spark, tmp_path) as cost:
+        refresh_staging(warehouse)
+    assert stored_staging(warehouse).count() == 18_000
+    assert cost.task_memory_bytes < 24 * 1024**2
