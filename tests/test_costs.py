@@ -11,6 +11,7 @@ from civicmill.operators.merge import Upsert
 from civicmill.plans.gold import build_star
 from civicmill.plans.silver import backfill_history, refresh_staging, stored_staging
 from civicmill.plans.withdrawal import withdraw
+from civicmill.queries.builds import publish_layers
 from civicmill.queries.common import AS_OF, warehouse_over
 from civicmill.runtime.session import using_defaults
 from civicmill.runtime.sizes import input_bytes
@@ -107,3 +108,12 @@ def test_no_task_of_a_build_sorts_more_than_a_small_split_of_payloads(spark, lar
         refresh_staging(warehouse)
     assert stored_staging(warehouse).count() == 18_000
     assert cost.task_memory_bytes < 24 * 1024**2
+
+
+def test_publishing_stores_bronze_without_a_shuffle(spark, tmp_path):
+    inputs, settings = complaints(spark, tmp_path, 300), spark.conf.getAll
+    with measured(spark, tmp_path) as cost:
+        counts = mapping(publish_layers(spark, inputs.folder), "relation", "row_count")
+    assert counts["complaints_raw"] == counts["stage_complaints"] == counts["fact"] == 300
+    assert cost.shuffled_bytes < input_bytes(inputs.bronze) / 4
+    assert spark.conf.getAll == settings
