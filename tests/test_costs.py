@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from civicmill.models.history import latest_raw_states
 from civicmill.models.staging import latest_complaints, stage
 from civicmill.operators.merge import Upsert
 from civicmill.plans.gold import build_star
@@ -117,3 +118,10 @@ def test_publishing_stores_bronze_without_a_shuffle(spark, tmp_path):
     assert counts["complaints_raw"] == counts["stage_complaints"] == counts["fact"] == 300
     assert cost.shuffled_bytes < input_bytes(inputs.bronze) / 4
     assert spark.conf.getAll == settings
+
+
+def test_no_task_of_a_report_sorts_more_than_a_small_split_of_payloads(spark, large, tmp_path):
+    with measured(spark, tmp_path) as cost:
+        assert bag(latest_raw_states(large.bronze), "status") == {("Open",): 18_000}
+        assert bag(stage(large.bronze, ["status"]), "status") == {("Open",): 18_000}
+    assert cost.task_memory_bytes < 24 * 1024**2
