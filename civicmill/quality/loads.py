@@ -34,7 +34,8 @@ def freshness(
     start, step = timestamp_literal(first_check), every // timedelta(microseconds=1)
     checks = ((last_check or first_check) - first_check) // every + 1
     first_seen_by = f"greatest(({elapsed_micros(start, 'extracted_at')} + {step - 1}) div {step}, 0)"
-    loads = bronze.selectExpr(f"{first_seen_by} AS id", "extracted_at").where(F.col("id") < checks)
+    seen = bronze.where(f"{checks} > 0 AND extracted_at <= {timestamp_literal(first_check + (checks - 1) * every)}")
+    loads = seen.select("extracted_at").distinct().selectExpr(f"{first_seen_by} AS id", "extracted_at")
     return (
         loads.unionByName(bronze.sparkSession.range(0, checks, 1, 1), allowMissingColumns=True)
         .groupBy("id")
