@@ -6,10 +6,11 @@ from datetime import date
 
 import pytest
 
+from civicmill.models.enriched import enrich
 from civicmill.models.history import latest_raw_states
 from civicmill.models.staging import latest_complaints, stage
 from civicmill.operators.merge import Upsert
-from civicmill.plans.gold import build_star
+from civicmill.plans.gold import build_fact, build_star
 from civicmill.plans.silver import backfill_history, refresh_staging, stored_staging
 from civicmill.plans.withdrawal import withdraw
 from civicmill.queries.builds import publish_layers
@@ -98,6 +99,20 @@ def test_a_merge_copies_untouched_rows_without_a_shuffle(spark, warehouse, tmp_p
     assert cost.shuffled_bytes < input_bytes(table.read()) / 10
 
 
+def test_a_fact_merge_takes_arriving_rows_from_staging_without_a_shuffle(spark, tmp_path):
+    inputs = complaints(spark, tmp_path, 2_500, key="incident_zip")
+    warehouse = warehouse_over(inputs)
+    build_star(warehouse, AS_OF)
+    later = ("replace(raw_data, 'Open', 'Pending')", "'page9'", "TIMESTAMP_NTZ '2026-01-03'", "source_relation")
+    updates = inputs.bronze.where("filename = 'page0'").selectExpr(*later).toDF(*inputs.bronze.columns)
+    warehouse.table(BRONZE).append(updates)
+    refresh_staging(warehouse)
+    with measured(spark, tmp_path) as cost:
+        build_fact(warehouse, enrich(stored_staging(warehouse), AS_OF), AS_OF)
+    assert bag(warehouse.read(FACT), "status") == {("Pending",): 833, ("Open",): 1_667}
+    assert cost.shuffled_bytes < input_bytes(inputs.bronze) / 20
+
+
 @pytest.fixture(scope="module")
 def large(spark, tmp_path_factory):
     return complaints(spark, tmp_path_factory.mktemp("large"), 18_000, text="repeat('x', 8000)", files=12)
