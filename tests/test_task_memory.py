@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from civicmill.models.enriched import enrich
+from civicmill.operators.merge import Upsert
 from civicmill.plans.gold import build_dimensions, build_fact
 from civicmill.plans.silver import refresh_staging, stored_staging
 from civicmill.queries.common import AS_OF
@@ -37,3 +38,13 @@ def test_the_fact_is_written_from_small_splits_of_staging(spark, warehouse, tmp_
         build_fact(warehouse, enrich(stored_staging(warehouse), AS_OF), AS_OF)
     assert bag(warehouse.read(FACT), "status") == {("Open",): ROWS}
     assert cost.task_memory_bytes < MOST_TASK_BYTES
+
+
+def test_a_fact_merge_copies_untouched_rows_in_small_splits(spark, warehouse, tmp_path):
+    table = warehouse.table(FACT)
+    table.replace(spark.range(ROWS).selectExpr("id", f"{DAY} AS created_at", "'Open' AS status", f"{TEXT} AS text"))
+    changes = spark.range(DAYS).selectExpr("id", f"{DAY} AS created_at", "'Closed' AS status", "'' AS text")
+    with measured(spark, tmp_path) as cost:
+        table.merge(changes, Upsert(["id"]), in_place=True)
+    assert bag(table.read(), "status") == {("Closed",): DAYS, ("Open",): ROWS - DAYS}
+    assert cost.task_memory_bytes < MOST_TASK_BYTES
