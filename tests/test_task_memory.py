@@ -5,12 +5,12 @@ from __future__ import annotations
 import pytest
 
 from civicmill.models.enriched import enrich
-from civicmill.operators.merge import Upsert
+from civicmill.operators.merge import KeepGreatest, Upsert
 from civicmill.plans.gold import build_dimensions, build_fact
 from civicmill.plans.silver import refresh_staging, stored_staging
 from civicmill.queries.common import AS_OF
 from civicmill.runtime.session import using_defaults
-from civicmill.sources.warehouse import BRONZE, FACT
+from civicmill.sources.warehouse import BRONZE, FACT, LATEST_COMPLAINTS
 from tests.costs import measured
 from tests.rows import bag, lookups
 
@@ -48,3 +48,13 @@ def test_a_fact_merge_copies_untouched_rows_in_small_splits(spark, warehouse, tm
         table.merge(changes, Upsert(["id"]), in_place=True)
     assert bag(table.read(), "status") == {("Closed",): DAYS, ("Open",): ROWS - DAYS}
     assert cost.task_memory_bytes < MOST_TASK_BYTES
+
+
+def test_a_merge_ranks_arriving_rows_in_small_splits(spark, warehouse, tmp_path):
+    table, day = warehouse.table(LATEST_COMPLAINTS), "TIMESTAMP_NTZ '2026-01-01' AS created_at"
+    versions = spark.range(0, ROWS, 1, DAYS).selectExpr("id % 2 AS key", "id AS version", day, f"{TEXT} AS text")
+    table.replace(versions.where("version < 2"))
+    with measured(spark, tmp_path) as cost:
+        table.merge(versions, KeepGreatest(["key"], ["version"]))
+    assert bag(table.read(), "key", "version") == {(0, ROWS - 2): 1, (1, ROWS - 1): 1}
+    assert cost.task_memory_bytes < MOST_TASK_BYTES
