@@ -6,11 +6,12 @@ import pytest
 
 from civicmill.models.enriched import enrich
 from civicmill.operators.merge import KeepGreatest, Upsert
+from civicmill.operators.versions import Tracking
 from civicmill.plans.gold import build_dimensions, build_fact
 from civicmill.plans.silver import refresh_staging, stored_staging
 from civicmill.queries.common import AS_OF
 from civicmill.runtime.session import using_defaults
-from civicmill.sources.warehouse import BRONZE, FACT, LATEST_COMPLAINTS
+from civicmill.sources.warehouse import BRONZE, FACT, HISTORY, LATEST_COMPLAINTS
 from tests.costs import measured
 from tests.rows import bag, lookups
 
@@ -58,3 +59,15 @@ def test_a_merge_ranks_arriving_rows_in_small_splits(spark, warehouse, tmp_path)
         table.merge(versions, KeepGreatest(["key"], ["version"]))
     assert bag(table.read(), "key", "version") == {(0, ROWS - 2): 1, (1, ROWS - 1): 1}
     assert cost.task_memory_bytes < MOST_TASK_BYTES
+
+
+def test_a_snapshot_copies_unchanged_versions_in_small_splits(spark, warehouse, tmp_path):
+    table, tracking = warehouse.table(HISTORY), Tracking("key", ["text"], precedence="file")
+    first = ("string(id) AS key", f"{TEXT} AS text", "'a' AS file", f"{DAY} AS valid_from")
+    later = ("string(id) AS key", "'' AS text", "'b' AS file", "TIMESTAMP_NTZ '2026-04-01' AS valid_from")
+    table.merge(spark.range(ROWS).selectExpr(*first), tracking)
+    with measured(spark, tmp_path) as cost:
+        table.merge(spark.range(DAYS).selectExpr(*later), tracking)
+    versions = table.read().selectExpr("if(text = '', 'new', 'old') AS state", "valid_to IS NULL AS is_open")
+    assert bag(versions) == {("old", True): ROWS - DAYS, ("old", False): DAYS, ("new", True): DAYS}
+    assert cost.task_memory_bytes < MOST_TASK_BYTES
