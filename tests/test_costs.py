@@ -56,6 +56,19 @@ def test_the_staging_view_shuffles_only_the_payloads_of_files_that_tasks_share(s
     assert cost.shuffled_bytes < input_bytes(inputs.bronze) / 4
 
 
+@pytest.mark.parametrize("index", [(), ("if(raw_data LIKE '%\"7\"%', 0, NULL) AS record_index",)])
+def test_the_staging_view_shuffles_only_the_tied_payloads_of_a_file_that_tasks_share(spark, warehouse, tmp_path, index):
+    scattered = complaints(spark, tmp_path, 300).bronze.selectExpr("* EXCEPT (filename)", "'page' AS filename", *index)
+    warehouse.table(BRONZE).replace(scattered, gather=False)
+    for statuses in ({"a": "Pending", "b": "Assigned"}, {" a": "Assigned", "b": "Pending"}, {"b ": "Open"}):
+        load(warehouse, *(record(key, "2026-01-02", file="page", status=status) for key, status in statuses.items()))
+    warehouse.publish(AS_OF)
+    with measured(spark, tmp_path) as cost:
+        staged = bag(spark.table("silver.stage_complaints"))
+    assert len(staged) == 302 and staged == bag(stage(warehouse.read(BRONZE)))
+    assert cost.shuffled_bytes < input_bytes(scattered) / 4
+
+
 def test_streamed_gold_shuffles_no_payload(spark, tmp_path):
     inputs = complaints(spark, tmp_path, 300, files=2)
     warehouse = warehouse_over(inputs)
